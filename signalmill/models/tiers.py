@@ -32,7 +32,7 @@ def quality_tiers(measurements: DataFrame, tiers: int = 4, min_rows: int = 10, s
         )
         .filter(F.col("n") >= min_rows)
     )
-    if codes.isEmpty():
+    if len(codes.select(*FIGURES).distinct().take(2)) < 2:
         return codes.withColumn("tier", F.lit(1))
     scored = _with_standard_scores(codes)
     # Equal codes become one weighted point, so the seeding finds different centres wherever there are any.

@@ -31,8 +31,7 @@ def _create_table(spark: SparkSession, name: str, path: str, columns: StructType
     stored = [field for field in columns if field.name not in HOUR_LEVELS]
     spark.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({StructType(stored + levels).toDDL()}) USING parquet "
-        f"OPTIONS (pathGlobFilter '*.parquet') PARTITIONED BY ({', '.join(HOUR_LEVELS)}) "
-        "COMMENT :description LOCATION :path",
+        f"PARTITIONED BY ({', '.join(HOUR_LEVELS)}) COMMENT :description LOCATION :path",
         args={"name": name, "description": description, "path": path},
     )
 
@@ -49,6 +48,9 @@ def register_lake_table(spark: SparkSession, name: str, path: str) -> None:
 
     The columns come from the files, and the levels of hourly folders become integer columns that prune
     scans. No data is rewritten. A table of that name that describes something else is never touched.
+
+    Spark applies no file-name filter to registered partitions: a query that reaches an hourly folder with
+    another kind of file in it fails, unless that file is hidden.
     """
     columns = parquet_scan_recursive(spark, path).schema
     if not spark.catalog.tableExists(name):

@@ -4,7 +4,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 import pandas as pd
 import pyarrow as pa
@@ -53,7 +53,7 @@ def inspect_files(spark: SparkSession, root: str, read_pages: bool = False) -> D
 
     def inspect(path: str) -> tuple[str, str | None, str | None]:
         # A file system that cannot be reached must fail the load, not pass for a damaged file.
-        files, location = FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+        files, location = FileSystem.from_uri(quote(path, safe="%/:@=").replace("s3a://", "s3://", 1))
         with files.open_input_file(location) as source:
             try:
                 parquet = ParquetFile(source, page_checksum_verification=True)

@@ -34,4 +34,5 @@ class SnapshotTable:
     def write(self, rows: DataFrame, version: int) -> None:
         """Store a version. One that exists is left as it is, so a redone batch takes effect only once."""
         self._folder.write_once(f"v{version}", rows.write.parquet)
-        self._folder.release(f"v{version - KEPT_VERSIONS}")
+        for outdated in self.versions()[:-KEPT_VERSIONS]:
+            self._folder.release(f"v{outdated}")

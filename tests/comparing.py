@@ -1,7 +1,9 @@
 """Comparing results without regard to the order of rows or of floating-point sums."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -45,3 +47,10 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     types, rows = run_sql(sql, data_dir)
     assert actual.dtypes == types, f"found {actual.dtypes}, expected {types}"
     assert_rows(actual, rows)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The text of a result's physical plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
