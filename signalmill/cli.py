@@ -29,11 +29,12 @@ from signalmill.schemas import BATCH_INTERVAL, NULL_TOKENS
 from signalmill.session import build_session
 from signalmill.sources.catalog import crawl_lake
 from signalmill.sources.csv_logs import read_numbered_lines
-from signalmill.sources.messages import decode_json
 from signalmill.sources.topics import open_topic
-from signalmill.streaming import alarms, audit, incidents, intake, kpi_job, status_changes, totals, windows
 from signalmill.streaming import queries as streaming_queries
+from signalmill.streaming.intake import start_log_watcher
 from signalmill.streaming.job import StreamJob, await_all
+from signalmill.streaming.kpi_job import CLOCKS, run_kpi_job
+from signalmill.streaming.monitors import MONITORS
 
 logger = logging.getLogger(__name__)
 
@@ -55,27 +56,10 @@ QUERIES = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
-# Stream jobs beside the main one: those that take messages, decoded records, or messages and a stored table.
-MESSAGE_MONITORS = {
-    "audit": audit.start_batch_audit,
-    "dead-letters": intake.start_dead_letters,
-    "resends": intake.start_resend_filter,
-    "running-kpis": totals.start_running_kpis,
-    "silences": alarms.start_silence_watch,
-    "sliding-counts": windows.start_sliding_counts,
-}
-RECORD_MONITORS = {
-    "busiest-groups": totals.start_busiest_groups,
-    "incidents": incidents.start_incidents,
-    "status-changes": status_changes.start_status_changes,
-    "window-kpis": windows.start_window_kpis,
-}
-HISTORY_MONITORS = {"status-totals": totals.start_status_totals, "weak-signal": alarms.start_weak_signal_alarms}
 
 
-def _stream_job(spark: SparkSession, options: Options) -> StreamJob:
-    interval = None if options.catch_up else timedelta(seconds=options.interval)
-    return StreamJob(spark, options.name, options.work_folder, interval)
+def _interval(options: Options) -> timedelta | None:
+    return None if options.catch_up else timedelta(seconds=options.interval)
 
 
 def publish(spark: SparkSession, options: Options) -> DataFrame:
@@ -96,27 +80,37 @@ def find_copies(spark: SparkSession, options: Options) -> DataFrame:
 
 def watch_logs(spark: SparkSession, options: Options) -> None:
     """Publish each CSV log that lands in a folder."""
-    await_all(intake.start_log_watcher(_stream_job(spark, options), options.logs, options.topic))
+    job = StreamJob(spark, options.name, options.work_folder, _interval(options))
+    await_all(start_log_watcher(job, options.logs, options.topic))
 
 
 def stream(spark: SparkSession, options: Options) -> None:
     """Run the main stream job, which fills both KPI tables of the lake."""
-    job, messages = _stream_job(spark, options), options.topic.stream(spark)
-    await_all(kpi_job.start_kpi_job(job, messages, options.lake, options.clock, options.skip_backlog))
+    run_kpi_job(
+        spark,
+        options.name,
+        options.topic,
+        options.lake,
+        options.work_folder,
+        interval=_interval(options),
+        clock=options.clock,
+        skip_backlog=options.skip_backlog,
+    )
 
 
 def monitor(spark: SparkSession, options: Options) -> None:
-    """Run one of the other stream jobs. Its tables appear in WORK_FOLDER/NAME."""
-    job, messages = _stream_job(spark, options), options.topic.stream(spark)
-    if options.kind in MESSAGE_MONITORS:
-        await_all(MESSAGE_MONITORS[options.kind](job, messages))
-    elif options.kind in RECORD_MONITORS:
-        records = decode_json(messages).drop("message_key", "payload", "malformed")
-        await_all(RECORD_MONITORS[options.kind](job, records.withColumnRenamed("message_id", "record_id")))
-    elif options.history:
-        await_all(HISTORY_MONITORS[options.kind](job, messages, spark.read.parquet(options.history)))
-    else:
-        raise SystemExit(f"{options.kind} needs --history")
+    """Run one of the other stream jobs."""
+    chosen = MONITORS[options.kind]
+    if chosen.history and not options.history:
+        raise SystemExit(f"{options.kind} needs --history: {chosen.history}.")
+    history = [spark.read.parquet(options.history)] if chosen.history else []
+    job = StreamJob(spark, options.name, options.work_folder, _interval(options))
+    await_all(chosen.start(job, options.topic.stream(spark), *history))
+
+
+def monitor_results(spark: SparkSession, options: Options) -> DataFrame:
+    """Report what a monitor has found so far. It may be running."""
+    return MONITORS[options.kind].read(StreamJob(spark, options.name, options.work_folder))
 
 
 def explore(spark: SparkSession, options: Options) -> DataFrame:
@@ -131,7 +125,8 @@ def end_to_end(spark: SparkSession, options: Options) -> DataFrame:
 
 def dashboard(spark: SparkSession, options: Options) -> None:
     """Store every panel of the dashboard for one lake table."""
-    refresh_dashboard(spark, options.lake, options.table, options.x, options.y).write(options.folder)
+    page = refresh_dashboard(spark, options.lake, options.table, options.x, options.y, options.lenient)
+    page.write(options.folder)
 
 
 def inventory(spark: SparkSession, options: Options) -> DataFrame:
@@ -204,14 +199,16 @@ def build_parser() -> argparse.ArgumentParser:
     add(find_copies, "--logs")
     add_stream(watch_logs, "--logs")
     command = add_stream(stream, "--lake")
-    command.add_argument("--clock", choices=kpi_job.CLOCKS, default="wall", help="what names the hourly folders")
+    command.add_argument("--clock", choices=CLOCKS, default="wall", help="what names the hourly folders")
     command.add_argument("--skip-backlog", action="store_true", help="on the first start, begin at the newest message")
     command = add_stream(monitor)
-    command.add_argument("kind", choices=[*MESSAGE_MONITORS, *RECORD_MONITORS, *HISTORY_MONITORS])
+    command.add_argument("kind", choices=MONITORS)
     command.add_argument("--history", help="the status table for status-totals, the archive for weak-signal")
+    add(monitor_results, "--name", "--work-folder").add_argument("kind", choices=MONITORS)
 
     add(explore, "--logs", "--folder")
-    add(dashboard, "--lake", "--table", "--x", "--y", "--folder")
+    command = add(dashboard, "--lake", "--table", "--x", "--y", "--folder")
+    command.add_argument("--lenient", action="store_true", help="skip damaged files and widen clashing types")
     add(inventory, "--lake")
     add(end_to_end, "--logs", "--folder").add_argument("--database", default="default")
     add(crawl, "--lake").add_argument("--database", default="default")

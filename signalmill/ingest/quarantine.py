@@ -7,7 +7,7 @@ from signalmill.functions.numbers import is_unconvertible
 from signalmill.functions.text import is_blank
 from signalmill.operators.cleaning import has_blank_postal
 from signalmill.schemas import LOG_MEASURES
-from signalmill.sources.tables import store
+from signalmill.sources.tables import read_or_empty
 
 
 def _first_failed_check() -> Column:
@@ -28,8 +28,15 @@ def _first_failed_check() -> Column:
     )
 
 
-def quarantine_log(log: DataFrame, accepted_path: str, rejected_path: str) -> DataFrame:
-    """Split a log into two new tables and return the rejected rows: their cells, ``reason`` and ``field``."""
-    judged = log.withColumn("failure", _first_failed_check())
-    judged.filter(F.isnull("failure")).drop("failure").write.parquet(accepted_path)
-    return store(judged.filter(F.isnotnull("failure")).select(*log.columns, "failure.*"), rejected_path)
+def quarantine_log(log: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Split a log, in one pass, into the tables ``outcome=accepted`` and ``outcome=rejected`` of a new folder.
+
+    Returns both. The rejected rows keep their cells and gain a ``reason`` and the offending ``field``.
+    """
+    judged = log.withColumn("failure", _first_failed_check()).select(*log.columns, "failure.*")
+    outcome = F.when(F.isnull("reason"), "accepted").otherwise("rejected")
+    judged.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(folder)
+    return (
+        read_or_empty(log.sparkSession, f"{folder}/outcome=accepted", log.schema),
+        read_or_empty(log.sparkSession, f"{folder}/outcome=rejected", judged.schema),
+    )

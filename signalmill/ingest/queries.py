@@ -42,8 +42,7 @@ def encode_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the log rows that would never reach the KPI tables, and say which check each one fails."""
-    folder = scratch_folder(spark, "quarantine")
-    rejected = quarantine_log(read_log_rows(spark, data_dir), f"{folder}/accepted", f"{folder}/rejected")
+    _, rejected = quarantine_log(read_log_rows(spark, data_dir), scratch_folder(spark, "quarantine"))
     return rejected.select("row_id", "reason", "field")
 
 

@@ -1,6 +1,6 @@
 """Sorting postal codes into quality tiers by k-means on their signal and their share of outages."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from signalmill.operators.kpis import is_down
 from signalmill.session import materialize
 
 FIGURES = ("avg_signal_strength", "down_share")
+MAX_STARTS = 10
 
 
 def _with_standard_scores(codes: DataFrame) -> DataFrame:
@@ -19,7 +20,19 @@ def _with_standard_scores(codes: DataFrame) -> DataFrame:
     return codes.withColumn("features", array_to_vector(F.array(*scores)))
 
 
-def quality_tiers(measurements: DataFrame, tiers: int = 4, min_rows: int = 10, seed: int = 0) -> DataFrame:
+def _cluster(points: DataFrame, k: int) -> tuple[KMeansModel, list[int]]:
+    """Fit ``k`` clusters to distinct weighted points, and list the clusters by falling mean signal."""
+    mean_signal = F.sum(F.col("avg_signal_strength") * F.col("count")) / F.sum("count")
+    # Now and then k-means loses a cluster on its way. Another start mends that.
+    for seed in range(MAX_STARTS):
+        model = KMeans(k=k, initSteps=k, maxIter=300, tol=1e-3, seed=seed, weightCol="count").fit(points)
+        clusters = model.transform(points).groupBy("prediction").agg(mean_signal.alias("signal")).collect()
+        if len(clusters) == k:
+            break
+    return model, [cluster.prediction for cluster in sorted(clusters, key=lambda c: (-c.signal, c.prediction))]
+
+
+def quality_tiers(measurements: DataFrame, tiers: int = 4, min_rows: int = 10) -> DataFrame:
     """Each postal code with enough rows, its two figures and its ``tier``. Tier 1 has the best signal."""
     codes = materialize(
         measurements.dropna(subset=["postal_code", "status"])
@@ -32,13 +45,12 @@ def quality_tiers(measurements: DataFrame, tiers: int = 4, min_rows: int = 10, s
         )
         .filter(F.col("n") >= min_rows)
     )
-    if len(codes.select(*FIGURES).distinct().take(2)) < 2:
+    k = len(codes.select(*FIGURES).distinct().take(tiers))
+    if k < 2:
         return codes.withColumn("tier", F.lit(1))
     scored = _with_standard_scores(codes)
     # Equal codes become one weighted point, so the seeding finds different centres wherever there are any.
-    points = materialize(scored.groupBy("features").count().sortWithinPartitions("features"))
-    model = KMeans(k=tiers, initSteps=tiers, maxIter=300, tol=1e-3, seed=seed, weightCol="count").fit(points)
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    tier_of_cluster = [sorted(centres, reverse=True).index(centre) + 1 for centre in centres]
-    tier = F.get(F.lit(tier_of_cluster), F.col("prediction"))
+    points = materialize(scored.groupBy(*FIGURES, "features").count().sortWithinPartitions(*FIGURES))
+    model, best_first = _cluster(points, k)
+    tier = F.array_position(F.lit(best_first), F.col("prediction")).cast("int")
     return model.transform(scored).select(*codes.columns, tier.alias("tier"))

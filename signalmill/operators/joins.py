@@ -1,5 +1,6 @@
 """Attaching per-key figures to rows whose keys are heavily skewed."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from signalmill.session import materialize
 
 BROADCAST_BYTES = 64 * 2**20
+# A salted join copies its lookup once per salt, up to about this size in all.
+SALTED_BYTES = 256 * 2**30
 ROW_OVERHEAD_BYTES = 32
-SALTS = 32
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
@@ -18,14 +20,14 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Shuffle join that deals the rows of each key over several tasks and copies the lookup to each.
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salts: int) -> DataFrame:
+    """Shuffle join that deals the rows of each key over ``salts`` tasks and copies the lookup to each.
 
     Adaptive execution splits whichever of those tasks is still too large.
     """
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
@@ -41,6 +43,8 @@ def lookup_join(
     are not shuffled at all; otherwise the join is salted. ``how`` is inner, left, left_semi or left_anti.
     """
     lookup = materialize(lookup)
-    if _size_in_bytes(lookup) <= broadcast_bytes:
+    size = _size_in_bytes(lookup)
+    if size <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return salted_join(rows, lookup, keys, how, salts=min(cores, math.ceil(SALTED_BYTES / size)))

@@ -44,26 +44,37 @@ def with_previous(
     )
 
 
-def with_running_total(
-    blocks: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column
-) -> DataFrame:
-    """Add ``weight_before``, the weight of the group's earlier rows, and ``group_weight``, that of all."""
+def block_offsets(blocks: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
+    """Per group and block: the group's weight up to ``block_start``, up to ``block_end``, and in all."""
     group = Window.partitionBy(*keys)
-    offsets = (
+    block_end = F.sum("_weight").over(group.orderBy(BLOCK))
+    return (
         blocks.groupBy(*keys, BLOCK)
         .agg(F.sum(weight).alias("_weight"))
         .select(
             *keys,
             BLOCK,
-            (F.sum("_weight").over(group.orderBy(BLOCK)) - F.col("_weight")).alias("_offset"),
+            (block_end - F.col("_weight")).alias("block_start"),
+            block_end.alias("block_end"),
             F.sum("_weight").over(group).alias("group_weight"),
         )
     )
+
+
+def with_running_total(
+    blocks: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, offsets: DataFrame | None = None
+) -> DataFrame:
+    """Add ``weight_before``, the weight of the group's earlier rows, and ``group_weight``, that of all.
+
+    To get the rows of some blocks only, pass those blocks' rows of :func:`block_offsets`.
+    """
+    if offsets is None:
+        offsets = block_offsets(blocks, keys, weight)
     so_far = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         blocks.join(offsets, [*keys, BLOCK])
-        .withColumn("weight_before", F.col("_offset") + F.sum(weight).over(so_far) - weight)
-        .drop("_offset")
+        .withColumn("weight_before", F.col("block_start") + F.sum(weight).over(so_far) - weight)
+        .drop("block_start", "block_end")
     )
 
 

@@ -5,15 +5,16 @@ and Fan, 1996), which is also what pandas and NumPy report.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmill.functions.numbers import is_finite
-from signalmill.operators.ordered import BLOCK, split_into_blocks, with_running_total
+from signalmill.operators.ordered import BLOCK, block_offsets, split_into_blocks, with_running_total
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-SUMMARY_COLUMNS = ("n", "mean", "min_value", *QUARTILES, "max_value")
 
 
 def value_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -31,37 +32,49 @@ def value_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     return split_into_blocks(counts, keys, ["value"])
 
 
-def _quantile(p: float) -> Column:
-    """Aggregate a histogram with running totals to quantile ``p``."""
-    position = (F.col("group_weight") - 1) * p
+def _position(p: float) -> Column:
+    """Where quantile ``p`` lies among a group's sorted values, counted from 0."""
+    return (F.col("group_weight") - 1) * p
+
+
+def _touches_block(position: Column) -> Column:
+    return (F.col("block_start") <= F.ceil(position)) & (F.floor(position) < F.col("block_end"))
+
+
+def _value_at(position: Column) -> Column:
+    """Aggregate values with running totals to the value at a position, which may lie between two."""
     below = F.max(F.when(F.col("weight_before") <= F.floor(position), F.col("value")))
     above = F.max(F.when(F.col("weight_before") <= F.ceil(position), F.col("value")))
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def _summaries(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _quartiles_and_blocks(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's quartiles and the list of its blocks. Only blocks that hold a quartile are sorted."""
+    group = Window.partitionBy(*keys)
+    wanted = (
+        block_offsets(histogram, keys, F.col("weight"))
+        .withColumns({"first_block": F.min(BLOCK).over(group), "last_block": F.max(BLOCK).over(group)})
+        .filter(reduce(or_, (_touches_block(_position(p)) for p in QUARTILES.values())))
+    )
     return (
-        with_running_total(histogram, keys, ["value"], F.col("weight"))
+        with_running_total(histogram, keys, ["value"], F.col("weight"), wanted)
         .groupBy(*keys)
         .agg(
-            F.sum("weight").alias("n"),
-            (F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("mean"),
-            F.min("value").alias("min_value"),
-            *(_quantile(p).alias(name) for name, p in QUARTILES.items()),
-            F.max("value").alias("max_value"),
-            F.sequence(F.min(BLOCK), F.max(BLOCK)).alias("_blocks"),
+            F.max("group_weight").alias("n"),
+            *(_value_at(_position(p)).alias(name) for name, p in QUARTILES.items()),
+            F.sequence(F.min("first_block"), F.max("last_block")).alias("blocks"),
         )
     )
 
 
-def summarize(histogram: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
-    """One row per group of a :func:`value_histogram`, with ``SUMMARY_COLUMNS``.
+def quartiles(histogram: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+    """One row per group of a :func:`value_histogram`: its ``n`` values' ``q1``, ``median`` and ``q3``.
 
-    ``further`` aggregates see each ``value`` and ``weight`` beside its group's summary, which is what
-    whiskers and deviations from the mean need. They cost a second pass over the histogram, block by block.
+    ``further`` aggregates see each ``value`` and ``weight`` beside those four, which is what whiskers need.
+    They cost a second pass over the histogram, block by block.
     """
-    summaries = _summaries(histogram, keys)
+    found = _quartiles_and_blocks(histogram, keys)
     if not further:
-        return summaries.drop("_blocks")
-    per_block = summaries.select(*keys, *SUMMARY_COLUMNS, F.explode("_blocks").alias(BLOCK))
-    return histogram.join(per_block, [*keys, BLOCK]).groupBy(*keys, *SUMMARY_COLUMNS).agg(*further)
+        return found.drop("blocks")
+    per_block = found.select(*keys, "n", *QUARTILES, F.explode("blocks").alias(BLOCK))
+    return histogram.join(per_block, [*keys, BLOCK]).groupBy(*keys, "n", *QUARTILES).agg(*further)

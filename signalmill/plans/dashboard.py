@@ -9,7 +9,13 @@ from signalmill.operators.quantiles import QUARTILES
 from signalmill.operators.reshape import numeric_columns, union_by_name
 from signalmill.profiling import charts, columns
 from signalmill.session import materialize
-from signalmill.sources.parquet_tree import NoDataError, parquet_scan_recursive
+from signalmill.sources.parquet_tree import (
+    POSITION,
+    NoDataError,
+    load_parquet_tree,
+    parquet_scan_recursive,
+    with_position,
+)
 from signalmill.sources.storage import Folder
 
 
@@ -54,29 +60,29 @@ def _as_figures(name: str, panel: DataFrame) -> DataFrame:
     return typed.unpivot(["panel", "label"], numbers, "statistic", "value")
 
 
-def _last_rows(rows: DataFrame) -> DataFrame:
-    """The last rows of a file scan, in the order of the files' paths."""
-    position = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-    return charts.preview(rows.withColumns(position), list(position), last=True).drop(*position)
-
-
-def refresh_dashboard(spark: SparkSession, lake_root: str, table: str, x: str, y: str) -> Dashboard:
+def refresh_dashboard(
+    spark: SparkSession, lake_root: str, table: str, x: str, y: str, lenient: bool = False
+) -> Dashboard:
     """List the lake, load all that one of its tables holds now, and chart column ``y`` against ``x``.
 
     Nothing is kept between refreshes, so each sees the newest files. A table without data raises
-    ``NoDataError``.
+    ``NoDataError``. At the cost of an extra read, ``lenient`` skips damaged files and widens clashing types.
     """
     lake = Folder(spark, lake_root)
     tables = lake.subfolders()
     if table not in tables:
         raise NoDataError(f"There is no table {table} under {lake_root}. Its tables are {tables}.")
-    rows = parquet_scan_recursive(spark, lake.path_of(table))
+    if lenient:
+        positioned = load_parquet_tree(spark, lake.path_of(table), skip_unreadable=True).positioned_rows
+    else:
+        positioned = with_position(parquet_scan_recursive(spark, lake.path_of(table)))
+    rows = positioned.drop(*POSITION)
     boxes = materialize(charts.boxes(rows, x, y))
     return Dashboard(
         tables=spark.createDataFrame(zip(tables), "table_name STRING"),
         overview=columns.table_overview(rows),
         column_sizes=columns.column_footprint(rows),
-        last_rows=_last_rows(rows),
+        last_rows=charts.preview(positioned, POSITION, last=True).drop(*POSITION),
         bars=charts.stacked_bars(rows, x, y),
         boxes=boxes,
         outliers=charts.box_outliers(rows, x, y, boxes),

@@ -10,8 +10,7 @@ from signalmill.schemas import OPERATOR_TABLE, OPERATOR_TABLE_SCHEMA, STATUS_TAB
 from signalmill.sources.catalog import crawl_lake, sql_name
 from signalmill.sources.tables import empty_table
 from signalmill.sources.topics import FolderTopic
-from signalmill.streaming.job import StreamJob
-from signalmill.streaming.kpi_job import start_kpi_job
+from signalmill.streaming.kpi_job import run_kpi_job
 
 
 def headline_kpis(operator_rows: DataFrame, status_rows: DataFrame) -> DataFrame:
@@ -32,8 +31,7 @@ def run_end_to_end(spark: SparkSession, log_path: str, work_folder: str, databas
     """
     topic, lake_root = FolderTopic(f"{work_folder}/messages"), f"{work_folder}/lake"
     publish_logs(spark, log_path, topic, f"{work_folder}/skipped_rows")
-    job = StreamJob(spark, "kpis", work_folder, interval=None)
-    start_kpi_job(job, topic.stream(spark), lake_root).awaitTermination()
+    run_kpi_job(spark, "kpis", topic, lake_root, work_folder, interval=None)
     registered = crawl_lake(spark, lake_root, database)
 
     def lake_table(folder: str, schema: str) -> DataFrame:

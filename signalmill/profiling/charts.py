@@ -9,7 +9,7 @@ from signalmill.functions.numbers import is_finite
 from signalmill.operators.cleaning import require_columns
 from signalmill.operators.joins import lookup_join
 from signalmill.operators.ordered import top_k
-from signalmill.operators.quantiles import QUARTILES, summarize, value_histogram
+from signalmill.operators.quantiles import QUARTILES, quartiles, value_histogram
 from signalmill.operators.reshape import column_named, numeric_columns
 
 # A box plot's fences lie this many interquartile ranges outside the box.
@@ -54,7 +54,7 @@ def boxes(rows: DataFrame, x: str, y: str) -> DataFrame:
     """One box per x: exact quartiles, whiskers at the last values within the fences, and the count beyond."""
     value = F.col("value")
     inside = value.between(*_fences())
-    summaries = summarize(
+    summaries = quartiles(
         value_histogram(select_points(rows, x, y), ["x"], "y"),
         ["x"],
         F.min(F.when(inside, value)).alias("whisker_low"),
@@ -64,15 +64,15 @@ def boxes(rows: DataFrame, x: str, y: str) -> DataFrame:
     return summaries.select("x", "n", *QUARTILES, "whisker_low", "whisker_high", "outliers")
 
 
-def box_outliers(rows: DataFrame, x: str, y: str, quartiles: DataFrame | None = None) -> DataFrame:
+def box_outliers(rows: DataFrame, x: str, y: str, known_boxes: DataFrame | None = None) -> DataFrame:
     """The rows strictly outside the fences of their x, with ``low_fence``, ``high_fence`` and ``side``.
 
-    If the result of :func:`boxes` is at hand, pass it as ``quartiles`` to save computing them again.
+    If the result of :func:`boxes` is at hand, pass it as ``known_boxes`` to save finding the quartiles again.
     """
-    if quartiles is None:
-        quartiles = summarize(value_histogram(select_points(rows, x, y), ["x"], "y"), ["x"])
+    if known_boxes is None:
+        known_boxes = quartiles(value_histogram(select_points(rows, x, y), ["x"], "y"), ["x"])
     low, high = _fences()
-    fences = quartiles.select(F.col("x").alias("_box"), low.alias("low_fence"), high.alias("high_fence"))
+    fences = known_boxes.select(F.col("x").alias("_box"), low.alias("low_fence"), high.alias("high_fence"))
     value = column_named(y)
     side = F.when(value < F.col("low_fence"), "low").when(value > F.col("high_fence"), "high")
     judged = lookup_join(rows.filter(is_finite(value)).withColumn("_box", column_named(x)), fences, ["_box"])

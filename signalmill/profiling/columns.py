@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.functions.numbers import to_number
-from signalmill.operators.quantiles import QUARTILES, summarize, value_histogram
+from signalmill.operators.quantiles import QUARTILES, quartiles, value_histogram
 from signalmill.operators.reshape import aggregate_columns, cells, column_named, with_every_column
 
 # Bytes per value of the types with a fixed width. Any other value counts as its text in UTF-8.
@@ -83,9 +83,18 @@ def describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values."""
     histogram = value_histogram(cells(rows, columns, "double"), ["column_name"], "value")
-    squares = F.sum(F.col("weight") * F.pow(F.col("value") - F.col("mean"), 2))
-    std = F.sqrt(F.try_divide(squares, F.sum("weight") - 1)).alias("std")
-    described = summarize(histogram, ["column_name"], std)
+    value, weight, n = F.col("value"), F.col("weight"), F.col("n")
+    # The median is within one deviation of the mean, so squares taken around it do not cancel out.
+    offset = value - F.col("median")
+    squares = F.sum(weight * offset * offset) - F.pow(F.sum(weight * offset), 2) / n
+    described = quartiles(
+        histogram,
+        ["column_name"],
+        (F.sum(weight * value) / n).alias("mean"),
+        F.sqrt(F.try_divide(squares, n - 1)).alias("std"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+    )
     return with_every_column(described, columns, ["n"]).select(
         "column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value"
     )

@@ -4,7 +4,7 @@ All of these first reduce the measurements to one row per carrier and code. A wi
 at most one row per carrier, however busy the code is.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmill.functions.numbers import comparable, exceeds
@@ -31,15 +31,20 @@ def best_operators(clean: DataFrame, k: int = 3, min_rows: int = MIN_ROWS) -> Da
     return best.select("postal_code", "place", "operator", "n", "avg_signal_strength", "competitors")
 
 
+def _sum_of_others(name: str) -> Column:
+    """Add up a code's other carriers. Subtracting from the code's total would fail on one extreme value."""
+    area = Window.partitionBy("postal_code").rowsBetween(Window.unboundedPreceding, -1)
+    before, after = (F.sum(name).over(area.orderBy(way("operator"))) for way in (F.asc, F.desc))
+    return F.zeroifnull(before) + F.zeroifnull(after)
+
+
 def weak_spots(clean: DataFrame, k: int = 10, min_rows: int = MIN_ROWS) -> DataFrame:
     """For each carrier, the ``k`` postal codes where its signal trails that of all other carriers most."""
-    area = Window.partitionBy("postal_code")
     shortfall = F.col("others_signal") - F.col("own_signal")
     trailing = (
         _carrier_areas(clean)
         .withColumnRenamed("avg_signal_strength", "own_signal")
-        .withColumn("others_n", F.sum("n").over(area) - F.col("n"))
-        .withColumn("others_sum", F.sum("signal_sum").over(area) - F.col("signal_sum"))
+        .withColumns({"others_n": _sum_of_others("n"), "others_sum": _sum_of_others("signal_sum")})
         .filter((F.col("n") >= min_rows) & (F.col("others_n") >= min_rows))
         .withColumn("others_signal", F.try_divide("others_sum", "others_n"))
         .filter(exceeds(shortfall, 0))

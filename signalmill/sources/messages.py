@@ -44,7 +44,8 @@ def decode_json(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(text, schema, {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_flawed"})
     record = F.col("_record")
     # Nearly every payload parses without a flaw and ends at its first closing brace: no need to look twice.
-    is_plain = record.isNotNull() & record["_flawed"].isNull() & (F.instr(text, "}") == F.length(text))
+    ends_at_once = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length("payload") - 1
+    is_plain = record.isNotNull() & record["_flawed"].isNull() & ends_at_once
     # Behind a generator a value is computed once, not again for each later filter that uses it.
     return (
         messages.select("*", F.explode(F.array(parsed)).alias("_record"))

@@ -21,6 +21,7 @@ logger = logging.getLogger(__name__)
 
 # Any depth, and folder names such as year=2024 do not become columns.
 TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+POSITION = ("_file", "_row")
 FILES_PER_INSPECTION_TASK = 64
 
 
@@ -34,11 +35,16 @@ class UnreadableFileError(OSError):
 
 @dataclass(frozen=True)
 class LoadedTable:
-    """The readable ``rows`` of a table, and ``(path, problem)`` for each file that was ``skipped``."""
+    """A table's readable rows with their ``POSITION``, and ``(path, problem)`` for each skipped file."""
 
-    rows: DataFrame
+    positioned_rows: DataFrame
     skipped: DataFrame
 
+    @property
+    def rows(self) -> DataFrame:
+        """The rows with just the columns that the files hold."""
+        return self.positioned_rows.drop(*POSITION)
+
 
 def list_parquet_files(spark: SparkSession, root: str) -> DataFrame:
     """``(path, length, modificationTime)`` of the Parquet files under a root that are not empty."""
@@ -74,6 +80,11 @@ def inspect_files(spark: SparkSession, root: str, read_pages: bool = False) -> D
     return listing.mapInPandas(inspect_batches, "path STRING, layout STRING, problem STRING")
 
 
+def with_position(scan: DataFrame) -> DataFrame:
+    """Add ``POSITION`` to a plain scan of files: each row's file and its index in that file."""
+    return scan.withColumns(dict(zip(POSITION, [F.col("_metadata.file_path"), F.col("_metadata.row_index")])))
+
+
 def load_parquet_tree(spark: SparkSession, root: str, skip_unreadable: bool = False) -> LoadedTable:
     """Load files whose columns differ in name and in type, as they do after years of changing writers.
 
@@ -94,7 +105,7 @@ def load_parquet_tree(spark: SparkSession, root: str, skip_unreadable: bool = Fa
     if not paths_by_layout:
         raise NoDataError(f"No readable Parquet file under {root}")
     scans = (spark.read.options(**TREE_OPTIONS).parquet(*paths) for paths in paths_by_layout.values())
-    return LoadedTable(union_by_name(*scans), files.filter(F.col("problem").isNotNull()).drop("layout"))
+    return LoadedTable(union_by_name(*map(with_position, scans)), files.drop("layout").dropna())
 
 
 def parquet_scan_recursive(spark: SparkSession, root: str) -> DataFrame:

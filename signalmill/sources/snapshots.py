@@ -1,11 +1,11 @@
-"""Keyed tables that change: each update is written whole as the next numbered folder.
+"""Keyed tables that change: each update is written whole as the next numbered version.
 
 They are meant for one row per carrier, postal code or pair of them, which is little beside the measurements.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalmill.sources.storage import Folder
+from signalmill.sources.storage import OutputFolder
 from signalmill.sources.tables import empty_table
 
 # A redone batch needs the version before its own; the others give slow readers time to finish.
@@ -18,21 +18,22 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._schema = schema
-        self._folder = Folder(spark, path)
+        self._folder = OutputFolder(spark, path)
 
     def versions(self) -> list[int]:
         """The stored versions, oldest first."""
-        return sorted(int(name.removeprefix("v")) for name in self._folder.subfolders())
+        return sorted(map(int, self._folder.finished_writes()))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest below ``before``. Without one the table is empty."""
-        versions = [version for version in self.versions() if before is None or version < before]
-        if not versions:
+        stored = self._folder.finished_writes()
+        wanted = [version for version in stored if before is None or int(version) < before]
+        if not wanted:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._folder.path_of(f"v{versions[-1]}"))
+        return self._spark.read.schema(self._schema).parquet(self._folder.path_of(stored[max(wanted, key=int)]))
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Store a version. One that exists is left as it is, so a redone batch takes effect only once."""
-        self._folder.write_once(f"v{version}", rows.write.parquet)
+        self._folder.write_once(str(version), rows.write.parquet)
         for outdated in self.versions()[:-KEPT_VERSIONS]:
-            self._folder.release(f"v{outdated}")
+            self._folder.release(str(outdated))

@@ -1,8 +1,4 @@
-"""Folder operations on any Hadoop file system.
-
-Jobs write into a hidden folder first and publish by renaming, so readers never see half a file and a
-repeated run can tell what is already done. Nothing here deletes or overwrites a caller's data.
-"""
+"""Folder operations on any Hadoop file system. Nothing here deletes or overwrites a caller's data."""
 
 import re
 import uuid
@@ -27,7 +23,6 @@ class Folder:
         self._as_hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._as_hadoop_path(self.path).getFileSystem(configuration)
-        self._written: set[str] = set()
 
     def path_of(self, name: str) -> str:
         """The path of something in this folder."""
@@ -37,12 +32,6 @@ class Folder:
         """The folder's path with its scheme, as Spark reports it."""
         return self._files.makeQualified(self._locate("")).toString()
 
-    def _locate(self, name: str):
-        return self._as_hadoop_path(self.path_of(name))
-
-    def _matches(self, pattern: str, under: str):
-        return self._files.globStatus(self._as_hadoop_path(f"{escape_glob(self.path_of(under))}/{pattern}")) or ()
-
     def exists(self, name: str = "") -> bool:
         """Whether the name, or without one the folder itself, exists."""
         return self._files.exists(self._locate(name))
@@ -54,11 +43,11 @@ class Folder:
 
     def subfolders(self, name: str = "") -> list[str]:
         """The folders directly inside, sorted, without those that a leading ``_`` or ``.`` hides."""
-        if not self.exists(name):
-            return []
-        entries = self._files.listStatus(self._locate(name))
-        found = (entry.getPath().getName() for entry in entries if entry.isDirectory())
-        return sorted(child for child in found if not child.startswith(("_", ".")))
+        return sorted(entry.getPath().getName() for entry in self._visible(name) if entry.isDirectory())
+
+    def count_visible(self, name: str) -> int:
+        """How many files and folders lie directly in a subfolder, hidden ones aside."""
+        return len(self._visible(name))
 
     def find(self, pattern: str, under: str = "") -> list[str]:
         """What matches a wildcard pattern, sorted and relative to ``under``."""
@@ -66,10 +55,6 @@ class Folder:
         paths = (entry.getPath().toString() for entry in self._matches(pattern, under))
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
-    def count_visible(self, name: str) -> int:
-        """How many files and folders lie directly in a subfolder, hidden ones aside."""
-        return len(self._matches("[^_.]*", name))
-
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder. The new name must be free."""
         target = self._locate(new_name)
@@ -81,28 +66,50 @@ class Folder:
         if not self._files.rename(self._locate(name), target):
             raise OSError(f"Cannot move {self.path_of(name)} to {self.path_of(new_name)}")
 
-    def write_once(self, name: str, write: Writer) -> None:
-        """Make the subfolder ``name`` appear whole or not at all. If it is there already, do nothing."""
-        if not self.exists(name):
-            attempt = f"_attempt-{uuid.uuid4().hex}"
-            write(self.path_of(attempt))
-            self.move(attempt, name)
-            self._written.add(name)
+    def _locate(self, name: str):
+        return self._as_hadoop_path(self.path_of(name))
+
+    def _matches(self, pattern: str, under: str):
+        return self._files.globStatus(self._as_hadoop_path(f"{escape_glob(self.path_of(under))}/{pattern}")) or ()
+
+    def _visible(self, name: str):
+        return self._matches("[^_.]*", name)
+
+
+class OutputFolder(Folder):
+    """A folder for named writes that may be interrupted and repeated, but must count once.
+
+    Each attempt goes to a hidden subfolder of its own, and counts only once a receipt names it. Leaving a
+    receipt is a single step even on object stores, where renaming a folder is not.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._own_attempts: dict[str, str] = {}
+
+    def finished_writes(self) -> dict[str, str]:
+        """The name of each finished write, with the subfolder that holds its files."""
+        return {attempt.rpartition(".")[0]: f"_writes/{attempt}" for attempt in self.subfolders("_receipts")}
+
+    def write_once(self, name: str, write: Writer) -> str:
+        """Write under a name, unless that has been done. Returns the subfolder that holds the files."""
+        if finished := self.finished_writes().get(name):
+            return finished
+        attempt = f"{name}.{uuid.uuid4().hex}"
+        write(self.path_of(f"_writes/{attempt}"))
+        self.create(f"_receipts/{attempt}")
+        self._own_attempts[name] = attempt
+        return f"_writes/{attempt}"
+
+    def append_once(self, name: str, write: Writer, files: str = "*.parquet") -> None:
+        """:meth:`write_once`, then move the matching files into view. A repeat only moves what is left."""
+        written = self.write_once(name, write)
+        for file in self.find(files, under=written):
+            if not self.exists(file):
+                self.move(f"{written}/{file}", file)
 
     def release(self, name: str) -> None:
-        """Remove a subfolder that :meth:`write_once` of this very object made. Any other is left alone."""
-        if name in self._written:
-            self._files.delete(self._locate(name), True)
-            self._written.remove(name)
-
-    def append_once(self, token: str, write: Writer, files: str = "*.parquet") -> str:
-        """Add the written files to this folder exactly once, however often the same token is offered.
-
-        The files are staged whole under the token and then moved into place, so a repeat only moves what is
-        left. The emptied staging folder is the receipt; its name is returned for :meth:`release`.
-        """
-        receipt = f"_receipts/{token}"
-        self.write_once(receipt, write)
-        for file in self.find(files, under=receipt):
-            self.move(f"{receipt}/{file}", file)
-        return receipt
+        """Remove the receipt and subfolder of a write that this very object made. Any other is left alone."""
+        if attempt := self._own_attempts.pop(name, None):
+            self._files.delete(self._locate(f"_receipts/{attempt}"), True)
+            self._files.delete(self._locate(f"_writes/{attempt}"), True)

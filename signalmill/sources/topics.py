@@ -12,41 +12,48 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.times import from_instant, utc_now
 from signalmill.schemas import MESSAGE_SCHEMA
-from signalmill.sources.storage import Folder
-from signalmill.sources.tables import read_or_empty
+from signalmill.sources.storage import OutputFolder, Writer
 
+SHARD_FILES = "shard=*/*.parquet"
 # A Kafka message's id is its partition in the high bits and its offset in this many low bits.
 OFFSET_BITS = 44
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages kept as Parquet files. ``files_per_batch`` paces a stream that has a backlog."""
+    """Messages kept as Parquet files. As on a broker, all messages of a key go to the same shard.
+
+    ``files_per_batch`` paces a stream that has a backlog.
+    """
 
     path: str
     files_per_batch: int | None = None
+    shards: int = 4
 
-    @staticmethod
-    def route(messages: DataFrame) -> DataFrame:
-        """Group messages into files by key and stamp their arrival. Ids are unique within one send.
+    def writer(self, messages: DataFrame) -> Writer:
+        """Stamp messages with their arrival and an id that is unique within this send, and route them.
 
-        Rebalancing splits the share of a dominant carrier into files of ordinary size.
+        Each task writes its own files into the shards' folders. Nothing is shuffled, so a dominant carrier
+        burdens no single task.
         """
-        return messages.hint("rebalance", "message_key").select(
+        routed = messages.select(
             F.monotonically_increasing_id().alias("message_id"),
             "message_key",
             utc_now().alias("arrived_at"),
             "payload",
+            F.pmod(F.hash("message_key"), F.lit(self.shards)).alias("shard"),
         )
+        return routed.write.partitionBy("shard").parquet
 
     def send(self, messages: DataFrame) -> None:
         """Add messages to the topic. Several senders may do so at once."""
-        folder = Folder(messages.sparkSession, self.path)
-        folder.release(folder.append_once(uuid.uuid4().hex, self.route(messages).write.parquet))
+        folder, name = OutputFolder(messages.sparkSession, self.path), uuid.uuid4().hex
+        folder.append_once(name, self.writer(messages), SHARD_FILES)
+        folder.release(name)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        return read_or_empty(spark, self.path, MESSAGE_SCHEMA)
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages, from the oldest on, and all that follow."""

@@ -21,19 +21,25 @@ SEEN_SCHEMA = "batch_start TIMESTAMP_NTZ, operator STRING, postal_code STRING, s
 
 def _increments(rows: DataFrame) -> DataFrame:
     """What new rows add to each slot's counts. Groups seen in earlier batches have a null ``malformed``."""
-    is_new = F.isnotnull("malformed")
+    area = ["batch_start", "postal_code"]
+    table_rows = rows.groupingSets([[*area, "operator"], [*area, "status"]], *area, "operator", "status").agg(
+        (F.grouping("status") == 1).alias("per_carrier"),
+        F.count("malformed").alias("messages"),
+        F.count_if(F.col("malformed")).alias("malformed_messages"),
+        F.bool_and(F.isnotnull("malformed")).alias("is_new"),
+    )
 
-    def new_pairs(first: str, second: str) -> Column:
-        return F.count_distinct(first, second) - F.count_distinct(F.when(~is_new, F.col(first)), second)
+    def total(name: str, where: Column) -> Column:
+        return F.sum(F.when(where, F.col(name)).otherwise(0))
 
     return (
-        rows.groupBy("batch_start")
+        table_rows.groupBy("batch_start")
         .agg(
-            F.count_if(is_new).alias("rows_in"),
-            F.count_if(F.col("malformed")).alias("rows_malformed"),
-            F.count_if(is_new & F.isnotnull("operator")).alias("rows_clean"),
-            new_pairs("operator", "postal_code").alias("operator_rows"),
-            new_pairs("postal_code", "status").alias("status_rows"),
+            total("messages", F.col("per_carrier")).alias("rows_in"),
+            total("malformed_messages", F.col("per_carrier")).alias("rows_malformed"),
+            total("messages", F.isnotnull("operator")).alias("rows_clean"),
+            F.count_if(F.col("is_new") & F.isnotnull("operator")).alias("operator_rows"),
+            F.count_if(F.col("is_new") & F.isnotnull("status")).alias("status_rows"),
         )
         .filter(F.col("rows_in") > 0)
     )

@@ -3,22 +3,31 @@
 import uuid
 from collections.abc import Callable
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from signalmill.functions.times import interval_text
 from signalmill.schemas import BATCH_INTERVAL
-from signalmill.session import settings
+from signalmill.session import is_local, settings
 from signalmill.sources.hourly import HOUR_FOLDERS, write_hourly
 from signalmill.sources.snapshots import SnapshotTable
-from signalmill.sources.storage import Folder, Writer
+from signalmill.sources.storage import Folder, OutputFolder, Writer
 from signalmill.sources.tables import read_or_empty
+from signalmill.sources.topics import SHARD_FILES, FolderTopic, Topic
 
 BatchHandler = Callable[[DataFrame, int], None]
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Each state partition writes files in every batch, so one machine gets one per core instead of 200."""
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    return {}
+
+
 class StreamJob:
     """A named stream job. Its progress, state and own tables lie in ``WORK_FOLDER/NAME``.
 
@@ -34,11 +43,11 @@ class StreamJob:
         self.name = name
         self.interval = interval
         self._folder = Folder(spark, f"{work_folder.rstrip('/')}/{name}")
-        self._identity = self._read_identity()
-        self._tables: dict[str, Folder] = {}
-        self._receipts: dict[str, str] = {}
+        self._tables: dict[str, OutputFolder] = {}
+        self._latest_writes: dict[str, str] = {}
 
-    def _read_identity(self) -> str:
+    @cached_property
+    def _identity(self) -> str:
         """An id kept with the progress. Batch numbers start over with new progress, so they are not enough."""
         if not self._folder.subfolders("progress/identity"):
             self._folder.create(f"progress/identity/{uuid.uuid4().hex}")
@@ -62,10 +71,7 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.interval))
-        # Spark never coalesces state partitions, and each writes files in every batch. Unless the user has
-        # chosen a number, use one per core.
-        cores = self.spark.sparkContext.defaultParallelism
-        with settings(self.spark, {SHUFFLE_PARTITIONS: self.spark.conf.get(SHUFFLE_PARTITIONS, str(cores))}):
+        with settings(self.spark, _stream_settings(self.spark)):
             return writer.option("checkpointLocation", self._folder.path_of(f"progress/{step}")).start()
 
     def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
@@ -105,14 +111,22 @@ class StreamJob:
         """:meth:`append` for a lake table, with each row in the hourly folder of its ``written_at``."""
         self._append_once(path, batch_id, lambda staging: write_hourly(rows, staging), f"{HOUR_FOLDERS}/*.parquet")
 
+    def send(self, messages: DataFrame, topic: Topic, batch_id: int) -> None:
+        """:meth:`append` for a topic. Kafka cannot tell a repeat, so it may get an interrupted batch twice."""
+        if isinstance(topic, FolderTopic):
+            self._append_once(topic.path, batch_id, topic.writer(messages), SHARD_FILES)
+        else:
+            topic.send(messages)
+
     def _append_once(self, path: str, batch_id: int, write: Writer, files: str) -> None:
         if path not in self._tables:
-            self._tables[path] = Folder(self.spark, path)
-        receipt = self._tables[path].append_once(f"{self._identity}-{batch_id}", write, files)
+            self._tables[path] = OutputFolder(self.spark, path)
+        name = f"{self._identity}-{batch_id}"
+        self._tables[path].append_once(name, write, files)
         # Only the latest batch is ever redone, so the receipt before this one has served its purpose.
-        if self._receipts.get(path, receipt) != receipt:
-            self._tables[path].release(self._receipts[path])
-        self._receipts[path] = receipt
+        if self._latest_writes.get(path, name) != name:
+            self._tables[path].release(self._latest_writes[path])
+        self._latest_writes[path] = name
 
 
 def await_all(started: StreamingQuery | list[StreamingQuery]) -> None:

@@ -1,6 +1,7 @@
 """The main stream job: decode, clean and aggregate each batch, and append both KPI tables to the lake."""
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from signalmill.schemas import (
 )
 from signalmill.sources.hourly import read_hourly
 from signalmill.sources.messages import decode_json
+from signalmill.sources.topics import Topic
 from signalmill.streaming.job import StreamJob
 
 logger = logging.getLogger(__name__)
@@ -92,6 +94,21 @@ def start_kpi_job(
     )
 
 
+def run_kpi_job(
+    spark: SparkSession,
+    name: str,
+    source: Topic,
+    lake_root: str,
+    work_folder: str,
+    interval: timedelta | None = BATCH_INTERVAL,
+    clock: str = "wall",
+    skip_backlog: bool = False,
+) -> None:
+    """Run the job on a topic until it fails or is stopped, or with ``interval=None`` until it has caught up."""
+    job = StreamJob(spark, name, work_folder, interval)
+    start_kpi_job(job, source.stream(spark), lake_root, clock, skip_backlog).awaitTermination()
+
+
 def read_operator_table(spark: SparkSession, lake_root: str) -> DataFrame:
     """The stored rows of the operator table, with ``folder_hour``."""
     return read_hourly(spark, f"{lake_root}/{OPERATOR_TABLE}", OPERATOR_TABLE_SCHEMA)

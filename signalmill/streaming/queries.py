@@ -21,8 +21,8 @@ def _new_job(spark: SparkSession, name: str) -> StreamJob:
     return StreamJob(spark, name, scratch_folder(spark, "stream"), interval=None)
 
 
-def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FolderTopic(table_path(data_dir, "stream_messages")).stream(spark)
+def _topic(data_dir: str) -> FolderTopic:
+    return FolderTopic(table_path(data_dir, "stream_messages"))
 
 
 def _replayed(name: str, archive: DataFrame, start: Starter) -> StreamJob:
@@ -32,9 +32,8 @@ def _replayed(name: str, archive: DataFrame, start: Starter) -> StreamJob:
 
 
 def _fill_lake(spark: SparkSession, data_dir: str, clock: str) -> str:
-    lake_root = scratch_folder(spark, "lake")
-    job = _new_job(spark, "kpis")
-    kpi_job.start_kpi_job(job, _message_stream(spark, data_dir), lake_root, clock).awaitTermination()
+    lake_root, work_folder = scratch_folder(spark, "lake"), scratch_folder(spark, "stream")
+    kpi_job.run_kpi_job(spark, "kpis", _topic(data_dir), lake_root, work_folder, interval=None, clock=clock)
     return lake_root
 
 
@@ -53,7 +52,7 @@ def live_broker_kpi_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try out the endless job, with its 30-second trigger and the wall clock: its first batch's rows."""
     lake_root = scratch_folder(spark, "lake")
     job = StreamJob(spark, "live-kpis", scratch_folder(spark, "stream"))
-    stream = kpi_job.start_kpi_job(job, _message_stream(spark, data_dir), lake_root)
+    stream = kpi_job.start_kpi_job(job, _topic(data_dir).stream(spark), lake_root)
     try:
         while stream.lastProgress is None and not stream.awaitTermination(0.05):
             continue
@@ -71,7 +70,7 @@ def stream_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the main job would drop, with the reason and their size."""
     job = _new_job(spark, "dead-letters")
-    intake.start_dead_letters(job, _message_stream(spark, data_dir)).awaitTermination()
+    intake.start_dead_letters(job, _topic(data_dir).stream(spark)).awaitTermination()
     payload_bytes = F.octet_length("payload").cast("long").alias("payload_bytes")
     return intake.read_dead_letters(job).select("message_id", "reason", "missing_fields", payload_bytes)
 
@@ -110,7 +109,7 @@ def stream_five_minute_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sliding_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every five minutes, the statuses per postal code over fifteen minutes."""
     job = _new_job(spark, "sliding-counts")
-    windows.start_sliding_counts(job, _message_stream(spark, data_dir)).awaitTermination()
+    windows.start_sliding_counts(job, _topic(data_dir).stream(spark)).awaitTermination()
     return windows.read_sliding_counts(job)
 
 
@@ -132,7 +131,7 @@ def stream_down_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weak_signal_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live readings that are far below the archived norm for their carrier and postal code."""
     job, archive = _new_job(spark, "weak-signal"), read_table(spark, data_dir, "measurements")
-    alarms.start_weak_signal_alarms(job, _message_stream(spark, data_dir), archive).awaitTermination()
+    alarms.start_weak_signal_alarms(job, _topic(data_dir).stream(spark), archive).awaitTermination()
     return alarms.read_weak_signal_alarms(job)
 
 

@@ -1,46 +1,54 @@
-"""Running a stream job over an archived table, to fill its tables before it goes live.
+"""Running a stream job over an archived table, to get what it would have reported at the time.
 
 An archive's files are in no particular order, but watermarks and carried state need rows in order of
 arrival. So the table is cut into consecutive stretches of time, and the job catches up on one after another.
 """
 
+import math
 from collections.abc import Callable
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalmill.functions.times import epoch_micros
 from signalmill.session import scratch_folder
-from signalmill.sources.storage import Folder
+from signalmill.sources.storage import Folder, OutputFolder
 from signalmill.streaming.job import StreamJob, await_all
 
 Starter = Callable[[StreamJob, DataFrame], StreamingQuery | list[StreamingQuery]]
+
+ROWS_PER_BATCH = 500_000_000
+# Even a small trial resumes once from saved progress, as the live job will have to.
+MIN_STRETCHES = 2
 BORDER_ACCURACY = 100
 
 
 def _with_stretch(archive: DataFrame, stretches: int) -> DataFrame:
     """Number the rows' ``stretch`` of arrival time from 0, with about equally many rows in each."""
-    arrival = epoch_micros(F.col("arrived_at"))
+    timed = archive.withColumn("_arrival", epoch_micros(F.col("arrived_at")).cast("double"))
     shares = [i / stretches for i in range(1, stretches)]
-    borders = shares and archive.agg(F.percentile_approx(arrival, shares, BORDER_ACCURACY * stretches)).first()[0]
-    passed = ((arrival > border).cast("int") for border in borders or ())
-    return archive.withColumn("stretch", sum(passed, F.lit(0)))
+    borders = timed.agg(F.percentile_approx("_arrival", shares, BORDER_ACCURACY * stretches)).first()[0] or [0.0]
+    cutter = Bucketizer(splits=[-math.inf, *sorted(set(borders)), math.inf], inputCol="_arrival", outputCol="stretch")
+    return cutter.transform(timed).select(*archive.columns, F.col("stretch").cast("int"))
 
 
-def replay(job: StreamJob, archive: DataFrame, start: Starter, stretches: int = 2) -> None:
-    """Feed an archive to a job in order of ``arrived_at``, as one batch per stretch.
+def replay(job: StreamJob, archive: DataFrame, start: Starter, rows_per_batch: int = ROWS_PER_BATCH) -> None:
+    """Feed an archive to a new job in order of ``arrived_at``, as one batch per stretch.
 
-    Choose enough stretches for one to be a comfortable batch. The job ends after each stretch and resumes
-    from its saved progress for the next.
+    The job ends after each stretch and resumes from its saved progress for the next. The archive is copied
+    once, without a shuffle, so select only the columns that the job needs.
     """
     if job.interval is not None:
         raise ValueError("A replay needs a job that ends when it has caught up: pass interval=None.")
-    folder = Folder(job.spark, scratch_folder(job.spark, "replay"))
-    _with_stretch(archive, stretches).write.partitionBy("stretch").parquet(folder.path_of("waiting"))
-    folder.create("delivered")
+    stretches = max(MIN_STRETCHES, math.ceil(archive.count() / rows_per_batch))
+    scratch = OutputFolder(job.spark, scratch_folder(job.spark, "replay"))
+    write_copy = _with_stretch(archive, stretches).write.partitionBy("stretch").parquet
+    copy = Folder(job.spark, scratch.path_of(scratch.write_once("copy", write_copy)))
     reader = job.spark.readStream.schema(archive.schema).option("recursiveFileLookup", "true")
     for stretch in range(stretches):
-        if folder.exists(f"waiting/stretch={stretch}"):
-            folder.move(f"waiting/stretch={stretch}", f"delivered/{stretch}")
-            await_all(start(job, reader.parquet(folder.path_of("delivered"))))
+        if copy.exists(f"stretch={stretch}"):
+            copy.move(f"stretch={stretch}", f"delivered/{stretch}")
+            await_all(start(job, reader.parquet(copy.path_of("delivered"))))
+    scratch.release("copy")

@@ -22,7 +22,7 @@ CHANGES_SCHEMA = (
 
 
 def _line_up(records: DataFrame, current_runs: DataFrame) -> DataFrame:
-    """Each pair's current run and then its new records as runs of one, marking those that change status."""
+    """Each pair's current run, and then its new records as runs of one, in blocks."""
     new = records.withColumns({"since": F.col("arrived_at"), "reports": F.lit(1), "is_new": F.lit(True)})
     # The copies of a record collapse here, even when the previous batch ended between them.
     distinct = (
@@ -30,13 +30,22 @@ def _line_up(records: DataFrame, current_runs: DataFrame) -> DataFrame:
         .groupBy(*PAIR, "arrived_at", "record_id", "status")
         .agg(F.min("is_new").alias("is_new"), F.min("since").alias("since"), F.max("reports").alias("reports"))
     )
-    blocks = split_into_blocks(distinct, PAIR, ORDER)
-    lined_up = with_running_total(with_previous(blocks, PAIR, ORDER, ["status"]), PAIR, ORDER, F.col("reports"))
-    return lined_up.withColumn("starts_run", ~F.col("status").eqNullSafe(F.col("previous.status"))).drop("previous")
+    return split_into_blocks(distinct, PAIR, ORDER)
 
 
-def _changes(lined_up: DataFrame) -> DataFrame:
-    starts = with_previous(lined_up.filter("starts_run"), PAIR, ORDER, ["status", "since", "weight_before"])
+def _milestones(blocks: DataFrame) -> DataFrame:
+    """The records that start a run or are their pair's latest, with the number of reports before each."""
+    counted = with_running_total(with_previous(blocks, PAIR, ORDER, ["status"]), PAIR, ORDER, F.col("reports"))
+    is_latest = F.col("weight_before") + F.col("reports") == F.col("group_weight")
+    return (
+        counted.withColumn("starts_run", ~F.col("status").eqNullSafe(F.col("previous.status")))
+        .filter(F.col("starts_run") | is_latest)
+        .drop("previous")
+    )
+
+
+def _changes(milestones: DataFrame) -> DataFrame:
+    starts = with_previous(milestones.filter("starts_run"), PAIR, ORDER, ["status", "since", "weight_before"])
     return starts.filter(F.isnotnull("previous")).select(
         "record_id",
         *PAIR,
@@ -48,14 +57,14 @@ def _changes(lined_up: DataFrame) -> DataFrame:
     )
 
 
-def _current_runs(lined_up: DataFrame) -> DataFrame:
+def _current_runs(milestones: DataFrame) -> DataFrame:
     last_start = F.max(F.when(F.col("starts_run"), F.struct("weight_before", "since")))
     return (
-        lined_up.groupBy(*PAIR)
+        milestones.groupBy(*PAIR)
         .agg(
             F.max_by(F.struct("arrived_at", "record_id", "status"), "weight_before").alias("latest"),
             last_start["since"].alias("since"),
-            (F.sum("reports") - last_start["weight_before"]).alias("reports"),
+            (F.max("group_weight") - last_start["weight_before"]).alias("reports"),
         )
         .select(*PAIR, "latest.*", "since", "reports")
     )
@@ -70,9 +79,9 @@ def start_status_changes(job: StreamJob, records: DataFrame) -> StreamingQuery:
     current_runs = job.snapshots("current_runs", RUNS_SCHEMA)
 
     def detect(batch: DataFrame, batch_id: int) -> None:
-        lined_up = materialize(_line_up(batch, current_runs.read(before=batch_id)))
-        job.append(_changes(lined_up), job.table_path("changes"), batch_id)
-        current_runs.write(_current_runs(lined_up), batch_id)
+        milestones = materialize(_milestones(_line_up(batch, current_runs.read(before=batch_id))))
+        job.append(_changes(milestones), job.table_path("changes"), batch_id)
+        current_runs.write(_current_runs(milestones), batch_id)
 
     return job.for_each_batch(records.select(*PAIR, "arrived_at", "record_id", "status").dropna(), detect)
 

@@ -3,7 +3,7 @@ import shlex
 import pytest
 
 from signalmill import cli
-from tests.building import SMALL_LOG, data_files, measurements, write_log
+from tests.building import SMALL_LOG, measurements, write_log
 from tests.comparing import assert_rows
 
 
@@ -36,12 +36,13 @@ def test_logs_can_be_taken_to_a_maintained_lake(spark, tmp_path, command):
     assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("daily", "tables")] == [1, 2]
 
 
-@pytest.mark.parametrize("kind", ["running-kpis", "status-changes", "weak-signal --history ~/archive"])
-def test_monitors_run_on_a_watched_folder(spark, tmp_path, command, kind):
+@pytest.mark.parametrize(("kind", "rows"), [("running-kpis", 2), ("busiest-groups", 4), ("weak-signal", 2)])
+def test_monitors_run_on_a_watched_folder(spark, tmp_path, command, kind, rows):
     measurements(spark, *[{"signal": 60.0}] * 5).write.parquet(str(tmp_path / "archive"))
     command("watch-logs --name uploads --logs ~/logs --topic ~/topic --work-folder ~/work --catch-up")
-    command(f"monitor {kind} --name monitor --topic ~/topic --work-folder ~/work --catch-up")
-    assert data_files(tmp_path / "work/monitor")
+    command(f"monitor {kind} --name it --topic ~/topic --work-folder ~/work --history ~/archive --catch-up")
+    command(f"--output ~/results monitor-results {kind} --name it --work-folder ~/work")
+    assert spark.read.parquet(str(tmp_path / "results")).count() == rows
 
 
 def test_a_query_is_shown_unless_it_is_stored(data_dir, command, capsys):

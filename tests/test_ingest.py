@@ -59,8 +59,7 @@ def test_a_bad_number_stops_only_its_own_file(spark, tmp_path, topic):
 
 def test_quarantine_accepts_exactly_the_rows_that_reach_the_kpis(spark, tmp_path):
     log = csv_scan(spark, write_log(tmp_path / "log.csv", SMALL_LOG))
-    rejected = quarantine_log(log, str(tmp_path / "accepted"), str(tmp_path / "rejected"))
-    accepted = spark.read.parquet(str(tmp_path / "accepted"))
+    accepted, rejected = quarantine_log(log, str(tmp_path / "quarantine"))
     assert_rows(accepted.union(rejected.select(log.columns)), log)
     assert_rows(accepted.select("hour"), clean_records(decode_json(publishing.to_messages(log))).select("timestamp"))
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from signalmill.operators import cleaning, kpis, ordered, quantiles
 from signalmill.operators.joins import lookup_join
 from signalmill.operators.reshape import union_by_name
-from signalmill.session import settings
 from signalmill.sources.csv_logs import csv_scan
 from tests.building import SMALL_LOG, measurements, write_log
 from tests.comparing import assert_rows, plan_of
@@ -82,10 +81,9 @@ def test_top_k_limits_each_task_before_the_shuffle(skewed):
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_lookup_join_broadcasts_only_what_fits(spark, skewed, how, broadcast_bytes):
     lookup = spark.range(3, 8).select(F.col("id").alias("key"), (F.col("id") * 2).alias("figure"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = lookup_join(skewed, lookup, ["key"], how, broadcast_bytes)
-        assert ("Broadcast" in plan_of(joined)) == bool(broadcast_bytes)
-        assert_rows(joined, skewed.join(lookup, "key", how))
+    joined = lookup_join(skewed, lookup, ["key"], how, broadcast_bytes)
+    assert ("Broadcast" in plan_of(joined)) == bool(broadcast_bytes)
+    assert_rows(joined, skewed.join(lookup, "key", how))
 
 
 def test_quartiles_equal_numpy_for_groups_of_every_size(spark, many_blocks):
@@ -95,8 +93,8 @@ def test_quartiles_equal_numpy_for_groups_of_every_size(spark, many_blocks):
     points = [(size, value) for size, values in groups.items() for value in values]
     histogram = quantiles.value_histogram(spark.createDataFrame(points + ignored, "size INT, y DOUBLE"), ["size"], "y")
     assert_rows(
-        quantiles.summarize(histogram, ["size"]),
-        [(size, size, np.mean(ys), *np.quantile(ys, [0, 0.25, 0.5, 0.75, 1])) for size, ys in groups.items()],
+        quantiles.quartiles(histogram, ["size"]),
+        [(size, size, *np.quantile(ys, [0.25, 0.5, 0.75])) for size, ys in groups.items()],
     )
 
 

@@ -60,6 +60,15 @@ def test_a_later_refresh_sees_new_files(spark, tmp_path):
         assert_rows(spark.read.parquet(str(tmp_path / "page" / panel)), rows)
 
 
+def test_a_lenient_refresh_copes_with_damaged_and_retyped_files(spark, tmp_path):
+    for folder, level in {"a": 1, "b": 2.5}.items():
+        spark.createDataFrame([("alpha", level)], ["operator", "level"]).write.parquet(str(tmp_path / "t" / folder))
+    # The damaged file is made up for the test.
+    (tmp_path / "t/broken.parquet").write_text("cut short")
+    page = refresh_dashboard(spark, str(tmp_path), "t", "operator", "level", lenient=True)
+    assert_rows(page.last_rows, [(1, "alpha", 1.0), (2, "alpha", 2.5)])
+
+
 @pytest.mark.parametrize("table", ["bare", "absent"])
 def test_the_dashboard_reports_a_table_without_data(spark, tmp_path, table):
     (tmp_path / "bare").mkdir()

@@ -11,7 +11,7 @@ from signalmill.schemas import RECORD_FIELDS, STATUS_TABLE_SCHEMA
 from signalmill.session import settings
 from signalmill.sources import catalog, csv_logs, hourly, parquet_tree, snapshots
 from signalmill.sources.messages import decode_json, encode_json
-from signalmill.sources.storage import Folder
+from signalmill.sources.storage import Folder, OutputFolder
 from signalmill.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.building import HEADER, at, data_files, measurements, messages, write_log
 from tests.comparing import assert_rows, plan_of
@@ -114,29 +114,30 @@ def test_hourly_folders_are_padded_snappy_and_pruned(spark, tmp_path):
 
 
 def test_append_once_completes_an_interrupted_append_without_repeats(spark, tmp_path, monkeypatch):
-    write, move, moves = spark.range(0, 9, 1, 3).write.parquet, Folder.move, iter(range(2))
+    write, move, moves = spark.range(0, 9, 1, 3).write.parquet, Folder.move, iter(range(1))
 
-    def move_twice_then_fail(folder, name, new_name):
+    def move_once_then_fail(folder, name, new_name):
         if next(moves, None) is None:
             raise OSError("interrupted")
         move(folder, name, new_name)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "move", move_twice_then_fail)
-        Folder(spark, str(tmp_path)).append_once("token", write)
+        patch.setattr(Folder, "move", move_once_then_fail)
+        OutputFolder(spark, str(tmp_path)).append_once("token", write)
     assert len(data_files(tmp_path)) == 1
     for _ in range(2):
-        Folder(spark, str(tmp_path)).append_once("token", write)
+        OutputFolder(spark, str(tmp_path)).append_once("token", write)
     assert_rows(spark.read.parquet(str(tmp_path)), spark.range(9))
 
 
 def test_a_folder_releases_only_what_it_wrote_itself(spark, tmp_path):
-    Folder(spark, str(tmp_path)).write_once("earlier", spark.range(1).write.parquet)
-    folder = Folder(spark, str(tmp_path))
+    OutputFolder(spark, str(tmp_path)).write_once("earlier", spark.range(1).write.parquet)
+    folder = OutputFolder(spark, str(tmp_path))
     for name in ("earlier", "own"):
         folder.write_once(name, spark.range(1).write.parquet)
         folder.release(name)
-    assert folder.subfolders() == ["earlier"]
+    assert list(folder.finished_writes()) == ["earlier"]
+    assert len(folder.subfolders("_writes")) == 1
 
 
 def test_a_snapshot_version_is_written_once(spark, tmp_path, monkeypatch):
