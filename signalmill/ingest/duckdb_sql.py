@@ -7,6 +7,7 @@ from signalmill.duckdb_sql import (
     CSV_RECORDS,
     CSV_RECORDS_WITH_TOKEN,
     DECODED_MESSAGES,
+    EVENT_TIME,
     IS_CLEAN,
     LOG_CELLS,
     WHITE_SPACE,
@@ -127,3 +128,21 @@ FROM (
 )
 WHERE canonical <> ''
 """
+
+RECOVER_HANDSET_TIMES = rf"""
+SELECT record_id, arrived_at,
+    CASE WHEN iso IS NOT NULL THEN 'iso' WHEN day_first IS NOT NULL THEN 'day_first'
+         WHEN since_1970 IS NOT NULL THEN 'epoch' WHEN clock IS NOT NULL THEN 'time_of_day'
+         ELSE 'unreadable' END AS time_format,
+    coalesce(
+        coalesce(iso, day_first, since_1970, latest::DATE - (clock > latest::TIME)::INT + clock)::VARCHAR, timestamp
+    ) AS timestamp
+FROM (
+    SELECT *, arrived_at + INTERVAL 1 MINUTE AS latest,
+        try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ') AS iso,
+        try_strptime(timestamp, '%d/%m/%Y %H:%M') AS day_first,
+        make_timestamp(TRY_CAST(regexp_extract(timestamp, '^\d{{10}}$') AS BIGINT) * 1000000) AS since_1970,
+        try_strptime(timestamp, '%H:%M:%S')::TIME AS clock
+    FROM measurements WHERE {EVENT_TIME} IS NULL
+)
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from signalmill.ingest.column_types import infer_column_types
 from signalmill.ingest.duplicates import duplicate_files, first_arrivals
+from signalmill.ingest.handset_times import with_standard_times
 from signalmill.ingest.publishing import publish_until_first_error, to_messages
 from signalmill.ingest.quality import cleaning_losses, field_census, spelling_variants
 from signalmill.ingest.quarantine import quarantine_log
@@ -81,3 +82,13 @@ def duplicate_log_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def operator_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preferred name for each spelling of a carrier in the archive."""
     return spelling_variants(read_table(spark, data_dir, "measurements"))
+
+
+def recover_handset_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archive with its handset times in the standard format, and list the rows that were not."""
+    repaired = with_standard_times(read_table(spark, data_dir, "measurements"))
+    return (
+        store(repaired, scratch_folder(spark, "standard-times"))
+        .filter(F.col("time_format") != "standard")
+        .select("record_id", "arrived_at", "time_format", "timestamp")
+    )

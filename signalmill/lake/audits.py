@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalmill.functions.fingerprints import multiset_fingerprint, row_digest
 from signalmill.functions.text import repaired_postal_code
-from signalmill.functions.times import MINUTE
+from signalmill.functions.times import HOUR, MINUTE, slot_start
 from signalmill.operators.joins import lookup_join
 from signalmill.operators.ordered import split_into_blocks, with_previous
 from signalmill.operators.reshape import union_by_name
@@ -47,6 +47,15 @@ def half_written_batches(operator_rows: DataFrame, status_rows: DataFrame) -> Da
     )
 
 
+def missing_hours(operator_rows: DataFrame, status_rows: DataFrame) -> DataFrame:
+    """Each run of hours without a batch, between a table's first and last, as the range that a backfill takes."""
+    tables = {OPERATOR_TABLE: operator_rows, STATUS_TABLE: status_rows}
+    hour = slot_start(F.col("written_at"), HOUR).alias("until")
+    written = union_by_name(*(rows.select(F.lit(name).alias("table_name"), hour) for name, rows in tables.items()))
+    since = F.lag("until").over(Window.partitionBy("table_name").orderBy("until")) + F.lit(HOUR)
+    return written.distinct().select("table_name", since.alias("since"), "until").filter("since < until")
+
+
 def replayed_files(operator_rows: DataFrame, within: timedelta = 10 * MINUTE) -> DataFrame:
     """The files whose rows equal those of a file written at most ``within`` earlier, in any order."""
     # Adding zero turns -0.0 into 0.0, which is equal to it but prints differently.

@@ -79,6 +79,18 @@ SELECT written_at, 'kpi-operator', count(*), count(DISTINCT object_id)
 FROM lake_status_rows ANTI JOIN lake_operator_rows USING (written_at) GROUP BY written_at
 """
 
+LAKE_MISSING_HOURS = """
+WITH written AS (
+    SELECT 'kpi-operator' AS table_name, date_trunc('hour', written_at) AS hour_start FROM lake_operator_rows
+    UNION
+    SELECT 'network-status', date_trunc('hour', written_at) FROM lake_status_rows
+)
+SELECT a.table_name, a.hour_start + INTERVAL 1 HOUR AS since, min(b.hour_start) AS until
+FROM written AS a JOIN written AS b ON b.table_name = a.table_name AND b.hour_start > a.hour_start
+GROUP BY ALL
+HAVING since < until
+"""
+
 LAKE_REPLAYED_FILES = """
 SELECT object_id, written_at, lag(object_id) OVER same AS previous_id, row_count
 FROM (

@@ -106,7 +106,7 @@ def upsert_latest_kpis(load: DataFrame, path: str) -> None:
         .agg(newest.alias("newest"))
         .select("operator", "postal_code", "newest.*")
     )
-    table.write(merged, max(table.versions(), default=0) + 1)
+    table.write(merged, table.next_version())
 
 
 def read_latest_kpis(spark: SparkSession, path: str) -> DataFrame:

@@ -67,6 +67,11 @@ def lake_half_written_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.half_written_batches(_operator_rows(spark, data_dir), _status_rows(spark, data_dir))
 
 
+def lake_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of whole hours in which the stream job wrote nothing to a table."""
+    return audits.missing_hours(_operator_rows(spark, data_dir), _status_rows(spark, data_dir))
+
+
 def lake_replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files that a restart wrote a second time, and store the operator table without them."""
     rows = _operator_rows(spark, data_dir)

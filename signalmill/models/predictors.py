@@ -86,7 +86,7 @@ def estimate_signal(measurements: DataFrame, cutoff: datetime) -> DataFrame:
         scored = learner.fit(hasher.transform(cases)).transform(hasher.transform(others))
     else:
         scored = others.withColumn("prediction", F.lit(mean or 0.0))
-    return scored.select("record_id", F.col("label").alias("actual_signal"), F.col("prediction").alias("predicted_signal"))
+    return scored.select("record_id", "label", "prediction").toDF("record_id", "actual_signal", "predicted_signal")
 
 
 def score_outages(measurements: DataFrame, cutoff: datetime) -> DataFrame:

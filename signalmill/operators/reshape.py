@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -43,9 +43,12 @@ def aggregate_columns(
     return rows.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
 
 
+def name_list(spark: SparkSession, names: Sequence[str], column: str) -> DataFrame:
+    """A few names as a table of one column."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(column))
+
+
 def with_every_column(profile: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Complete a profile of at most one row per ``column_name``: a column without one gets zero counts."""
-    names = profile.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(columns))).alias("column_name")
-    )
+    names = name_list(profile.sparkSession, columns, "column_name")
     return names.join(F.broadcast(profile), "column_name", "left").fillna(0, list(counts))

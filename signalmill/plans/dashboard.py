@@ -1,12 +1,13 @@
 """One refresh of the dashboard: everything that a page needs to show a lake table."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.operators.quantiles import QUARTILES
-from signalmill.operators.reshape import numeric_columns, union_by_name
+from signalmill.operators.reshape import name_list, numeric_columns, union_by_name
 from signalmill.profiling import charts, columns
 from signalmill.session import materialize
 from signalmill.sources.parquet_tree import (
@@ -17,11 +18,12 @@ from signalmill.sources.parquet_tree import (
     with_position,
 )
 from signalmill.sources.storage import Folder
+from signalmill.sources.tables import store_all
 
 
 @dataclass(frozen=True)
 class Dashboard:
-    """The panels for one table. Each is a DataFrame, so a page pays only for those that it shows."""
+    """The panels for one table, and the lake's ``tables`` to choose from."""
 
     tables: DataFrame
     overview: DataFrame
@@ -32,10 +34,9 @@ class Dashboard:
     outliers: DataFrame
     statistics: DataFrame
 
-    def write(self, folder: str) -> None:
-        """Store every panel as a new table of its name."""
-        for panel in fields(self):
-            getattr(self, panel.name).write.parquet(f"{folder}/{panel.name}")
+    def write(self, folder: str) -> Self:
+        """Store every panel as a new table of its name, and return the panels as read back."""
+        return type(self)(**store_all(vars(self), folder))
 
     def figures(self) -> DataFrame:
         """The main numbers of four panels in one table: ``(panel, label, statistic, value)``."""
@@ -79,7 +80,7 @@ def refresh_dashboard(
     rows = positioned.drop(*POSITION)
     boxes = materialize(charts.boxes(rows, x, y))
     return Dashboard(
-        tables=spark.createDataFrame(zip(tables), "table_name STRING"),
+        tables=name_list(spark, tables, "table_name"),
         overview=columns.table_overview(rows),
         column_sizes=columns.column_footprint(rows),
         last_rows=charts.preview(positioned, POSITION, last=True).drop(*POSITION),

@@ -1,7 +1,6 @@
 """The whole route in one run: CSV logs to messages, through the stream job into the lake, and out as KPIs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from signalmill.ingest.publishing import publish_logs
 from signalmill.operators.kpis import merge_measure_sums, merge_status_counts

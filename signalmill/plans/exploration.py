@@ -11,7 +11,7 @@ from signalmill.operators.reshape import union_by_name
 from signalmill.profiling.columns import describe_text, distinct_counts, distinct_values, table_overview
 from signalmill.schemas import LOG_CATEGORIES, LOG_COLUMNS
 from signalmill.sources.csv_logs import csv_scan
-from signalmill.sources.tables import store
+from signalmill.sources.tables import store, store_all
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +43,9 @@ def explore_logs(spark: SparkSession, log_path: str, output_folder: str) -> Data
     log = store(csv_scan(spark, log_path), f"{output_folder}/log")
     logger.info("Schema:\n%s", log.schema.treeString())
     logger.info("First rows:\n%s", "\n".join(map(str, log.take(SHOWN_ROWS))))
-    describe_text(log, LOG_COLUMNS).write.parquet(f"{output_folder}/description")
-    distinct_values(log, LOG_CATEGORIES).write.parquet(f"{output_folder}/distinct_values")
-    return store(kpi_report(log), f"{output_folder}/report")
+    findings = {
+        "description": describe_text(log, LOG_COLUMNS),
+        "distinct_values": distinct_values(log, LOG_CATEGORIES),
+        "report": kpi_report(log),
+    }
+    return store_all(findings, output_folder)["report"]

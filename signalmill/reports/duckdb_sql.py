@@ -44,6 +44,18 @@ WHERE operator IS NOT NULL
 GROUP BY ALL
 """
 
+BATCH_MEAN_BIAS = f"""
+SELECT operator, count(*) AS n, count(DISTINCT (batch, postal_code)) AS stored_rows,
+    avg(signal) AS true_signal, sum(signal::DOUBLE / sharing) / stored_rows AS mean_batch_signal,
+    avg(precision) AS true_precision, sum(precision::DOUBLE / sharing) / stored_rows AS mean_batch_precision
+FROM (
+    SELECT *, time_bucket(INTERVAL 30 SECOND, arrived_at) AS batch,
+        count(*) OVER (PARTITION BY batch, operator, postal_code) AS sharing
+    FROM {CLEAN_ARCHIVE}
+)
+GROUP BY operator
+"""
+
 KPI_DRILLDOWN_TOTALS = f"""
 SELECT grouping(operator, network, activity)::INT AS level, operator, network, activity, count(*) AS n,
     avg(signal) AS avg_signal_strength, avg(precision) FILTER (provider = 'gps') AS avg_gps_precision,

@@ -51,6 +51,11 @@ def kpi_definition_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.compare_definitions(read_table(spark, data_dir, "measurements"))
 
 
+def batch_mean_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far averaging the stored batch means is from each carrier's true means."""
+    return totals.compare_averaging(_clean_archive(spark, data_dir))
+
+
 def kpi_drilldown_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPIs with subtotals by carrier, network and activity, for grouped bar charts."""
     return totals.drilldown(_clean_archive(spark, data_dir))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.functions.numbers import without_nan
+from signalmill.functions.times import slot_start
 from signalmill.operators.cleaning import is_clean
-from signalmill.operators.kpis import fold_operator_case, gps_precision
+from signalmill.operators.kpis import fold_operator_case, gps_precision, measure_sums, with_means
+from signalmill.schemas import BATCH_INTERVAL
 
 DRILLDOWN_KEYS = ("operator", "network", "activity")
 
@@ -27,6 +29,27 @@ def compare_definitions(measurements: DataFrame) -> DataFrame:
     )
 
 
+def compare_averaging(clean: DataFrame) -> DataFrame:
+    """Per carrier, its true means beside the plain means of its per-batch rows.
+
+    A lake written without counts allows only the latter, in which busy areas and hours weigh too little. This
+    shows how far off such figures are.
+    """
+    batch = slot_start(F.col("arrived_at"), BATCH_INTERVAL).alias("batch")
+    return (
+        with_means(measure_sums(clean, [batch, "operator", "postal_code"]))
+        .groupBy("operator")
+        .agg(
+            F.sum("n").alias("n"),
+            F.count("*").alias("stored_rows"),
+            (F.sum("signal_sum") / F.sum("n")).alias("true_signal"),
+            F.avg("avg_signal_strength").alias("mean_batch_signal"),
+            (F.sum("precision_sum") / F.sum("n")).alias("true_precision"),
+            F.avg("avg_precision").alias("mean_batch_precision"),
+        )
+    )
+
+
 def drilldown(clean: DataFrame) -> DataFrame:
     """KPIs for every subset of carrier, network and activity.
 

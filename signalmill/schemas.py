@@ -45,6 +45,8 @@ REQUIRED_FIELDS = ("operator", "postal_code", "signal", "precision", "status")
 STATUSES = ("up", "degraded", "emergency", "down", "off")
 PROVIDERS = ("gps", "fused", "network", "passive")
 
+RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
+MEASUREMENT_SCHEMA = f"record_id BIGINT, arrived_at TIMESTAMP_NTZ, {RECORD_SCHEMA}"
 MESSAGE_SCHEMA = "message_id BIGINT, message_key STRING, arrived_at TIMESTAMP_NTZ, payload BINARY"
 
 BATCH_INTERVAL = timedelta(seconds=30)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.schemas import RECORD_FIELDS, RECORD_TYPES
+from signalmill.schemas import RECORD_FIELDS, RECORD_SCHEMA
 
 # Standard JSON, except that some senders write a bare NaN for a missing value.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
@@ -40,8 +40,8 @@ def decode_json(messages: DataFrame) -> DataFrame:
     are ignored, absent keys are null, and a measure that is not a JSON number is null by itself.
     """
     text = payload_text()
-    schema = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items()) + ", _flawed STRING"
-    parsed = F.from_json(text, schema, {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_flawed"})
+    options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_flawed"}
+    parsed = F.from_json(text, f"{RECORD_SCHEMA}, _flawed STRING", options)
     record = F.col("_record")
     # Nearly every payload parses without a flaw and ends at its first closing brace: no need to look twice.
     ends_at_once = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length("payload") - 1
@@ -56,3 +56,8 @@ def decode_json(messages: DataFrame) -> DataFrame:
             (~F.col("_is_object")).alias("malformed"),
         )
     )
+
+
+def to_measurements(messages: DataFrame) -> DataFrame:
+    """Messages as rows of the archive: ``record_id``, ``arrived_at`` and the nine fields, uncleaned."""
+    return decode_json(messages).select(F.col("message_id").alias("record_id"), "arrived_at", *RECORD_FIELDS)

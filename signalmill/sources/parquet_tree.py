@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyarrow.parquet import ParquetFile
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,6 +114,9 @@ def parquet_scan_recursive(spark: SparkSession, root: str) -> DataFrame:
 
     For anything rougher, use :func:`load_parquet_tree`.
     """
-    if not Folder(spark, root).exists() or list_parquet_files(spark, root).isEmpty():
-        raise NoDataError(f"No Parquet file under {root}")
-    return spark.read.options(mergeSchema="true", **TREE_OPTIONS).parquet(escape_glob(root))
+    try:
+        return spark.read.options(mergeSchema="true", **TREE_OPTIONS).parquet(escape_glob(root))
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise NoDataError(f"No Parquet file under {root}") from None
+        raise

@@ -24,6 +24,10 @@ class SnapshotTable:
         """The stored versions, oldest first."""
         return sorted(map(int, self._folder.finished_writes()))
 
+    def next_version(self) -> int:
+        """The number that follows the newest version's."""
+        return max(self.versions(), default=-1) + 1
+
     def read(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest below ``before``. Without one the table is empty."""
         stored = self._folder.finished_writes()

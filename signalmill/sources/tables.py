@@ -1,5 +1,9 @@
 """Plain Parquet tables. A data folder holds one ``NAME.parquet`` per table, as a file or as a folder."""
 
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -38,3 +42,13 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new table and return it as read back. An existing path is an error."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """:func:`store` several tables under their names, side by side, so that small jobs share the cluster."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        writes = {
+            name: pool.submit(inheritable_thread_target(rows.sparkSession)(store), rows, f"{folder}/{name}")
+            for name, rows in tables.items()
+        }
+    return {name: write.result() for name, write in writes.items()}

@@ -33,6 +33,10 @@ FROM (
 )
 """
 
+STREAM_ARCHIVE_MEASUREMENTS = f"""
+SELECT message_id AS record_id, * EXCLUDE (message_id, message_key, payload, malformed) FROM {DECODED_MESSAGES}
+"""
+
 STREAM_DEAD_LETTERS = f"""
 SELECT message_id,
     CASE WHEN malformed THEN 'malformed' WHEN missing <> '' THEN 'incomplete' ELSE 'blank_postal' END AS reason,

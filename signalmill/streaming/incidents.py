@@ -71,7 +71,8 @@ def start_incidents(
     def advance(batch: DataFrame, batch_id: int) -> None:
         incidents = _merge_spans(_spans(batch, gap).unionByName(open_incidents.read(before=batch_id)), gap)
         is_closed = F.col("last_report") < batch.agg(F.max("arrived_at")).scalar() - F.lit(max_delay + gap)
-        job.append(_summarize(incidents.filter(is_closed)), job.table_path("closed_incidents"), batch_id)
+        closed = _summarize(incidents.filter(is_closed)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        job.append(closed, job.table_path("closed_incidents"), batch_id)
         open_incidents.write(incidents.filter(~is_closed), batch_id)
 
     reports = records.filter(is_down() & F.isnotnull("postal_code") & is_on_time(max_delay)).select(
@@ -82,5 +83,8 @@ def start_incidents(
 
 def read_incidents(job: StreamJob) -> DataFrame:
     """All incidents so far, closed and open, with their numbers of reports and of carriers affected."""
-    still_open = _summarize(job.snapshots("open_incidents", OPEN_SCHEMA).read())
-    return job.read("closed_incidents", INCIDENT_SCHEMA).unionByName(still_open)
+    open_incidents = job.snapshots("open_incidents", OPEN_SCHEMA)
+    # Both tables are read as of the same batch, or an incident that is closing just now would appear twice.
+    next_batch = open_incidents.next_version()
+    closed = job.read("closed_incidents", f"{INCIDENT_SCHEMA}, batch_id BIGINT").filter(F.col("batch_id") < next_batch)
+    return closed.drop("batch_id").unionByName(_summarize(open_incidents.read(before=next_batch)))

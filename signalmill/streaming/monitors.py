@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from signalmill.sources.messages import decode_json
+from signalmill.sources.messages import to_measurements
 from signalmill.streaming import alarms, audit, incidents, intake, status_changes, totals, windows
 from signalmill.streaming.job import StreamJob
 from signalmill.streaming.replay import Starter
@@ -23,15 +23,11 @@ class Monitor:
 
 def _on_records(start: Starter) -> Starter:
     """Let a job that takes measurement records take messages, each of which is one record."""
-
-    def start_on_messages(job: StreamJob, messages: DataFrame) -> StreamingQuery | list[StreamingQuery]:
-        records = decode_json(messages).drop("message_key", "payload", "malformed")
-        return start(job, records.withColumnRenamed("message_id", "record_id"))
-
-    return start_on_messages
+    return lambda job, messages: start(job, to_measurements(messages))
 
 
 MONITORS = {
+    "archive": Monitor(intake.start_archive, intake.read_archive),
     "audit": Monitor(audit.start_batch_audit, audit.read_batch_audit),
     "busiest-groups": Monitor(_on_records(totals.start_busiest_groups), totals.read_busiest_groups),
     "dead-letters": Monitor(intake.start_dead_letters, intake.read_dead_letters),

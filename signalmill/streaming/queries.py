@@ -67,6 +67,13 @@ def stream_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.read_batch_audit(_replayed("audit", messages, audit.start_batch_audit))
 
 
+def stream_archive_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive that the stream's messages make: each decoded, uncleaned and stored exactly once."""
+    job = _new_job(spark, "archive")
+    intake.start_archive(job, _topic(data_dir).stream(spark)).awaitTermination()
+    return intake.read_archive(job)
+
+
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the main job would drop, with the reason and their size."""
     job = _new_job(spark, "dead-letters")

@@ -6,14 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalmill.functions.times import HOUR, MINUTE, event_time, from_instant, interval_text, slot_start, to_instant
+from signalmill.functions.times import (
+    CLOCK_LEAD,
+    HOUR,
+    MINUTE,
+    event_time,
+    from_instant,
+    interval_text,
+    slot_start,
+    to_instant,
+)
 from signalmill.operators.cleaning import clean_records
 from signalmill.operators.kpis import gps_precision, merge_status_counts, status_counts
 from signalmill.sources.messages import decode_json
 from signalmill.streaming.job import StreamJob
 
-# How far a handset's clock may run ahead of the time of arrival and still be believed.
-CLOCK_LEAD = MINUTE
 WINDOW_KPIS_SCHEMA = (
     "window_start TIMESTAMP_NTZ, operator STRING, n BIGINT, avg_signal_strength DOUBLE, avg_gps_precision DOUBLE"
 )

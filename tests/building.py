@@ -6,12 +6,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalmill.schemas import LOG_COLUMNS, MESSAGE_SCHEMA, RECORD_TYPES
+from signalmill.schemas import LOG_COLUMNS, MEASUREMENT_SCHEMA, MESSAGE_SCHEMA
 
 HEADER = ",".join(LOG_COLUMNS)
-MEASUREMENT_SCHEMA = "record_id BIGINT, arrived_at TIMESTAMP_NTZ, " + ", ".join(
-    f"{name} {kind}" for name, kind in RECORD_TYPES.items()
-)
 # The test session's zone skips the hour from 02:00 on this day.
 START = datetime(2024, 3, 10, 2)
 RECORD = {

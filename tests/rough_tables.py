@@ -13,18 +13,20 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from signalmill.schemas import LOG_COLUMNS, MEASURES, RECORD_FIELDS
+from signalmill.schemas import LOG_COLUMNS, LOG_MEASURES, MEASURES, RECORD_FIELDS
 
 NAN, INF = float("nan"), float("inf")
 ODD_OPERATORS = ["Alpha", " alpha", "Zu\u0301r\xa0", "\uff21", "\U0001f4f6", "", "\t"]
 OPERATORS = ["alpha"] * 12 + ["beta", "Z\xfar"] * 4 + ODD_OPERATORS
-POSTAL_CODES = ["04471"] * 10 + ["08001"] * 5 + ["4471", "4471.0", " 4471 ", "4471.0.0", "123456", "nan", "", "  ", "\t"]
+ODD_POSTAL_CODES = ["4471", "4471.0", " 4471 ", "4471.0.0", "123456", "nan", "", "  ", "\t"]
+POSTAL_CODES = ["04471"] * 10 + ["08001"] * 5 + ODD_POSTAL_CODES
 STATUSES = ["up"] * 5 + ["down"] * 5 + ["off", "UP", "", '"NaN"']
 LEVELS = [10.0, 20.0, 20.0, 21.0, 22.5, 35.0] * 4 + [0.0, -0.0, -1.0, -104.0, 0.1, 99.0, NAN, None]
 CELLS = ["10", "007", "20.5"] * 12 + [" 24 ", "+7", "2.4e+01", ".5", "5.", "NaN", "empty_values", None]
 BAD_CELLS = ["weak", "35,0", "Infinity", "nan", "1d", "0x10", "\t5", "1e999", "\u0663", " "]
 DELAYS = [0, 0, 1, 30, 31, 300, 600, 601, 1800, 3600, 3601, 86400, 86401, -60, -61]
-ODD_TIMES = [None, "10:00:00", "2024-02-30 10:00:00", "2024-12-20T10:00:00", "2036-01-01 00:00:00", "1969-12-31 23:59:59"]
+FAR_TIMES = ["2036-01-01 00:00:00", "1969-12-31 23:59:59"]
+ODD_TIMES = [None, "10:00:00", "2024-02-30 10:00:00", "2024-12-20T10:00:00", *FAR_TIMES]
 
 TEXT, LONG, TIME = pa.string(), pa.int64(), pa.timestamp("us")
 STORED = {"object_id": LONG, "row_no": LONG, "written_at": TIME}
@@ -92,7 +94,7 @@ def _messages(chance: random.Random) -> list[dict]:
 
 def _log_cells(chance: random.Random) -> dict:
     record = _record(chance, datetime(2024, 12, 1))
-    measures = {name: chance.choice(BAD_CELLS if chance.random() < 0.03 else CELLS) for name in ("signal", "precission")}
+    measures = {name: chance.choice(BAD_CELLS if chance.random() < 0.03 else CELLS) for name in LOG_MEASURES}
     description = chance.choice(["ok", 'a "b", c', "back\\slash", '"', "#1", "empty_values", " empty_values", None])
     cells = record | measures | {"hour": record["timestamp"], "description": description}
     return {name: cells[name] for name in LOG_COLUMNS}
@@ -145,7 +147,8 @@ def _status_row(chance: random.Random) -> dict:
 
 def _lake_object(chance: random.Random, object_id: int) -> dict:
     table = chance.choice(["processed-data/a/"] * 4 + ["processed-data/é b/", "processed-data/", "x/processed-data/a/"])
-    day = chance.choice(["year=2024/month=02/day=29/"] * 4 + ["year=2023/month=02/day=29/", "year=2024/month=2/day=1/", ""])
+    odd_days = ["year=2023/month=02/day=29/", "year=2024/month=2/day=1/", ""]
+    day = chance.choice(["year=2024/month=02/day=29/"] * 4 + odd_days)
     hour = chance.choice(["hour=00/", "hour=23/deeper/", "hour=24/", "hour=01"])
     return {
         "object_id": object_id,

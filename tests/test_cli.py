@@ -11,7 +11,8 @@ from tests.comparing import assert_rows
 def command(spark, tmp_path):
     """Run a command line in which ``~`` stands for the test's folder, where a small log lies in ``logs``."""
     write_log(tmp_path / "logs/log.csv", SMALL_LOG)
-    return lambda line: cli.run_command(spark, cli.build_parser().parse_args(shlex.split(line.replace("~", str(tmp_path)))))
+    parser = cli.build_parser()
+    return lambda line: cli.run_command(spark, parser.parse_args(shlex.split(line.replace("~", str(tmp_path)))))
 
 
 def test_logs_can_be_taken_to_a_maintained_lake(spark, tmp_path, command):
@@ -20,7 +21,8 @@ def test_logs_can_be_taken_to_a_maintained_lake(spark, tmp_path, command):
         command("stream --name kpis --topic ~/topic --lake ~/lake --work-folder ~/work --catch-up")
     command("compact --table ~/lake/kpi-operator")
     command("--output ~/means roll-up --table ~/lake/kpi-operator --since 2024-01-01")
-    assert_rows(spark.read.parquet(str(tmp_path / "means")).filter("operator = 'alpha'"), [("alpha", "08001", 4, 15.0, 6.0)])
+    means = spark.read.parquet(str(tmp_path / "means"))
+    assert_rows(means.filter("operator = 'alpha'"), [("alpha", "08001", 4, 15.0, 6.0)])
 
     measurements(spark, {}).write.parquet(str(tmp_path / "archive"))
     command("backfill --table ~/lake/network-status --measurements ~/archive --since 2024-03-10 --until 2024-03-11")

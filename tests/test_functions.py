@@ -81,7 +81,8 @@ def test_fingerprints_see_repeats_nulls_and_borders_but_not_order(spark):
         [("ab", ""), ("c", None)],
         [("a", "b"), ("c", None), ("c", None), ("c", None)],
     ]
-    rows = spark.createDataFrame([(i, *row) for i, group in enumerate(groups) for row in group], "i INT, x STRING, y STRING")
+    numbered = [(i, *row) for i, group in enumerate(groups) for row in group]
+    rows = spark.createDataFrame(numbered, "i INT, x STRING, y STRING")
     content = fingerprints.multiset_fingerprint(fingerprints.row_digest("x", "y"))
     found = [row[1] for row in rows.groupBy("i").agg(content).orderBy("i").collect()]
     assert found[0] == found[1]

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from signalmill.ingest import column_types, duplicates, publishing, quality, queries
+from signalmill.ingest.handset_times import with_standard_times
 from signalmill.ingest.quarantine import quarantine_log
 from signalmill.operators.cleaning import clean_records, filter_valid_key
 from signalmill.sources.csv_logs import csv_scan, read_numbered_lines
@@ -72,8 +73,8 @@ def test_the_dry_run_shows_the_typed_log_as_json(spark, data_dir):
 def test_inferred_scan_takes_the_narrowest_type_that_fits(spark, tmp_path):
     lines = [HEADER, f"{'9' * 19},a,,,,08001, 7 ,NaN,1,x", "1,b,,,,+2,1e1,2,weak,y"]
     typed = column_types.csv_scan_inferred(spark, write_log(tmp_path / "log.csv", lines))
-    kinds = dict(typed.dtypes)
-    assert [kinds[name] for name in ("hour", "network", "postal_code", "status")] == ["double", "string", "bigint", "string"]
+    expected = {"hour": "double", "network": "string", "postal_code": "bigint", "status": "string"}
+    assert dict(typed.select(*expected).dtypes) == expected
     assert_rows(typed.select("postal_code", "signal", "precission"), [(8001, 7.0, float("nan")), (2, 10.0, 2.0)])
 
 
@@ -111,3 +112,17 @@ def test_the_census_tells_kinds_apart_and_takes_a_repeated_key_once(spark):
     others = {"d": "nan", "e": "nan", 'g"': "object", "": "array", "h": "null", "status": "boolean"}
     expected = [(field, kind, 1, field == "status") for field, kind in (strings | others).items()]
     assert_rows(census.select("field", "kind", "messages", "in_schema"), expected)
+
+
+def test_handset_times_are_recovered_from_other_formats(spark):
+    expected = {
+        "2024-03-10 02:00:00": ("standard", "2024-03-10 02:00:00"),
+        "2024-03-10T02:00:05Z": ("iso", "2024-03-10 02:00:05"),
+        "09/03/2024 23:15": ("day_first", "2024-03-09 23:15:00"),
+        "1710036030": ("epoch", "2024-03-10 02:00:30"),
+        "02:01:00": ("time_of_day", "2024-03-10 02:01:00"),
+        "02:01:01": ("time_of_day", "2024-03-09 02:01:01"),
+    }
+    expected |= {text: ("unreadable", text) for text in ("30/02/2024 10:00", "25:00:00", "9" * 18, "--:--", None)}
+    repaired = with_standard_times(measurements(spark, *({"timestamp": text} for text in expected)))
+    assert_rows(repaired.select("time_format", "timestamp"), expected.values())

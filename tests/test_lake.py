@@ -91,9 +91,8 @@ def test_compaction_leaves_a_folder_that_gains_a_file_meanwhile(spark, table, ad
 def test_backfill_replaces_only_hours_with_clean_rows(spark, table, add_batch):
     add_batch(0, 1, 60, 180)
     untouched = {file for file in data_files(table) if "hour=02" not in file}
-    archive = measurements(
-        spark, {"status": "down"}, {"arrived_at": at(60), "signal": None}, {"arrived_at": at(179)}, {"arrived_at": at(180)}
-    )
+    unclean = {"arrived_at": at(60), "signal": None}
+    archive = measurements(spark, {"status": "down"}, unclean, {"arrived_at": at(179)}, {"arrived_at": at(180)})
     for _ in range(2):
         hours = backfill.backfill_status_hours(archive, table, at(0), at(180))
         assert_rows(
@@ -136,9 +135,8 @@ def test_an_older_load_never_replaces_a_newer_row(spark, tmp_path):
     for load in ([("a", newest)], [("a", tied), ("b", old)], [("a", newest)], [("a", old)]):
         rows = spark.createDataFrame([(name, "08001", *row) for name, row in load], history.LATEST_KPIS_SCHEMA)
         history.upsert_latest_kpis(rows, str(tmp_path))
-    assert_rows(
-        history.read_latest_kpis(spark, str(tmp_path)), [("a", "08001", at(5), 3.0, None), ("b", "08001", at(0), 1.0, 1.0)]
-    )
+    latest = history.read_latest_kpis(spark, str(tmp_path))
+    assert_rows(latest, [("a", "08001", at(5), 3.0, None), ("b", "08001", at(0), 1.0, 1.0)])
 
 
 def test_a_lake_can_be_listed_directly(spark, table, add_batch):

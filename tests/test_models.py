@@ -77,7 +77,8 @@ def test_clipping_does_not_depend_on_what_fits_a_task(spark, max_values_per_task
         "one": [3],
         None: [1],
     }
-    rows = measurements(spark, *({"operator": name, "precision": float(p)} for name in precisions for p in precisions[name]))
+    fixes = ({"operator": name, "precision": float(value)} for name in precisions for value in precisions[name])
+    rows = measurements(spark, *fixes)
     assert_rows(clipped_precision(rows, max_values_per_task=max_values_per_task), clip_row_by_row(rows.toPandas()))
 
 
@@ -95,7 +96,8 @@ def test_tiers_are_tight_and_numbered_by_falling_signal(spark, data_dir, archive
 
 
 @pytest.mark.parametrize(
-    ("signals", "tiers"), [([], []), ([5, 5], [1, 1]), ([5, 9, 9], [2, 1, 1]), ([1] * 40 + [2, 3, 60], [4] * 40 + [3, 2, 1])]
+    ("signals", "tiers"),
+    [([], []), ([5, 5], [1, 1]), ([5, 9, 9], [2, 1, 1]), ([1] * 40 + [2, 3, 60], [4] * 40 + [3, 2, 1])],
 )
 def test_there_are_fewer_tiers_only_with_fewer_distinct_codes(spark, signals, tiers):
     rows = measurements(spark, *({"postal_code": f"{i:02}", "signal": float(s)} for i, s in enumerate(signals)))
@@ -117,7 +119,8 @@ def test_outage_scores_rank_well_and_are_calibrated(spark, data_dir, records):
     assert scored.down_probability.between(0, 1).all()
     labelled = scored.dropna().astype({"is_down": bool})
     down, others = labelled.is_down.sum(), (~labelled.is_down).sum()
-    area_under_curve = (labelled.down_probability.rank()[labelled.is_down].sum() - down * (down + 1) / 2) / (down * others)
+    rank_sum = labelled.down_probability.rank()[labelled.is_down].sum()
+    area_under_curve = (rank_sum - down * (down + 1) / 2) / (down * others)
     assert area_under_curve >= 0.7
     assert abs(labelled.down_probability.mean() - labelled.is_down.mean()) <= 0.05
 
@@ -137,7 +140,8 @@ def test_the_forecast_beats_a_flat_one(spark, data_dir, archive):
     assert len(forecast) == 72 * past.operator.nunique() and (forecast.forecast_rows >= 0).all()
     assert forecast.actual_rows.sum() == archive.operator[archive.arrived_at >= CUTOFF].isin(past.operator).sum()
     flat = forecast.operator.map(past.operator.value_counts()) / (11 * 24)
-    assert ((forecast.actual_rows - forecast.forecast_rows) ** 2).sum() <= 0.7 * ((forecast.actual_rows - flat) ** 2).sum()
+    error, flat_error = (((forecast.actual_rows - guess) ** 2).sum() for guess in (forecast.forecast_rows, flat))
+    assert error <= 0.7 * flat_error
 
 
 def test_hours_without_a_precedent_are_forecast_flat(spark):
@@ -172,8 +176,9 @@ def test_predictors_answer_for_unseen_and_missing_inputs(spark, training_rows):
     kinds = [{}, {"signal": 3.0, "status": "down", "provider": "passive", "precision": 900.0}]
     blank = {**dict.fromkeys(RECORD_FIELDS), "arrived_at": at(99)}
     unseen = {"arrived_at": at(99), "operator": "new", "signal": NAN, "precision": float("inf"), "provider": "GPS"}
-    rows = measurements(spark, blank, unseen, {**kinds[1], "arrived_at": at(99)}, *chance.choices(kinds, k=training_rows))
+    familiar = {**kinds[1], "arrived_at": at(99)}
+    rows = measurements(spark, blank, unseen, familiar, *chance.choices(kinds, k=training_rows))
     assert np.isfinite(predictors.estimate_signal(rows, at(60)).toPandas().predicted_signal).sum() == 3
     assert predictors.score_outages(rows, at(60)).toPandas().down_probability.between(0, 1).sum() == 3
-    providers = [row.predicted_provider for row in predictors.infer_providers(rows, at(60)).orderBy("record_id").collect()]
+    providers = predictors.infer_providers(rows, at(60)).orderBy("record_id").toPandas().predicted_provider
     assert set(providers) <= set(PROVIDERS) and (training_rows < 40 or providers[2] == "passive")

@@ -16,7 +16,8 @@ def test_exploration_profiles_the_text_before_it_converts_it(spark, tmp_path, ca
     with caplog.at_level(logging.INFO, "signalmill"):
         report = explore_logs(spark, write_log(tmp_path / "log.csv", SMALL_LOG), str(tmp_path / "out"))
     assert "precission: string" in caplog.text and caplog.text.count("Row(") == 5
-    distinct = [("distinct", name, None, n, None) for name, n in {"network": 4.0, "operator": 5.0, "activity": 2.0, "description": 7.0}.items()]
+    cardinalities = {"network": 4.0, "operator": 5.0, "activity": 2.0, "description": 7.0}
+    distinct = [("distinct", name, None, n, None) for name, n in cardinalities.items()]
     assert_rows(
         report.filter("section IN ('rows', 'distinct', 'joined')"),
         [("rows", None, None, 10.0, None), ("joined", "alpha", None, 25.0, 5.0), *distinct],
@@ -28,9 +29,9 @@ def test_exploration_profiles_the_text_before_it_converts_it(spark, tmp_path, ca
 
 def test_logs_reach_the_headline_kpis(spark, tmp_path):
     kpis = run_end_to_end(spark, write_log(tmp_path / "log.csv", SMALL_LOG), str(tmp_path / "work"), "route")
-    means = {"alpha": (15.0, 6.0), "Alpha": (30.0, 6.0), "beta": (5.0, 2.0)}
+    means = {"signal": {"alpha": 15, "Alpha": 30, "beta": 5}, "precision": {"alpha": 6, "Alpha": 6, "beta": 2}}
     counts = [("08001", "up", 2.0), ("08001", "down", 1.0), ("08002", "up", 1.0)]
-    expected = [(kpi, name, None, None, mean) for name in means for kpi, mean in zip(("signal", "precision"), means[name])]
+    expected = [(kpi, name, None, None, mean) for kpi in means for name, mean in means[kpi].items()]
     assert_rows(kpis, expected + [("status_count", None, *count) for count in counts])
     assert spark.table("route.kpi_operator").count() == 3
 

@@ -113,7 +113,7 @@ def test_estimated_distinct_counts_are_close(spark, data_dir):
 
 
 def test_estimates_count_null_and_empty_text(spark):
-    rows = spark.createDataFrame([("",), (" ",), (None,), (None,)], "a STRING").withColumn("b", F.lit(None).cast("string"))
+    rows = spark.createDataFrame([(text, None) for text in ("", " ", None, None)], "a STRING, b STRING")
     assert_rows(sketches.estimate_distinct_counts(rows, ["a", "b"]), [("a", 2, 3), ("b", 4, 1)])
 
 
@@ -121,15 +121,17 @@ def test_a_week_of_reach_covers_seven_calendar_days(spark):
     visits = [(0, "a"), (0, "a"), (0, "b"), (6, "b"), (6, "c"), (7, "d")]
     rows = measurements(spark, *({"arrived_at": at(day * 24 * 60), "postal_code": code} for day, code in visits))
     reach = sketches.postal_reach(sketches.daily_reach_sketches(rows))
-    assert_rows(reach.select(F.day("day"), "n", "day_codes", "week_codes"), [(10, 3, 2, 2), (16, 2, 2, 3), (17, 1, 1, 3)])
+    expected = [(10, 3, 2, 2), (16, 2, 2, 3), (17, 1, 1, 3)]
+    assert_rows(reach.select(F.day("day"), "n", "day_codes", "week_codes"), expected)
 
 
 def test_estimated_reach_is_close(spark, data_dir):
-    _, visits = run_sql(f"SELECT operator, arrived_at::DATE, list(postal_code) FROM {CLEAN_ARCHIVE} GROUP BY ALL", data_dir)
+    codes_per_day = f"SELECT operator, arrived_at::DATE, list(postal_code) FROM {CLEAN_ARCHIVE} GROUP BY ALL"
+    _, visits = run_sql(codes_per_day, data_dir)
     estimates = {(row.operator, row.day): row for row in queries.approx_postal_reach(spark, data_dir).collect()}
     assert len(estimates) == len(visits)
     for operator, day, codes in visits:
-        week = {code for other, then, seen in visits if other == operator and 0 <= (day - then).days < 7 for code in seen}
+        week = set().union(*(seen for other, then, seen in visits if other == operator and 0 <= (day - then).days < 7))
         row = estimates[operator, day]
         assert row.n == len(codes)
         assert is_close_count(row.day_codes, len(set(codes))) and is_close_count(row.week_codes, len(week))

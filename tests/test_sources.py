@@ -70,11 +70,12 @@ def test_decoding_odd_payloads(spark):
         b' {\n"status": "k", "seal": 1}\r\n': ("k", None),
         b"{}": (None, None),
     }
-    broken = [b"", b" ", b"null", b"7", b'"k"', b"[]", b'[{"status":"k"}]', b'{"status":"k"', b"\xff{}", b"{'status':'k'}"]
+    broken = [b"", b" ", b"null", b"7", b'"k"', b"[]", b'[{"status":"k"}]', b'{"status":"k"', b"\xff{}"]
     broken += [b'{"status":"k"}' + tail for tail in (b"x", b"}", b"]", b",", b"{}", b',{"seal":"1"}]')]
-    broken += [b'{"status":"k",}', b'{"status":"k\n}', b'{"signal":01}', b'{"signal":nan}']
+    broken += [b'{"status":"k",}', b'{"status":"k\n}', b'{"signal":01}', b'{"signal":nan}', b"{'status':'k'}"]
     decoded = decode_json(messages(spark, *({"payload": body} for body in [*objects, *broken])))
-    expected = [(body, *fields, False) for body, fields in objects.items()] + [(body, None, None, True) for body in broken]
+    expected = [(body, *fields, False) for body, fields in objects.items()]
+    expected += [(body, None, None, True) for body in broken]
     assert_rows(decoded.select("payload", "status", "signal", "malformed"), expected)
 
 

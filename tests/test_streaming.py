@@ -6,7 +6,6 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from signalmill.schemas import STATUS_TABLE
 from signalmill.sources.snapshots import SnapshotTable
@@ -28,31 +27,16 @@ from signalmill.streaming.job import StreamJob, await_all
 from tests.building import SMALL_LOG, at, data_files, measurements, messages, payload, write_log
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 
-# Jobs that carry something between batches: their source, how to start and read them, and the expected rows.
+# Jobs whose results span batches, by the name of their query: their source, and how to start and read them.
 STATEFUL_JOBS = {
-    "audit": ("stream_messages", audit.start_batch_audit, audit.read_batch_audit, duckdb_sql.STREAM_BATCH_AUDIT),
-    "resends": (
-        "stream_messages",
-        intake.start_resend_filter,
-        lambda job: intake.read_kept_messages(job).drop("payload"),
-        duckdb_sql.STREAM_DROP_RESENT_MESSAGES,
-    ),
-    "running": ("stream_messages", totals.start_running_kpis, totals.read_running_kpis, duckdb_sql.STREAM_RUNNING_KPIS),
-    "silences": ("stream_messages", alarms.start_silence_watch, alarms.read_silences, duckdb_sql.STREAM_SILENT_CARRIERS),
-    "sliding": (
-        "stream_messages",
-        windows.start_sliding_counts,
-        windows.read_sliding_counts,
-        duckdb_sql.STREAM_SLIDING_STATUS_COUNTS,
-    ),
-    "windows": ("measurements", windows.start_window_kpis, windows.read_window_kpis, duckdb_sql.STREAM_FIVE_MINUTE_KPIS),
-    "incidents": ("measurements", incidents.start_incidents, incidents.read_incidents, duckdb_sql.STREAM_DOWN_SESSIONS),
-    "changes": (
-        "measurements",
-        status_changes.start_status_changes,
-        status_changes.read_status_changes,
-        duckdb_sql.STREAM_STATUS_CHANGES,
-    ),
+    "stream_batch_audit": ("stream_messages", audit.start_batch_audit, audit.read_batch_audit),
+    "stream_drop_resent_messages": ("stream_messages", intake.start_resend_filter, intake.read_kept_messages),
+    "stream_running_kpis": ("stream_messages", totals.start_running_kpis, totals.read_running_kpis),
+    "stream_silent_carriers": ("stream_messages", alarms.start_silence_watch, alarms.read_silences),
+    "stream_sliding_status_counts": ("stream_messages", windows.start_sliding_counts, windows.read_sliding_counts),
+    "stream_five_minute_kpis": ("measurements", windows.start_window_kpis, windows.read_window_kpis),
+    "stream_down_sessions": ("measurements", incidents.start_incidents, incidents.read_incidents),
+    "stream_status_changes": ("measurements", status_changes.start_status_changes, status_changes.read_status_changes),
 }
 
 
@@ -89,7 +73,7 @@ def failing_after(method):
 
 @pytest.mark.parametrize("name", STATEFUL_JOBS)
 def test_batch_borders_restarts_and_failures_change_nothing(spark, rough_dir, run, monkeypatch, name):
-    table, start, read, sql = STATEFUL_JOBS[name]
+    table, start, read = STATEFUL_JOBS[name]
     source = read_table(spark, rough_dir, table)
     in_order = source.orderBy("arrived_at", source.columns[0]).toArrow()
     borders = [0, *sorted(random.Random(name).sample(range(len(in_order)), 4)), len(in_order)]
@@ -101,7 +85,7 @@ def test_batch_borders_restarts_and_failures_change_nothing(spark, rough_dir, ru
         patch.setattr(StreamJob, "append", failing_after(StreamJob.append))
         run(start, batches[2])
     run(start, batches[3])
-    assert_matches_sql(read(run(start, batches[4])), sql, rough_dir)
+    assert_matches_sql(read(run(start, batches[4])).drop("payload"), getattr(duckdb_sql, name.upper()), rough_dir)
 
 
 def test_a_failure_between_the_two_tables_loses_and_repeats_nothing(spark, run, lake, monkeypatch):
@@ -216,7 +200,8 @@ def test_alarms_use_the_first_baselines_and_fire_once(spark, run):
     readings = [{"payload": payload(signal=level, postal_code=code)} for level in (10, 9) for code in ("08001", "rare")]
     archive = measurements(spark, *[{}] * 5, *[{"postal_code": "rare"}] * 4)
     run(partial(alarms.start_weak_signal_alarms, archive=archive), messages(spark, *readings))
-    job = run(partial(alarms.start_weak_signal_alarms, archive=archive.limit(0)), messages(spark, *readings, first_id=5))
+    restart = partial(alarms.start_weak_signal_alarms, archive=archive.limit(0))
+    job = run(restart, messages(spark, *readings, first_id=5))
     assert_rows(alarms.read_weak_signal_alarms(job).select("message_id", "baseline_signal"), [(3, 20.0), (7, 20.0)])
 
 
@@ -233,7 +218,8 @@ def test_a_late_report_joins_two_open_incidents(spark, run):
 
 def test_a_record_split_over_two_batches_counts_once(spark, run):
     run(status_changes.start_status_changes, measurements(spark, {}, {}))
-    job = run(status_changes.start_status_changes, measurements(spark, {"record_id": 2}, {"record_id": 3, "status": "off"}))
+    copy_then_change = measurements(spark, {"record_id": 2}, {"record_id": 3, "status": "off"})
+    job = run(status_changes.start_status_changes, copy_then_change)
     assert_rows(status_changes.read_status_changes(job).select("record_id", "old_reports"), [(3, 2)])
 
 
@@ -251,7 +237,8 @@ def test_few_counters_still_find_every_frequent_pair(spark, run):
 
 
 def test_busiest_groups_of_the_archive_are_within_their_bounds(spark, data_dir):
-    pairs = Counter(map(tuple, read_table(spark, data_dir, "measurements").select("operator", "postal_code").dropna().collect()))
+    archive = read_table(spark, data_dir, "measurements")
+    pairs = Counter(map(tuple, archive.select("operator", "postal_code").dropna().collect()))
     found = {(row.operator, row.postal_code): row for row in queries.approx_busiest_groups(spark, data_dir).collect()}
     assert {pair for pair, n in pairs.items() if n >= 0.005 * pairs.total()} <= set(found)
     for pair, row in found.items():
