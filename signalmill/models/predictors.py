@@ -2,12 +2,14 @@
 
 Each learns from the labelled records that arrived before a cut-off and scores all the others, so the labels of
 later records measure it honestly. Inputs are hashed into a vector of fixed length: the model's size does not
-grow with the number of carriers or postal codes, and a null or unseen value simply adds nothing.
+grow with the number of carriers or postal codes, and a null or unseen value adds next to nothing. Records with
+equal inputs are merged before fitting, so the iterations pass over those cases and not over the archive.
 """
 
 from collections.abc import Mapping
 from datetime import datetime
 
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -22,12 +24,12 @@ from signalmill.operators.kpis import is_down
 from signalmill.schemas import PROVIDERS
 from signalmill.session import materialize
 
-MAX_ITERATIONS = 25
 # Markers and readings in other units are cut back to these quantiles before they can pull on a model.
 SIGNAL_QUANTILES = (0.01, 0.99)
-# Ridge penalties. Each is worth about this many records that show no effect, which calms rare values.
-SIGNAL_PENALTY = 2.0
-DOWN_PENALTY = 20.0
+# The ridge penalty beside the loss summed over all records. It calms the effects of rare values.
+PENALTY = 2.0
+# Lengths of the hashed vector, with and without room for postal codes.
+WIDE, NARROW = 2**17, 2**14
 
 
 def _band(name: str, bands_per_doubling: int) -> Column:
@@ -37,13 +39,11 @@ def _band(name: str, bands_per_doubling: int) -> Column:
 
 
 def _conditions() -> dict[str, Column]:
-    """Who measured where and how, with the usual misspellings folded together."""
-    return {
-        "carrier": F.lower(F.trim("operator")),
-        "area": repaired_postal_code(F.col("postal_code")),
-        "network": F.col("network"),
-        "activity": F.col("activity"),
-    }
+    return {"network": F.col("network"), "activity": F.col("activity")}
+
+
+def _carrier() -> Column:
+    return F.lower(F.trim("operator"))
 
 
 def _split(
@@ -57,20 +57,22 @@ def _split(
 
 
 def _cases(training: DataFrame) -> DataFrame:
-    """Equal training records as one row with a ``weight``, so that iterations pass over far fewer rows."""
+    """Equal training records as one row with a ``weight``."""
     return materialize(training.groupBy(training.drop("record_id").columns).agg(F.count("*").alias("weight")))
 
 
-def _hasher(inputs: Mapping[str, Column], bits: int) -> FeatureHasher:
-    return FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=2**bits)
+def _fit_and_score(learner: Estimator, cases: DataFrame, others: DataFrame, length: int) -> DataFrame:
+    hasher = FeatureHasher(inputCols=cases.drop("label", "weight").columns, outputCol="features", numFeatures=length)
+    return Pipeline(stages=[hasher, learner]).fit(cases).transform(others)
 
 
 def estimate_signal(measurements: DataFrame, cutoff: datetime) -> DataFrame:
     """``actual_signal`` and ``predicted_signal`` of the records not learned from, by ridge regression."""
-    inputs = {**_conditions(), "status": F.lower("status")}
+    area = repaired_postal_code(F.col("postal_code"))
+    inputs = {"carrier": _carrier(), "area": area, "status": F.lower("status"), **_conditions()}
     signal = F.when(is_finite(F.col("signal")), F.col("signal").cast("double"))
     training, others = _split(measurements, cutoff, signal, inputs)
-    training = materialize(training)
+    training = materialize(training.drop("record_id"))
     count, limits = training.agg(F.count("*"), F.percentile_approx("label", list(SIGNAL_QUANTILES))).first()
     low, high = limits or (0.0, 0.0)
     clipped = F.least(F.greatest("label", F.lit(low)), F.lit(high))
@@ -78,29 +80,27 @@ def estimate_signal(measurements: DataFrame, cutoff: datetime) -> DataFrame:
     cases = materialize(training.groupBy(*inputs).agg(F.avg(clipped).alias("label"), F.count("*").alias("weight")))
     mean, spread = cases.agg(F.avg("label"), F.stddev_pop("label")).first()
     if spread:
-        hasher = _hasher(inputs, bits=17)
         # MLlib averages the loss over the records and divides the penalty by the spread of the labels.
-        learner = LinearRegression(
-            regParam=SIGNAL_PENALTY * spread / count, standardization=False, weightCol="weight", maxIter=MAX_ITERATIONS
-        )
-        scored = learner.fit(hasher.transform(cases)).transform(hasher.transform(others))
+        penalty = PENALTY * spread / count
+        learner = LinearRegression(regParam=penalty, standardization=False, weightCol="weight", maxIter=15)
+        scored = _fit_and_score(learner, cases, others, WIDE)
     else:
         scored = others.withColumn("prediction", F.lit(mean or 0.0))
     return scored.select("record_id", "label", "prediction").toDF("record_id", "actual_signal", "predicted_signal")
 
 
 def score_outages(measurements: DataFrame, cutoff: datetime) -> DataFrame:
-    """``is_down`` and ``down_probability`` of the records not learned from, by logistic regression."""
-    inputs = {**_conditions(), "signal_band": _band("signal", 3)}
+    """``is_down`` and ``down_probability`` of the records not learned from, by logistic regression.
+
+    The postal code is no input, because an area's past outages say nothing about its next.
+    """
+    inputs = {"carrier": _carrier(), "signal_band": _band("signal", 3), **_conditions()}
     training, others = _split(measurements, cutoff, is_down().cast("double"), inputs)
     cases = _cases(training)
     count, down = cases.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
     if count and 0 < down < count:
-        hasher = _hasher(inputs, bits=16)
-        learner = LogisticRegression(
-            regParam=DOWN_PENALTY / count, standardization=False, weightCol="weight", maxIter=MAX_ITERATIONS
-        )
-        others = learner.fit(hasher.transform(cases)).transform(hasher.transform(others))
+        learner = LogisticRegression(regParam=PENALTY / count, standardization=False, weightCol="weight", maxIter=40)
+        others = _fit_and_score(learner, cases, others, NARROW)
         probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit(down / count if count else 0.0)
@@ -112,17 +112,14 @@ def infer_providers(measurements: DataFrame, cutoff: datetime) -> DataFrame:
 
     Each location source has its own typical error, so the precision is by far the strongest clue.
     """
-    inputs = {"precision_band": _band("precision", 4), "network": F.col("network"), "activity": F.col("activity")}
     names = F.lit(list(PROVIDERS))
     label = (F.nullif(F.array_position(names, F.col("provider")), F.lit(0)) - 1).cast("double")
-    training, others = _split(measurements, cutoff, label, inputs)
+    training, others = _split(measurements, cutoff, label, {"precision_band": _band("precision", 4), **_conditions()})
     cases = _cases(training)
     # The model numbers only the providers that it has seen.
     seen = [PROVIDERS[int(row.label)] for row in sorted(cases.select("label").distinct().collect())]
     if len(seen) > 1:
-        hasher = _hasher(inputs, bits=12)
-        model = NaiveBayes(smoothing=0.01, weightCol="weight").fit(hasher.transform(cases))
-        others = model.transform(hasher.transform(others))
+        others = _fit_and_score(NaiveBayes(smoothing=0.01, weightCol="weight"), cases, others, NARROW)
         predicted = F.get(F.lit(seen), F.col("prediction").cast("int"))
     else:
         predicted = F.lit((seen or PROVIDERS)[0])

@@ -1,9 +1,9 @@
 """Order-dependent steps (previous row, running total, top k) for groups of any size.
 
 A window sends each group to one task. Here the rows are first cut into blocks of similar size along
-``(keys, order)``, so a hot group spans many blocks. The window runs inside each block, and a second one over
-a single summary row per block carries the result across the borders. Keys must not be null, and ``order``
-must identify a row within its group.
+``(keys, order)``, so a hot group spans many blocks. The window runs inside each block, and one summary
+row per block carries the result across the borders. Keys must not be null, and ``order`` must identify a row
+within its group.
 """
 
 from collections.abc import Sequence
@@ -24,19 +24,22 @@ def split_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     return materialize(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
 
 
+def _handovers(blocks: DataFrame, row: Column) -> DataFrame:
+    """Each block's last ``row``, under the number of the next block. That is one row per shuffle partition."""
+    tails = blocks.groupBy(BLOCK).agg(F.max(row).alias("tail"))
+    in_order = F.sort_array(F.collect_list(F.struct(BLOCK, "tail")))
+    next_blocks = F.slice(in_order[BLOCK], 2, F.size(in_order))
+    pairs = tails.agg(F.arrays_zip(in_order["tail"].alias("tail"), next_blocks.alias(BLOCK)).alias("pairs"))
+    return pairs.select(F.inline("pairs")).select(BLOCK, "tail.*")
+
+
 def with_previous(
     blocks: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``previous``: ``order`` and ``columns`` of the group's preceding row, null for its first."""
     row = F.struct(*order, *columns)
-    handovers = (
-        blocks.groupBy(*keys, BLOCK)
-        .agg(F.max(row).alias("_last"))
-        .select(*keys, BLOCK, F.lag("_last").over(Window.partitionBy(*keys).orderBy(BLOCK)).alias("_handed"))
-        .filter(F.col("_handed").isNotNull())
-    )
+    handovers = _handovers(blocks, F.struct(*keys, row.alias("_handed")))
     inside = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    # Only one group can cross a border, so there are fewer handovers than blocks.
     return (
         blocks.join(F.broadcast(handovers), [*keys, BLOCK], "left")
         .withColumn("previous", F.coalesce(F.lag(row).over(inside), "_handed"))
