@@ -19,7 +19,7 @@ LATEST_KPIS_SCHEMA = (
 
 
 def write_kpi_history(clean: DataFrame, path: str) -> None:
-    """Store archived records as the operator table that the stream job would have written for them."""
+    """Add archived records to an operator table, as the rows that the stream job would have written."""
     batch = slot_start(F.col("arrived_at"), BATCH_INTERVAL).alias("written_at")
     write_hourly(with_means(measure_sums(clean, [batch, "operator", "postal_code"])), path)
 

@@ -52,6 +52,8 @@ def register_lake_table(spark: SparkSession, name: str, path: str) -> None:
     Spark applies no file-name filter to registered partitions: a query that reaches an hourly folder with
     another kind of file in it fails, unless that file is hidden.
     """
+    # The catalog would look for a relative path in its own warehouse.
+    path = Folder(spark, path).full_path()
     columns = parquet_scan_recursive(spark, path).schema
     if not spark.catalog.tableExists(name):
         _create_table(spark, name, path, columns)

@@ -3,6 +3,7 @@
 Both take ``(message_key, payload)`` rows and deliver ``MESSAGE_SCHEMA``. A failed send raises.
 """
 
+import secrets
 import uuid
 from dataclasses import dataclass
 from urllib.parse import urlsplit
@@ -31,13 +32,14 @@ class FolderTopic:
     shards: int = 4
 
     def writer(self, messages: DataFrame) -> Writer:
-        """Stamp messages with their arrival and an id that is unique within this send, and route them.
+        """Stamp messages with their arrival and an id, and route them.
 
         Each task writes its own files into the shards' folders. Nothing is shuffled, so a dominant carrier
         burdens no single task.
         """
+        # Ids follow the order of the rows. A random start keeps them apart from those of other sends.
         routed = messages.select(
-            F.monotonically_increasing_id().alias("message_id"),
+            (secrets.randbits(62) + F.monotonically_increasing_id()).alias("message_id"),
             "message_key",
             utc_now().alias("arrived_at"),
             "payload",

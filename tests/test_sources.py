@@ -1,4 +1,5 @@
 import json
+import os
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -88,6 +89,15 @@ def test_records_survive_the_trip_through_a_topic(spark, tmp_path):
     assert all(tuple(json.loads(row.payload)) == RECORD_FIELDS for row in topic.read(spark).collect())
 
 
+def test_a_key_keeps_its_shard_and_ids_stay_unique_across_sends(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path))
+    for _ in range(2):
+        topic.send(messages(spark, *({"message_key": key} for key in "abcdefgh")))
+    stored = spark.read.parquet(topic.path)
+    assert stored.select("message_key", "shard").distinct().count() == 8
+    assert stored.select("message_id").distinct().count() == 16
+
+
 def test_kafka_rows_map_to_messages(spark):
     assert open_topic("kafka://one:9092,two:9092/metrics") == KafkaTopic("one:9092,two:9092", "metrics")
     assert open_topic("/data/metrics") == FolderTopic("/data/metrics")
@@ -207,6 +217,13 @@ def test_a_second_crawl_finds_new_folders_and_columns(spark, tmp_path):
     assert data_files(tmp_path) == files
 
 
+def test_a_lake_may_be_named_by_a_relative_path(spark, tmp_path):
+    write_parquet(tmp_path / "a lak\xe9/table/year=2024/month=03/day=10/hour=02/a.parquet", n=[1])
+    for root in (os.path.relpath(tmp_path / "a lak\xe9"), str(tmp_path / "a lak\xe9")):
+        catalog.crawl_lake(spark, root, "relative")
+        assert spark.table("relative.table").count() == 1
+
+
 def test_a_foreign_file_fails_only_the_queries_that_reach_its_folder(spark, tmp_path):
     day = tmp_path / "table/year=2024/month=03/day=10"
     for hour in ("02", "03"):
