@@ -33,11 +33,9 @@ def _handovers(blocks: DataFrame, row: Column) -> DataFrame:
     return pairs.select(F.inline("pairs")).select(BLOCK, "tail.*")
 
 
-def with_previous(
-    blocks: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``previous``: ``order`` and ``columns`` of the group's preceding row, null for its first."""
-    row = F.struct(*order, *columns)
+def with_previous(blocks: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``previous``: the ``order`` columns of the group's preceding row, null for its first."""
+    row = F.struct(*order)
     handovers = _handovers(blocks, F.struct(*keys, row.alias("_handed")))
     inside = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     return (

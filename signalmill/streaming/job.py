@@ -74,18 +74,26 @@ class StreamJob:
         with settings(self.spark, _stream_settings(self.spark)):
             return writer.option("checkpointLocation", self._folder.path_of(f"progress/{step}")).start()
 
-    def for_each_batch(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
-        """Hand each batch that has rows to ``handle``, cached so that it may be used several times."""
+    def for_each_batch(
+        self, stream: DataFrame, handle: BatchHandler, mode: str = "append", cache: bool = True
+    ) -> StreamingQuery:
+        """Hand each batch that has rows to ``handle``.
+
+        The batch is cached. Turn that off if the stream has no aggregate and the handler reads it only once.
+        """
+
+        def handle_once(batch: DataFrame, batch_id: int) -> None:
+            if not batch.isEmpty():
+                handle(batch, batch_id)
 
         def handle_cached(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
             try:
-                if batch.count():
+                if batch.persist().count():
                     handle(batch, batch_id)
             finally:
                 batch.unpersist()
 
-        return self.start(stream.writeStream.outputMode(mode).foreachBatch(handle_cached))
+        return self.start(stream.writeStream.outputMode(mode).foreachBatch(handle_cached if cache else handle_once))
 
     def to_table(self, stream: DataFrame, table: str) -> StreamingQuery:
         """Append a stream to one of the job's own tables through Spark's exactly-once file sink."""

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalmill.operators.kpis import is_down
 from signalmill.session import scratch_folder
 from signalmill.sources.tables import read_table, table_path
 from signalmill.sources.topics import FolderTopic
@@ -131,7 +132,7 @@ def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_down_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents of each postal code, including those still open at the end."""
     records = read_table(spark, data_dir, "measurements")
-    reports = records.select("arrived_at", "timestamp", "operator", "postal_code", "status")
+    reports = records.filter(is_down()).select("arrived_at", "timestamp", "operator", "postal_code", "status")
     return incidents.read_incidents(_replayed("incidents", reports, incidents.start_incidents))
 
 

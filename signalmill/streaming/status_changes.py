@@ -1,16 +1,22 @@
-"""Change events for the status of each carrier in each postal code."""
+"""Change events for the status of each carrier in each postal code.
 
-from pyspark.sql import DataFrame
+The job thinks in runs: unbroken series of one pair's records with the same status. A change is the end of a
+run, and each pair's unfinished run is all that must be carried from one batch to the next.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalmill.operators.ordered import split_into_blocks, with_previous, with_running_total
+from signalmill.operators.ordered import BLOCK, split_into_blocks
 from signalmill.session import materialize
 from signalmill.streaming.job import StreamJob
 
 PAIR = ("operator", "postal_code")
 ORDER = ("is_new", "arrived_at", "record_id")
-# A pair's current run of one status: its latest record, when the run began and how many records it has.
+# A pair's unfinished run: its latest record, when the run began and how many records it has.
 RUNS_SCHEMA = (
     "operator STRING, postal_code STRING, arrived_at TIMESTAMP_NTZ, record_id BIGINT, status STRING, "
     "since TIMESTAMP_NTZ, reports BIGINT"
@@ -21,52 +27,58 @@ CHANGES_SCHEMA = (
 )
 
 
-def _line_up(records: DataFrame, current_runs: DataFrame) -> DataFrame:
-    """Each pair's current run, and then its new records as runs of one, in blocks."""
+def _pieces(records: DataFrame, unfinished_runs: DataFrame) -> DataFrame:
+    """The carried runs and the new records alike as pieces of runs, each with its ``first`` record."""
     new = records.withColumns({"since": F.col("arrived_at"), "reports": F.lit(1), "is_new": F.lit(True)})
     # The copies of a record collapse here, even when the previous batch ended between them.
-    distinct = (
-        new.unionByName(current_runs.withColumn("is_new", F.lit(False)))
+    return (
+        new.unionByName(unfinished_runs.withColumn("is_new", F.lit(False)))
         .groupBy(*PAIR, "arrived_at", "record_id", "status")
         .agg(F.min("is_new").alias("is_new"), F.min("since").alias("since"), F.max("reports").alias("reports"))
+        .withColumns({"first": F.struct("record_id", "since", "status"), "ended_by": F.lit(None)})
+        .drop("since")
     )
-    return split_into_blocks(distinct, PAIR, ORDER)
 
 
-def _milestones(blocks: DataFrame) -> DataFrame:
-    """The records that start a run or are their pair's latest, with the number of reports before each."""
-    counted = with_running_total(with_previous(blocks, PAIR, ORDER, ["status"]), PAIR, ORDER, F.col("reports"))
-    is_latest = F.col("weight_before") + F.col("reports") == F.col("group_weight")
-    return (
-        counted.withColumn("starts_run", ~F.col("status").eqNullSafe(F.col("previous.status")))
-        .filter(F.col("starts_run") | is_latest)
-        .drop("previous")
+def _join_pieces(pieces: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Join neighbouring pieces of the same status. ``ended_by`` is the record that follows, where known."""
+    in_order = Window.partitionBy(*within).orderBy(*ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    running = {
+        "upcoming": F.lead("first").over(in_order),
+        "first": F.first("first").over(so_far),
+        "reports": F.sum("reports").over(so_far),
+    }
+    last_pieces = (
+        pieces.withColumns(running)
+        .withColumn("ended_by", F.coalesce("ended_by", "upcoming"))
+        .filter(~F.col("ended_by.status").eqNullSafe(F.col("status")))
     )
+    # A run begins where the one before it ended.
+    opener = F.lag("upcoming").over(in_order)
+    own_share = {
+        "at_border": opener.isNull() | F.isnull("ended_by"),
+        "first": F.coalesce(opener, "first"),
+        "reports": F.col("reports") - F.lag("reports", default=0).over(in_order),
+    }
+    return last_pieces.withColumns(own_share).drop("upcoming")
 
 
-def _changes(milestones: DataFrame) -> DataFrame:
-    starts = with_previous(milestones.filter("starts_run"), PAIR, ORDER, ["status", "since", "weight_before"])
-    return starts.filter(F.isnotnull("previous")).select(
-        "record_id",
-        *PAIR,
-        "arrived_at",
-        F.col("previous.status").alias("old_status"),
-        F.col("status").alias("new_status"),
-        F.col("previous.since").alias("old_since"),
-        (F.col("weight_before") - F.col("previous.weight_before")).alias("old_reports"),
-    )
+def _runs(pieces: DataFrame) -> DataFrame:
+    """Find the runs block by block, then join the first and last of each block with their neighbours."""
+    in_blocks = materialize(_join_pieces(split_into_blocks(pieces, PAIR, ORDER), [*PAIR, BLOCK]))
+    return in_blocks.filter("NOT at_border").unionByName(_join_pieces(in_blocks.filter("at_border"), PAIR))
 
 
-def _current_runs(milestones: DataFrame) -> DataFrame:
-    last_start = F.max(F.when(F.col("starts_run"), F.struct("weight_before", "since")))
-    return (
-        milestones.groupBy(*PAIR)
-        .agg(
-            F.max_by(F.struct("arrived_at", "record_id", "status"), "weight_before").alias("latest"),
-            last_start["since"].alias("since"),
-            (F.max("group_weight") - last_start["weight_before"]).alias("reports"),
-        )
-        .select(*PAIR, "latest.*", "since", "reports")
+def _changes(runs: DataFrame) -> DataFrame:
+    return runs.filter(F.isnotnull("ended_by")).select(
+        "ended_by.record_id",
+        *PAIR,
+        F.col("ended_by.since").alias("arrived_at"),
+        F.col("status").alias("old_status"),
+        F.col("ended_by.status").alias("new_status"),
+        F.col("first.since").alias("old_since"),
+        F.col("reports").alias("old_reports"),
     )
 
 
@@ -74,16 +86,17 @@ def start_status_changes(job: StreamJob, records: DataFrame) -> StreamingQuery:
     """Append to ``changes`` each record whose status differs from its pair's previous record.
 
     Batches must follow the order of ``arrived_at`` and ``record_id``. Within a batch a busy pair is spread
-    over many tasks, which a per-key state function could not do. One row per pair is carried between batches.
+    over many tasks, which a per-key state function could not do.
     """
-    current_runs = job.snapshots("current_runs", RUNS_SCHEMA)
+    unfinished = job.snapshots("unfinished_runs", RUNS_SCHEMA)
+    reports = records.select(*PAIR, "arrived_at", "record_id", "status").dropna()
 
     def detect(batch: DataFrame, batch_id: int) -> None:
-        milestones = materialize(_milestones(_line_up(batch, current_runs.read(before=batch_id))))
-        job.append(_changes(milestones), job.table_path("changes"), batch_id)
-        current_runs.write(_current_runs(milestones), batch_id)
+        runs = _runs(_pieces(batch, unfinished.read(before=batch_id)))
+        job.append(_changes(runs), job.table_path("changes"), batch_id)
+        unfinished.write(runs.filter(F.isnull("ended_by")).select(*batch.columns, "first.since", "reports"), batch_id)
 
-    return job.for_each_batch(records.select(*PAIR, "arrived_at", "record_id", "status").dropna(), detect)
+    return job.for_each_batch(reports, detect, cache=False)
 
 
 def read_status_changes(job: StreamJob) -> DataFrame:

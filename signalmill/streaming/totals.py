@@ -65,9 +65,8 @@ def start_status_totals(job: StreamJob, messages: DataFrame, stored_counts: Data
         table.write(totals, batch_id)
 
     clean = clean_records(decode_json(messages))
-    return job.for_each_batch(
-        clean.select("postal_code", "status", zero.alias("stored_count"), one.alias("added_count")), merge
-    )
+    additions = clean.select("postal_code", "status", zero.alias("stored_count"), one.alias("added_count"))
+    return job.for_each_batch(additions, merge, cache=False)
 
 
 def read_status_totals(job: StreamJob) -> DataFrame:

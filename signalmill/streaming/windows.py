@@ -104,7 +104,7 @@ def start_sliding_counts(
 
     clean = clean_records(decode_json(messages))
     step_start = slot_start(F.col("arrived_at"), step).alias("step_start")
-    return job.for_each_batch(clean.select(step_start, "postal_code", "status"), append_counts)
+    return job.for_each_batch(clean.select(step_start, "postal_code", "status"), append_counts, cache=False)
 
 
 def read_sliding_counts(job: StreamJob) -> DataFrame:
