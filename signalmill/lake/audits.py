@@ -1,16 +1,11 @@
-"""Checking the stored tables, and undoing the damage that less careful writers have left in them."""
+"""Checking that the stored tables are complete and agree with each other."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalmill.functions.fingerprints import multiset_fingerprint, row_digest
-from signalmill.functions.text import repaired_postal_code
-from signalmill.functions.times import HOUR, MINUTE, slot_start
-from signalmill.operators.joins import lookup_join
-from signalmill.operators.ordered import split_into_blocks, with_previous
+from signalmill.functions.times import HOUR, slot_start
 from signalmill.operators.reshape import union_by_name
 from signalmill.schemas import OPERATOR_TABLE, OPERATOR_TABLE_SCHEMA, STATUS_TABLE
 from signalmill.sources.hourly import read_hourly
@@ -56,44 +51,6 @@ def missing_hours(operator_rows: DataFrame, status_rows: DataFrame) -> DataFrame
     return written.distinct().select("table_name", since.alias("since"), "until").filter("since < until")
 
 
-def replayed_files(operator_rows: DataFrame, within: timedelta = 10 * MINUTE) -> DataFrame:
-    """The files whose rows equal those of a file written at most ``within`` earlier, in any order."""
-    # Adding zero turns -0.0 into 0.0, which is equal to it but prints differently.
-    means = ((F.col(name) + 0.0).alias(name) for name in ("avg_signal_strength", "avg_precision"))
-    files = (
-        operator_rows.withColumn("digest", row_digest("operator", "postal_code", *means))
-        .groupBy("object_id")
-        .agg(
-            F.min("written_at").alias("written_at"),
-            F.count("*").alias("row_count"),
-            multiset_fingerprint(F.col("digest")).alias("content"),
-        )
-    )
-    keys, order = ["content"], ["written_at", "object_id"]
-    return (
-        with_previous(split_into_blocks(files, keys, order), keys, order)
-        .filter(F.col("written_at") - F.col("previous.written_at") <= F.lit(within))
-        .select("object_id", "written_at", F.col("previous.object_id").alias("previous_id"), "row_count")
-    )
-
-
-def without_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The stored rows that lie in none of the given files."""
-    return lookup_join(rows, files.select("object_id"), ["object_id"], "left_anti")
-
-
-def with_repaired_postal_codes(status_rows: DataFrame) -> DataFrame:
-    """The status table with mangled postal codes repaired, and a batch's rows that then agree merged.
-
-    ``changed_count`` is the part of each ``status_count`` that was stored under another spelling.
-    """
-    repaired = repaired_postal_code(F.col("postal_code"))
-    changed = F.when(repaired.eqNullSafe(F.col("postal_code")), 0).otherwise(F.col("status_count"))
-    return status_rows.groupBy("written_at", repaired.alias("postal_code"), "status").agg(
-        F.sum("status_count").alias("status_count"), F.sum(changed).alias("changed_count")
-    )
-
-
 def stored_status_counts(status_rows: DataFrame) -> DataFrame:
     """Per postal code and status, the ``stored_rows`` and the records that they stand for."""
     return status_rows.groupBy("postal_code", "status").agg(

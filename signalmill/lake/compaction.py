@@ -1,54 +1,62 @@
 """Merging the small file that each batch leaves behind into a few large ones per hour."""
 
+import logging
 import math
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.times import in_range
 from signalmill.lake.replacing import finish_interrupted, replace_folders
 from signalmill.session import materialize
 from signalmill.sources.hourly import HOUR_FOLDER_TEXT, HOUR_FOLDERS, HOUR_LEVELS, folder_hour
-from signalmill.sources.parquet_tree import list_parquet_files, parquet_scan_recursive
-from signalmill.sources.storage import Folder
+from signalmill.sources.parquet_tree import TREE_OPTIONS, list_parquet_files
+from signalmill.sources.storage import Folder, escape_glob
 
-TARGET_FILE_BYTES = 128 * 2**20
-
-
-def _hour_folder(path: Column, table: Folder) -> Column:
-    """The hourly folder of the table that a file lies directly in, or empty text for any other file."""
-    levels_above = table.full_path().count("/") + 1
-    return F.regexp_extract(path, rf"\A(?:[^/]*/){{{levels_above}}}({HOUR_FOLDER_TEXT})/[^/]+\z", 1)
+logger = logging.getLogger(__name__)
 
-
-def _with_levels(rows: DataFrame) -> DataFrame:
-    levels = {name: F.regexp_extract("_folder", HOUR_FOLDER_TEXT, i + 1) for i, name in enumerate(HOUR_LEVELS)}
-    return rows.withColumns(levels)
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 def _folder_sizes(spark: SparkSession, table: Folder) -> DataFrame:
-    sizes = (
+    """Each hourly ``_folder`` with its levels, and the number and size of the files directly in it."""
+    inner_path = F.substr("path", F.lit(len(table.full_path()) + 2))
+    levels = {name: F.regexp_extract("_folder", HOUR_FOLDER_TEXT, i) for i, name in enumerate(HOUR_LEVELS, 1)}
+    return (
         list_parquet_files(spark, table.path)
-        .groupBy(_hour_folder(F.col("path"), table).alias("_folder"))
+        .groupBy(F.regexp_extract(inner_path, rf"\A({HOUR_FOLDER_TEXT})/[^/]+\z", 1).alias("_folder"))
         .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
         .filter(F.col("_folder") != "")
+        .withColumns(levels)
+        .withColumn("folder_hour", folder_hour())
     )
-    return _with_levels(sizes).withColumn("folder_hour", folder_hour()).drop(*HOUR_LEVELS)
 
 
-def _write_pieces(rows: DataFrame, table: Folder, plan: DataFrame, tasks: int, path: str) -> None:
-    """Deal each planned folder's rows evenly over its ``_pieces``, and write one file per piece."""
-    file = F.col("_metadata.file_path")
-    located = rows.withColumns(
-        {"_folder": _hour_folder(file, table), "_lot": F.xxhash64(file, "_metadata.row_index")}
+def _write_pieces(table: Folder, plan: DataFrame, folders: dict[str, Row], path: str) -> None:
+    """Read just the planned folders, deal each one's rows evenly over its ``_pieces``, and write those."""
+    spark = plan.sparkSession
+    sources = (escape_glob(table.path_of(folder)) for folder in folders)
+    origin = {
+        "_folder": F.substring_index(F.substring_index("_metadata.file_path", "/", -5), "/", 4),
+        "_lot": F.xxhash64("_metadata.file_name", "_metadata.row_index"),
+    }
+    rows = spark.read.options(mergeSchema="true", **TREE_OPTIONS).parquet(*sources).withColumns(origin)
+    tasks = max(
+        spark.sparkContext.defaultParallelism,
+        math.ceil(sum(folder["bytes"] for folder in folders.values()) / TARGET_FILE_BYTES),
+        *(folder["_pieces"] for folder in folders.values()),
     )
     # A folder's pieces go to consecutive tasks, so no two of them end up in the same file.
     task = F.pmod(F.hash("_folder") + F.pmod("_lot", "_pieces"), F.lit(tasks)).cast("int")
-    # The plan has one short row per hour.
-    dealt = located.join(F.broadcast(plan.select("_folder", "_pieces")), "_folder").withColumn("_task", task)
-    pieces = _with_levels(dealt.repartitionById(tasks, "_task")).drop("_folder", "_lot", "_pieces", "_task")
-    pieces.write.parquet(path, partitionBy=list(HOUR_LEVELS), compression="snappy")
+    (
+        rows.join(F.broadcast(plan.select("_folder", "_pieces", *HOUR_LEVELS)), "_folder")
+        .withColumn("_task", task)
+        .drop("_folder", "_lot", "_pieces")
+        .repartitionById(tasks, "_task")
+        .drop("_task")
+        .write.parquet(path, partitionBy=list(HOUR_LEVELS), compression="snappy")
+    )
 
 
 def compact_table(
@@ -56,28 +64,26 @@ def compact_table(
 ) -> DataFrame:
     """Rewrite each hourly folder into as few files as the target size allows, keeping every row and column.
 
-    Folders that are compact already are left alone, so an interrupted run can simply be repeated. Give
+    Folders that are compact already are not even read, so an interrupted run can simply be repeated. Give
     ``before`` to spare the hours that a stream job still writes to; a folder that gains a file during the run
     is left for the next one. The result has ``files_before`` and ``files_after`` per ``folder_hour``.
     """
     table = Folder(spark, path)
     finish_interrupted(table, HOUR_FOLDERS)
     sizes = materialize(_folder_sizes(spark, table))
+    # One short row per hour, whatever the table's size: small enough to fetch and to broadcast.
     plan = sizes.withColumn("_pieces", F.ceil(F.col("bytes") / target_bytes)).filter(
         (F.col("files") > F.col("_pieces")) & in_range(F.col("folder_hour"), None, before)
     )
-    planned = {row["_folder"]: row for row in plan.collect()}
-    if planned:
-        rows = parquet_scan_recursive(spark, path)
-        total_pieces = math.ceil(sum(row["bytes"] for row in planned.values()) / target_bytes)
-        tasks = max(total_pieces, min(len(planned), spark.sparkContext.defaultParallelism))
-        replace_folders(
-            table,
-            HOUR_FOLDERS,
-            lambda staging: _write_pieces(rows, table, plan, tasks, staging),
-            only_if=lambda folder: table.count_visible(folder) == planned[folder]["files"],
-        )
+    folders = {row["_folder"]: row for row in plan.collect()}
+
+    def is_as_planned(folder: str) -> bool:
+        as_planned = table.count_visible(folder) == folders[folder]["files"]
+        if not as_planned:
+            logger.warning("Leaving %s as it is: it holds new, empty or foreign files.", table.path_of(folder))
+        return as_planned
+
+    if folders:
+        replace_folders(table, HOUR_FOLDERS, lambda new: _write_pieces(table, plan, folders, new), is_as_planned)
     files_after = _folder_sizes(spark, table).select("_folder", F.col("files").alias("files_after"))
-    return sizes.join(files_after, "_folder").select(
-        "folder_hour", F.col("files").alias("files_before"), "files_after"
-    )
+    return sizes.join(files_after, "_folder").select("folder_hour", F.col("files").alias("files_before"), "files_after")

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalmill.functions.times import event_time, from_instant
+from signalmill.operators.ordered import preview
 from signalmill.operators.reshape import union_by_name
-from signalmill.profiling.charts import preview
 from signalmill.session import materialize
 from signalmill.sources.hourly import HOUR_FOLDER_TEXT
 from signalmill.sources.storage import Folder, escape_glob
 
+# Where the lake's tables lie within the store.
 LAKE_PREFIX = "processed-data/"
 
 

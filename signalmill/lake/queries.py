@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.lake import audits, history, listing
+from signalmill.lake import audits, history, listing, repairs
 from signalmill.operators.cleaning import clean_records
 from signalmill.session import materialize, scratch_folder
 from signalmill.sources.tables import read_table, store
@@ -75,14 +75,14 @@ def lake_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files that a restart wrote a second time, and store the operator table without them."""
     rows = _operator_rows(spark, data_dir)
-    replays = materialize(audits.replayed_files(rows))
-    audits.without_files(rows, replays).write.parquet(scratch_folder(spark, "without-replays"))
+    replays = materialize(repairs.replayed_files(rows))
+    repairs.without_files(rows, replays).write.parquet(scratch_folder(spark, "without-replays"))
     return replays
 
 
 def repair_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the status table with its postal codes repaired, and report the merged counts."""
-    repaired = audits.with_repaired_postal_codes(_status_rows(spark, data_dir))
+    repaired = repairs.with_repaired_postal_codes(_status_rows(spark, data_dir))
     return (
         store(repaired, scratch_folder(spark, "repaired-codes"))
         .groupBy("postal_code", "status")

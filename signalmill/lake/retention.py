@@ -50,14 +50,16 @@ def _read_ledgers(spark: SparkSession, daily: Folder, days: list[date]) -> DataF
 def _condense(spark: SparkSession, hourly: Folder, daily: Folder, days: list[date], staging: str) -> None:
     """Write the daily folders of some days, each with all that was counted before and its new ledger."""
     paths = (escape_glob(hourly.path_of(day.strftime(DAY_FOLDER_FORMAT))) for day in days)
-    file = F.regexp_extract("_metadata.file_path", rf".*/({DAY_FOLDER_TEXT}/.+)", 1)
-    rows = spark.read.schema(STATUS_TABLE_SCHEMA).options(**TREE_OPTIONS).parquet(*paths).withColumn("file", file)
-    counted = _read_ledgers(spark, daily, days)
+    scan = spark.read.schema(STATUS_TABLE_SCHEMA).options(**TREE_OPTIONS).parquet(*paths)
+    rows = scan.withColumn("path", F.col("_metadata.file_path"))
+    name_in_table = F.regexp_extract("path", rf".*/({DAY_FOLDER_TEXT}/.+)", 1)
+    files = _with_day(rows.select("path").distinct().withColumn("file", name_in_table))
+    counted = _with_day(_read_ledgers(spark, daily, days))
 
-    uncounted = _with_day(lookup_join(rows, counted, ["file"], "left_anti"))
+    uncounted = lookup_join(rows, files.join(counted, "file", "left_anti"), ["path"])
     earlier = read_daily(spark, daily.path).filter(F.col("day").isin(days))
     write_folders(merge_status_counts(union_by_name(earlier, uncounted), per=["day"]), staging, ["day"])
-    write_folders(_with_day(counted.union(rows.select("file")).distinct()), f"{staging}/{LEDGER}", ["day"])
+    write_folders(counted.unionByName(files.drop("path")).distinct(), f"{staging}/{LEDGER}", ["day"])
     staged = Folder(spark, staging)
     for folder in staged.subfolders(LEDGER):
         staged.move(f"{LEDGER}/{folder}", f"{folder}/{LEDGER}")

@@ -4,8 +4,10 @@ A pass removes the values more than some standard deviations from the mean of th
 until one removes nothing. They work on each carrier's distinct values with their weights, not on its rows.
 """
 
+import math
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,56 +18,60 @@ from signalmill.operators.reshape import union_by_name
 from signalmill.session import materialize
 
 KEY = "operator_lower"
-# A carrier with at most this many distinct values left takes all its remaining passes within one task.
-MAX_VALUES_PER_TASK = 1_000_000
-
-
-def _sizes(values: DataFrame) -> DataFrame:
-    return values.groupBy(KEY).agg(
-        F.count("*").alias("distinct_values"),
-        F.sum("weight").alias("kept"),
-        (F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("clipped_mean"),
-    )
+RESULT_SCHEMA = f"{KEY} STRING, kept BIGINT, clipped_mean DOUBLE, passes BIGINT"
+# A carrier with at most this many distinct values takes all its passes within one task.
+MAX_VALUES_PER_TASK = 5_000_000
 
 
-def _clip_within_tasks(values: DataFrame, sigmas: float, passes_done: int) -> DataFrame:
-    """Finish carriers that are known to fit a task."""
+def _clip_within_tasks(values: DataFrame, sigmas: float) -> DataFrame:
+    """Clip carriers that are known to fit a task."""
 
-    def clip(carrier: pd.DataFrame) -> pd.DataFrame:
-        value, weight, passes = carrier["value"].to_numpy(), carrier["weight"].to_numpy(), passes_done
+    def clip(carrier: pa.Table) -> pa.Table:
+        value, weight, passes = carrier["value"].to_numpy(), carrier["weight"].to_numpy(), 0
         while True:
             kept, mean = weight.sum(), np.average(value, weights=weight)
             deviation = np.sqrt(np.dot(weight, (value - mean) ** 2) / max(kept - 1, 1))
             stays = np.abs(value - mean) <= sigmas * deviation
             if stays.all():
-                return pd.DataFrame([(carrier[KEY].iloc[0], kept, mean, passes)])
+                return pa.table({KEY: carrier[KEY][:1], "kept": [kept], "clipped_mean": [mean], "passes": [passes]})
             value, weight, passes = value[stays], weight[stays], passes + 1
 
-    return values.groupBy(KEY).applyInPandas(clip, f"{KEY} STRING, kept BIGINT, clipped_mean DOUBLE, passes INT")
-
-
-def _judge_across_tasks(sized_values: DataFrame, sigmas: float) -> DataFrame:
-    """One pass over carriers too large for a task: add whether each value ``stays``."""
-    distance = F.abs(F.col("value") - F.col("clipped_mean"))
-    variance = F.sum(F.col("weight") * distance * distance) / F.greatest(F.sum("weight") - 1, F.lit(1))
-    limits = sized_values.groupBy(KEY).agg((sigmas * F.sqrt(variance)).alias("limit"))
-    return lookup_join(sized_values, limits, [KEY]).withColumn("stays", distance <= F.col("limit"))
+    return values.groupBy(KEY).applyInArrow(clip, RESULT_SCHEMA)
+
+
+def _one_pass(values: DataFrame, ranges: DataFrame, sigmas: float) -> DataFrame:
+    """Describe the values within each carrier's ``low`` and ``high``, and narrow that range."""
+    value, weight = F.col("value"), F.col("weight")
+    # Squares taken around a typical value do not cancel out, however far that is from zero.
+    offset, kept = value - F.col("typical"), F.sum(weight)
+    shift = F.sum(weight * offset) / kept
+    squares = F.greatest(F.sum(weight * offset * offset) - kept * shift * shift, F.lit(0.0))
+    mean, reach = F.col("typical") + shift, sigmas * F.sqrt(squares / F.greatest(kept - 1, F.lit(1)))
+    nothing_beyond = (F.min(value) >= mean - reach) & (F.max(value) <= mean + reach)
+    return (
+        lookup_join(values, ranges.select(KEY, "typical", "low", "high"), [KEY])
+        .filter(value.between(F.col("low"), F.col("high")))
+        .groupBy(KEY, "typical")
+        .agg(
+            kept.alias("kept"),
+            mean.alias("clipped_mean"),
+            F.greatest(F.min(value), mean - reach).alias("low"),
+            F.least(F.max(value), mean + reach).alias("high"),
+            (nothing_beyond | (F.count("*") == 1)).alias("settled"),
+        )
+    )
 
 
-def _clip(values: DataFrame, sigmas: float, max_values_per_task: int) -> DataFrame:
-    """Take large carriers through distributed passes until each has settled or has come to fit a task."""
-    is_large = F.col("distinct_values") > max_values_per_task
-    finished, passes = [], 0
-    while not _sizes(values).filter(is_large).isEmpty():
-        sized = lookup_join(values, _sizes(values), [KEY])
-        judged = _judge_across_tasks(sized.filter(is_large), sigmas)
-        outcomes = judged.groupBy(KEY, "kept", "clipped_mean").agg(F.bool_and("stays").alias("settled"))
-        settled = outcomes.filter("settled").drop("settled").withColumn("passes", F.lit(passes))
-        done = materialize(settled.unionByName(_clip_within_tasks(sized.filter(~is_large), sigmas, passes)))
-        finished.append(done)
-        remaining = lookup_join(judged.filter("stays"), done.select(KEY), [KEY], "left_anti")
-        values, passes = materialize(remaining.select(KEY, "value", "weight")), passes + 1
-    return union_by_name(*finished, _clip_within_tasks(values, sigmas, passes))
+def _clip_across_tasks(values: DataFrame, sigmas: float) -> DataFrame:
+    """Clip carriers of any size. What remains is always a range, so a pass is one scan and shuffles no value."""
+    ranges = values.groupBy(KEY).agg(F.percentile_approx("value", 0.5).alias("typical"))
+    ranges = ranges.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf)})
+    settled = []
+    while not ranges.isEmpty():
+        outcomes = materialize(_one_pass(values, ranges, sigmas))
+        settled.append(outcomes.filter("settled").withColumn("passes", F.lit(len(settled))))
+        ranges = outcomes.filter("NOT settled")
+    return union_by_name(*settled).select(KEY, "kept", "clipped_mean", "passes")
 
 
 def clipped_precision(
@@ -83,5 +89,18 @@ def clipped_precision(
         .groupBy(KEY, F.col("precision").cast("double").alias("value"))
         .agg(F.count("*").alias("weight"))
     )
-    before = _sizes(values).select(KEY, F.col("kept").alias("n"), F.col("clipped_mean").alias("raw_mean"))
-    return before.join(_clip(values, sigmas, max_values_per_task), KEY).withColumnRenamed("passes", "rounds")
+    carriers = values.groupBy(KEY).agg(
+        F.count("*").alias("distinct_values"),
+        F.sum("weight").alias("n"),
+        (F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("raw_mean"),
+    )
+    large = carriers.filter(F.col("distinct_values") > max_values_per_task).select(KEY)
+    if large.isEmpty():
+        clipped = _clip_within_tasks(values, sigmas)
+    else:
+        clipped = union_by_name(
+            _clip_within_tasks(lookup_join(values, large, [KEY], "left_anti"), sigmas),
+            _clip_across_tasks(lookup_join(values, large, [KEY], "left_semi"), sigmas),
+        )
+    passes = F.col("passes").cast("int").alias("rounds")
+    return carriers.join(clipped, KEY).select(KEY, "n", "raw_mean", "kept", "clipped_mean", passes)

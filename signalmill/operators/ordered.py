@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalmill.operators.reshape import column_named
 from signalmill.session import materialize
 
 BLOCK = "_block"
@@ -87,3 +88,18 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).filter(F.col("place") <= k)
+
+
+def preview(rows: DataFrame, order: Sequence[str], n: int = 5, last: bool = False) -> DataFrame:
+    """The first or last ``n`` rows along ``order``, numbered upwards from 1 in ``place``.
+
+    Each task keeps its best ``n`` rows, so the table is neither sorted nor shuffled.
+    """
+    others = [column_named(name) for name in rows.columns if name not in order]
+    return (
+        rows.orderBy(*order, ascending=not last)
+        .limit(n)
+        .agg(F.sort_array(F.collect_list(F.struct(*order, *others))).alias("chosen"))
+        .select(F.posexplode("chosen").alias("index", "row"))
+        .select((F.col("index") + 1).alias("place"), *(F.col("row")[name].alias(name) for name in rows.columns))
+    )

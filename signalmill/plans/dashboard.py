@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalmill.operators.ordered import preview
 from signalmill.operators.quantiles import QUARTILES
 from signalmill.operators.reshape import name_list, numeric_columns, union_by_name
 from signalmill.profiling import charts, columns
@@ -83,7 +84,7 @@ def refresh_dashboard(
         tables=name_list(spark, tables, "table_name"),
         overview=columns.table_overview(rows),
         column_sizes=columns.column_footprint(rows),
-        last_rows=charts.preview(positioned, POSITION, last=True).drop(*POSITION),
+        last_rows=preview(positioned, POSITION, last=True).drop(*POSITION),
         bars=charts.stacked_bars(rows, x, y),
         boxes=boxes,
         outliers=charts.box_outliers(rows, x, y, boxes),

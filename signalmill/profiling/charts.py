@@ -1,7 +1,5 @@
 """The numbers behind bar, box and scatter charts, reduced on the cluster to what a screen can show."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,18 +109,3 @@ def sample_points(rows: DataFrame, group: str, x: str, y: str, size: int, seed:
     drawn = top_k(records, [group], [F.xxhash64(F.lit(seed), "record_id"), "record_id"], size)
     populations = records.groupBy(group).agg(F.count("*").alias("population"))
     return drawn.join(populations, group).select(*records.columns, "population")
-
-
-def preview(rows: DataFrame, order: Sequence[str], n: int = 5, last: bool = False) -> DataFrame:
-    """The first or last ``n`` rows along ``order``, numbered upwards from 1 in ``place``.
-
-    Each task keeps its best ``n`` rows, so the table is neither sorted nor shuffled.
-    """
-    others = [column_named(name) for name in rows.columns if name not in order]
-    return (
-        rows.orderBy(*order, ascending=not last)
-        .limit(n)
-        .agg(F.sort_array(F.collect_list(F.struct(*order, *others))).alias("chosen"))
-        .select(F.posexplode("chosen").alias("index", "row"))
-        .select((F.col("index") + 1).alias("place"), *(F.col("row")[name].alias(name) for name in rows.columns))
-    )

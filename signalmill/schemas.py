@@ -49,6 +49,7 @@ RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items(
 MEASUREMENT_SCHEMA = f"record_id BIGINT, arrived_at TIMESTAMP_NTZ, {RECORD_SCHEMA}"
 MESSAGE_SCHEMA = "message_id BIGINT, message_key STRING, arrived_at TIMESTAMP_NTZ, payload BINARY"
 
+# How often the stream job cuts a batch.
 BATCH_INTERVAL = timedelta(seconds=30)
 
 # The two lake tables that the stream job writes. Each holds one row per group and batch.

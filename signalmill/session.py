@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Endless stream jobs checkpoint in every batch; Spark releases the checkpoints no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a stream job can generate more than the 100 classes that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression is a large part of a short batch's time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

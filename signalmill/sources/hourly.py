@@ -36,8 +36,8 @@ def hour_partition_columns(rows: DataFrame, at: str = "written_at") -> DataFrame
 
 
 def folder_hour() -> Column:
-    """The start of the hour that a row's folder names."""
-    return F.make_timestamp_ntz(*(F.col(level).cast("int") for level in HOUR_LEVELS), F.lit(0), F.lit(0))
+    """The start of the hour that a row's folder names, or null if there is no such hour."""
+    return F.try_make_timestamp_ntz(*(F.col(level).cast("int") for level in HOUR_LEVELS), F.lit(0), F.lit(0))
 
 
 def write_folders(rows: DataFrame, path: str, levels: Sequence[str], mode: str = "errorifexists") -> None:

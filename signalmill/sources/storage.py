@@ -101,12 +101,12 @@ class OutputFolder(Folder):
         self._own_attempts[name] = attempt
         return f"_writes/{attempt}"
 
-    def append_once(self, name: str, write: Writer, files: str = "*.parquet") -> None:
-        """:meth:`write_once`, then move the matching files into view. A repeat only moves what is left."""
+    def append_once(self, name: str, write: Writer, pattern: str = "*.parquet") -> None:
+        """:meth:`write_once`, then move what matches the pattern into view. A repeat only moves what is left."""
         written = self.write_once(name, write)
-        for file in self.find(files, under=written):
-            if not self.exists(file):
-                self.move(f"{written}/{file}", file)
+        for match in self.find(pattern, under=written):
+            if not self.exists(match):
+                self.move(f"{written}/{match}", match)
 
     def release(self, name: str) -> None:
         """Remove the receipt and subfolder of a write that this very object made. Any other is left alone."""

@@ -15,7 +15,7 @@ from signalmill.functions.times import from_instant, utc_now
 from signalmill.schemas import MESSAGE_SCHEMA
 from signalmill.sources.storage import OutputFolder, Writer
 
-SHARD_FILES = "shard=*/*.parquet"
+SEND_FOLDERS = "shard=*/send=*"
 # A Kafka message's id is its partition in the high bits and its offset in this many low bits.
 OFFSET_BITS = 44
 
@@ -38,19 +38,22 @@ class FolderTopic:
         burdens no single task.
         """
         # Ids follow the order of the rows. A random start keeps them apart from those of other sends.
+        first_id = secrets.randbits(62)
         routed = messages.select(
-            (secrets.randbits(62) + F.monotonically_increasing_id()).alias("message_id"),
+            (first_id + F.monotonically_increasing_id()).alias("message_id"),
             "message_key",
             utc_now().alias("arrived_at"),
             "payload",
             F.pmod(F.hash("message_key"), F.lit(self.shards)).alias("shard"),
+            F.lit(first_id).alias("send"),
         )
-        return routed.write.partitionBy("shard").parquet
+        return routed.write.partitionBy("shard", "send").parquet
 
     def send(self, messages: DataFrame) -> None:
         """Add messages to the topic. Several senders may do so at once."""
         folder, name = OutputFolder(messages.sparkSession, self.path), uuid.uuid4().hex
-        folder.append_once(name, self.writer(messages), SHARD_FILES)
+        # One move per shard, however many files the send has.
+        folder.append_once(name, self.writer(messages), SEND_FOLDERS)
         folder.release(name)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -15,7 +15,7 @@ from signalmill.sources.hourly import HOUR_FOLDERS, write_hourly
 from signalmill.sources.snapshots import SnapshotTable
 from signalmill.sources.storage import Folder, OutputFolder, Writer
 from signalmill.sources.tables import read_or_empty
-from signalmill.sources.topics import SHARD_FILES, FolderTopic, Topic
+from signalmill.sources.topics import SEND_FOLDERS, FolderTopic, Topic
 
 BatchHandler = Callable[[DataFrame, int], None]
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -122,7 +122,7 @@ class StreamJob:
     def send(self, messages: DataFrame, topic: Topic, batch_id: int) -> None:
         """:meth:`append` for a topic. Kafka cannot tell a repeat, so it may get an interrupted batch twice."""
         if isinstance(topic, FolderTopic):
-            self._append_once(topic.path, batch_id, topic.writer(messages), SHARD_FILES)
+            self._append_once(topic.path, batch_id, topic.writer(messages), f"{SEND_FOLDERS}/*.parquet")
         else:
             topic.send(messages)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from signalmill.sources.messages import to_measurements
-from signalmill.streaming import alarms, audit, incidents, intake, status_changes, totals, windows
+from signalmill.streaming import alarms, audit, busiest, incidents, intake, resends, status_changes, totals, windows
 from signalmill.streaming.job import StreamJob
 from signalmill.streaming.replay import Starter
 
@@ -29,10 +29,10 @@ def _on_records(start: Starter) -> Starter:
 MONITORS = {
     "archive": Monitor(intake.start_archive, intake.read_archive),
     "audit": Monitor(audit.start_batch_audit, audit.read_batch_audit),
-    "busiest-groups": Monitor(_on_records(totals.start_busiest_groups), totals.read_busiest_groups),
+    "busiest-groups": Monitor(_on_records(busiest.start_busiest_groups), busiest.read_busiest_groups),
     "dead-letters": Monitor(intake.start_dead_letters, intake.read_dead_letters),
     "incidents": Monitor(_on_records(incidents.start_incidents), incidents.read_incidents),
-    "resends": Monitor(intake.start_resend_filter, intake.read_kept_messages),
+    "resends": Monitor(resends.start_resend_filter, resends.read_kept_messages),
     "running-kpis": Monitor(totals.start_running_kpis, totals.read_running_kpis),
     "silences": Monitor(alarms.start_silence_watch, alarms.read_silences),
     "sliding-counts": Monitor(windows.start_sliding_counts, windows.read_sliding_counts),

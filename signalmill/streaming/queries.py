@@ -13,7 +13,18 @@ from signalmill.operators.kpis import is_down
 from signalmill.session import scratch_folder
 from signalmill.sources.tables import read_table, table_path
 from signalmill.sources.topics import FolderTopic
-from signalmill.streaming import alarms, audit, incidents, intake, kpi_job, status_changes, totals, windows
+from signalmill.streaming import (
+    alarms,
+    audit,
+    busiest,
+    incidents,
+    intake,
+    kpi_job,
+    resends,
+    status_changes,
+    totals,
+    windows,
+)
 from signalmill.streaming.job import StreamJob
 from signalmill.streaming.replay import Starter, replay
 
@@ -85,8 +96,8 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages left after dropping those that were delivered again within an hour."""
-    job = _replayed("resends", read_table(spark, data_dir, "stream_messages"), intake.start_resend_filter)
-    return intake.read_kept_messages(job).drop("payload")
+    job = _replayed("resends", read_table(spark, data_dir, "stream_messages"), resends.start_resend_filter)
+    return resends.read_kept_messages(job).drop("payload")
 
 
 def stream_running_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +116,7 @@ def status_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_busiest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of carrier and postal code with about half a percent of the measurements or more."""
     records = read_table(spark, data_dir, "measurements").select("arrived_at", "operator", "postal_code")
-    return totals.read_busiest_groups(_replayed("busiest-groups", records, totals.start_busiest_groups))
+    return busiest.read_busiest_groups(_replayed("busiest-groups", records, busiest.start_busiest_groups))
 
 
 def stream_five_minute_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,9 @@ def _with_stretch(archive: DataFrame, stretches: int) -> DataFrame:
     """Number the rows' ``stretch`` of arrival time from 0, with about equally many rows in each."""
     timed = archive.withColumn("_arrival", epoch_micros(F.col("arrived_at")).cast("double"))
     shares = [i / stretches for i in range(1, stretches)]
-    borders = timed.agg(F.percentile_approx("_arrival", shares, BORDER_ACCURACY * stretches)).first()[0] or [0.0]
-    cutter = Bucketizer(splits=[-math.inf, *sorted(set(borders)), math.inf], inputCol="_arrival", outputCol="stretch")
+    last_arrivals = timed.agg(F.percentile_approx("_arrival", shares, BORDER_ACCURACY * stretches)).first()[0]
+    borders = sorted({last + 1 for last in last_arrivals or [0.0]})
+    cutter = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol="_arrival", outputCol="stretch")
     return cutter.transform(timed).select(*archive.columns, F.col("stretch").cast("int"))
 
 

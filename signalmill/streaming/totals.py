@@ -14,9 +14,7 @@ RUNNING_KPIS_SCHEMA = (
     "last_arrived_at TIMESTAMP_NTZ"
 )
 STATUS_TOTALS_SCHEMA = "postal_code STRING, status STRING, stored_count BIGINT, added_count BIGINT"
-COUNTERS_SCHEMA = "operator STRING, postal_code STRING, count_estimate BIGINT, total_rows BIGINT"
 BEFORE_FIRST_BATCH = -1
-COUNTERS = 2000
 
 
 def start_running_kpis(job: StreamJob, messages: DataFrame) -> StreamingQuery:
@@ -73,39 +71,3 @@ def read_status_totals(job: StreamJob) -> DataFrame:
     """The totals as of the last finished batch, with ``status_count`` as the sum of their two parts."""
     totals = job.snapshots("status_totals", STATUS_TOTALS_SCHEMA).read()
     return totals.withColumn("status_count", F.col("stored_count") + F.col("added_count"))
-
-
-def start_busiest_groups(job: StreamJob, records: DataFrame, counters: int = COUNTERS) -> StreamingQuery:
-    """Track the most frequent pairs of carrier and postal code with a fixed number of counters.
-
-    This is the mergeable Misra-Gries summary (Agarwal et al., 2012): add the batch's counts, keep the largest,
-    and lower them all by the last one kept. An estimate falls short by at most ``total_rows / counters``.
-    """
-    table = job.snapshots("counters", COUNTERS_SCHEMA)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        summary = table.read(before=batch_id)
-        rows_before = F.coalesce(summary.agg(F.max("total_rows")).scalar(), F.lit(0))
-        largest = (
-            batch.withColumn("count_estimate", F.lit(1))
-            .unionByName(summary.drop("total_rows"))
-            .groupBy("operator", "postal_code")
-            .agg(F.sum("count_estimate").alias("n"))
-            .orderBy(F.desc("n"), "operator", "postal_code")
-            .limit(counters)
-        )
-        cut = F.when(F.count("*") == counters, F.min("n")).otherwise(0)
-        merged = (
-            largest.agg(F.collect_list(F.struct("*")).alias("counters"), cut.alias("cut"))
-            .select(F.inline("counters"), "cut")
-            .select("operator", "postal_code", (F.col("n") - F.col("cut")).alias("count_estimate"))
-        )
-        table.write(merged.withColumn("total_rows", rows_before + batch.count()), batch_id)
-
-    return job.for_each_batch(records.select("operator", "postal_code").dropna(), merge)
-
-
-def read_busiest_groups(job: StreamJob, share: float = 0.005, counters: int = COUNTERS) -> DataFrame:
-    """Every pair with at least ``share`` of the rows, and none with less than ``share - 1 / counters``."""
-    summary = job.snapshots("counters", COUNTERS_SCHEMA).read()
-    return summary.filter(F.col("count_estimate") >= (share - 1 / counters) * F.col("total_rows"))

@@ -64,7 +64,9 @@ def test_adjusted_levels_of_the_archive_leave_no_gradient(spark, data_dir, archi
 
 
 def test_clipping_the_archive_equals_clipping_row_by_row(spark, data_dir, archive):
-    assert_rows(queries.clipped_gps_precision(spark, data_dir), clip_row_by_row(archive))
+    expected = list(clip_row_by_row(archive))
+    assert_rows(queries.clipped_gps_precision(spark, data_dir), expected)
+    assert_rows(clipped_precision(read_table(spark, data_dir, "measurements"), max_values_per_task=50), expected)
 
 
 @pytest.mark.parametrize("max_values_per_task", [10**6, 21, 0])

@@ -102,3 +102,9 @@ def test_union_by_name_fills_widens_and_keeps_repeats(spark):
     narrow = spark.createDataFrame([(1,), (1,)], "a INT")
     wide = spark.createDataFrame([("x", 0.5)], "b STRING, a DOUBLE")
     assert_rows(union_by_name(narrow, wide), [(1.0, None), (1.0, None), (0.5, "x")])
+
+
+def test_previews_number_their_rows_upwards(spark):
+    rows = spark.range(10).repartition(3)
+    assert_rows(ordered.preview(rows, ["id"], 2), [(1, 0), (2, 1)])
+    assert_rows(ordered.preview(rows, ["id"], 2, last=True), [(1, 8), (2, 9)])

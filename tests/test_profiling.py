@@ -50,12 +50,6 @@ def test_the_grid_clips_no_value(spark):
     assert_rows(charts.density_grid(rows, "y", "x", 1, 5), [(-1.0, -5.0, 1), (0.0, 5.0, 2), (1e300, 0.0, 1)])
 
 
-def test_previews_number_their_rows_upwards(spark):
-    rows = spark.range(10).repartition(3)
-    assert_rows(charts.preview(rows, ["id"], 2), [(1, 0), (2, 1)])
-    assert_rows(charts.preview(rows, ["id"], 2, last=True), [(1, 8), (2, 9)])
-
-
 def test_a_column_without_values_is_still_described(spark):
     rows = measurements(spark, {"signal": NAN, "network": None}, {"signal": None, "network": None, "precision": None})
     assert_rows(

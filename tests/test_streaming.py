@@ -14,23 +14,26 @@ from signalmill.sources.topics import FolderTopic
 from signalmill.streaming import (
     alarms,
     audit,
+    busiest,
     duckdb_sql,
     incidents,
     intake,
     kpi_job,
     queries,
+    resends,
     status_changes,
     totals,
     windows,
 )
 from signalmill.streaming.job import StreamJob, await_all
+from signalmill.streaming.replay import replay
 from tests.building import SMALL_LOG, at, data_files, measurements, messages, payload, write_log
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 
 # Jobs whose results span batches, by the name of their query: their source, and how to start and read them.
 STATEFUL_JOBS = {
     "stream_batch_audit": ("stream_messages", audit.start_batch_audit, audit.read_batch_audit),
-    "stream_drop_resent_messages": ("stream_messages", intake.start_resend_filter, intake.read_kept_messages),
+    "stream_drop_resent_messages": ("stream_messages", resends.start_resend_filter, resends.read_kept_messages),
     "stream_running_kpis": ("stream_messages", totals.start_running_kpis, totals.read_running_kpis),
     "stream_silent_carriers": ("stream_messages", alarms.start_silence_watch, alarms.read_silences),
     "stream_sliding_status_counts": ("stream_messages", windows.start_sliding_counts, windows.read_sliding_counts),
@@ -181,8 +184,8 @@ def test_every_message_is_accepted_or_kept_as_a_dead_letter(spark, run):
 
 def test_a_dropped_resend_renews_the_period(spark, run):
     for message_id, minute in enumerate([0, 60, 120, 180.01]):
-        job = run(intake.start_resend_filter, messages(spark, {"arrived_at": at(minute)}, first_id=message_id))
-    assert_rows(intake.read_kept_messages(job).select("message_id"), [(0,), (3,)])
+        job = run(resends.start_resend_filter, messages(spark, {"arrived_at": at(minute)}, first_id=message_id))
+    assert_rows(resends.read_kept_messages(job).select("message_id"), [(0,), (3,)])
 
 
 def test_a_redone_batch_is_added_to_the_totals_once(spark, run, monkeypatch):
@@ -205,6 +208,24 @@ def test_alarms_use_the_first_baselines_and_fire_once(spark, run):
     assert_rows(alarms.read_weak_signal_alarms(job).select("message_id", "baseline_signal"), [(3, 20.0), (7, 20.0)])
 
 
+def test_clean_records_that_are_not_on_time_go_to_the_side_table(spark, run):
+    times = [str(at(-10)), str(at(1)), str(at(-10.05)), str(at(1.05)), "2036-01-01 00:00:00", "02:00:00", None]
+    run(windows.start_window_kpis, measurements(spark, *({"timestamp": text} for text in times), {"signal": None}))
+    job = run(windows.start_window_kpis, measurements(spark, {"timestamp": times[0]}))
+    assert_rows(windows.read_window_kpis(job).select("window_start", "n"), [(at(-10), 2), (at(0), 1)])
+    assert_rows(job.read("off_time", "timestamp STRING"), zip(times[2:]))
+
+
+def test_a_replay_delivers_stretches_in_order_of_arrival(spark, new_job):
+    batches = []
+
+    def start(job, records):
+        return job.for_each_batch(records, lambda batch, _: batches.append(sorted(batch.toPandas().arrived_at)))
+
+    replay(new_job(), measurements(spark, *({"arrived_at": at(7 * i % 12)} for i in range(12))), start, 3)
+    assert batches == [[at(first + i) for i in range(3)] for first in range(0, 12, 3)]
+
+
 def test_a_late_report_joins_two_open_incidents(spark, run):
     def down(measured, arrived, operator):
         return {"status": "down", "timestamp": str(at(measured)), "arrived_at": at(arrived), "operator": operator}
@@ -229,11 +250,11 @@ def test_few_counters_still_find_every_frequent_pair(spark, run):
         codes = [chance.choice([frequent, "steady", str(chance.random())]) for _ in range(300)]
         seen.update(codes)
         rows = measurements(spark, {"operator": None}, *({"postal_code": code} for code in codes))
-        job = run(partial(totals.start_busiest_groups, counters=20), rows)
-    found = totals.read_busiest_groups(job, share=0.08, counters=20).collect()
+        job = run(partial(busiest.start_busiest_groups, counters=20), rows)
+    found = busiest.read_busiest_groups(job, share=0.08, counters=20).collect()
     assert {(row.postal_code, row.total_rows) for row in found} == {("early", 900), ("late", 900), ("steady", 900)}
     assert all(0 <= seen[row.postal_code] - row.count_estimate <= 900 / 20 for row in found)
-    assert job.snapshots("counters", totals.COUNTERS_SCHEMA).read().count() == 20
+    assert job.snapshots("summary", busiest.SUMMARY_SCHEMA).read().count() == 20
 
 
 def test_busiest_groups_of_the_archive_are_within_their_bounds(spark, data_dir):
