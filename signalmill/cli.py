@@ -25,10 +25,10 @@ from signalmill.plans.end_to_end import run_end_to_end
 from signalmill.plans.exploration import explore_logs
 from signalmill.profiling import queries as profiling_queries
 from signalmill.reports import queries as report_queries
-from signalmill.schemas import BATCH_INTERVAL, NULL_TOKENS
+from signalmill.schemas import BATCH_INTERVAL, LOG_HEADER, NULL_TOKENS
 from signalmill.session import build_session
 from signalmill.sources.catalog import crawl_lake
-from signalmill.sources.csv_logs import read_numbered_lines
+from signalmill.sources.csv_logs import read_header, read_numbered_lines
 from signalmill.sources.topics import open_topic
 from signalmill.streaming import queries as streaming_queries
 from signalmill.streaming.intake import start_log_watcher
@@ -64,13 +64,14 @@ def _interval(options: Options) -> timedelta | None:
 
 def publish(spark: SparkSession, options: Options) -> DataFrame:
     """Publish CSV logs as messages, and count the rows skipped for each reason."""
-    skipped = publish_logs(spark, options.logs, options.topic, options.skipped, tuple(options.null_tokens))
+    skipped = publish_logs(spark, options.logs, options.topic, options.skipped, options.null_tokens)
     return skipped.groupBy("reason").count()
 
 
 def publish_strict(spark: SparkSession, options: Options) -> DataFrame:
     """Publish each CSV log up to its first bad number, and report how far it got."""
-    return publish_until_first_error(read_numbered_lines(spark, options.logs), options.topic)
+    lines = read_numbered_lines(spark, options.logs)
+    return publish_until_first_error(lines, options.topic, read_header(spark, options.logs))
 
 
 def find_copies(spark: SparkSession, options: Options) -> DataFrame:
@@ -81,7 +82,7 @@ def find_copies(spark: SparkSession, options: Options) -> DataFrame:
 def watch_logs(spark: SparkSession, options: Options) -> None:
     """Publish each CSV log that lands in a folder."""
     job = StreamJob(spark, options.name, options.work_folder, _interval(options))
-    await_all(start_log_watcher(job, options.logs, options.topic))
+    await_all(start_log_watcher(job, options.logs, options.topic, options.header))
 
 
 def stream(spark: SparkSession, options: Options) -> None:
@@ -197,7 +198,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(publish, "--logs", "--topic", "--skipped").add_argument("--null-tokens", nargs="*", default=NULL_TOKENS)
     add(publish_strict, "--logs", "--topic")
     add(find_copies, "--logs")
-    add_stream(watch_logs, "--logs")
+    add_stream(watch_logs, "--logs").add_argument("--header", default=LOG_HEADER, help="the logs' first line")
     command = add_stream(stream, "--lake")
     command.add_argument("--clock", choices=CLOCKS, default="wall", help="what names the hourly folders")
     command.add_argument("--skip-backlog", action="store_true", help="on the first start, begin at the newest message")

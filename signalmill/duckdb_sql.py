@@ -5,7 +5,7 @@ The tests compare the Spark jobs with them; the jobs themselves never use them.
 its query in capitals, and it reads the tables of a data folder as views.
 """
 
-from signalmill.schemas import LOG_COLUMNS, MEASURES, RECORD_FIELDS
+from signalmill.schemas import LOG_COLUMNS, LOG_HEADER, MEASURES, RECORD_FIELDS
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -52,7 +52,7 @@ CSV_RECORDS_WITH_TOKEN = f"""(
             FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
         ] AS fields
         FROM log_lines
-        WHERE replace(line_text, ' ', '') <> '' AND line_text <> '{",".join(LOG_COLUMNS)}'
+        WHERE replace(line_text, ' ', '') <> '' AND line_text <> '{LOG_HEADER}'
     )
 )"""
 CSV_RECORDS = f"(SELECT file_id, line_no, {_WITHOUT_NULL_TOKEN} FROM {CSV_RECORDS_WITH_TOKEN})"

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.numbers import INTEGER_TEXT, is_unconvertible
-from signalmill.schemas import LOG_COLUMNS
 from signalmill.sources.csv_logs import csv_scan
 
 # From narrowest to widest, each with the Spark type that holds it.
@@ -24,7 +23,7 @@ def infer_column_types(log: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     width = F.when(value.rlike(INTEGER_TEXT), integer).when(is_unconvertible(value), string)
     widest = F.coalesce(F.max(width.when(value.isNotNull(), double)), F.lit(string))
     return (
-        log.unpivot(list(per), list(LOG_COLUMNS), "column_name", "value")
+        log.unpivot(list(per), None, "column_name", "value")
         .groupBy(*per, "column_name")
         .agg(F.get(F.lit(list(COLUMN_TYPES)), widest).alias("inferred_type"), F.count(value).alias("filled"))
     )

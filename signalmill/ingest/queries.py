@@ -27,7 +27,7 @@ def publish_logs_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's column types, as a reader that does not know the null token would infer them."""
     log = parse_lines(read_table(spark, data_dir, "log_lines"), null_tokens=())
-    return infer_column_types(log, per=["file_id"])
+    return infer_column_types(log.drop("line_no"), per=["file_id"])
 
 
 def normalize_log_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from signalmill.operators import kpis
 from signalmill.operators.cleaning import cast_measures
 from signalmill.operators.reshape import union_by_name
 from signalmill.profiling.columns import describe_text, distinct_counts, distinct_values, table_overview
-from signalmill.schemas import LOG_CATEGORIES, LOG_COLUMNS
+from signalmill.schemas import LOG_CATEGORIES
 from signalmill.sources.csv_logs import csv_scan
 from signalmill.sources.tables import store, store_all
 
@@ -44,7 +44,7 @@ def explore_logs(spark: SparkSession, log_path: str, output_folder: str) -> Data
     logger.info("Schema:\n%s", log.schema.treeString())
     logger.info("First rows:\n%s", "\n".join(map(str, log.take(SHOWN_ROWS))))
     findings = {
-        "description": describe_text(log, LOG_COLUMNS),
+        "description": describe_text(log, log.columns),
         "distinct_values": distinct_values(log, LOG_CATEGORIES),
         "report": kpi_report(log),
     }

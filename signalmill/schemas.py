@@ -18,6 +18,7 @@ LOG_COLUMNS = (
     "status",
     "description",
 )
+LOG_HEADER = ",".join(LOG_COLUMNS)
 LOG_MEASURES = ("signal", "precission")
 LOG_CATEGORIES = ("network", "operator", "activity")
 # Cell texts that stand for a missing value.

@@ -5,6 +5,7 @@ So they are read line by line: a broken quote then spoils one record rather than
 file of any length is split over tasks.
 """
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.text import is_all_spaces
 from signalmill.operators.ordered import BLOCK, with_running_total
-from signalmill.schemas import LOG_COLUMNS, NULL_TOKENS
+from signalmill.schemas import LOG_COLUMNS, LOG_HEADER, NULL_TOKENS
 from signalmill.session import materialize
 
 # A carriage return ends a line only in front of a line feed; elsewhere it is part of a field.
@@ -47,6 +48,24 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return counted.select("file_id", (F.col("weight_before") + 1).alias("line_no"), "line_text")
 
 
+def _column_names(header: str) -> list[str]:
+    return next(csv.reader(header.splitlines()), [])
+
+
+def read_header(spark: SparkSession, path: str) -> str:
+    """The header of the logs under a path, which must all share it, from one file's first line.
+
+    The columns may come in any order and with others among them. A log without a header has the usual one.
+    """
+    first_line = next((row.line_text for row in read_lines(spark, path).take(1)), "")
+    absent = [name for name in LOG_COLUMNS if name not in _column_names(first_line)]
+    if len(absent) > len(LOG_COLUMNS) // 2:
+        return LOG_HEADER
+    if absent:
+        raise ValueError(f"The logs under {path} lack the columns {absent}.")
+    return first_line
+
+
 def apply_null_tokens(
     log: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS, columns: Sequence[str] = LOG_COLUMNS
 ) -> DataFrame:
@@ -54,30 +73,25 @@ def apply_null_tokens(
     return log.replace(list(null_tokens), None, list(columns)) if null_tokens else log
 
 
-def parse_lines(
-    lines: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS, columns: Sequence[str] = LOG_COLUMNS
-) -> DataFrame:
+def parse_lines(lines: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS, header: str = LOG_HEADER) -> DataFrame:
     """Replace ``line_text`` by one text column per field, giving one row per record.
 
     Header lines and blank lines are skipped wherever they stand. Empty and absent fields are null, surplus
     fields are dropped, and nothing is trimmed or converted.
     """
-    line = F.col("line_text")
+    line, columns = F.col("line_text"), _column_names(header)
     fields = F.from_csv(line, ", ".join(f"`{name}` STRING" for name in columns), {"escape": '"'})
-    records = lines.filter(~is_all_spaces(line) & (line != ",".join(columns)))
+    records = lines.filter(~is_all_spaces(line) & (line != header))
     # Behind a generator the line is parsed once, not again for each later filter on one of its fields.
     parsed = records.select("*", F.inline(F.array(fields))).drop("line_text")
     return apply_null_tokens(parsed, null_tokens, columns)
 
 
-def csv_scan(
-    spark: SparkSession,
-    path: str,
-    null_tokens: Sequence[str] = NULL_TOKENS,
-    columns: Sequence[str] = LOG_COLUMNS,
-) -> DataFrame:
-    """Read CSV logs with every column as text, so postal codes keep their leading zeros.
+def read_log(spark: SparkSession, path: str, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """Each record of the CSV logs under a path, with its ``file_id``."""
+    return parse_lines(read_lines(spark, path), null_tokens, read_header(spark, path))
 
-    ``columns`` is the files' header, for logs with another layout than the usual ten columns.
-    """
-    return parse_lines(read_lines(spark, path).drop("file_id"), null_tokens, columns)
+
+def csv_scan(spark: SparkSession, path: str, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+    """Read CSV logs with every column as text, so postal codes keep their leading zeros."""
+    return read_log(spark, path, null_tokens).drop("file_id")

@@ -6,9 +6,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalmill.schemas import LOG_COLUMNS, MEASUREMENT_SCHEMA, MESSAGE_SCHEMA
+from signalmill.schemas import MEASUREMENT_SCHEMA, MESSAGE_SCHEMA
 
-HEADER = ",".join(LOG_COLUMNS)
+HEADER = "hour,operator,network,provider,activity,postal_code,signal,precission,status,description"
 # The test session's zone skips the hour from 02:00 on this day.
 START = datetime(2024, 3, 10, 2)
 RECORD = {

@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("signalmill-tests", "local[*]", overrides)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("signalmill-tests", "local[*,2]", overrides)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -13,7 +13,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from signalmill.schemas import LOG_COLUMNS, LOG_MEASURES, MEASURES, RECORD_FIELDS
+from signalmill.schemas import LOG_COLUMNS, LOG_HEADER, LOG_MEASURES, MEASURES, RECORD_FIELDS
 
 NAN, INF = float("nan"), float("inf")
 ODD_OPERATORS = ["Alpha", " alpha", "Zu\u0301r\xa0", "\uff21", "\U0001f4f6", "", "\t"]
@@ -104,7 +104,7 @@ def _log_line(chance: random.Random) -> str:
     cells = [*_log_cells(chance).values(), "surplus"][: chance.choice([10] * 20 + [3, 7, 11])]
     line = io.StringIO()
     csv.writer(line, lineterminator="", quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(cells)
-    return chance.choice([line.getvalue()] * 40 + ["", "   ", "\t", ",,,", ",".join(LOG_COLUMNS)])
+    return chance.choice([line.getvalue()] * 40 + ["", "   ", "\t", ",,,", LOG_HEADER])
 
 
 def _log_lines(chance: random.Random) -> list[dict]:
@@ -114,7 +114,7 @@ def _log_lines(chance: random.Random) -> list[dict]:
         {"file_id": file_id, "line_no": 1 + position * step, "line_text": text}
         for file_id, lines in enumerate(files, -2)
         for step in [chance.choice([1, 1000])]
-        for position, text in enumerate([",".join(LOG_COLUMNS), *lines])
+        for position, text in enumerate([LOG_HEADER, *lines])
     ]
 
 

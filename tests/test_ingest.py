@@ -40,6 +40,13 @@ def test_every_record_is_published_or_recorded_as_skipped(spark, tmp_path, topic
     assert_rows(topic.read(spark).groupBy("message_key").count(), [("alpha", 3), ("Alpha", 1), ("beta", 3)])
 
 
+def test_logs_with_further_columns_publish_the_same_messages(spark, tmp_path, topic):
+    wider = [f"timestamp,{SMALL_LOG[0]}", *(f"yesterday,{line}" for line in SMALL_LOG[1:])]
+    publishing.publish_logs(spark, write_log(tmp_path / "wider.csv", wider), topic, str(tmp_path / "skipped"))
+    usual = csv_scan(spark, write_log(tmp_path / "usual.csv", SMALL_LOG))
+    assert_rows(topic.read(spark).select("message_key", "payload"), publishing.to_messages(usual))
+
+
 def test_publishing_raises_on_missing_input_and_on_a_failed_send(spark, tmp_path, topic):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         publishing.publish_logs(spark, str(tmp_path / "absent"), topic, str(tmp_path / "skipped"))

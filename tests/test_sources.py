@@ -44,9 +44,18 @@ def test_a_broken_quote_spoils_only_its_own_line(spark, tmp_path):
     assert_rows(log.select("hour"), [("1",), ("2",)])
 
 
-def test_null_tokens_and_layout_are_parameters(spark, tmp_path):
-    path = write_log(tmp_path / "log.csv", ["signal,operator", "NA,empty_values"])
-    assert_rows(csv_logs.csv_scan(spark, path, ["NA"], ["signal", "operator"]), [(None, "empty_values")])
+def test_the_header_decides_the_layout_and_null_tokens_are_a_parameter(spark, tmp_path):
+    header = ",".join(["lat", *reversed(HEADER.split(","))])
+    path = write_log(tmp_path / "log.csv", [header, "41.4,ok,up,4,NA,08001,STILL,gps,4G,empty_values,10:00:01"])
+    log = csv_logs.csv_scan(spark, path, ["NA"])
+    assert_rows(log.select("lat", "signal", "operator", "hour"), [("41.4", None, "empty_values", "10:00:01")])
+
+
+def test_a_header_may_be_absent_but_not_incomplete(spark, tmp_path):
+    bare = write_log(tmp_path / "bare.csv", ["t,alpha,4G,network"])
+    assert_rows(csv_logs.csv_scan(spark, bare).select("operator", "provider"), [("alpha", "network")])
+    with pytest.raises(ValueError, match="precission"):
+        csv_logs.csv_scan(spark, write_log(tmp_path / "odd.csv", [HEADER.replace("precission", "precision")]))
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_path):
