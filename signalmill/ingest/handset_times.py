@@ -18,6 +18,10 @@ def _most_recent(time_of_day: Column) -> Column:
     return F.when(same_day > latest, same_day - F.lit(DAY)).otherwise(same_day)
 
 
+def _reading(time_format: str, time: Column) -> Column:
+    return F.struct(F.lit(time_format).alias("format"), time.cast("string").alias("text"))
+
+
 def with_standard_times(records: DataFrame) -> DataFrame:
     """Rewrite ``timestamp`` as ``yyyy-MM-dd HH:mm:ss`` wherever it can be read, and add its ``time_format``.
 
@@ -25,21 +29,16 @@ def with_standard_times(records: DataFrame) -> DataFrame:
     """
     text = F.col("timestamp")
     readings = {
-        "standard": event_time(text),
         "iso": _rearranged(text, "(.{10})T(.{8})Z", "$1 $2"),
         "day_first": _rearranged(text, "(..)/(..)/(....) (..:..)", "$3-$2-$1 $4:00"),
         "epoch": F.when(text.rlike(r"\A[0-9]{10}\z"), from_instant(F.timestamp_seconds(text.try_cast("long")))),
         "time_of_day": _most_recent(text),
     }
-    first_that_fits = F.coalesce(
-        *(
-            F.when(time.isNotNull(), F.struct(F.lit(name).alias("format"), time.cast("string").alias("text")))
-            for name, time in readings.items()
-        ),
-        F.struct(F.lit("unreadable").alias("format"), text.alias("text")),
-    )
+    first_that_fits = F.when(event_time(text).isNotNull(), _reading("standard", text))
+    for name, time in readings.items():
+        first_that_fits = first_that_fits.when(time.isNotNull(), _reading(name, time))
     return (
-        records.withColumn("_read", first_that_fits)
+        records.withColumn("_read", first_that_fits.otherwise(_reading("unreadable", text)))
         .withColumns({"timestamp": F.col("_read.text"), "time_format": F.col("_read.format")})
         .drop("_read")
     )

@@ -19,8 +19,9 @@ HOUR_FOLDER_TEXT = DAY_FOLDER_TEXT + "/hour=([0-9]{2})"
 DAY_FOLDER_FORMAT = "year=%Y/month=%m/day=%d"
 HOUR_FOLDER_FORMAT = DAY_FOLDER_FORMAT + "/hour=%H"
 
-# Opening a file costs the same however few rows go in, so small folders are not packed into a single task.
-SPREAD_SMALL_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+TASK_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+USUAL_TASK_BYTES = 64 * 2**20
+MIN_TASK_BYTES = 2 * 2**20
 
 
 def hour_partition_columns(rows: DataFrame, at: str = "written_at") -> DataFrame:
@@ -40,12 +41,24 @@ def folder_hour() -> Column:
     return F.try_make_timestamp_ntz(*(F.col(level).cast("int") for level in HOUR_LEVELS), F.lit(0), F.lit(0))
 
 
+def _write_settings(rows: DataFrame) -> dict[str, str]:
+    """Keep all cores busy on a write that is too small to give each a task of the usual size."""
+    spark = rows.sparkSession
+    # Opening a file costs the same however few rows go in, so small folders are not packed into a single task.
+    chosen = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    bytes_per_core = int(str(estimated_bytes)) // spark.sparkContext.defaultParallelism
+    if bytes_per_core < USUAL_TASK_BYTES and spark.conf.get(TASK_BYTES_SETTING, None) is None:
+        chosen[TASK_BYTES_SETTING] = str(max(bytes_per_core, MIN_TASK_BYTES))
+    return chosen
+
+
 def write_folders(rows: DataFrame, path: str, levels: Sequence[str], mode: str = "errorifexists") -> None:
     """Write rows into one folder per value of ``levels``.
 
     A quiet folder gets a single file, while a busy one is split over as many tasks as its size calls for.
     """
-    with settings(rows.sparkSession, SPREAD_SMALL_FOLDERS):
+    with settings(rows.sparkSession, _write_settings(rows)):
         rows.hint("rebalance", *levels).write.parquet(path, mode, list(levels), "snappy")
 
 

@@ -70,8 +70,9 @@ def start_silence_watch(job: StreamJob, messages: DataFrame, silence: timedelta
             F.min("arrived_at").alias("resumed_at"), F.max("arrived_at").alias("last_seen")
         )
         spans = union_by_name(slots, last_seen.read(before=batch_id))
-        seen_before = F.lag("last_seen").over(Window.partitionBy("message_key").orderBy("slot"))
-        pauses = spans.select("message_key", seen_before.alias("last_seen"), "resumed_at")
+        # What earlier batches saw has no slot, and so sorts first.
+        earlier = Window.partitionBy("message_key").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+        pauses = spans.select("message_key", F.max("last_seen").over(earlier).alias("last_seen"), "resumed_at")
         ended = pauses.filter(F.col("resumed_at") - F.col("last_seen") > F.lit(silence))
         job.append(ended, job.table_path("silences"), batch_id)
         last_seen.write(spans.groupBy("message_key").agg(F.max("last_seen").alias("last_seen")), batch_id)

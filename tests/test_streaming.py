@@ -226,6 +226,12 @@ def test_a_replay_delivers_stretches_in_order_of_arrival(spark, new_job):
     assert batches == [[at(first + i) for i in range(3)] for first in range(0, 12, 3)]
 
 
+def test_a_straggler_from_another_shard_causes_no_false_silence(spark, run):
+    run(alarms.start_silence_watch, messages(spark, {"arrived_at": at(45)}))
+    job = run(alarms.start_silence_watch, messages(spark, {"arrived_at": at(20)}, {"arrived_at": at(70)}))
+    assert alarms.read_silences(job).isEmpty()
+
+
 def test_a_late_report_joins_two_open_incidents(spark, run):
     def down(measured, arrived, operator):
         return {"status": "down", "timestamp": str(at(measured)), "arrived_at": at(arrived), "operator": operator}
