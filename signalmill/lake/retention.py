@@ -1,7 +1,8 @@
 """Condensing old per-batch status rows into a daily table.
 
 Each folder of the daily table carries a hidden ledger of the hourly files counted in it. So a run that was
-interrupted counts nothing twice, and rows that turn up late for a condensed day are added to it.
+interrupted counts nothing twice, and rows that turn up late for a condensed day are added to it. Repeat an
+interrupted run before compacting, which renames files, and do not backfill days that are already condensed.
 """
 
 from datetime import date, datetime

@@ -33,7 +33,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """:func:`read_lines` as a stream that picks up each new file once."""
-    return _as_lines(spark.readStream.format("text").schema("value STRING").options(**TEXT_OPTIONS).load(path))
+    # By default Spark would ignore an upload whose time stamp is a week older than the newest one's.
+    reader = spark.readStream.format("text").schema("value STRING").options(maxFileAge="36500d", **TEXT_OPTIONS)
+    return _as_lines(reader.load(path))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -58,7 +58,7 @@ def inspect_files(spark: SparkSession, root: str, read_pages: bool = False) -> D
     Only footers are read, unless ``read_pages`` asks to find damage in the middle of files too.
     """
 
-    def inspect(path: str) -> tuple[str, str | None, str | None]:
+    def inspect(path: str, last_try: bool = False) -> tuple[str, str | None, str | None]:
         # A file system that cannot be reached must fail the load, not pass for a damaged file.
         files, location = FileSystem.from_uri(quote(path, safe="%/:@=").replace("s3a://", "s3://", 1))
         with files.open_input_file(location) as source:
@@ -68,7 +68,8 @@ def inspect_files(spark: SparkSession, root: str, read_pages: bool = False) -> D
                     batch.validate()
                 return path, repr([(field.name, str(field.type)) for field in parquet.schema_arrow]), None
             except (pa.ArrowInvalid, OSError) as error:
-                return path, None, str(error)
+                # A hiccup of the store raises the same errors as damage does, but not every time.
+                return (path, None, str(error)) if last_try else inspect(path, last_try=True)
 
     def inspect_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

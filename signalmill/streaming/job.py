@@ -36,9 +36,7 @@ class StreamJob:
     job, and that batch is redone on the next start.
     """
 
-    def __init__(
-        self, spark: SparkSession, name: str, work_folder: str, interval: timedelta | None = BATCH_INTERVAL
-    ):
+    def __init__(self, spark: SparkSession, name: str, work_folder: str, interval: timedelta | None = BATCH_INTERVAL):
         self.spark = spark
         self.name = name
         self.interval = interval

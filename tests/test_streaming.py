@@ -1,4 +1,5 @@
 import logging
+import os
 import random
 from collections import Counter
 from datetime import UTC, datetime, timedelta
@@ -163,8 +164,10 @@ def test_the_trial_of_the_live_job_covers_every_clean_message(spark, data_dir):
 
 def test_the_watcher_publishes_each_file_once(spark, tmp_path, new_job):
     topic = FolderTopic(str(tmp_path / "topic"))
-    for name in ("a.csv", "b.csv", "b.csv"):
-        write_log(tmp_path / "logs" / name, SMALL_LOG)
+    # The second upload keeps a time stamp from long before the first.
+    for name, year in [("a.csv", 2025), ("b.csv", 2020), ("b.csv", 2020)]:
+        stamp = datetime(year, 1, 1).timestamp()
+        os.utime(write_log(tmp_path / "logs" / name, SMALL_LOG), (stamp, stamp))
         intake.start_log_watcher(new_job(), str(tmp_path / "logs"), topic).awaitTermination()
     assert_rows(intake.read_uploads(new_job()).drop("file_id"), [(10, 7, 3)] * 2)
     assert topic.read(spark).count() == 14
