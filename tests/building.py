@@ -4,7 +4,10 @@ import json
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from signalmill.schemas import MEASUREMENT_SCHEMA, MESSAGE_SCHEMA
 
@@ -41,10 +44,16 @@ def at(minutes: float) -> datetime:
     return START + timedelta(minutes=minutes)
 
 
+def table_of(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """Rows in one partition. Passing them through Arrow spares every later action a Python worker."""
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(columns)), columns).coalesce(1)
+
+
 def measurements(spark: SparkSession, *changes: dict) -> DataFrame:
     """One archived record per dict of fields that differ from ``RECORD``, numbered from 1."""
     rows = [{"record_id": i, "arrived_at": START, **RECORD, **change} for i, change in enumerate(changes, 1)]
-    return spark.createDataFrame(rows, MEASUREMENT_SCHEMA).coalesce(1)
+    return table_of(spark, rows, MEASUREMENT_SCHEMA)
 
 
 def payload(**changes) -> bytes:
@@ -55,7 +64,7 @@ def messages(spark: SparkSession, *changes: dict, first_id: int = 1) -> DataFram
     """One message per dict of columns that differ from a message that carries ``RECORD``."""
     usual = {"message_key": "alpha", "arrived_at": START, "payload": payload()}
     rows = [{"message_id": i, **usual, **change} for i, change in enumerate(changes, first_id)]
-    return spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1)
+    return table_of(spark, rows, MESSAGE_SCHEMA)
 
 
 def write_log(path: Path, lines: list[str], line_end: str = "\n") -> str:

@@ -13,8 +13,6 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     overrides = {
         "spark.checkpoint.dir": str(folder / "shared"),
-        # On inputs this small, the optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
