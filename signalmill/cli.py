@@ -56,6 +56,22 @@ QUERIES = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+DATA_HELP = "a folder with one NAME.parquet per table"
+REQUIRED_OPTIONS = {
+    "--daily": "the folder of the daily table",
+    "--folder": "a new folder for what the command writes",
+    "--lake": "the lake's root folder",
+    "--logs": "a CSV log, or a folder of them",
+    "--measurements": "the archive of measurements",
+    "--name": "the job's name, under which its progress is saved",
+    "--skipped": "a new folder for the rows that cannot be published",
+    "--statement": "a SELECT statement",
+    "--table": "a lake table: its name if --lake is given, else its folder",
+    "--topic": "a folder of messages, or kafka://HOST:PORT/NAME",
+    "--work-folder": "where stream jobs keep their progress and their own tables",
+    "--x": "the column to group the charts by",
+    "--y": "the numeric column to chart",
+}
 
 
 def _interval(options: Options) -> timedelta | None:
@@ -186,7 +202,8 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for flag in required:
-            command.add_argument(flag, required=True, type=open_topic if flag == "--topic" else str)
+            convert = open_topic if flag == "--topic" else str
+            command.add_argument(flag, required=True, type=convert, help=REQUIRED_OPTIONS[flag])
         return command
 
     def add_stream(run: Command, *required: str) -> argparse.ArgumentParser:
@@ -224,7 +241,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     command.add_argument("--before", type=datetime.fromisoformat, help="leave the folders from this time on alone")
     add(retain, "--table", "--daily").add_argument("--cutoff", type=date.fromisoformat, required=True)
-    add(query, "--data").add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    names = add(query).add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, function in QUERIES.items():
+        names.add_parser(name, help=function.__doc__).add_argument("--data", required=True, help=DATA_HELP)
     return parser
 
 

@@ -1,9 +1,10 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,10 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Per session and setting: the values that open blocks ask for, newest first, and last the caller's own.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "signalmill", master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -30,19 +35,32 @@ def build_session(
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then put back what the caller had."""
-    before = {key: spark.conf.get(key, None) for key in values}
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    with _overrides_lock:
+        values = _overrides.get((spark, key)) or [spark.conf.get(key, None)]
+        spark.conf.set(key, value)
+        _overrides[spark, key] = [value, *values]
     try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
+        with _overrides_lock:
+            values = _overrides.pop((spark, key))
+            values.remove(value)
+            if len(values) > 1:
+                _overrides[spark, key] = values
+            if values[0] is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, values[0])
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for a block, then put back what the caller had, even if threads' blocks overlap."""
+    with ExitStack() as applied:
+        for key, value in values.items():
+            applied.enter_context(_setting(spark, key, value))
+        yield
 
 
 def is_local(spark: SparkSession) -> bool:

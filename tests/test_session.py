@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from unittest.mock import Mock
 
 import pytest
@@ -13,6 +14,16 @@ def test_settings_are_put_back_even_after_an_error(spark):
     assert [spark.conf.get(key, None) for key in changes] == ["8", None]
 
 
+def test_overlapping_blocks_leave_no_setting_behind(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(settings(spark, {key: "1"}))
+        second.enter_context(settings(spark, {key: "2"}))
+        first.close()
+        assert spark.conf.get(key) == "2"
+    assert spark.conf.get(key, None) is None
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second
