@@ -36,6 +36,12 @@ def rough_dir(tmp_path_factory):
     return write_rough_tables(tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture(params=["data_dir", "rough_dir"])
+def tables(request):
+    """The sample tables, and then the rough ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def many_blocks(spark):
     """Keep small shuffles spread over several partitions, as large ones are."""

@@ -72,9 +72,9 @@ def test_quarantine_accepts_exactly_the_rows_that_reach_the_kpis(spark, tmp_path
     assert_rows(accepted.select("hour"), clean_records(decode_json(publishing.to_messages(log))).select("timestamp"))
 
 
-def test_the_dry_run_shows_the_typed_log_as_json(spark, data_dir):
-    sent = [tuple(json.loads(row.payload).values()) for row in queries.encode_log_messages(spark, data_dir).collect()]
-    assert_rows(filter_valid_key(queries.normalize_log_records(spark, data_dir)).drop("row_id"), sent)
+def test_the_dry_run_shows_the_typed_log_as_json(spark, tables):
+    sent = [tuple(json.loads(row.payload).values()) for row in queries.encode_log_messages(spark, tables).collect()]
+    assert_rows(filter_valid_key(queries.normalize_log_records(spark, tables)).drop("row_id"), sent)
 
 
 def test_inferred_scan_takes_the_narrowest_type_that_fits(spark, tmp_path):

@@ -69,6 +69,11 @@ def test_clipping_the_archive_equals_clipping_row_by_row(spark, data_dir, archiv
     assert_rows(clipped_precision(read_table(spark, data_dir, "measurements"), max_values_per_task=50), expected)
 
 
+def test_clipping_copes_with_rough_rows(spark, rough_dir):
+    expected = clip_row_by_row(read_table(spark, rough_dir, "measurements").toPandas())
+    assert_rows(queries.clipped_gps_precision(spark, rough_dir), expected)
+
+
 @pytest.mark.parametrize("max_values_per_task", [10**6, 21, 0])
 def test_clipping_does_not_depend_on_what_fits_a_task(spark, max_values_per_task):
     precisions = {

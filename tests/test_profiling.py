@@ -66,9 +66,9 @@ def test_the_deviation_survives_a_large_offset(spark):
     assert columns.describe_numbers(rows, ["y"]).first().std == 1.0
 
 
-def test_samples_are_full_repeatable_and_even(spark, data_dir):
-    sample = queries.scatter_sample(spark, data_dir)
-    archive = read_table(spark, data_dir, "measurements")
+def test_samples_are_full_repeatable_and_even(spark, tables):
+    sample = queries.scatter_sample(spark, tables)
+    archive = read_table(spark, tables, "measurements")
     shuffled = archive.union(archive).repartition(5)
     assert_rows(charts.sample_points(shuffled, "operator", "signal", "precision", 200), sample)
 
@@ -86,9 +86,10 @@ def test_samples_are_full_repeatable_and_even(spark, data_dir):
             assert (shares - shares.rank(method="max", pct=True)).abs().max() <= 0.2
 
 
-def test_estimated_quantiles_stand_near_their_ranks(spark, data_dir):
-    carriers = read_table(spark, data_dir, "measurements").toPandas().groupby("operator")
-    estimates = queries.approx_measure_quantiles(spark, data_dir).collect()
+def test_estimated_quantiles_stand_near_their_ranks(spark, tables):
+    archive = read_table(spark, tables, "measurements").toPandas()
+    carriers = archive.replace([np.inf, -np.inf], NAN).groupby("operator")
+    estimates = queries.approx_measure_quantiles(spark, tables).collect()
     assert len(estimates) == (carriers[["signal", "precision"]].count() > 0).sum().sum()
     for row in estimates:
         values = np.sort(carriers.get_group(row.operator)[row.column_name].dropna().to_numpy(float))
@@ -97,9 +98,9 @@ def test_estimated_quantiles_stand_near_their_ranks(spark, data_dir):
             assert np.abs(np.flatnonzero(values == row[name]) + 1 - p * row.n).min() <= 0.005 * row.n + 1
 
 
-def test_estimated_distinct_counts_are_close(spark, data_dir):
-    log = read_log_rows(spark, data_dir).toPandas()
-    estimates = queries.approx_distinct_counts(spark, data_dir).collect()
+def test_estimated_distinct_counts_are_close(spark, tables):
+    log = read_log_rows(spark, tables).toPandas()
+    estimates = queries.approx_distinct_counts(spark, tables).collect()
     assert tuple(row.column_name for row in estimates) == LOG_COLUMNS
     for name, nulls, estimate in estimates:
         assert nulls == log[name].isna().sum()
@@ -119,10 +120,10 @@ def test_a_week_of_reach_covers_seven_calendar_days(spark):
     assert_rows(reach.select(F.day("day"), "n", "day_codes", "week_codes"), expected)
 
 
-def test_estimated_reach_is_close(spark, data_dir):
+def test_estimated_reach_is_close(spark, tables):
     codes_per_day = f"SELECT operator, arrived_at::DATE, list(postal_code) FROM {CLEAN_ARCHIVE} GROUP BY ALL"
-    _, visits = run_sql(codes_per_day, data_dir)
-    estimates = {(row.operator, row.day): row for row in queries.approx_postal_reach(spark, data_dir).collect()}
+    _, visits = run_sql(codes_per_day, tables)
+    estimates = {(row.operator, row.day): row for row in queries.approx_postal_reach(spark, tables).collect()}
     assert len(estimates) == len(visits)
     for operator, day, codes in visits:
         week = set().union(*(seen for other, then, seen in visits if other == operator and 0 <= (day - then).days < 7))

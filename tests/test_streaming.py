@@ -157,9 +157,9 @@ def test_the_live_job_keeps_running_and_files_by_the_wall_clock(spark, tmp_path,
     assert len(list((tmp_path / "lake" / STATUS_TABLE / "_receipts").iterdir())) == 1
 
 
-def test_the_trial_of_the_live_job_covers_every_clean_message(spark, data_dir):
-    _, batches = run_sql(f"SELECT table_name, sum(n) FROM ({duckdb_sql.STREAM_KPIS_TO_LAKE}) GROUP BY ALL", data_dir)
-    assert_rows(queries.live_broker_kpi_feed(spark, data_dir).groupBy("table_name").sum("n"), batches)
+def test_the_trial_of_the_live_job_covers_every_clean_message(spark, tables):
+    _, batches = run_sql(f"SELECT table_name, sum(n) FROM ({duckdb_sql.STREAM_KPIS_TO_LAKE}) GROUP BY ALL", tables)
+    assert_rows(queries.live_broker_kpi_feed(spark, tables).groupBy("table_name").sum("n"), batches)
 
 
 def test_the_watcher_publishes_each_file_once(spark, tmp_path, new_job):
@@ -266,10 +266,10 @@ def test_few_counters_still_find_every_frequent_pair(spark, run):
     assert job.snapshots("summary", busiest.SUMMARY_SCHEMA).read().count() == 20
 
 
-def test_busiest_groups_of_the_archive_are_within_their_bounds(spark, data_dir):
-    archive = read_table(spark, data_dir, "measurements")
+def test_busiest_groups_of_the_archive_are_within_their_bounds(spark, tables):
+    archive = read_table(spark, tables, "measurements")
     pairs = Counter(map(tuple, archive.select("operator", "postal_code").dropna().collect()))
-    found = {(row.operator, row.postal_code): row for row in queries.approx_busiest_groups(spark, data_dir).collect()}
+    found = {(row.operator, row.postal_code): row for row in queries.approx_busiest_groups(spark, tables).collect()}
     assert {pair for pair, n in pairs.items() if n >= 0.005 * pairs.total()} <= set(found)
     for pair, row in found.items():
         assert row.total_rows == pairs.total() and pairs[pair] >= 0.004 * row.total_rows
