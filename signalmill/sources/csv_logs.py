@@ -59,7 +59,8 @@ def read_header(spark: SparkSession, path: str) -> str:
 
     The columns may come in any order and with others among them. A log without a header has the usual one.
     """
-    first_line = next((row.line_text for row in read_lines(spark, path).take(1)), "")
+    first_splits = read_lines(spark, path).filter(F.col("_metadata.file_block_start") == 0)
+    first_line = next((row.line_text for row in first_splits.take(1)), "")
     absent = [name for name in LOG_COLUMNS if name not in _column_names(first_line)]
     if len(absent) > len(LOG_COLUMNS) // 2:
         return LOG_HEADER

@@ -23,6 +23,8 @@ ROWS_PER_BATCH = 500_000_000
 # Even a small trial resumes once from saved progress, as the live job will have to.
 MIN_STRETCHES = 2
 BORDER_ACCURACY = 100
+# Scans are split by bytes, and a flood of equal rows compresses to almost none.
+ROWS_PER_FILE = 1_000_000
 
 
 def _with_stretch(archive: DataFrame, stretches: int) -> DataFrame:
@@ -45,8 +47,8 @@ def replay(job: StreamJob, archive: DataFrame, start: Starter, rows_per_batch: i
         raise ValueError("A replay needs a job that ends when it has caught up: pass interval=None.")
     stretches = max(MIN_STRETCHES, math.ceil(archive.count() / rows_per_batch))
     scratch = OutputFolder(job.spark, scratch_folder(job.spark, "replay"))
-    write_copy = _with_stretch(archive, stretches).write.partitionBy("stretch").parquet
-    copy = Folder(job.spark, scratch.path_of(scratch.write_once("copy", write_copy)))
+    writer = _with_stretch(archive, stretches).write.partitionBy("stretch").option("maxRecordsPerFile", ROWS_PER_FILE)
+    copy = Folder(job.spark, scratch.path_of(scratch.write_once("copy", writer.parquet)))
     reader = job.spark.readStream.schema(archive.schema).option("recursiveFileLookup", "true")
     for stretch in range(stretches):
         if copy.exists(f"stretch={stretch}"):

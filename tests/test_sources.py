@@ -51,6 +51,12 @@ def test_the_header_decides_the_layout_and_null_tokens_are_a_parameter(spark, tm
     assert_rows(log.select("lat", "signal", "operator", "hour"), [("41.4", None, "empty_values", "10:00:01")])
 
 
+def test_the_header_is_found_in_a_file_that_is_split_over_tasks(spark, tmp_path):
+    path = write_log(tmp_path / "log.csv", [f'"lat",{HEADER}', *["41.4,t,alpha"] * 200], "\r\n")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}):
+        assert_rows(csv_logs.csv_scan(spark, path).groupBy("lat", "operator").count(), [("41.4", "alpha", 200)])
+
+
 def test_a_header_may_be_absent_but_not_incomplete(spark, tmp_path):
     bare = write_log(tmp_path / "bare.csv", ["t,alpha,4G,network"])
     assert_rows(csv_logs.csv_scan(spark, bare).select("operator", "provider"), [("alpha", "network")])
