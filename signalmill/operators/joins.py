@@ -1,6 +1,5 @@
 """Attaching per-key figures to rows whose keys are heavily skewed."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,9 +8,11 @@ from pyspark.sql import functions as F
 from signalmill.session import materialize
 
 BROADCAST_BYTES = 64 * 2**20
-# A salted join copies its lookup once per salt, up to about this size in all.
-SALTED_BYTES = 256 * 2**30
 ROW_OVERHEAD_BYTES = 32
+# A key is hot if it has more rows than one task should join.
+TASK_ROWS = 2_000_000
+# Any key beyond this many hotter ones holds too small a share of the rows to hold a job up.
+HOT_KEYS = 100_000
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
@@ -20,16 +21,48 @@ def _size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salts: int) -> DataFrame:
-    """Shuffle join that deals the rows of each key over ``salts`` tasks and copies the lookup to each.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """Shuffle join that deals each hot key over as many tasks as its rows need, and joins the rest plainly.
 
-    Adaptive execution splits whichever of those tasks is still too large.
+    The rows are counted per key first, so they are read twice. Only the lookup rows of hot keys are copied.
     """
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    key = F.xxhash64(*keys)
+    hot = materialize(
+        rows.groupBy(key.alias("_key"))
+        .agg(F.ceil(F.count("*") / task_rows).alias("_salts"))
+        .filter(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"))
+        .limit(HOT_KEYS)
+    )
+    if hot.isEmpty():
+        return rows.join(lookup.hint("merge"), list(keys), how)
+    rows, lookup = (side.withColumn("_key", key).join(F.broadcast(hot), "_key", "left") for side in (rows, lookup))
+    salts = F.coalesce("_salts", F.lit(1))
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts).drop("_key", "_salts")
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_key", "_salts")
     return dealt.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+class Lookup:
+    """The smaller side of one or more joins, computed once and measured."""
+
+    def __init__(self, table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
+        self.table = materialize(table)
+        self.fits_in_memory = _size_in_bytes(self.table) <= broadcast_bytes
+
+    def hinted(self) -> DataFrame:
+        """The table, marked to be broadcast if it fits and shuffled if not. For joins without hot keys."""
+        return self.table.hint("broadcast" if self.fits_in_memory else "merge")
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join rows to the table. They are not shuffled at all if it fits; otherwise their hot keys are salted."""
+        if self.fits_in_memory:
+            return rows.join(self.hinted(), list(keys), how)
+        return salted_join(rows, self.table, keys, how)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -39,12 +72,6 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a smaller lookup table without sending all rows of a hot key to one task.
 
-    The lookup is computed once and measured. If it fits ``broadcast_bytes`` it is broadcast and the rows
-    are not shuffled at all; otherwise the join is salted. ``how`` is inner, left, left_semi or left_anti.
+    ``how`` is inner, left, left_semi or left_anti. See :class:`Lookup`, which serves several joins.
     """
-    lookup = materialize(lookup)
-    size = _size_in_bytes(lookup)
-    if size <= broadcast_bytes:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return salted_join(rows, lookup, keys, how, salts=min(cores, math.ceil(SALTED_BYTES / size)))
+    return Lookup(lookup, broadcast_bytes).join(rows, keys, how)

@@ -9,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from signalmill.functions.numbers import exceeds
 from signalmill.functions.times import MINUTE, slot_start
 from signalmill.operators.cleaning import clean_records
-from signalmill.operators.joins import lookup_join
+from signalmill.operators.joins import BROADCAST_BYTES, Lookup
 from signalmill.operators.reshape import union_by_name
+from signalmill.session import materialize
 from signalmill.sources.messages import decode_json
 from signalmill.streaming.job import StreamJob
 
+PAIR = ["operator", "postal_code"]
 BASELINE_SCHEMA = "operator STRING, postal_code STRING, baseline_signal DOUBLE"
 ALARM_SCHEMA = (
     "message_id BIGINT, arrived_at TIMESTAMP_NTZ, operator STRING, postal_code STRING, signal FLOAT, "
@@ -35,11 +37,12 @@ def signal_baselines(archive: DataFrame, min_rows: int = 5) -> DataFrame:
 
 
 def start_weak_signal_alarms(
-    job: StreamJob, messages: DataFrame, archive: DataFrame, margin: float = 10
+    job: StreamJob, messages: DataFrame, archive: DataFrame, margin: float = 10, broadcast_bytes: int = BROADCAST_BYTES
 ) -> StreamingQuery:
     """Append to ``alarms`` each clean reading more than ``margin`` below its pair's mean in the archive.
 
-    The baselines are stored on the job's first start, so a batch that is redone raises the same alarms.
+    The baselines are stored on the job's first start, so a batch that is redone raises the same alarms. If they
+    are too large to broadcast, they are cut down to each batch's pairs before anything is shuffled.
     """
     baselines = job.snapshots("baselines", BASELINE_SCHEMA)
     if not baselines.versions():
@@ -48,8 +51,17 @@ def start_weak_signal_alarms(
         "message_id", "arrived_at", "operator", "postal_code", "signal"
     )
     is_weak = exceeds(F.col("baseline_signal") - F.col("signal"), margin)
-    judged = lookup_join(readings, baselines.read(), ["operator", "postal_code"])
-    return job.to_table(judged.filter(is_weak), "alarms")
+    norms = Lookup(baselines.read(), broadcast_bytes)
+
+    def raise_alarms(batch: DataFrame, batch_id: int) -> None:
+        needed = norms
+        if not norms.fits_in_memory:
+            batch = materialize(batch)
+            pairs = Lookup(batch.select(*PAIR).distinct(), broadcast_bytes)
+            needed = Lookup(norms.table.join(pairs.hinted(), PAIR, "left_semi"), broadcast_bytes)
+        job.append(needed.join(batch, PAIR).filter(is_weak), job.table_path("alarms"), batch_id)
+
+    return job.for_each_batch(readings, raise_alarms)
 
 
 def read_weak_signal_alarms(job: StreamJob) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from signalmill.functions.times import HOUR, time_literal
-from signalmill.operators.joins import lookup_join
+from signalmill.operators.joins import salted_join
 from signalmill.profiling.charts import boxes
 from signalmill.session import settings
 from signalmill.sources.hourly import write_hourly
 from signalmill.sources.topics import FolderTopic
-from signalmill.streaming.job import StreamJob
 from tests.building import START, data_files
 from tests.comparing import assert_rows
 
@@ -51,12 +50,12 @@ def test_a_dominant_key_is_published_by_every_task(tmp_path, lopsided):
     assert sum(sizes) == 8000 and max(sizes) <= 1000
 
 
-def test_a_stream_can_be_joined_to_a_lookup_too_large_to_broadcast(spark, tmp_path, lopsided):
-    lopsided.write.parquet(str(tmp_path / "source"))
-    stream = spark.readStream.schema(lopsided.schema).parquet(str(tmp_path / "source"))
-    job = StreamJob(spark, "salted", str(tmp_path), interval=None)
-    job.to_table(lookup_join(stream, spark.range(2).toDF("key"), ["key"], broadcast_bytes=0), "rows").awaitTermination()
-    assert_rows(job.read("rows", "id BIGINT"), lopsided.filter("key < 2").select("id"))
+def test_only_the_lookup_rows_of_hot_keys_are_spread_over_tasks(spark, lopsided, many_blocks):
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        joined = salted_join(lopsided, spark.range(4).toDF("key"), ["key"], task_rows=1000)
+        assert_rows(joined.select("id"), lopsided.select("id"))
+        tasks = joined.select("key", F.spark_partition_id().alias("task")).toPandas().groupby("key").task.nunique()
+    assert 4 <= tasks[0] <= 8 and list(tasks[1:]) == [1, 1, 1]
 
 
 def test_retried_tasks_change_no_result(spark, tmp_path, lopsided, many_blocks):

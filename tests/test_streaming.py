@@ -202,11 +202,13 @@ def test_a_redone_batch_is_added_to_the_totals_once(spark, run, monkeypatch):
     assert_rows(totals.read_status_totals(job), [("08001", "up", 10, 2, 12), ("08001", "down", 0, 1, 1)])
 
 
-def test_alarms_use_the_first_baselines_and_fire_once(spark, run):
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_alarms_use_the_first_baselines_and_fire_once(spark, run, broadcast_bytes):
     readings = [{"payload": payload(signal=level, postal_code=code)} for level in (10, 9) for code in ("08001", "rare")]
     archive = measurements(spark, *[{}] * 5, *[{"postal_code": "rare"}] * 4)
-    run(partial(alarms.start_weak_signal_alarms, archive=archive), messages(spark, *readings))
-    restart = partial(alarms.start_weak_signal_alarms, archive=archive.limit(0))
+    start = partial(alarms.start_weak_signal_alarms, broadcast_bytes=broadcast_bytes)
+    run(partial(start, archive=archive), messages(spark, *readings))
+    restart = partial(start, archive=archive.limit(0))
     job = run(restart, messages(spark, *readings, first_id=5))
     assert_rows(alarms.read_weak_signal_alarms(job).select("message_id", "baseline_signal"), [(3, 20.0), (7, 20.0)])
 
