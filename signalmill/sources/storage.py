@@ -41,6 +41,14 @@ class Folder:
         if not self._files.mkdirs(self._locate(name)):
             raise OSError(f"Cannot create {self.path_of(name)}")
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Make a small file. The name must be free."""
+        stream = self._files.create(self._locate(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def subfolders(self, name: str = "") -> list[str]:
         """The folders directly inside, sorted, without those that a leading ``_`` or ``.`` hides."""
         return sorted(entry.getPath().getName() for entry in self._visible(name) if entry.isDirectory())
