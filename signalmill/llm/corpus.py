@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from signalmill.operators.joins import Lookup
 
 
-def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
-    """Drop rows without a key, and of rows that share one keep the greatest, comparing column by column.
+def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
+    """Drop rows without a key, and of rows that share one keep the one with the greatest ``content``.
 
     Only the keys, and the rows of repeated keys, are shuffled.
     """
@@ -15,9 +15,15 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     repeats = rows.groupBy(key).agg((F.count("*") > 1).alias("repeated")).filter("repeated").select(key)
     if repeats.count() == 0:
         return rows
-    repeated = Lookup(repeats)
-    greatest = repeated.join(rows, [key], "left_semi").groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("row"))
-    return greatest.select("row.*").unionByName(repeated.join(rows, [key], "left_anti"))
+    repeated, packed = Lookup(repeats), rows.select(key, F.struct("*").alias("row"))
+    rank = F.struct(F.col("row")[content], F.to_json("row"))
+    chosen = repeated.join(packed, [key], "left_semi").groupBy(key).agg(F.max_by("row", rank).alias("row"))
+    return chosen.unionByName(repeated.join(packed, [key], "left_anti")).select("row.*")
+
+
+def one_row_per_document(docs: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose texts :func:`texts_by_id` gives."""
+    return one_row_per_id(docs, "doc_id", "text")
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
@@ -27,7 +33,7 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     document; should their texts differ, it has the greatest of them.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return one_row_per_id(texts, "doc_id")
+    return one_row_per_document(texts)
 
 
 def text_volume(texts: DataFrame, bytes_per_row: int = 0) -> int:

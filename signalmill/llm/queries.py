@@ -1,18 +1,29 @@
 """Ready-made queries that run each corpus operator on a data folder and report its result compactly."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.llm.bpe import encode_documents
 from signalmill.llm.corpus import collapse_white_space
 from signalmill.llm.exact_dedup import exact_duplicates
+from signalmill.llm.language import fit_language_model, identify_languages
+from signalmill.llm.line_dedup import remove_repeated_lines
 from signalmill.llm.near_dedup import near_duplicates
+from signalmill.llm.nearest import nearest_neighbours
 from signalmill.llm.packing import pack_documents
+from signalmill.llm.style_tree import extract_main_text
 from signalmill.llm.substring_dedup import remove_repeated_passages
+from signalmill.llm.toxicity import fit_toxicity_model, score_toxicity
 from signalmill.llm.vocabulary import tokenizer_file
+from signalmill.operators.joins import Lookup
 from signalmill.sources.tables import read_table
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document falls into one of several folds, by the checksum of its id. Null without an id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies: five-word shingles, linked from a Jaccard similarity of 0.85."""
     return near_duplicates(read_table(spark, data_dir, "documents"), threshold=0.85)
@@ -47,3 +58,35 @@ def retrieval_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, from a model that has not seen the labels of the held-out fifth."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(0, 5)
+    labels = Lookup(read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", "toxic").distinct())
+    model = fit_toxicity_model(docs.join(labels.hinted(), "doc_id"))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language, from a model that has not seen the held-out third."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 3)
+    judged = identify_languages(docs, fit_language_model(docs.filter(~held_out)))
+    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is a multiple of a hundred, the ten nearest of all the others."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings.filter(F.col("vec_id") % 100 == 0), embeddings)
+
+
+def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the site's furniture."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that are within one edit of an earlier line, and how many those are."""
+    cut = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), "text")

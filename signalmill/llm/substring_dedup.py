@@ -15,10 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.llm.corpus import text_volume, texts_by_id
+from signalmill.llm.corpus import one_row_per_document, text_volume, texts_by_id
 from signalmill.llm.ragged import from_blobs, ranges, run_offsets, to_blobs, to_lists
 from signalmill.llm.words import FIRST_MIXER, mix, span_hashes, split_words
-from signalmill.llm.workers import Columns, map_groups, map_texts, shuffle_partitions
+from signalmill.llm.workers import Columns, bounded_slices, map_groups, map_texts, shuffle_partitions
 from signalmill.operators.joins import Lookup
 
 BUCKET_TEXT_BYTES = 6 * 2**20
@@ -26,7 +26,6 @@ SENDER_TEXT_BYTES = 4 * 2**20
 # Windows that their sender already knows to be repeats are `settled`, and are only passed on.
 WINDOW_SCHEMA = "bucket LONG, settled BOOLEAN, hashes BINARY, doc_ids BINARY, starts BINARY"
 INTERVALS_TYPE = "ARRAY<STRUCT<start: INT, end: INT>>"
-RESULT_SCHEMA = f"doc_id LONG, text STRING, n_words LONG, n_removed LONG, intervals {INTERVALS_TYPE}"
 
 
 def _is_repeat(hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -89,9 +88,9 @@ def _repeated_intervals(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _cut_intervals(batch: pa.RecordBatch) -> Columns:
-    words, intervals = split_words(batch["text"]), batch["intervals"]
-    rows = pc.list_parent_indices(intervals).to_numpy()
+def _cut_intervals(texts: pa.Array, intervals: pa.Array) -> pa.StructArray:
+    words = split_words(texts)
+    rows = np.repeat(np.arange(len(texts)), intervals.value_lengths().to_numpy())
     first, beyond = (words.offsets[rows] + bound.to_numpy() for bound in intervals.flatten().flatten())
     added_spaces = words.text_offsets[1:] - 1
     cut_from = words.starts[first]
@@ -99,9 +98,26 @@ def _cut_intervals(batch: pa.RecordBatch) -> Columns:
     is_kept = np.ones(len(words.data), bool)
     is_kept[added_spaces] = is_kept[ranges(cut_from, cut_to - cut_from)] = False
     offsets = words.text_offsets - np.searchsorted(np.flatnonzero(~is_kept), words.text_offsets)
-    texts = to_blobs(words.data[is_kept], offsets).view(pa.large_string())
-    n_removed = np.bincount(rows, beyond - first, len(batch)).astype(np.int64)
-    return [batch["doc_id"], texts, np.diff(words.offsets), n_removed, intervals]
+    remains = to_blobs(words.data[is_kept], offsets).view(pa.large_string()).cast(pa.string())
+    n_removed = np.bincount(rows, beyond - first, len(texts)).astype(np.int64)
+    return pa.StructArray.from_arrays([remains, np.diff(words.offsets), n_removed], ["text", "n_words", "n_removed"])
+
+
+def _with_cuts(texts: DataFrame, window: int) -> DataFrame:
+    """Add the removed ``intervals`` and the struct ``cut`` to rows of distinct ``doc_id`` and their ``text``."""
+    if window < 1:
+        raise ValueError("A window needs at least one word.")
+
+    @F.arrow_udf("text STRING, n_words LONG, n_removed LONG")
+    def cut(whole: pa.Array, intervals: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_cut_intervals(whole[part], intervals[part]) for part in bounded_slices(whole)])
+
+    repeats = Lookup(_repeated_intervals(texts.select("doc_id", "text"), window))
+    return (
+        texts.join(repeats.hinted(), "doc_id", "left")
+        .withColumn("intervals", F.coalesce("intervals", F.array().cast(INTERVALS_TYPE)))
+        .withColumn("cut", cut("text", "intervals"))
+    )
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -116,9 +132,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     an id and all other columns are ignored, rows that repeat an id count once (see :func:`texts_by_id`), and no rows
     give no rows.
     """
-    if window < 1:
-        raise ValueError("A window needs at least one word.")
-    texts = texts_by_id(docs)
-    marked = texts.join(Lookup(_repeated_intervals(texts, window)).hinted(), "doc_id", "left")
-    intervals = F.coalesce("intervals", F.array().cast(INTERVALS_TYPE))
-    return map_texts(marked.withColumn("intervals", intervals), _cut_intervals, RESULT_SCHEMA)
+    return _with_cuts(texts_by_id(docs), window).select("doc_id", "cut.*", "intervals")
+
+
+def without_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+    """The documents with all their columns, and the ``text`` that :func:`remove_repeated_passages` leaves."""
+    rows = one_row_per_document(docs).select(F.col("doc_id").cast("long"), "text", F.struct("*").alias("row"))
+    changed = F.col("row").withField("text", F.col("cut.text"))
+    return _with_cuts(rows, window).select(changed.alias("row")).select("row.*")

@@ -19,7 +19,7 @@ REMEMBERED_WORDS = 690_000
 REMEMBERED_WORD_CHARS = 32
 WORDS_PER_CALL = 512
 # Has every kind of place at which _word_offsets cuts, to find out whether a tokenizer cuts there too.
-PROBE = "It's one, two.  Three\n\nfour \n five.com\t6,7 é.   (and more...) e.g., that's all. \r\n"
+PROBE = "It's one, two.  Three\n\nfour \n five.com\t6,7 é.\u00a0  (and more...) e.g., that's all. \r\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
