@@ -14,27 +14,29 @@ from signalmill.ingest.publishing import publish_logs, publish_until_first_error
 from signalmill.lake import queries as lake_queries
 from signalmill.lake.backfill import backfill_status_hours
 from signalmill.lake.compaction import TARGET_FILE_BYTES, compact_table
-from signalmill.lake.history import roll_up_kpis
+from signalmill.lake.history import roll_up_kpis, roll_up_mixed_kpis
 from signalmill.lake.listing import list_lake, table_inventory
 from signalmill.lake.retention import apply_retention
 from signalmill.models import queries as model_queries
 from signalmill.plans import queries as plan_queries
 from signalmill.plans.analyst_sql import register_measurements, run_statement
-from signalmill.plans.dashboard import refresh_dashboard
+from signalmill.plans.dashboard import refresh_all_dashboards, refresh_dashboard
 from signalmill.plans.end_to_end import run_end_to_end
 from signalmill.plans.exploration import explore_logs
+from signalmill.plans.kpi_page import refresh_kpi_page
 from signalmill.profiling import queries as profiling_queries
 from signalmill.reports import queries as report_queries
 from signalmill.schemas import BATCH_INTERVAL, LOG_HEADER, NULL_TOKENS
 from signalmill.session import build_session
 from signalmill.sources.catalog import crawl_lake
-from signalmill.sources.csv_logs import read_header, read_numbered_lines
-from signalmill.sources.topics import open_topic
+from signalmill.sources.csv_logs import read_numbered_lines
+from signalmill.sources.topics import BATCH_BYTES, Topic, open_topic
 from signalmill.streaming import queries as streaming_queries
 from signalmill.streaming.intake import start_log_watcher
 from signalmill.streaming.job import StreamJob, await_all
 from signalmill.streaming.kpi_job import CLOCKS, run_kpi_job
 from signalmill.streaming.monitors import MONITORS
+from signalmill.streaming.redrive import redrive_dead_letters
 
 logger = logging.getLogger(__name__)
 
@@ -59,6 +61,7 @@ QUERIES = {
 DATA_HELP = "a folder with one NAME.parquet per table"
 REQUIRED_OPTIONS = {
     "--daily": "the folder of the daily table",
+    "--dead-letters": "the folder of the dead-letter table",
     "--folder": "a new folder for what the command writes",
     "--lake": "the lake's root folder",
     "--logs": "a CSV log, or a folder of them",
@@ -69,8 +72,6 @@ REQUIRED_OPTIONS = {
     "--table": "a lake table: its name if --lake is given, else its folder",
     "--topic": "a folder of messages, or kafka://HOST:PORT/NAME",
     "--work-folder": "where stream jobs keep their progress and their own tables",
-    "--x": "the column to group the charts by",
-    "--y": "the numeric column to chart",
 }
 
 
@@ -78,16 +79,20 @@ def _interval(options: Options) -> timedelta | None:
     return None if options.catch_up else timedelta(seconds=options.interval)
 
 
+def _topic(options: Options) -> Topic:
+    return open_topic(options.topic, getattr(options, "batch_bytes", BATCH_BYTES))
+
+
 def publish(spark: SparkSession, options: Options) -> DataFrame:
     """Publish CSV logs as messages, and count the rows skipped for each reason."""
-    skipped = publish_logs(spark, options.logs, options.topic, options.skipped, options.null_tokens)
+    skipped = publish_logs(spark, options.logs, _topic(options), options.skipped, options.null_tokens)
     return skipped.groupBy("reason").count()
 
 
 def publish_strict(spark: SparkSession, options: Options) -> DataFrame:
     """Publish each CSV log up to its first bad number, and report how far it got."""
     lines = read_numbered_lines(spark, options.logs)
-    return publish_until_first_error(lines, options.topic, read_header(spark, options.logs))
+    return publish_until_first_error(lines, _topic(options), options.null_tokens)
 
 
 def find_copies(spark: SparkSession, options: Options) -> DataFrame:
@@ -98,7 +103,7 @@ def find_copies(spark: SparkSession, options: Options) -> DataFrame:
 def watch_logs(spark: SparkSession, options: Options) -> None:
     """Publish each CSV log that lands in a folder."""
     job = StreamJob(spark, options.name, options.work_folder, _interval(options))
-    await_all(start_log_watcher(job, options.logs, options.topic, options.header))
+    await_all(start_log_watcher(job, options.logs, _topic(options), options.header, options.null_tokens))
 
 
 def stream(spark: SparkSession, options: Options) -> None:
@@ -106,7 +111,7 @@ def stream(spark: SparkSession, options: Options) -> None:
     run_kpi_job(
         spark,
         options.name,
-        options.topic,
+        _topic(options),
         options.lake,
         options.work_folder,
         interval=_interval(options),
@@ -122,7 +127,7 @@ def monitor(spark: SparkSession, options: Options) -> None:
         raise SystemExit(f"{options.kind} needs --history: {chosen.history}.")
     history = [spark.read.parquet(options.history)] if chosen.history else []
     job = StreamJob(spark, options.name, options.work_folder, _interval(options))
-    await_all(chosen.start(job, options.topic.stream(spark), *history))
+    await_all(chosen.start(job, _topic(options).stream(spark), *history))
 
 
 def monitor_results(spark: SparkSession, options: Options) -> DataFrame:
@@ -130,14 +135,19 @@ def monitor_results(spark: SparkSession, options: Options) -> DataFrame:
     return MONITORS[options.kind].read(StreamJob(spark, options.name, options.work_folder))
 
 
+def redrive(spark: SparkSession, options: Options) -> None:
+    """Repair the dead letters that only their form spoilt, and add them to the lake."""
+    redrive_dead_letters(spark, options.dead_letters, options.lake)
+
+
 def explore(spark: SparkSession, options: Options) -> DataFrame:
     """Profile CSV logs and report their KPIs."""
-    return explore_logs(spark, options.logs, options.folder)
+    return explore_logs(spark, options.logs, options.folder, options.null_tokens)
 
 
 def end_to_end(spark: SparkSession, options: Options) -> DataFrame:
     """Take CSV logs through messages, the stream job and the lake to headline KPIs."""
-    return run_end_to_end(spark, options.logs, options.folder, options.database)
+    return run_end_to_end(spark, options.logs, options.folder, options.database, options.null_tokens)
 
 
 def dashboard(spark: SparkSession, options: Options) -> None:
@@ -146,6 +156,16 @@ def dashboard(spark: SparkSession, options: Options) -> None:
     page.write(options.folder)
 
 
+def dashboards(spark: SparkSession, options: Options) -> DataFrame:
+    """Store the dashboard of every lake table, and report their main figures."""
+    return refresh_all_dashboards(spark, options.lake, options.folder, {table: (x, y) for table, x, y in options.axes})
+
+
+def kpi_page(spark: SparkSession, options: Options) -> None:
+    """Store the management page: bars and a table for each KPI, scatter data and first rows."""
+    refresh_kpi_page(spark, options.lake).write(options.folder)
+
+
 def inventory(spark: SparkSession, options: Options) -> DataFrame:
     """List the lake's tables with their files, size and freshness."""
     return table_inventory(list_lake(spark, options.lake), prefix="")
@@ -167,7 +187,7 @@ def sql(spark: SparkSession, options: Options) -> DataFrame:
 
 def roll_up(spark: SparkSession, options: Options) -> DataFrame:
     """Report true means per carrier and postal code from a range of the operator table."""
-    return roll_up_kpis(spark, options.table, options.since, options.until)
+    return (roll_up_mixed_kpis if options.mixed else roll_up_kpis)(spark, options.table, options.since, options.until)
 
 
 def compact(spark: SparkSession, options: Options) -> DataFrame:
@@ -189,7 +209,8 @@ def retain(spark: SparkSession, options: Options) -> None:
 
 def query(spark: SparkSession, options: Options) -> DataFrame:
     """Run one of the ready-made queries on a data folder."""
-    return QUERIES[options.name](spark, options.data)
+    where = {"folder": options.folder} if "folder" in options else {}
+    return QUERIES[options.name](spark, options.data, **where)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -202,20 +223,22 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for flag in required:
-            convert = open_topic if flag == "--topic" else str
-            command.add_argument(flag, required=True, type=convert, help=REQUIRED_OPTIONS[flag])
+            command.add_argument(flag, required=True, help=REQUIRED_OPTIONS[flag])
+        if "--logs" in required and run is not find_copies:
+            command.add_argument("--null-tokens", nargs="*", default=NULL_TOKENS, help="texts for a missing value")
         return command
 
     def add_stream(run: Command, *required: str) -> argparse.ArgumentParser:
         command = add(run, "--name", "--work-folder", "--topic", *required)
         command.add_argument("--interval", type=float, default=BATCH_INTERVAL.total_seconds(), help="in seconds")
         command.add_argument("--catch-up", action="store_true", help="end once the source is worked off")
+        command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="how much of a backlog a batch takes")
         return command
 
-    add(publish, "--logs", "--topic", "--skipped").add_argument("--null-tokens", nargs="*", default=NULL_TOKENS)
+    add(publish, "--logs", "--topic", "--skipped")
     add(publish_strict, "--logs", "--topic")
     add(find_copies, "--logs")
-    add_stream(watch_logs, "--logs").add_argument("--header", default=LOG_HEADER, help="the logs' first line")
+    add_stream(watch_logs, "--logs").add_argument("--header", default=LOG_HEADER, help="for logs without one")
     command = add_stream(stream, "--lake")
     command.add_argument("--clock", choices=CLOCKS, default="wall", help="what names the hourly folders")
     command.add_argument("--skip-backlog", action="store_true", help="on the first start, begin at the newest message")
@@ -223,10 +246,16 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("kind", choices=MONITORS)
     command.add_argument("--history", help="the status table for status-totals, the archive for weak-signal")
     add(monitor_results, "--name", "--work-folder").add_argument("kind", choices=MONITORS)
+    add(redrive, "--dead-letters", "--lake")
 
     add(explore, "--logs", "--folder")
-    command = add(dashboard, "--lake", "--table", "--x", "--y", "--folder")
+    command = add(dashboard, "--lake", "--table", "--folder")
+    command.add_argument("--x", help="the column to group the charts by; by default the first")
+    command.add_argument("--y", help="the numeric column to chart; by default the last")
     command.add_argument("--lenient", action="store_true", help="skip damaged files and widen clashing types")
+    command = add(dashboards, "--lake", "--folder")
+    command.add_argument("--axes", nargs=3, action="append", default=[], metavar=("TABLE", "X", "Y"))
+    add(kpi_page, "--lake", "--folder")
     add(inventory, "--lake")
     add(end_to_end, "--logs", "--folder").add_argument("--database", default="default")
     add(crawl, "--lake").add_argument("--database", default="default")
@@ -234,7 +263,9 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--database", default="default")
     command.add_argument("--measurements", help="an archive to expose as network_metrics_table")
 
-    for command, required in ((add(roll_up, "--table"), False), (add(backfill, "--table", "--measurements"), True)):
+    history = add(roll_up, "--table")
+    history.add_argument("--mixed", action="store_true", help="also report old rows that hold means without counts")
+    for command, required in ((history, False), (add(backfill, "--table", "--measurements"), True)):
         command.add_argument("--since", type=datetime.fromisoformat, required=required, help="inclusive")
         command.add_argument("--until", type=datetime.fromisoformat, required=required, help="exclusive")
     command = add(compact, "--table")
@@ -243,7 +274,10 @@ def build_parser() -> argparse.ArgumentParser:
     add(retain, "--table", "--daily").add_argument("--cutoff", type=date.fromisoformat, required=True)
     names = add(query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in QUERIES.items():
-        names.add_parser(name, help=function.__doc__).add_argument("--data", required=True, help=DATA_HELP)
+        command = names.add_parser(name, help=function.__doc__)
+        command.add_argument("--data", required=True, help=DATA_HELP)
+        if "folder" in inspect.signature(function).parameters:
+            command.add_argument("--folder", help=REQUIRED_OPTIONS["--folder"])
     return parser
 
 

@@ -38,11 +38,6 @@ def epoch_micros(time: Column) -> Column:
     return F.call_function("div", time - time_literal(EPOCH), F.lit(MICROSECOND))
 
 
-def to_instant(time: Column) -> Column:
-    """The same moment as a zoned ``TIMESTAMP``, the only type that a watermark accepts."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def from_instant(instant: Column) -> Column:
     """A zoned ``TIMESTAMP`` as UTC time."""
     return time_literal(EPOCH) + F.lit(MICROSECOND) * F.unix_micros(instant)
@@ -64,5 +59,5 @@ def event_time(text: Column) -> Column:
 
 
 def interval_text(length: timedelta) -> str:
-    """A length of time in the words that triggers, windows and watermarks take."""
+    """A length of time in the words that triggers and windows take."""
     return f"{length.total_seconds():f} seconds"

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.numbers import INTEGER_TEXT, is_unconvertible
+from signalmill.operators.reshape import aggregate_columns, column_named
+from signalmill.schemas import NULL_TOKENS
 from signalmill.sources.csv_logs import csv_scan
 
 # From narrowest to widest, each with the Spark type that holds it.
@@ -29,12 +31,29 @@ def infer_column_types(log: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_inferred_types(log: DataFrame) -> DataFrame:
-    """Cast each log column to the type inferred over all the rows."""
-    types = {row.column_name: row.inferred_type for row in infer_column_types(log).collect()}
-    return log.withColumns({name: F.col(name).cast(COLUMN_TYPES[kind]) for name, kind in types.items()})
+def with_inferred_types(log: DataFrame, stray_share: float = 0) -> DataFrame:
+    """Cast each column to the narrowest type that holds its values, all but a ``stray_share`` of them.
+
+    If that share is above zero, the stray cells of each row are kept in ``rescued``, a JSON object or null.
+    """
+
+    def counts(name: str) -> dict[str, Column]:
+        cell = column_named(name)
+        integers = F.count_if(cell.rlike(INTEGER_TEXT))
+        return {"filled": F.count(cell), "integers": integers, "strays": F.count_if(is_unconvertible(cell))}
+
+    casts, strays = {}, []
+    for name, filled, integers, stray in aggregate_columns(log, log.columns, counts).collect():
+        if filled > stray and stray <= stray_share * filled:
+            cell, kind = column_named(name), "integer" if integers + stray == filled else "double"
+            casts[name] = F.when(~is_unconvertible(cell), cell).cast(COLUMN_TYPES[kind])
+            strays.append(F.when(is_unconvertible(cell), cell).alias(name))
+    rescued = {"rescued": F.nullif(F.to_json(F.struct(*strays)), F.lit("{}"))} if stray_share else {}
+    return log.withColumns(casts | rescued)
 
 
-def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
+def csv_scan_inferred(
+    spark: SparkSession, path: str, null_tokens: Sequence[str] = NULL_TOKENS, stray_share: float = 0
+) -> DataFrame:
     """Read CSV logs with inferred types, for a first look. Postal codes may lose their leading zeros."""
-    return with_inferred_types(csv_scan(spark, path))
+    return with_inferred_types(csv_scan(spark, path, null_tokens), stray_share)

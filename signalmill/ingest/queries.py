@@ -1,4 +1,4 @@
-"""Ingest jobs, ready to run on a data folder. Tables that they write go to the session's shared folder."""
+"""Ingest jobs, ready to run on a data folder. Those that write a table take the new ``folder`` for it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +11,16 @@ from signalmill.ingest.quality import cleaning_losses, field_census, spelling_va
 from signalmill.ingest.quarantine import quarantine_log
 from signalmill.operators.cleaning import clean_records, normalize_records, reject_unconvertible
 from signalmill.schemas import RECORD_FIELDS
-from signalmill.session import scratch_folder
+from signalmill.session import output_folder
 from signalmill.sources.csv_logs import parse_lines
 from signalmill.sources.messages import decode_json
 from signalmill.sources.tables import read_log_rows, read_table, store
 from signalmill.sources.topics import FolderTopic
 
 
-def publish_logs_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_logs_strict(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Publish each uploaded log up to its first bad number, and report how far each got."""
-    topic = FolderTopic(scratch_folder(spark, "messages"))
+    topic = FolderTopic(output_folder(spark, folder, "messages"))
     return publish_until_first_error(read_table(spark, data_dir, "log_lines"), topic)
 
 
@@ -30,10 +30,10 @@ def log_csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(log.drop("line_no"), per=["file_id"])
 
 
-def normalize_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_log_records(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Load the raw log into a typed table with the nine record fields."""
     records = normalize_records(reject_unconvertible(read_log_rows(spark, data_dir)))
-    return store(records.select("row_id", *RECORD_FIELDS), scratch_folder(spark, "typed-log"))
+    return store(records.select("row_id", *RECORD_FIELDS), output_folder(spark, folder, "typed-log"))
 
 
 def encode_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +41,9 @@ def encode_log_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_messages(read_log_rows(spark, data_dir)).withColumn("payload", F.col("payload").cast("string"))
 
 
-def log_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_reject_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Quarantine the log rows that would never reach the KPI tables, and say which check each one fails."""
-    _, rejected = quarantine_log(read_log_rows(spark, data_dir), scratch_folder(spark, "quarantine"))
+    _, rejected = quarantine_log(read_log_rows(spark, data_dir), output_folder(spark, folder, "quarantine"))
     return rejected.select("row_id", "reason", "field")
 
 
@@ -53,9 +53,9 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("message_id", *RECORD_FIELDS, "malformed")
 
 
-def clean_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_measurements(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the measurements that are complete enough for the KPIs."""
-    return store(clean_records(read_table(spark, data_dir, "measurements")), scratch_folder(spark, "clean"))
+    return store(clean_records(read_table(spark, data_dir, "measurements")), output_folder(spark, folder, "clean"))
 
 
 def cleaning_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +68,10 @@ def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_census(read_table(spark, data_dir, "stream_messages"))
 
 
-def deduplicate_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_archive(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store each reading's first arrival, and report how often it was sent and archived."""
-    kept = store(first_arrivals(read_table(spark, data_dir, "measurements")), scratch_folder(spark, "readings"))
+    readings = first_arrivals(read_table(spark, data_dir, "measurements"))
+    kept = store(readings, output_folder(spark, folder, "readings"))
     return kept.select("record_id", "arrived_at", "sends", "copies")
 
 
@@ -84,11 +85,11 @@ def operator_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling_variants(read_table(spark, data_dir, "measurements"))
 
 
-def recover_handset_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_handset_times(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the archive with its handset times in the standard format, and list the rows that were not."""
     repaired = with_standard_times(read_table(spark, data_dir, "measurements"))
     return (
-        store(repaired, scratch_folder(spark, "standard-times"))
+        store(repaired, output_folder(spark, folder, "standard-times"))
         .filter(F.col("time_format") != "standard")
         .select("record_id", "arrived_at", "time_format", "timestamp")
     )

@@ -20,12 +20,12 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 
 def _folder_sizes(spark: SparkSession, table: Folder) -> DataFrame:
-    """Each hourly ``_folder`` with its levels, and the number and size of the files directly in it."""
+    """Each hourly ``_folder`` with its levels, and the number and size of its Parquet files that are not empty."""
     inner_path = F.substr("path", F.lit(len(table.full_path()) + 2))
     levels = {name: F.regexp_extract("_folder", HOUR_FOLDER_TEXT, i) for i, name in enumerate(HOUR_LEVELS, 1)}
     return (
         list_parquet_files(spark, table.path)
-        .groupBy(F.regexp_extract(inner_path, rf"\A({HOUR_FOLDER_TEXT})/[^/]+\z", 1).alias("_folder"))
+        .groupBy(F.regexp_extract(inner_path, rf"\A({HOUR_FOLDER_TEXT})/", 1).alias("_folder"))
         .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
         .filter(F.col("_folder") != "")
         .withColumns(levels)
@@ -33,12 +33,18 @@ def _folder_sizes(spark: SparkSession, table: Folder) -> DataFrame:
     )
 
 
+def _sources(table: Folder, folder: str) -> list[str]:
+    """The folder itself or, if an empty file in it would fail the scan, its other files."""
+    sizes = table.parquet_sizes(folder)
+    return [folder] if all(sizes.values()) else [file for file, size in sizes.items() if size]
+
+
 def _write_pieces(table: Folder, plan: DataFrame, folders: dict[str, Row], path: str) -> None:
     """Read just the planned folders, deal each one's rows evenly over its ``_pieces``, and write those."""
     spark = plan.sparkSession
-    sources = (escape_glob(table.path_of(folder)) for folder in folders)
+    sources = (escape_glob(table.path_of(source)) for folder in folders for source in _sources(table, folder))
     origin = {
-        "_folder": F.substring_index(F.substring_index("_metadata.file_path", "/", -5), "/", 4),
+        "_folder": F.regexp_extract("_metadata.file_path", f".*/({HOUR_FOLDER_TEXT})/", 1),
         "_lot": F.xxhash64("_metadata.file_name", "_metadata.row_index"),
     }
     rows = spark.read.options(mergeSchema="true", **TREE_OPTIONS).parquet(*sources).withColumns(origin)
@@ -66,7 +72,8 @@ def compact_table(
 
     Folders that are compact already are not even read, so an interrupted run can simply be repeated. Give
     ``before`` to spare the hours that a stream job still writes to; a folder that gains a file during the run
-    is left for the next one. The result has ``files_before`` and ``files_after`` per ``folder_hour``.
+    is left for the next one. Files that are not Parquet stay in their folder, and empty ones are superseded. The
+    result has ``files_before`` and ``files_after`` per ``folder_hour``.
     """
     table = Folder(spark, path)
     finish_interrupted(table, HOUR_FOLDERS)
@@ -78,9 +85,10 @@ def compact_table(
     folders = {row["_folder"]: row for row in plan.collect()}
 
     def is_as_planned(folder: str) -> bool:
-        as_planned = table.count_visible(folder) == folders[folder]["files"]
+        sizes = [size for size in table.parquet_sizes(folder).values() if size]
+        as_planned = (len(sizes), sum(sizes)) == (folders[folder]["files"], folders[folder]["bytes"])
         if not as_planned:
-            logger.warning("Leaving %s as it is: it holds new, empty or foreign files.", table.path_of(folder))
+            logger.warning("Leaving %s as it is: its data changed meanwhile.", table.path_of(folder))
         return as_planned
 
     if folders:

@@ -144,3 +144,22 @@ SELECT postal_code, min(hour_start) AS first_hour, max(hour_start) AS last_hour,
 FROM (SELECT *, sum(opens::INT) OVER (PARTITION BY postal_code ORDER BY hour_start) AS episode FROM marked)
 GROUP BY postal_code, episode
 """
+
+LAKE_ARCHIVE_RECONCILIATION = f"""
+WITH archived AS (
+    SELECT date_trunc('hour', arrived_at) AS folder_hour, postal_code, status, count(*) AS a
+    FROM {CLEAN_ARCHIVE} GROUP BY ALL
+), stored AS (
+    SELECT date_trunc('hour', written_at) AS folder_hour, postal_code, status, sum(status_count) AS s
+    FROM lake_status_rows GROUP BY ALL
+), groups AS (
+    SELECT *, coalesce(a, 0) - coalesce(s, 0) AS gap
+    FROM archived FULL JOIN stored USING (folder_hour, postal_code, status)
+)
+SELECT folder_hour, coalesce(sum(a), 0)::BIGINT AS archive_count, coalesce(sum(s), 0)::BIGINT AS stored_count,
+    count(*) FILTER (gap <> 0) AS differing_groups, sum(greatest(gap, 0))::BIGINT AS missing_count,
+    sum(greatest(-gap, 0))::BIGINT AS surplus_count,
+    CASE WHEN count(s) = 0 THEN 'archive_only' WHEN count(a) = 0 THEN 'lake_only'
+        WHEN differing_groups = 0 THEN 'match' ELSE 'differs' END AS verdict
+FROM groups GROUP BY folder_hour
+"""

@@ -10,14 +10,19 @@ from signalmill.functions.times import HOUR, in_range, slot_start
 from signalmill.operators.kpis import is_down, measure_sums, merge_measure_sums, with_means
 from signalmill.schemas import BATCH_INTERVAL, OPERATOR_TABLE_SCHEMA, STATUSES
 from signalmill.sources.hourly import read_hourly, write_hourly
-from signalmill.sources.snapshots import SnapshotTable
+from signalmill.sources.snapshots import ChangeTable
 
+PAIR = ("operator", "postal_code")
 LATEST_KPIS_SCHEMA = (
     "operator STRING, postal_code STRING, written_at TIMESTAMP_NTZ, object_id BIGINT, row_no BIGINT, "
     "avg_signal_strength DOUBLE, avg_precision DOUBLE"
 )
 
 
+def _finite_mean(value: Column) -> Column:
+    return F.avg(F.when(is_finite(value), value))
+
+
 def write_kpi_history(clean: DataFrame, path: str) -> None:
     """Add archived records to an operator table, as the rows that the stream job would have written."""
     batch = slot_start(F.col("arrived_at"), BATCH_INTERVAL).alias("written_at")
@@ -27,9 +32,36 @@ def write_kpi_history(clean: DataFrame, path: str) -> None:
 def roll_up_kpis(
     spark: SparkSession, path: str, since: datetime | None = None, until: datetime | None = None
 ) -> DataFrame:
-    """True means per carrier and postal code over the batches of a range, reading only that range's folders."""
+    """True means per carrier and postal code over the batches of a range, reading only that range's folders.
+
+    A stored row without a count cannot be weighed, and fails the query. See :func:`roll_up_mixed_kpis` for those.
+    """
     batches = read_hourly(spark, path, OPERATOR_TABLE_SCHEMA, since, until)
-    return merge_measure_sums(batches, ["operator", "postal_code"]).drop("signal_sum", "precision_sum")
+    n = F.coalesce("n", F.raise_error(f"{path} holds means without counts. Roll it up as a mixed table."))
+    return merge_measure_sums(batches.withColumn("n", n), PAIR).drop("signal_sum", "precision_sum")
+
+
+def roll_up_mixed_kpis(
+    spark: SparkSession, path: str, since: datetime | None = None, until: datetime | None = None
+) -> DataFrame:
+    """:func:`roll_up_kpis` for a table that was taken over from a writer of means without counts.
+
+    Its ``old_rows`` are reported beside the true means of the counted ones, with the plain means of their finite
+    values. The two are never mixed, because nothing says how many records an old row stands for.
+    """
+    is_old, n = F.isnull("n"), F.sum("n")
+    return (
+        read_hourly(spark, path, OPERATOR_TABLE_SCHEMA, since, until)
+        .groupBy(*PAIR)
+        .agg(
+            F.count_if(is_old).alias("old_rows"),
+            _finite_mean(F.when(is_old, F.col("avg_signal_strength"))).alias("old_mean_signal"),
+            _finite_mean(F.when(is_old, F.col("avg_precision"))).alias("old_mean_precision"),
+            F.zeroifnull(n).alias("n"),
+            F.try_divide(F.sum("signal_sum"), n).alias("avg_signal_strength"),
+            F.try_divide(F.sum("precision_sum"), n).alias("avg_precision"),
+        )
+    )
 
 
 def daily_status_shares(
@@ -74,14 +106,10 @@ def outage_episodes(status_rows: DataFrame, min_down: int = 2) -> DataFrame:
 
 def scorecard(operator_rows: DataFrame, status_rows: DataFrame) -> DataFrame:
     """One line per postal code in either table: carriers, means of the batch means, and reports by status."""
-
-    def finite_mean(name: str) -> Column:
-        return F.avg(F.when(is_finite(F.col(name)), F.col(name)))
-
     signal = operator_rows.groupBy("postal_code").agg(
         F.count_distinct("operator").alias("operators"),
-        finite_mean("avg_signal_strength").alias("mean_batch_signal"),
-        finite_mean("avg_precision").alias("mean_batch_precision"),
+        _finite_mean(F.col("avg_signal_strength")).alias("mean_batch_signal"),
+        _finite_mean(F.col("avg_precision")).alias("mean_batch_precision"),
     )
     reports = status_rows.groupBy("postal_code").agg(
         F.sum("status_count").alias("reports"),
@@ -92,23 +120,21 @@ def scorecard(operator_rows: DataFrame, status_rows: DataFrame) -> DataFrame:
     return signal.join(reports, "postal_code", "full").fillna(0, counts)
 
 
+def _newest_rows(rows: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("written_at", "object_id", "row_no", "avg_signal_strength", "avg_precision"))
+    return rows.groupBy(*PAIR).agg(newest.alias("newest")).select(*PAIR, "newest.*")
+
+
 def upsert_latest_kpis(load: DataFrame, path: str) -> None:
     """Merge stored operator rows into the table of each carrier and postal code's newest row.
 
-    The newest row wins wherever it comes from, so loads may be repeated or applied out of order.
+    Only the load's own newest rows are written. The newest row wins wherever it comes from, so loads may be repeated
+    or applied out of order.
     """
-    table = SnapshotTable(load.sparkSession, path, LATEST_KPIS_SCHEMA)
-    current = table.read()
-    newest = F.max(F.struct("written_at", "object_id", "row_no", "avg_signal_strength", "avg_precision"))
-    merged = (
-        current.unionByName(load.select(current.columns))
-        .groupBy("operator", "postal_code")
-        .agg(newest.alias("newest"))
-        .select("operator", "postal_code", "newest.*")
-    )
-    table.write(merged, table.next_version())
+    table = ChangeTable(load.sparkSession, path, LATEST_KPIS_SCHEMA, _newest_rows)
+    table.write(_newest_rows(load), table.next_version())
 
 
 def read_latest_kpis(spark: SparkSession, path: str) -> DataFrame:
     """The newest KPIs of each carrier and postal code, over all loads so far."""
-    return SnapshotTable(spark, path, LATEST_KPIS_SCHEMA).read().drop("object_id", "row_no")
+    return ChangeTable(spark, path, LATEST_KPIS_SCHEMA, _newest_rows).read().drop("object_id", "row_no")

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.lake import audits, history, listing, repairs
+from signalmill.lake import audits, history, listing, reconciliation, repairs
 from signalmill.operators.cleaning import clean_records
-from signalmill.session import materialize, scratch_folder
+from signalmill.session import materialize, output_folder
 from signalmill.sources.tables import read_table, store
 
 
@@ -45,9 +45,10 @@ def kpi_history_rollup(
     data_dir: str,
     since: datetime = datetime(2024, 12, 16, 6),
     until: datetime = datetime(2024, 12, 23, 18),
+    folder: str | None = None,
 ) -> DataFrame:
     """Store the archive as per-batch history, then answer from it with true means over a time range."""
-    path = scratch_folder(spark, "kpi-history")
+    path = output_folder(spark, folder, "kpi-history")
     history.write_kpi_history(clean_records(read_table(spark, data_dir, "measurements")), path)
     return history.roll_up_kpis(spark, path, since, until)
 
@@ -72,24 +73,32 @@ def lake_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.missing_hours(_operator_rows(spark, data_dir), _status_rows(spark, data_dir))
 
 
-def lake_replayed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def lake_replayed_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """List the files that a restart wrote a second time, and store the operator table without them."""
     rows = _operator_rows(spark, data_dir)
     replays = materialize(repairs.replayed_files(rows))
-    repairs.without_files(rows, replays).write.parquet(scratch_folder(spark, "without-replays"))
+    repairs.without_files(rows, replays).write.parquet(output_folder(spark, folder, "without-replays"))
     return replays
 
 
-def repair_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_postal_codes(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Store the status table with its postal codes repaired, and report the merged counts."""
     repaired = repairs.with_repaired_postal_codes(_status_rows(spark, data_dir))
     return (
-        store(repaired, scratch_folder(spark, "repaired-codes"))
+        store(repaired, output_folder(spark, folder, "repaired-codes"))
         .groupBy("postal_code", "status")
         .agg(F.sum("status_count").alias("status_count"), F.sum("changed_count").alias("changed_count"))
     )
 
 
+def lake_archive_reconciliation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Compare the stored status counts with the archive hour by hour, and store the groups that differ."""
+    archive = read_table(spark, data_dir, "measurements")
+    counts = materialize(reconciliation.count_both_sides(archive, _status_rows(spark, data_dir)))
+    reconciliation.differing_groups(counts).write.parquet(output_folder(spark, folder, "differing-groups"))
+    return reconciliation.hourly_verdicts(counts)
+
+
 def postal_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per postal code from both tables."""
     return history.scorecard(_operator_rows(spark, data_dir), _status_rows(spark, data_dir))

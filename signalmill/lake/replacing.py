@@ -18,12 +18,16 @@ def _new_run() -> str:
     return f"{REWRITES}/{uuid.uuid4().hex}"
 
 
+def _pass_on_foreign_files(table: Folder, old: str, new: str) -> None:
+    table.move_missing({f"{old}/{file}": f"{new}/{file}" for file in table.foreign_files(old)})
+
+
 def replace_folders(
     table: Folder, pattern: str, write: Writer, only_if: Callable[[str], bool] = lambda folder: True
 ) -> list[str]:
     """Put each written folder that matches the pattern in place of its namesake, and return their names.
 
-    ``only_if`` is asked right before each folder is replaced.
+    ``only_if`` is asked right before each folder is replaced. Files in it that are not Parquet stay where they were.
     """
     run = _new_run()
     write(table.path_of(f"{run}/new"))
@@ -31,23 +35,33 @@ def replace_folders(
     for folder in filter(only_if, table.find(pattern, under=f"{run}/new")):
         if table.exists(folder):
             table.move(folder, f"{run}/superseded/{folder}")
+            _pass_on_foreign_files(table, f"{run}/superseded/{folder}", f"{run}/new/{folder}")
         table.move(f"{run}/new/{folder}", folder)
         replaced.append(folder)
     return replaced
 
 
-def retire_folders(table: Folder, folders: list[str]) -> None:
-    """Take folders out of a table without successors. They are kept like other superseded data."""
+def retire_folders(table: Folder, folders: list[str], still_needed: Callable[[Folder], list[str]]) -> None:
+    """Take folders out of a table without successors. They are kept like other superseded data.
+
+    Once the folders are out, no file can land in them any more. Only then does ``still_needed`` name the files that
+    must go back. A retirement that was interrupted is completed in the same way.
+    """
     run = _new_run()
     for folder in folders:
-        table.move(folder, f"{run}/superseded/{folder}")
+        table.move(folder, f"{run}/leaving/{folder}")
+    for leaving in table.find(f"{REWRITES}/*/leaving"):
+        table.move_missing({f"{leaving}/{file}": file for file in still_needed(table.subfolder(leaving))})
+        table.move(leaving, f"{leaving.removesuffix('leaving')}superseded")
 
 
 def finish_interrupted(table: Folder, pattern: str) -> None:
     """Complete any replacement that stopped between its two moves. Call this before reading the table."""
     for waiting in table.find(f"*/new/{pattern}", under=REWRITES):
         run, _, folder = waiting.split("/", 2)
-        if table.exists(f"{REWRITES}/{run}/superseded/{folder}"):
+        old, new = f"{REWRITES}/{run}/superseded/{folder}", f"{REWRITES}/{waiting}"
+        if table.exists(old):
+            _pass_on_foreign_files(table, old, new)
             # File by file, as a stream job may have made the folder anew in the meantime.
-            for file in table.find("*.parquet", under=f"{REWRITES}/{waiting}"):
-                table.move(f"{REWRITES}/{waiting}/{file}", f"{folder}/{file}")
+            files = [*table.find("*.parquet", under=new), *table.foreign_files(new), *table.find("_*/*.parquet", new)]
+            table.move_missing({f"{new}/{file}": f"{folder}/{file}" for file in files})

@@ -6,6 +6,8 @@ interrupted run before compacting, which renames files, and do not backfill days
 """
 
 from datetime import date, datetime
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,13 +50,30 @@ def _read_ledgers(spark: SparkSession, daily: Folder, days: list[date]) -> DataF
     return spark.read.schema("file STRING").parquet(*paths) if paths else empty_table(spark, "file STRING")
 
 
-def _condense(spark: SparkSession, hourly: Folder, daily: Folder, days: list[date], staging: str) -> None:
-    """Write the daily folders of some days, each with all that was counted before and its new ledger."""
+def _stored_days(hourly: Folder) -> list[date]:
+    return [datetime.strptime(folder, DAY_FOLDER_FORMAT).date() for folder in hourly.find(DAY_FOLDERS)]
+
+
+def _rows_and_files(hourly: Folder, days: list[date]) -> tuple[DataFrame, DataFrame]:
+    """The rows of some days with their ``path``, and each path's ``day`` and name as a ``file`` of the table."""
     paths = (escape_glob(hourly.path_of(day.strftime(DAY_FOLDER_FORMAT))) for day in days)
-    scan = spark.read.schema(STATUS_TABLE_SCHEMA).options(**TREE_OPTIONS).parquet(*paths)
+    scan = hourly.spark.read.schema(STATUS_TABLE_SCHEMA).options(**TREE_OPTIONS).parquet(*paths)
     rows = scan.withColumn("path", F.col("_metadata.file_path"))
     name_in_table = F.regexp_extract("path", rf".*/({DAY_FOLDER_TEXT}/.+)", 1)
-    files = _with_day(rows.select("path").distinct().withColumn("file", name_in_table))
+    return rows, _with_day(rows.select("path").distinct().withColumn("file", name_in_table))
+
+
+def _uncounted_files(daily: Folder, leaving: Folder) -> list[str]:
+    """The files that landed after their day was condensed."""
+    if not (days := _stored_days(leaving)):
+        return []
+    uncounted = _rows_and_files(leaving, days)[1].join(_read_ledgers(daily.spark, daily, days), "file", "left_anti")
+    return [unquote(row.file) for row in uncounted.collect()]
+
+
+def _condense(spark: SparkSession, hourly: Folder, daily: Folder, days: list[date], staging: str) -> None:
+    """Write the daily folders of some days, each with all that was counted before and its new ledger."""
+    rows, files = _rows_and_files(hourly, days)
     counted = _with_day(_read_ledgers(spark, daily, days))
 
     uncounted = lookup_join(rows, files.join(counted, "file", "left_anti"), ["path"])
@@ -69,16 +88,17 @@ def _condense(spark: SparkSession, hourly: Folder, daily: Folder, days: list[dat
 def apply_retention(spark: SparkSession, hourly_path: str, daily_path: str, cutoff: date) -> list[date]:
     """Move the status counts of the days before ``cutoff`` to the daily table, and return those days.
 
-    Their folders leave the hourly table only once the daily table holds them. Newer folders are not touched.
+    Their folders leave the hourly table only once the daily table holds them. A file that lands in between
+    stays for the next run. Newer folders are not touched.
     """
     hourly, daily = Folder(spark, hourly_path), Folder(spark, daily_path)
     finish_interrupted(hourly, HOUR_FOLDERS)
     finish_interrupted(daily, DAILY_FOLDERS)
-    stored_days = (datetime.strptime(folder, DAY_FOLDER_FORMAT).date() for folder in hourly.find(DAY_FOLDERS))
-    days = [day for day in stored_days if day < cutoff]
+    retire_folders(hourly, [], partial(_uncounted_files, daily))
+    days = [day for day in _stored_days(hourly) if day < cutoff]
     if days:
         replace_folders(daily, DAILY_FOLDERS, lambda staging: _condense(spark, hourly, daily, days, staging))
-        retire_folders(hourly, [day.strftime(DAY_FOLDER_FORMAT) for day in days])
+        retire_folders(hourly, [day.strftime(DAY_FOLDER_FORMAT) for day in days], partial(_uncounted_files, daily))
     return days
 
 

@@ -75,3 +75,8 @@ def lookup_join(
     ``how`` is inner, left, left_semi or left_anti. See :class:`Lookup`, which serves several joins.
     """
     return Lookup(lookup, broadcast_bytes).join(rows, keys, how)
+
+
+def with_keys_of(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in a batch. It is not shuffled if those keys fit in memory."""
+    return table.join(Lookup(batch.select(*keys).distinct()).hinted(), list(keys), "left_semi")

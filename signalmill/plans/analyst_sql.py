@@ -1,13 +1,16 @@
 """SQL access for analysts: the tables under their agreed names, and stored answers."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.numbers import without_nan
 from signalmill.schemas import MEASURES
-from signalmill.sources.tables import store
+from signalmill.sources.tables import store_in_order
 
 MEASUREMENT_VIEW = "network_metrics_table"
+QUOTED_OR_COMMENT = re.compile(r"""(['"`])(?:\\.|(?!\1).)*\1|--[^\n]*|/\*.*?\*/""", re.DOTALL)
 
 MEAN_SIGNAL_PER_CARRIER = f"""
 SELECT operator, avg(signal_strength) AS avg_signal
@@ -37,9 +40,15 @@ def register_measurements(measurements: DataFrame, name: str = MEASUREMENT_VIEW)
     nulled.withColumnRenamed("signal", "signal_strength").createOrReplaceTempView(name)
 
 
+def _without_final_semicolon(statement: str) -> str:
+    """A semicolon within quotes or a comment is not the end, and a comment may follow the one that is."""
+    code = QUOTED_OR_COMMENT.sub(lambda found: ("x" if found[1] else " ") * len(found[0]), statement)
+    return statement[: len(code.rstrip("; \t\r\n"))]
+
+
 def run_statement(spark: SparkSession, statement: str, result_path: str) -> DataFrame:
-    """Run a query over the registered tables, store its result as a new table and return that.
+    """Run a query over the registered tables, store its result as a new table and return that, in the query's order.
 
     The statement runs as a subquery, so anything that would change a table fails to parse.
     """
-    return store(spark.sql(f"SELECT * FROM (\n{statement.strip().rstrip(';')}\n)"), result_path)
+    return store_in_order(spark.sql(f"SELECT * FROM (\n{_without_final_semicolon(statement)}\n)"), result_path)

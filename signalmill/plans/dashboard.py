@@ -1,5 +1,6 @@
 """One refresh of the dashboard: everything that a page needs to show a lake table."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -19,74 +20,134 @@ from signalmill.sources.parquet_tree import (
     with_position,
 )
 from signalmill.sources.storage import Folder
-from signalmill.sources.tables import store_all
+from signalmill.sources.tables import empty_table, store_all
 
+FIGURES_SCHEMA = "panel STRING, label STRING, statistic STRING, value DOUBLE, top_value STRING"
 
-@dataclass(frozen=True)
-class Dashboard:
-    """The panels for one table, and the lake's ``tables`` to choose from."""
 
-    tables: DataFrame
-    overview: DataFrame
-    column_sizes: DataFrame
-    last_rows: DataFrame
-    bars: DataFrame
-    boxes: DataFrame
-    outliers: DataFrame
-    statistics: DataFrame
+class Page:
+    """Panels as the fields of a dataclass. One that cannot be shown is ``None``."""
 
     def write(self, folder: str) -> Self:
         """Store every panel as a new table of its name, and return the panels as read back."""
-        return type(self)(**store_all(vars(self), folder))
+        return type(self)(**store_all({name: rows for name, rows in vars(self).items() if rows is not None}, folder))
+
+
+@dataclass(frozen=True)
+class Dashboard(Page):
+    """The panels for one table, and the lake's ``tables`` to choose from. A ``notice`` says why panels are absent.
+
+    A table without numbers has ``text_statistics`` in place of ``statistics``.
+    """
+
+    tables: DataFrame
+    notice: DataFrame | None = None
+    overview: DataFrame | None = None
+    column_sizes: DataFrame | None = None
+    last_rows: DataFrame | None = None
+    bars: DataFrame | None = None
+    boxes: DataFrame | None = None
+    outliers: DataFrame | None = None
+    statistics: DataFrame | None = None
+    text_statistics: DataFrame | None = None
 
     def figures(self) -> DataFrame:
-        """The main numbers of four panels in one table: ``(panel, label, statistic, value)``."""
-        statistics = self.statistics.withColumnsRenamed({"n": "count", "min_value": "min", "max_value": "max"})
-        panels = {
-            "overview": self.overview.select(F.lit(None), "rows", "columns"),
-            "bar": self.bars.select("x", "total"),
-            "box": self.boxes.select("x", *QUARTILES),
-            "describe": statistics,
-        }
-        return union_by_name(*(_as_figures(name, panel) for name, panel in panels.items()))
-
-
-def _as_figures(name: str, panel: DataFrame) -> DataFrame:
-    """Unpivot a panel whose first column holds the labels."""
-    numbers = panel.columns[1:]
-    typed = panel.toDF("label", *numbers).select(
+        """The main numbers of all panels in one table of ``FIGURES_SCHEMA``."""
+        parts = [empty_table(self.tables.sparkSession, FIGURES_SCHEMA)]
+        if self.notice is not None:
+            parts.append(self.notice.select(F.lit("notice").alias("panel"), F.col("kind").alias("statistic")))
+        if self.overview is not None:
+            parts.append(_as_figures("overview", self.overview.select(F.lit(None), "rows", "columns")))
+        if self.bars is not None:
+            parts.append(_as_figures("bar", self.bars.select("x", "total")))
+            parts.append(_as_figures("box", self.boxes.select("x", *QUARTILES)))
+        if self.statistics is not None:
+            names = {"n": "count", "min_value": "min", "max_value": "max"}
+            parts.append(_as_figures("describe", self.statistics.withColumnsRenamed(names)))
+        if self.text_statistics is not None:
+            freq = F.nullif("top_count", F.lit(0))
+            texts = self.text_statistics.select("column_name", "filled", "unique_count", freq, "top_value")
+            unpivoted = _as_figures("describe", texts.toDF("name", "count", "unique", "freq", "top_value"), "top_value")
+            parts.append(unpivoted.withColumn("top_value", F.when(F.col("statistic") == "freq", F.col("top_value"))))
+        return union_by_name(*parts)
+
+
+def _as_figures(name: str, panel: DataFrame, *texts: str) -> DataFrame:
+    """Unpivot the numbers of a panel whose first column holds the labels."""
+    numbers = panel.drop(*texts).columns[1:]
+    typed = panel.toDF("label", *panel.columns[1:]).select(
         F.lit(name).alias("panel"),
         F.col("label").cast("string"),
+        *texts,
         *(F.col(number).cast("double") for number in numbers),
     )
-    return typed.unpivot(["panel", "label"], numbers, "statistic", "value")
+    return typed.unpivot(["panel", "label", *texts], numbers, "statistic", "value")
+
+
+def _notice(spark: SparkSession, kind: str, reason: str) -> DataFrame:
+    return name_list(spark, [kind], "kind").withColumn("reason", F.lit(reason))
+
+
+def load_table(spark: SparkSession, path: str, lenient: bool = False) -> DataFrame:
+    """A lake table with each row's ``POSITION``, copied once so that no panel opens its many small files again."""
+    if lenient:
+        return materialize(load_parquet_tree(spark, path, skip_unreadable=True).positioned_rows)
+    return materialize(with_position(parquet_scan_recursive(spark, path)))
+
+
+def _chart_panels(rows: DataFrame, x: str, y: str) -> dict[str, DataFrame]:
+    try:
+        bars = charts.stacked_bars(rows, x, y)
+    except ValueError as unfit_columns:
+        return {"notice": _notice(rows.sparkSession, "no_chart", str(unfit_columns))}
+    boxes = materialize(charts.boxes(rows, x, y))
+    return {"bars": bars, "boxes": boxes, "outliers": charts.box_outliers(rows, x, y, boxes)}
 
 
 def refresh_dashboard(
-    spark: SparkSession, lake_root: str, table: str, x: str, y: str, lenient: bool = False
+    spark: SparkSession, lake_root: str, table: str, x: str | None = None, y: str | None = None, lenient: bool = False
 ) -> Dashboard:
     """List the lake, load all that one of its tables holds now, and chart column ``y`` against ``x``.
 
-    Nothing is kept between refreshes, so each sees the newest files. A table without data raises
-    ``NoDataError``. At the cost of an extra read, ``lenient`` skips damaged files and widens clashing types.
+    Those are by default its last and first. If they make no chart, a notice says why and the other panels still come.
+    Nothing is kept between refreshes, so each sees the newest files. A table without rows raises ``NoDataError``. At
+    the cost of an extra read, ``lenient`` skips damaged files and widens clashing types.
     """
     lake = Folder(spark, lake_root)
     tables = lake.subfolders()
     if table not in tables:
         raise NoDataError(f"There is no table {table} under {lake_root}. Its tables are {tables}.")
-    if lenient:
-        positioned = load_parquet_tree(spark, lake.path_of(table), skip_unreadable=True).positioned_rows
-    else:
-        positioned = with_position(parquet_scan_recursive(spark, lake.path_of(table)))
+    positioned = load_table(spark, lake.path_of(table), lenient)
     rows = positioned.drop(*POSITION)
-    boxes = materialize(charts.boxes(rows, x, y))
+    if rows.isEmpty():
+        raise NoDataError(f"The files of {lake.path_of(table)} hold no rows.")
+    panels = _chart_panels(rows, x or rows.columns[0], y or rows.columns[-1])
+    if numbers := numeric_columns(rows):
+        panels["statistics"] = columns.describe_numbers(rows, numbers)
+    else:
+        panels["text_statistics"] = columns.describe_labels(rows, rows.columns)
     return Dashboard(
         tables=name_list(spark, tables, "table_name"),
         overview=columns.table_overview(rows),
         column_sizes=columns.column_footprint(rows),
         last_rows=preview(positioned, POSITION, last=True).drop(*POSITION),
-        bars=charts.stacked_bars(rows, x, y),
-        boxes=boxes,
-        outliers=charts.box_outliers(rows, x, y, boxes),
-        statistics=columns.describe_numbers(rows, numeric_columns(rows)),
+        **panels,
     )
+
+
+def refresh_all_dashboards(
+    spark: SparkSession, lake_root: str, folder: str, axes: Mapping[str, tuple[str, str]] | None = None
+) -> DataFrame:
+    """Store the dashboard of every table under its name in a new folder, and return all their figures.
+
+    ``axes`` gives x and y for some tables. A table without data gets a notice and does not stop the others.
+    """
+    tables = Folder(spark, lake_root).subfolders()
+    figures = [empty_table(spark, f"table_name STRING, {FIGURES_SCHEMA}")]
+    for table in tables:
+        try:
+            page = refresh_dashboard(spark, lake_root, table, *(axes or {}).get(table, ()))
+        except NoDataError as error:
+            page = Dashboard(name_list(spark, tables, "table_name"), _notice(spark, "no_data", str(error)))
+        figures.append(page.write(f"{folder}/{table}").figures().withColumn("table_name", F.lit(table)))
+    return union_by_name(*figures)

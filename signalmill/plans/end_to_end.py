@@ -1,11 +1,13 @@
 """The whole route in one run: CSV logs to messages, through the stream job into the lake, and out as KPIs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from signalmill.ingest.publishing import publish_logs
 from signalmill.operators.kpis import merge_measure_sums, merge_status_counts
 from signalmill.operators.reshape import union_by_name
-from signalmill.schemas import OPERATOR_TABLE, OPERATOR_TABLE_SCHEMA, STATUS_TABLE, STATUS_TABLE_SCHEMA
+from signalmill.schemas import NULL_TOKENS, OPERATOR_TABLE, OPERATOR_TABLE_SCHEMA, STATUS_TABLE, STATUS_TABLE_SCHEMA
 from signalmill.sources.catalog import crawl_lake, sql_name
 from signalmill.sources.tables import empty_table
 from signalmill.sources.topics import FolderTopic
@@ -23,13 +25,19 @@ def headline_kpis(operator_rows: DataFrame, status_rows: DataFrame) -> DataFrame
     return union_by_name(means, counts).select("kpi", "operator", "postal_code", "status", "value")
 
 
-def run_end_to_end(spark: SparkSession, log_path: str, work_folder: str, database: str = "default") -> DataFrame:
+def run_end_to_end(
+    spark: SparkSession,
+    log_path: str,
+    work_folder: str,
+    database: str = "default",
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> DataFrame:
     """Take the CSV logs under a path through every stage, and report from the registered lake tables.
 
     The work folder must be new. It gets ``skipped_rows``, ``messages``, ``lake`` and the stream's progress.
     """
     topic, lake_root = FolderTopic(f"{work_folder}/messages"), f"{work_folder}/lake"
-    publish_logs(spark, log_path, topic, f"{work_folder}/skipped_rows")
+    publish_logs(spark, log_path, topic, f"{work_folder}/skipped_rows", null_tokens)
     run_kpi_job(spark, "kpis", topic, lake_root, work_folder, interval=None)
     registered = crawl_lake(spark, lake_root, database)
 

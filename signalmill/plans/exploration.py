@@ -1,6 +1,7 @@
 """A first look at a set of CSV logs: what is in them, and the KPIs under their batch definition."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from signalmill.operators import kpis
 from signalmill.operators.cleaning import cast_measures
 from signalmill.operators.reshape import union_by_name
 from signalmill.profiling.columns import describe_text, distinct_counts, distinct_values, table_overview
-from signalmill.schemas import LOG_CATEGORIES
+from signalmill.schemas import LOG_CATEGORIES, NULL_TOKENS
 from signalmill.sources.csv_logs import csv_scan
 from signalmill.sources.tables import store, store_all
 
@@ -33,14 +34,16 @@ def kpi_report(log: DataFrame) -> DataFrame:
     return report.select("section", "key1", "key2", F.col("value").cast("double"), "value2")
 
 
-def explore_logs(spark: SparkSession, log_path: str, output_folder: str) -> DataFrame:
+def explore_logs(
+    spark: SparkSession, log_path: str, output_folder: str, null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
     """Profile the CSV logs under a path and return their :func:`kpi_report`.
 
     The schema and five rows are logged. The output folder gets the tables ``description``, ``distinct_values``
     and ``report``, and ``log``, a Parquet copy: the text is parsed once, and each figure then reads only the
     columns that it needs.
     """
-    log = store(csv_scan(spark, log_path), f"{output_folder}/log")
+    log = store(csv_scan(spark, log_path, null_tokens), f"{output_folder}/log")
     logger.info("Schema:\n%s", log.schema.treeString())
     logger.info("First rows:\n%s", "\n".join(map(str, log.take(SHOWN_ROWS))))
     findings = {

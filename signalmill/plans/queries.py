@@ -9,7 +9,7 @@ from signalmill.plans.analyst_sql import (
     run_statement,
 )
 from signalmill.schemas import OPERATOR_TABLE, STATUS_TABLE
-from signalmill.session import scratch_folder
+from signalmill.session import output_folder
 from signalmill.sources.catalog import sql_name
 from signalmill.sources.tables import read_table
 
@@ -20,9 +20,11 @@ def sql_avg_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(MEAN_SIGNAL_PER_CARRIER)
 
 
-def adhoc_lake_sql(spark: SparkSession, data_dir: str, statement: str = SIGNAL_WHERE_DOWN) -> DataFrame:
+def adhoc_lake_sql(
+    spark: SparkSession, data_dir: str, statement: str = SIGNAL_WHERE_DOWN, folder: str | None = None
+) -> DataFrame:
     """Store the answer to a query over ``kpi_operator``, ``network_status`` and ``network_metrics_table``."""
     read_table(spark, data_dir, "lake_operator_rows").createOrReplaceTempView(sql_name(OPERATOR_TABLE))
     read_table(spark, data_dir, "lake_status_rows").createOrReplaceTempView(sql_name(STATUS_TABLE))
     register_measurements(read_table(spark, data_dir, "measurements"))
-    return run_statement(spark, statement, scratch_folder(spark, "answer"))
+    return run_statement(spark, statement, output_folder(spark, folder, "answer"))

@@ -19,6 +19,8 @@ LOG_COLUMNS = (
     "description",
 )
 LOG_HEADER = ",".join(LOG_COLUMNS)
+# The columns that go into a message. A log that lacks one of them cannot be published.
+PUBLISHED_COLUMNS = tuple(name for name in LOG_COLUMNS if name != "description")
 LOG_MEASURES = ("signal", "precission")
 LOG_CATEGORIES = ("network", "operator", "activity")
 # Cell texts that stand for a missing value.

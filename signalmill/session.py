@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -8,6 +9,8 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -89,6 +92,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
+    """Where a job puts its product: the chosen path, or else a new one in the shared folder. It is logged."""
+    path = chosen or scratch_folder(spark, label)
+    logger.info("Writing %s to %s", label, path)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they survive the loss of any executor."""
     shared_folder(rows.sparkSession)

@@ -2,16 +2,22 @@
 
 import logging
 import re
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from signalmill.functions.times import EPOCH, MICROSECOND
 from signalmill.sources.hourly import HOUR_FOLDERS, HOUR_LEVELS
 from signalmill.sources.parquet_tree import TREE_OPTIONS, NoDataError, parquet_scan_recursive
-from signalmill.sources.storage import Folder
+from signalmill.sources.storage import Folder, escape_glob
 
 logger = logging.getLogger(__name__)
 
+# The table property in which a crawl notes how far it has read.
+NEWEST_FILE = "newest_crawled_file"
+
 
 def sql_name(folder_name: str) -> str:
     """A folder's name as the catalog accepts it: ``kpi-operator`` becomes ``kpi_operator``."""
@@ -43,6 +49,35 @@ def _add_new_columns(spark: SparkSession, name: str, columns: StructType) -> Non
         spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})", args={"name": name})
 
 
+def _survey_files(spark: SparkSession, path: str) -> int | None:
+    """Warn of the folders that hold other files than Parquet, and return the newest time stamp in microseconds."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(escape_glob(path))
+    littered = F.when(~F.col("path").endswith(".parquet"), F.regexp_extract("path", "(.*)/", 1))
+    newest, folders = files.agg(F.max(F.unix_micros("modificationTime")), F.collect_set(littered)).first()
+    for folder in sorted(folders):
+        logger.warning("%s holds files that are not Parquet. SQL queries fail on such an hourly folder.", folder)
+    return newest
+
+
+def _is_hourly(spark: SparkSession, name: str) -> bool:
+    return tuple(spark.table(name).columns[-len(HOUR_LEVELS) :]) == HOUR_LEVELS
+
+
+def _update_columns(spark: SparkSession, name: str, path: str) -> None:
+    """Open only the files that are newer than the last crawl's newest, or that lie in a new hourly folder."""
+    properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", args={"name": name}).collect())
+    crawled = EPOCH + int(properties.get(NEWEST_FILE, 0)) * MICROSECOND
+    with suppress(NoDataError):
+        recent = parquet_scan_recursive(spark, path, modifiedAfter=crawled.isoformat(), timeZone="UTC")
+        _add_new_columns(spark, name, recent.schema)
+    if _is_hourly(spark, name):
+        table, partitions = Folder(spark, path), spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", args={"name": name})
+        known = {re.sub("=0*", "=", row.partition) for row in partitions.collect()}
+        new = (folder for folder in table.find(HOUR_FOLDERS) if re.sub("=0*", "=", folder) not in known)
+        if paths := [escape_glob(table.path_of(folder)) for folder in new if table.parquet_sizes(folder)]:
+            _add_new_columns(spark, name, spark.read.options(mergeSchema="true", **TREE_OPTIONS).parquet(*paths).schema)
+
+
 def register_lake_table(spark: SparkSession, name: str, path: str) -> None:
     """Register a folder as an external table, or bring the table up to date with new folders and columns.
 
@@ -50,19 +85,20 @@ def register_lake_table(spark: SparkSession, name: str, path: str) -> None:
     scans. No data is rewritten. A table of that name that describes something else is never touched.
 
     Spark applies no file-name filter to registered partitions: a query that reaches an hourly folder with
-    another kind of file in it fails, unless that file is hidden.
+    another kind of file in it fails, unless that file is hidden. Each such folder is logged.
     """
     # The catalog would look for a relative path in its own warehouse.
     path = Folder(spark, path).full_path()
-    columns = parquet_scan_recursive(spark, path).schema
+    newest = _survey_files(spark, path) if Folder(spark, path).exists() else None
     if not spark.catalog.tableExists(name):
-        _create_table(spark, name, path, columns)
+        _create_table(spark, name, path, parquet_scan_recursive(spark, path).schema)
     elif spark.catalog.getTable(name).description == _describe_source(path):
-        _add_new_columns(spark, name, columns)
+        _update_columns(spark, name, path)
     else:
         raise ValueError(f"The table {name} exists and is not the lake table at {path}.")
-    if tuple(spark.table(name).columns[-len(HOUR_LEVELS) :]) == HOUR_LEVELS:
+    if _is_hourly(spark, name):
         spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({NEWEST_FILE} = {newest or 0})", args={"name": name})
     spark.catalog.refreshTable(name)
 
 

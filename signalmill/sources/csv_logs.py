@@ -2,40 +2,56 @@
 
 Uploads are often files glued together, with the header again in the middle, and cut-off lines are common.
 So they are read line by line: a broken quote then spoils one record rather than the rest of the file, and a
-file of any length is split over tasks.
+file of any length is split over tasks. Each file is read by the names in its own first line. If that is no header,
+or only the cut-off start of the declared one, it is a record and the file has the declared layout.
 """
 
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.functions.text import is_all_spaces
+from signalmill.operators.joins import lookup_join
 from signalmill.operators.ordered import BLOCK, with_running_total
-from signalmill.schemas import LOG_COLUMNS, LOG_HEADER, NULL_TOKENS
+from signalmill.operators.reshape import column_named
+from signalmill.schemas import LOG_COLUMNS, LOG_HEADER, NULL_TOKENS, PUBLISHED_COLUMNS
 from signalmill.session import materialize
+from signalmill.sources.file_streams import file_stream
 
 # A carriage return ends a line only in front of a line feed; elsewhere it is part of a field.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+# A first line is a header if it names this many log columns. A record may hold one name, such as the provider network.
+HEADER_NAMES = 3
+# Spark's CSV parser fails on a line with more fields than this.
+PARSER_FIELDS = 20_480
+FIELD = r'(?:"[^"]*+")*+[^,]*+'
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.select(F.col("_metadata.file_path").alias("file_id"), without_return.alias("line_text"))
+    return text.select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias(BLOCK),
+        without_return.alias("line_text"),
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_id, line_text)`` of all files under a path, which must exist. A file's id is its URI."""
+    """``(file_id, BLOCK, line_text)`` of all files under a path, which must exist.
+
+    A file's id is its URI, and ``BLOCK`` is the byte at which the line's split of the file starts.
+    """
     return _as_lines(spark.read.format("text").options(**TEXT_OPTIONS).load(path))
 
 
-def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """:func:`read_lines` as a stream that picks up each new file once."""
-    # By default Spark would ignore an upload whose time stamp is a week older than the newest one's.
-    reader = spark.readStream.format("text").schema("value STRING").options(maxFileAge="36500d", **TEXT_OPTIONS)
-    return _as_lines(reader.load(path))
+def stream_lines(spark: SparkSession, path: str, batch_bytes: int) -> DataFrame:
+    """:func:`read_lines` as a stream that picks up each new file once, about ``batch_bytes`` at a time."""
+    reader = file_stream(spark, "value STRING").options(maxBytesPerTrigger=batch_bytes, **TEXT_OPTIONS)
+    return _as_lines(reader.format("text").load(path))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -43,58 +59,111 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Each split of a file numbers its own lines and adds the line count of the splits before it.
     """
-    splits = read_lines(spark, path).withColumns(
-        {BLOCK: F.col("_metadata.file_block_start"), "read_order": F.monotonically_increasing_id()}
-    )
+    splits = read_lines(spark, path).withColumn("read_order", F.monotonically_increasing_id())
     counted = with_running_total(materialize(splits), ["file_id"], ["read_order"], F.lit(1))
     return counted.select("file_id", (F.col("weight_before") + 1).alias("line_no"), "line_text")
 
 
-def _column_names(header: str) -> list[str]:
-    return next(csv.reader(header.splitlines()), [])
+def _names_in(header: Column) -> Column:
+    fields = F.regexp_extract_all(F.concat(F.ltrim(header, F.lit(BYTE_ORDER_MARK)), F.lit(",")), F.lit(f"({FIELD}),"))
+    return F.transform(fields, lambda field: F.btrim(field, F.lit('"')))
 
 
-def read_header(spark: SparkSession, path: str) -> str:
-    """The header of the logs under a path, which must all share it, from one file's first line.
+def _other_headers(lines: DataFrame, declared: str) -> DataFrame:
+    """``(file_id, header, names)`` of the files that start with a header other than the declared one.
 
-    The columns may come in any order and with others among them. A log without a header has the usual one.
+    All other lines of a split count as one row before anything is shuffled, and none is parsed.
     """
-    first_splits = read_lines(spark, path).filter(F.col("_metadata.file_block_start") == 0)
-    first_line = next((row.line_text for row in first_splits.take(1)), "")
-    absent = [name for name in LOG_COLUMNS if name not in _column_names(first_line)]
-    if len(absent) > len(LOG_COLUMNS) // 2:
-        return LOG_HEADER
-    if absent:
-        raise ValueError(f"The logs under {path} lack the columns {absent}.")
-    return first_line
+    line = F.col("line_text")
+    block, order = (F.lit(0), "line_no") if "line_no" in lines.columns else (BLOCK, F.monotonically_increasing_id())
+    may_be_header = sum(line.contains(name).cast("int") for name in LOG_COLUMNS) >= HEADER_NAMES
+    header, names = F.col("header"), F.col("names")
+    is_cut = F.lit(declared).startswith(header) & (names != F.lit(list(PUBLISHED_COLUMNS)))
+    return (
+        lines.select("file_id", block, order, F.when(may_be_header & (line != declared), line))
+        .toDF("file_id", "block", "order", "header")
+        .groupBy("file_id", "block", "header")
+        .agg(F.min("order").alias("order"))
+        .groupBy("file_id")
+        .agg(F.min_by("header", F.struct("block", "order")).alias("header"))
+        .withColumn("names", _names_in(header))
+        .filter(~is_cut & (F.size(F.array_intersect(names, F.lit(list(LOG_COLUMNS)))) >= HEADER_NAMES))
+    )
 
 
 def apply_null_tokens(
     log: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS, columns: Sequence[str] = LOG_COLUMNS
 ) -> DataFrame:
     """Turn the cells that equal one of the tokens into null."""
-    return log.replace(list(null_tokens), None, list(columns)) if null_tokens else log
+    cells = {name: column_named(name) for name in columns if null_tokens}
+    return log.withColumns({name: F.when(~cell.isin(*null_tokens), cell) for name, cell in cells.items()})
+
+
+def _with_cells(lines: DataFrame, width: int) -> DataFrame:
+    """Replace ``line_text`` by ``_cells``, an array of its first fields."""
+    line = F.col("line_text")
+    first_fields = F.regexp_substr(line, F.lit(rf"\A(?:{FIELD},){{{width}}}+"))
+    short_line = F.coalesce(F.when(F.octet_length(line) >= PARSER_FIELDS, first_fields), line)
+    options = {"escape": '"', "maxColumns": str(PARSER_FIELDS + width)}
+    fields = F.from_csv(short_line, ", ".join(f"c{place} STRING" for place in range(width)), options)
+    # Behind a generator the line is parsed once, not again for each later filter on one of its fields.
+    parsed = lines.withColumn("_cells", F.explode(F.array(fields))).drop("line_text", BLOCK)
+    return parsed.withColumn("_cells", F.array(*(F.col(f"_cells.c{place}") for place in range(width))))
 
 
 def parse_lines(lines: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS, header: str = LOG_HEADER) -> DataFrame:
-    """Replace ``line_text`` by one text column per field, giving one row per record.
+    """Replace ``line_text`` by one text column per field of a header that all the lines share.
 
     Header lines and blank lines are skipped wherever they stand. Empty and absent fields are null, surplus
     fields are dropped, and nothing is trimmed or converted.
     """
-    line, columns = F.col("line_text"), _column_names(header)
-    fields = F.from_csv(line, ", ".join(f"`{name}` STRING" for name in columns), {"escape": '"'})
-    records = lines.filter(~is_all_spaces(line) & (line != header))
-    # Behind a generator the line is parsed once, not again for each later filter on one of its fields.
-    parsed = records.select("*", F.inline(F.array(fields))).drop("line_text")
-    return apply_null_tokens(parsed, null_tokens, columns)
+    line, columns = F.col("line_text"), next(csv.reader([header]))
+    records = _with_cells(lines.filter(~is_all_spaces(line) & (line != header)), len(columns))
+    parsed = records.withColumns({name: F.col("_cells")[place] for place, name in enumerate(columns)})
+    return apply_null_tokens(parsed.drop("_cells"), null_tokens, columns)
 
 
-def read_log(spark: SparkSession, path: str, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """Each record of the CSV logs under a path, with its ``file_id``."""
-    return parse_lines(read_lines(spark, path), null_tokens, read_header(spark, path))
+def _further_names(headers: DataFrame, taken: Sequence[str]) -> list[str]:
+    """The other columns that any header has. Spark cannot tell names apart by their case."""
+    names = headers.select(F.explode("names").alias("name")).groupBy(F.lower("name").alias("folded"))
+    unused = names.agg(F.min("name").alias("name")).filter(~F.col("folded").isin("", *taken))
+    return sorted(row.name for row in unused.collect())
+
+
+def parse_files(
+    lines: DataFrame, null_tokens: Sequence[str] = NULL_TOKENS, header: str = LOG_HEADER, all_columns: bool = False
+) -> DataFrame:
+    """:func:`parse_lines` for whole files, numbered or straight from :func:`read_lines`, each by its own header.
+
+    Gives the log columns, with ``all_columns`` also the others that any file has, and ``lacks_column``: whether the
+    record's file is without a column that a message needs. ``header`` is the layout of files that have none.
+    """
+    headers, own = materialize(_other_headers(lines, header)), lines.drop("line_text", BLOCK).columns
+    widest = headers.agg(F.max(F.size("names"))).first()[0]
+    if widest is None and header == LOG_HEADER:
+        return parse_lines(lines, null_tokens).withColumn("lacks_column", F.lit(False))
+    further = _further_names(headers, [*own, *LOG_COLUMNS, "lacks_column"]) if all_columns else []
+    columns, declared = [*LOG_COLUMNS, *further], next(csv.reader([header]))
+
+    def layout(names: Column) -> Column:
+        places = F.array(*(F.array_position(names, name).cast("int") - 1 for name in columns))
+        absent = F.array_except(F.lit(list(PUBLISHED_COLUMNS)), names)
+        return F.struct(places.alias("places"), (F.size(absent) > 0).alias("lacks_column"))
+
+    line, layouts = F.col("line_text"), headers.select("file_id", "header", layout(F.col("names")).alias("layout"))
+    records = (
+        lookup_join(lines, layouts, ["file_id"], "left")
+        .filter(~is_all_spaces(line) & (line != header) & ~line.eqNullSafe(F.col("header")))
+        .withColumn("layout", F.coalesce("layout", layout(F.lit(declared))))
+    )
+    cells = (F.get("_cells", F.col("layout.places")[place]).alias(name) for place, name in enumerate(columns))
+    parsed = _with_cells(records, max(widest or 0, len(declared))).select(*own, *cells, "layout.lacks_column")
+    return apply_null_tokens(parsed, null_tokens, columns)
 
 
 def csv_scan(spark: SparkSession, path: str, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """Read CSV logs with every column as text, so postal codes keep their leading zeros."""
-    return read_log(spark, path, null_tokens).drop("file_id")
+    """Read CSV logs with every column as text, so postal codes keep their leading zeros.
+
+    A column that a file lacks is null in its records.
+    """
+    return parse_files(read_lines(spark, path), null_tokens, all_columns=True).drop("file_id", "lacks_column")

@@ -1,14 +1,16 @@
 """Lake tables: Snappy Parquet under ``TABLE/year=YYYY/month=MM/day=DD/hour=HH``, in UTC."""
 
+import re
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.functions.times import HOUR, MICROSECOND, in_range
+from signalmill.functions.times import DAY, HOUR, MICROSECOND, in_range
 from signalmill.session import settings
-from signalmill.sources.tables import read_or_empty
+from signalmill.sources.storage import Folder, escape_glob
+from signalmill.sources.tables import empty_table, read_or_empty
 
 HOUR_LEVELS = ("year", "month", "day", "hour")
 # The folder of a day and of an hour: as a wildcard, as a regular expression and as a time format.
@@ -67,16 +69,27 @@ def write_hourly(rows: DataFrame, path: str, at: str = "written_at") -> None:
     write_folders(hour_partition_columns(rows, at), path, HOUR_LEVELS, "append")
 
 
+def _read_days(spark: SparkSession, path: str, schema: str, since: datetime | None, until: datetime | None) -> DataFrame:
+    """Scan the day folders around a range, so that the files of all others are not even listed."""
+    first = (since - DAY).timetuple()[:3] if since else (0,)
+    last = (until + DAY).timetuple()[:3] if until else (datetime.max.year + 1,)
+    table = Folder(spark, path)
+    days = {folder: tuple(map(int, re.findall("[0-9]+", folder))) for folder in table.find("year=*/month=*/day=*")}
+    paths = [escape_glob(table.path_of(folder)) for folder, day in days.items() if first <= day <= last]
+    reader = spark.read.schema(schema).options(basePath=path, pathGlobFilter="*.parquet")
+    return reader.parquet(*paths) if paths else empty_table(spark, schema)
+
+
 def read_hourly(
     spark: SparkSession, path: str, schema: str, since: datetime | None = None, until: datetime | None = None
 ) -> DataFrame:
     """The rows of a lake table written from ``since`` up to but excluding ``until``, with ``folder_hour``.
 
-    Files in folders outside the range are not opened. A row stored without ``written_at`` takes its folder's.
+    Files outside the range, or not named ``*.parquet``, are not opened. A row without ``written_at`` takes its folder's.
     """
-    levels = ", ".join(f"{level} INT" for level in HOUR_LEVELS)
-    rows = read_or_empty(spark, path, f"{schema}, {levels}").withColumn("folder_hour", folder_hour())
-    rows = rows.withColumn("written_at", F.coalesce("written_at", "folder_hour"))
+    schema = ", ".join([schema, *(f"{level} INT" for level in HOUR_LEVELS)])
+    rows = _read_days(spark, path, schema, since, until) if since or until else read_or_empty(spark, path, schema)
+    rows = rows.withColumn("folder_hour", folder_hour()).withColumn("written_at", F.coalesce("written_at", "folder_hour"))
     # A folder that starts less than an hour before the range still reaches into it.
     folders_since = since and since - HOUR + MICROSECOND
     wanted = in_range(F.col("folder_hour"), folders_since, until) & in_range(F.col("written_at"), since, until)

@@ -1,13 +1,16 @@
 """The wire format: one UTF-8 JSON object per measurement record, keyed by its carrier."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.schemas import RECORD_FIELDS, RECORD_SCHEMA
+from signalmill.schemas import RECORD_FIELDS, RECORD_SCHEMA, TEXT_FIELDS
 
 # Standard JSON, except that some senders write a bare NaN for a missing value.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 OBJECT_START = r"\A[ \t\r\n]*\{"
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
 def encode_json(records: DataFrame) -> DataFrame:
@@ -21,6 +24,11 @@ def payload_text() -> Column:
     return F.try_validate_utf8(F.col("payload").cast("string"))
 
 
+def quote_numbers(text: Column, keys: Sequence[str]) -> Column:
+    """Put the numbers under some keys in quotes, or the parser would print ``4471.50`` anew as ``4471.5``."""
+    return F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({JSON_NUMBER})(?=\s*+[,}}])', '$1"$2"')
+
+
 def is_json_object(text: Column) -> Column:
     """Whether text is exactly one JSON object. Never null.
 
@@ -37,11 +45,12 @@ def decode_json(messages: DataFrame) -> DataFrame:
     """Add the nine record fields and ``malformed`` to each message. Works on batches and streams.
 
     A payload that is not exactly one JSON object is malformed and gives nine nulls. Otherwise unknown keys
-    are ignored, absent keys are null, and a measure that is not a JSON number is null by itself.
+    are ignored, absent keys are null, a number in a text field keeps its spelling, and a measure that is not a
+    JSON number is null by itself.
     """
     text = payload_text()
     options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_flawed"}
-    parsed = F.from_json(text, f"{RECORD_SCHEMA}, _flawed STRING", options)
+    parsed = F.from_json(quote_numbers(text, TEXT_FIELDS), f"{RECORD_SCHEMA}, _flawed STRING", options)
     record = F.col("_record")
     # Nearly every payload parses without a flaw and ends at its first closing brace: no need to look twice.
     ends_at_once = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length("payload") - 1

@@ -1,7 +1,6 @@
 """Loading every ``*.parquet`` file under a folder as one table, whatever wrote the files."""
 
 import logging
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -24,6 +23,8 @@ logger = logging.getLogger(__name__)
 TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
 POSITION = ("_file", "_row")
 FILES_PER_INSPECTION_TASK = 64
+# Where this library and Spark keep unfinished or superseded data. Other folders count, whatever their names start with.
+WORK_FOLDERS = {"_counted_files", "_receipts", "_redrives", "_rewrites", "_spark_metadata", "_temporary", "_writes"}
 
 
 class NoDataError(ValueError):
@@ -47,6 +48,15 @@ class LoadedTable:
         return self.positioned_rows.drop(*POSITION)
 
 
+def _tree_paths(spark: SparkSession, root: str) -> list[str]:
+    """What to scan for all data under a root. Spark passes over folders such as ``_old`` unless they are named."""
+    tree, paths = Folder(spark, root), [escape_glob(root)]
+    for folder in tree.underscored_folders():
+        if folder.rpartition("/")[2] not in WORK_FOLDERS:
+            paths += _tree_paths(spark, tree.path_of(folder))
+    return paths
+
+
 def list_parquet_files(spark: SparkSession, root: str) -> DataFrame:
     """``(path, length, modificationTime)`` of the Parquet files under a root that are not empty."""
     return spark.read.format("binaryFile").options(**TREE_OPTIONS).load(escape_glob(root)).drop("content")
@@ -76,9 +86,12 @@ def inspect_files(spark: SparkSession, root: str, read_pages: bool = False) -> D
             yield pd.DataFrame(map(inspect, batch["path"]), columns=["path", "layout", "problem"])
 
     # Unlike the listing's rows, its input files include the empty ones.
-    paths = list_parquet_files(spark, root).inputFiles() if Folder(spark, root).exists() else []
+    paths = spark.read.format("binaryFile").options(**TREE_OPTIONS).load(_tree_paths(spark, root))._jdf.inputFiles()
     tasks = max(spark.sparkContext.defaultParallelism, len(paths) // FILES_PER_INSPECTION_TASK)
-    listing = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())})).repartition(tasks)
+    # The paths go from Spark's file index straight to the tasks, without a detour through Python.
+    sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths)
+    names = spark._jsparkSession.createDataset(sequence, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    listing = DataFrame(names.toDF(), spark).toDF("path").repartition(tasks)
     return listing.mapInPandas(inspect_batches, "path STRING, layout STRING, problem STRING")
 
 
@@ -87,6 +100,21 @@ def with_position(scan: DataFrame) -> DataFrame:
     return scan.withColumns(dict(zip(POSITION, [F.col("_metadata.file_path"), F.col("_metadata.row_index")])))
 
 
+def _sources_by_layout(files: DataFrame) -> list[list[str]]:
+    """What to scan for each layout: a folder whose files are all sound and alike as a whole, any other file by name."""
+    files = files.withColumn("folder", F.regexp_extract("path", "(.*)/", 1))
+    is_uniform = (F.count("problem") == 0) & (F.min("layout") == F.max("layout"))
+    sources = (
+        files.join(files.groupBy("folder").agg(is_uniform.alias("is_uniform")), "folder")
+        .filter(F.isnull("problem"))
+        .select(F.when(F.col("is_uniform"), F.col("folder")).otherwise(F.col("path")), "is_uniform", "layout")
+    )
+    by_layout = {}
+    for path, is_folder, layout in sorted(sources.distinct().collect()):
+        by_layout.setdefault(layout, []).append(escape_glob(unquote(path)) + ("/[^_.]*.parquet" if is_folder else ""))
+    return list(by_layout.values())
+
+
 def load_parquet_tree(spark: SparkSession, root: str, skip_unreadable: bool = False) -> LoadedTable:
     """Load files whose columns differ in name and in type, as they do after years of changing writers.
 
@@ -94,29 +122,27 @@ def load_parquet_tree(spark: SparkSession, root: str, skip_unreadable: bool = Fa
     clashing number types widened. A damaged file fails the load; with ``skip_unreadable`` it is logged and
     left out whole instead, which takes an extra read of the table.
     """
+    if not Folder(spark, root).exists():
+        raise NoDataError(f"There is no folder {root}")
     files = materialize(inspect_files(spark, root, read_pages=skip_unreadable))
-    paths_by_layout = defaultdict(list)
-    # One entry per file, as in the index that Spark keeps for any scan. No row of the table is fetched.
-    for path, layout, problem in sorted(files.collect()):
-        if problem is None:
-            paths_by_layout[layout].append(escape_glob(unquote(path)))
-        elif skip_unreadable:
-            logger.warning("Skipping %s: %s", path, problem)
-        else:
+    damaged = files.drop("layout").dropna()
+    for path, problem in damaged.orderBy("path").toLocalIterator():
+        if not skip_unreadable:
             raise UnreadableFileError(f"Cannot read {path}: {problem}")
-    if not paths_by_layout:
+        logger.warning("Skipping %s: %s", path, problem)
+    scans = [spark.read.options(**TREE_OPTIONS).parquet(*paths) for paths in _sources_by_layout(files)]
+    if not scans:
         raise NoDataError(f"No readable Parquet file under {root}")
-    scans = (spark.read.options(**TREE_OPTIONS).parquet(*paths) for paths in paths_by_layout.values())
-    return LoadedTable(union_by_name(*map(with_position, scans)), files.drop("layout").dropna())
+    return LoadedTable(union_by_name(*map(with_position, scans)), damaged)
 
 
-def parquet_scan_recursive(spark: SparkSession, root: str) -> DataFrame:
+def parquet_scan_recursive(spark: SparkSession, root: str, **options: str) -> DataFrame:
     """Read sound files that agree on the types of the columns they share, in a single scan.
 
     For anything rougher, use :func:`load_parquet_tree`.
     """
     try:
-        return spark.read.options(mergeSchema="true", **TREE_OPTIONS).parquet(escape_glob(root))
+        return spark.read.options(mergeSchema="true", **TREE_OPTIONS, **options).parquet(*_tree_paths(spark, root))
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise NoDataError(f"No Parquet file under {root}") from None

@@ -1,7 +1,6 @@
-"""Keyed tables that change: each update is written whole as the next numbered version.
+"""Keyed tables that change, in numbered versions: written whole if they are small, and as changes if not."""
 
-They are meant for one row per carrier, postal code or pair of them, which is little beside the measurements.
-"""
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +9,8 @@ from signalmill.sources.tables import empty_table
 
 # A redone batch needs the version before its own; the others give slow readers time to finish.
 KEPT_VERSIONS = 20
+# A table of changes is written whole once in this many versions, so that reading it never takes more files.
+CHANGES_PER_FOLD = 60
 
 
 class SnapshotTable:
@@ -41,3 +42,54 @@ class SnapshotTable:
         self._folder.write_once(str(version), rows.write.parquet)
         for outdated in self.versions()[:-KEPT_VERSIONS]:
             self._folder.release(str(outdated))
+
+
+class ChangeTable:
+    """A table to which each version adds only its changes, so a write costs what the batch does and not the table.
+
+    ``merge`` reduces the rows of several versions to the table that they stand for, in the same columns.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+        self._spark, self._schema, self._merge = spark, schema, merge
+        self._changes, self._folds = OutputFolder(spark, f"{path}/changes"), OutputFolder(spark, f"{path}/folds")
+
+    def versions(self) -> list[int]:
+        """The versions whose changes are stored, oldest first."""
+        return sorted(map(int, self._changes.finished_writes()))
+
+    def next_version(self) -> int:
+        """The number that follows the newest version's."""
+        return max(self.versions(), default=-1) + 1
+
+    def unmerged(self, before: int | None = None) -> DataFrame:
+        """The rows that make up the newest version below ``before``. Cut them down to some keys before merging."""
+        folds, changes = (self._paths(folder, before) for folder in (self._folds, self._changes))
+        if folds:
+            changes = {version: path for version, path in changes.items() if version > max(folds)}
+            changes[max(folds)] = folds[max(folds)]
+        if not changes:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*changes.values())
+
+    def read(self) -> DataFrame:
+        """The table as of its newest version."""
+        return self._merge(self.unmerged())
+
+    def write(self, changes: DataFrame, version: int) -> None:
+        """Store a version's changes. One that exists is left as it is, so a redone batch takes effect only once."""
+        self._changes.write_once(str(version), changes.write.parquet)
+        versions, folds = self.versions(), sorted(map(int, self._folds.finished_writes()))
+        folded = [earlier for earlier in versions if folds and earlier <= folds[-1]]
+        if len(versions) - len(folded) >= CHANGES_PER_FOLD:
+            self._folds.write_once(str(version), self._merge(self.unmerged(version + 1)).write.parquet)
+            # The previous fold and its changes stay, for a redone batch and for slow readers.
+            for outdated in folds[:-1]:
+                self._folds.release(str(outdated))
+            for outdated in folded:
+                self._changes.release(str(outdated))
+
+    @staticmethod
+    def _paths(folder: OutputFolder, before: int | None) -> dict[int, str]:
+        stored = {int(version): folder.path_of(files) for version, files in folder.finished_writes().items()}
+        return {version: path for version, path in stored.items() if before is None or version < before}

@@ -2,12 +2,19 @@
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
 # Writes some rows as files into the new folder that it is given.
 Writer = Callable[[str], None]
+# On an object store each move is a copy that mostly waits.
+PARALLEL_MOVES, MOVES_PER_THREAD = 32, 8
+
+# The writes that this process made, by folder and name. Only these may ever be removed.
+_own_attempts: dict[tuple[str, str], str] = {}
 
 
 def escape_glob(path: str) -> str:
@@ -19,6 +26,7 @@ class Folder:
     """A folder that need not exist yet. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path.rstrip("/")
         self._as_hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         configuration = spark._jsparkSession.sessionState().newHadoopConf()
@@ -28,6 +36,10 @@ class Folder:
         """The path of something in this folder."""
         return f"{self.path}/{name}" if name else self.path
 
+    def subfolder(self, name: str) -> "Folder":
+        """A folder inside this one."""
+        return Folder(self.spark, self.path_of(name))
+
     def full_path(self) -> str:
         """The folder's path with its scheme, as Spark reports it."""
         return self._files.makeQualified(self._locate("")).toString()
@@ -53,9 +65,30 @@ class Folder:
         """The folders directly inside, sorted, without those that a leading ``_`` or ``.`` hides."""
         return sorted(entry.getPath().getName() for entry in self._visible(name) if entry.isDirectory())
 
-    def count_visible(self, name: str) -> int:
-        """How many files and folders lie directly in a subfolder, hidden ones aside."""
-        return len(self._visible(name))
+    def parquet_sizes(self, name: str) -> dict[str, int]:
+        """The size of each Parquet file at any depth of a subfolder, hidden ones aside."""
+        sizes = {}
+        for entry in self._visible(name):
+            inner = f"{name}/{entry.getPath().getName()}"
+            if entry.isDirectory():
+                sizes |= self.parquet_sizes(inner)
+            elif inner.endswith(".parquet"):
+                sizes[inner] = entry.getLen()
+        return sizes
+
+    def foreign_files(self, name: str) -> list[str]:
+        """The visible files directly in a subfolder that are not named as Parquet files."""
+        files = (entry.getPath().getName() for entry in self._visible(name) if entry.isFile())
+        return [file for file in files if not file.endswith(".parquet")]
+
+    def underscored_folders(self, name: str = "") -> list[str]:
+        """The folders at any depth that a leading ``_`` hides from Spark, without those inside them."""
+        found, levels = [], ""
+        while len(self._matches(f"{levels}*", name)):
+            paths = (entry.getPath().toString() for entry in self._matches(f"{levels}_*", name) if entry.isDirectory())
+            found += ["/".join(path.split("/")[-levels.count("/") - 1 :]) for path in paths]
+            levels += "[^_.]*/"
+        return found
 
     def find(self, pattern: str, under: str = "") -> list[str]:
         """What matches a wildcard pattern, sorted and relative to ``under``."""
@@ -74,6 +107,16 @@ class Folder:
         if not self._files.rename(self._locate(name), target):
             raise OSError(f"Cannot move {self.path_of(name)} to {self.path_of(new_name)}")
 
+    def move_missing(self, new_names: Mapping[str, str]) -> None:
+        """:meth:`move` many files side by side, leaving those whose new name is taken."""
+
+        def move_if_free(name: str) -> None:
+            with suppress(FileExistsError):
+                self.move(name, new_names[name])
+
+        with ThreadPoolExecutor(min(PARALLEL_MOVES, 1 + len(new_names) // MOVES_PER_THREAD)) as pool:
+            list(pool.map(move_if_free, new_names))
+
     def _locate(self, name: str):
         return self._as_hadoop_path(self.path_of(name))
 
@@ -91,10 +134,6 @@ class OutputFolder(Folder):
     receipt is a single step even on object stores, where renaming a folder is not.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._own_attempts: dict[str, str] = {}
-
     def finished_writes(self) -> dict[str, str]:
         """The name of each finished write, with the subfolder that holds its files."""
         return {attempt.rpartition(".")[0]: f"_writes/{attempt}" for attempt in self.subfolders("_receipts")}
@@ -106,18 +145,16 @@ class OutputFolder(Folder):
         attempt = f"{name}.{uuid.uuid4().hex}"
         write(self.path_of(f"_writes/{attempt}"))
         self.create(f"_receipts/{attempt}")
-        self._own_attempts[name] = attempt
+        _own_attempts[self.path, name] = attempt
         return f"_writes/{attempt}"
 
     def append_once(self, name: str, write: Writer, pattern: str = "*.parquet") -> None:
         """:meth:`write_once`, then move what matches the pattern into view. A repeat only moves what is left."""
         written = self.write_once(name, write)
-        for match in self.find(pattern, under=written):
-            if not self.exists(match):
-                self.move(f"{written}/{match}", match)
+        self.move_missing({f"{written}/{match}": match for match in self.find(pattern, under=written)})
 
     def release(self, name: str) -> None:
-        """Remove the receipt and subfolder of a write that this very object made. Any other is left alone."""
-        if attempt := self._own_attempts.pop(name, None):
+        """Remove the receipt and subfolder of a write that this very process made. Any other is left alone."""
+        if attempt := _own_attempts.pop((self.path, name), None):
             self._files.delete(self._locate(f"_receipts/{attempt}"), True)
             self._files.delete(self._locate(f"_writes/{attempt}"), True)

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signalmill.sources.csv_logs import apply_null_tokens
@@ -27,9 +28,12 @@ def read_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a table that a job fills over time; it has no rows before the job's first write."""
+    """Read a table that a job fills over time; it has no rows before the job's first write.
+
+    Files that are not named ``*.parquet`` are ignored.
+    """
     if Folder(spark, path).exists():
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path, pathGlobFilter="*.parquet")
     return empty_table(spark, schema)
 
 
@@ -44,6 +48,13 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_in_order(rows: DataFrame, path: str) -> DataFrame:
+    """:func:`store` rows and return them in the order that they had. Files are named by task, and then numbered."""
+    name = F.col("_metadata.file_name")
+    task = F.regexp_extract(name, "part-([0-9]+)", 1).cast("long")
+    return store(rows, path).orderBy(task, F.length(name), name, "_metadata.row_index")
+
+
 def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """:func:`store` several tables under their names, side by side, so that small jobs share the cluster."""
     with ThreadPoolExecutor(len(tables)) as pool:

@@ -13,23 +13,29 @@ from pyspark.sql import functions as F
 
 from signalmill.functions.times import from_instant, utc_now
 from signalmill.schemas import MESSAGE_SCHEMA
+from signalmill.sources.file_streams import file_stream
 from signalmill.sources.storage import OutputFolder, Writer
 
 SEND_FOLDERS = "shard=*/send=*"
 # A Kafka message's id is its partition in the high bits and its offset in this many low bits.
 OFFSET_BITS = 44
+# A backlog is worked off in batches of this size, so a failure repeats only one of them.
+BATCH_BYTES = 16 * 2**30
+# Kafka paces by messages, which are taken to have this size, and cuts a busy partition into tasks of this many.
+MESSAGE_BYTES, TASK_MESSAGES = 256, 500_000
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """Messages kept as Parquet files. As on a broker, all messages of a key go to the same shard.
 
-    ``files_per_batch`` paces a stream that has a backlog.
+    A stream that has a backlog is paced by ``files_per_batch`` or, without that, by ``batch_bytes``.
     """
 
     path: str
     files_per_batch: int | None = None
     shards: int = 4
+    batch_bytes: int = BATCH_BYTES
 
     def writer(self, messages: DataFrame) -> Writer:
         """Stamp messages with their arrival and an id, and route them.
@@ -58,14 +64,14 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages, from the oldest on, and all that follow."""
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
+        reader = file_stream(spark, MESSAGE_SCHEMA).option("pathGlobFilter", "*.parquet")
         if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.path)
+            return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
+        return reader.option("maxBytesPerTrigger", self.batch_bytes).parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -74,6 +80,7 @@ class KafkaTopic:
 
     servers: str
     name: str
+    batch_bytes: int = BATCH_BYTES
 
     @staticmethod
     def to_records(messages: DataFrame) -> DataFrame:
@@ -92,7 +99,12 @@ class KafkaTopic:
         )
 
     def _subscription(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "earliest"}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(TASK_MESSAGES),
+        }
 
     def send(self, messages: DataFrame) -> None:
         """Add messages to the topic, at least once each."""
@@ -105,13 +117,16 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages, from the oldest on, and all that follow."""
-        return self.from_records(spark.readStream.format("kafka").options(**self._subscription()).load())
+        reader = spark.readStream.format("kafka").options(**self._subscription())
+        return self.from_records(reader.option("maxOffsetsPerTrigger", self.batch_bytes // MESSAGE_BYTES + 1).load())
 
 
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(address: str) -> Topic:
+def open_topic(address: str, batch_bytes: int = BATCH_BYTES) -> Topic:
     """The topic at ``kafka://HOST:PORT/NAME``, or else the folder with that path."""
     parts = urlsplit(address)
-    return KafkaTopic(parts.netloc, parts.path.strip("/")) if parts.scheme == "kafka" else FolderTopic(address)
+    if parts.scheme == "kafka":
+        return KafkaTopic(parts.netloc, parts.path.strip("/"), batch_bytes)
+    return FolderTopic(address, batch_bytes=batch_bytes)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from signalmill.functions.numbers import exceeds
 from signalmill.functions.times import MINUTE, slot_start
 from signalmill.operators.cleaning import clean_records
-from signalmill.operators.joins import BROADCAST_BYTES, Lookup
+from signalmill.operators.joins import BROADCAST_BYTES, Lookup, with_keys_of
 from signalmill.operators.reshape import union_by_name
 from signalmill.session import materialize
 from signalmill.sources.messages import decode_json
@@ -57,8 +57,7 @@ def start_weak_signal_alarms(
         needed = norms
         if not norms.fits_in_memory:
             batch = materialize(batch)
-            pairs = Lookup(batch.select(*PAIR).distinct(), broadcast_bytes)
-            needed = Lookup(norms.table.join(pairs.hinted(), PAIR, "left_semi"), broadcast_bytes)
+            needed = Lookup(with_keys_of(norms.table, batch, PAIR), broadcast_bytes)
         job.append(needed.join(batch, PAIR).filter(is_weak), job.table_path("alarms"), batch_id)
 
     return job.for_each_batch(readings, raise_alarms)

@@ -1,71 +1,62 @@
 """An audit trail of what each 30-second slot of the stream received, dropped and wrote."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalmill.functions.times import MICROSECOND, MINUTE, epoch_micros
+from signalmill.functions.times import MICROSECOND, epoch_micros
 from signalmill.operators.ordered import split_into_blocks, with_previous
-from signalmill.operators.reshape import union_by_name
 from signalmill.schemas import BATCH_INTERVAL
 from signalmill.sources.messages import decode_json
 from signalmill.streaming.job import StreamJob
 from signalmill.streaming.kpi_job import arrival_batch, clean_group_keys
 
 COUNTS = ("rows_in", "rows_malformed", "rows_clean", "operator_rows", "status_rows")
-AUDIT_SCHEMA = "batch_start TIMESTAMP_NTZ, " + ", ".join(f"{name} BIGINT" for name in COUNTS)
-SEEN_SCHEMA = "batch_start TIMESTAMP_NTZ, operator STRING, postal_code STRING, status STRING"
+# One row per batch, slot and group. Messages that are not clean form the group of three nulls.
+AUDIT_SCHEMA = (
+    "batch_start TIMESTAMP_NTZ, operator STRING, postal_code STRING, status STRING, messages BIGINT, malformed BIGINT"
+)
 
 
-def _increments(rows: DataFrame) -> DataFrame:
-    """What new rows add to each slot's counts. Groups seen in earlier batches have a null ``malformed``."""
+def _slot_counts(groups: DataFrame) -> DataFrame:
+    """Each slot's ``COUNTS``. A group that several batches met counts once."""
     area = ["batch_start", "postal_code"]
-    table_rows = rows.groupingSets([[*area, "operator"], [*area, "status"]], *area, "operator", "status").agg(
+    table_rows = groups.groupingSets([[*area, "operator"], [*area, "status"]], *area, "operator", "status").agg(
         (F.grouping("status") == 1).alias("per_carrier"),
-        F.count("malformed").alias("messages"),
-        F.count_if(F.col("malformed")).alias("malformed_messages"),
-        F.bool_and(F.isnotnull("malformed")).alias("is_new"),
+        F.sum("messages").alias("messages"),
+        F.sum("malformed").alias("malformed"),
     )
 
     def total(name: str, where: Column) -> Column:
         return F.sum(F.when(where, F.col(name)).otherwise(0))
 
-    return (
-        table_rows.groupBy("batch_start")
-        .agg(
-            total("messages", F.col("per_carrier")).alias("rows_in"),
-            total("malformed_messages", F.col("per_carrier")).alias("rows_malformed"),
-            total("messages", F.isnotnull("operator")).alias("rows_clean"),
-            F.count_if(F.col("is_new") & F.isnotnull("operator")).alias("operator_rows"),
-            F.count_if(F.col("is_new") & F.isnotnull("status")).alias("status_rows"),
-        )
-        .filter(F.col("rows_in") > 0)
+    return table_rows.groupBy("batch_start").agg(
+        total("messages", F.col("per_carrier")).alias("rows_in"),
+        total("malformed", F.col("per_carrier")).alias("rows_malformed"),
+        total("messages", F.isnotnull("operator")).alias("rows_clean"),
+        F.count("operator").alias("operator_rows"),
+        F.count("status").alias("status_rows"),
     )
 
 
-def start_batch_audit(job: StreamJob, messages: DataFrame, disorder: timedelta = 10 * MINUTE) -> StreamingQuery:
-    """Append each batch's share of the counts of every slot to the table ``audit``.
+def start_batch_audit(job: StreamJob, messages: DataFrame) -> StreamingQuery:
+    """Append each batch's messages per slot and group to the table ``audit``.
 
-    A slot may be spread over several batches. The groups of the last ``disorder`` are carried along, so that
-    a group in two of those batches counts once.
+    Nothing is carried between batches, so a slot may be spread over any of them, in any order.
     """
-    seen_groups = job.snapshots("recent_groups", SEEN_SCHEMA)
 
     def audit(batch: DataFrame, batch_id: int) -> None:
-        rows = union_by_name(batch, seen_groups.read(before=batch_id))
-        job.append(_increments(rows), job.table_path("audit"), batch_id)
-        horizon = rows.agg(F.max("batch_start")).scalar() - F.lit(disorder)
-        seen_groups.write(rows.filter(F.col("batch_start") >= horizon).drop("malformed").distinct(), batch_id)
+        groups = batch.groupBy("batch_start", "operator", "postal_code", "status")
+        counts = groups.agg(F.count("*").alias("messages"), F.count_if("malformed").alias("malformed"))
+        job.append(counts, job.table_path("audit"), batch_id)
 
     slots = decode_json(messages).select(arrival_batch().alias("batch_start"), *clean_group_keys(), "malformed")
-    return job.for_each_batch(slots, audit)
+    return job.for_each_batch(slots, audit, cache=False)
 
 
 def read_batch_audit(job: StreamJob) -> DataFrame:
     """One row per slot that had messages, with ``empty_before``, the empty slots since the previous one."""
-    slots = job.read("audit", AUDIT_SCHEMA).groupBy("batch_start").agg(*(F.sum(name).alias(name) for name in COUNTS))
+    slots = _slot_counts(job.read("audit", AUDIT_SCHEMA))
     elapsed = epoch_micros(F.col("batch_start")) - epoch_micros(F.col("previous.batch_start"))
     empty_before = F.coalesce(F.floor(elapsed / (BATCH_INTERVAL // MICROSECOND)) - 1, F.lit(0))
     in_order = with_previous(split_into_blocks(slots, [], ["batch_start"]), [], ["batch_start"])

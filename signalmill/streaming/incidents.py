@@ -15,9 +15,10 @@ from signalmill.operators.kpis import is_down
 from signalmill.streaming.job import StreamJob
 from signalmill.streaming.windows import is_on_time
 
-# One row per open incident and carrier. The two times are those of the whole incident.
+# One row per open incident and carrier, with the times of the whole incident and the job's newest arrival.
 OPEN_SCHEMA = (
-    "postal_code STRING, operator STRING, first_report TIMESTAMP_NTZ, last_report TIMESTAMP_NTZ, reports BIGINT"
+    "postal_code STRING, operator STRING, first_report TIMESTAMP_NTZ, last_report TIMESTAMP_NTZ, reports BIGINT, "
+    "as_of TIMESTAMP_NTZ"
 )
 INCIDENT_SCHEMA = (
     "postal_code STRING, first_report TIMESTAMP_NTZ, last_report TIMESTAMP_NTZ, reports BIGINT, operators BIGINT"
@@ -38,7 +39,7 @@ def _spans(reports: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def _merge_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Merge a code's spans that lie at most ``gap`` apart, giving rows of ``OPEN_SCHEMA``."""
+    """Merge a code's spans that lie at most ``gap`` apart, giving one row per incident and carrier."""
     in_order = Window.partitionBy("postal_code").orderBy("first_report")
     reach = F.max("last_report").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(gap)
     opens = F.when(reach.isNull() | (F.col("first_report") > reach), F.col("first_report"))
@@ -64,13 +65,20 @@ def start_incidents(
     """Follow incidents: runs of down reports, in handset time, with pauses of at most ``gap``.
 
     A report that is up to ``max_delay`` late can still extend an incident or join two. Once none can, the
-    incident moves to the table ``closed_incidents``. Batches must follow the order of arrival.
+    incident moves to the table ``closed_incidents``. If batches are out of order, a report that might belong to
+    a closed incident goes to the table ``late``.
     """
     open_incidents = job.snapshots("open_incidents", OPEN_SCHEMA)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        incidents = _merge_spans(_spans(batch, gap).unionByName(open_incidents.read(before=batch_id)), gap)
-        is_closed = F.col("last_report") < batch.agg(F.max("arrived_at")).scalar() - F.lit(max_delay + gap)
+        carried = open_incidents.read(before=batch_id)
+        reached = carried.agg(F.max("as_of")).scalar()
+        is_late = F.coalesce(F.col("measured_at") < reached - F.lit(max_delay), F.lit(False))
+        if not (late := batch.filter(is_late)).isEmpty():
+            job.append(late, job.table_path("late"), batch_id)
+        incidents = _merge_spans(_spans(batch.filter(~is_late), gap).unionByName(carried.drop("as_of")), gap)
+        incidents = incidents.withColumn("as_of", F.greatest(reached, batch.agg(F.max("arrived_at")).scalar()))
+        is_closed = F.col("last_report") < F.col("as_of") - F.lit(max_delay + gap)
         closed = _summarize(incidents.filter(is_closed)).withColumn("batch_id", F.lit(batch_id).cast("long"))
         job.append(closed, job.table_path("closed_incidents"), batch_id)
         open_incidents.write(incidents.filter(~is_closed), batch_id)

@@ -12,7 +12,7 @@ from signalmill.functions.times import interval_text
 from signalmill.schemas import BATCH_INTERVAL
 from signalmill.session import is_local, settings
 from signalmill.sources.hourly import HOUR_FOLDERS, write_hourly
-from signalmill.sources.snapshots import SnapshotTable
+from signalmill.sources.snapshots import ChangeTable, SnapshotTable
 from signalmill.sources.storage import Folder, OutputFolder, Writer
 from signalmill.sources.tables import read_or_empty
 from signalmill.sources.topics import SEND_FOLDERS, FolderTopic, Topic
@@ -63,6 +63,10 @@ class StreamJob:
         """One of the job's keyed tables. Batch ``n`` reads the version before ``n`` and writes version ``n``."""
         return SnapshotTable(self.spark, self.table_path(table), schema)
 
+    def change_table(self, table: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> ChangeTable:
+        """Like :meth:`snapshots`, for a table that is too large to rewrite in every batch."""
+        return ChangeTable(self.spark, self.table_path(table), schema, merge)
+
     def start(self, writer: DataStreamWriter, step: str = "main", catch_up: bool = False) -> StreamingQuery:
         """Start a stream with this job's trigger. Each ``step`` of a job saves its own progress."""
         if catch_up or self.interval is None:

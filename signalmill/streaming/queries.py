@@ -4,15 +4,17 @@ Jobs that carry nothing between batches stream the table where it lies. The othe
 of arrival. All tables and progress go to the session's shared folder.
 """
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.operators.kpis import is_down
-from signalmill.session import scratch_folder
+from signalmill.schemas import BATCH_INTERVAL
+from signalmill.session import output_folder, scratch_folder
 from signalmill.sources.tables import read_table, table_path
-from signalmill.sources.topics import FolderTopic
+from signalmill.sources.topics import BATCH_BYTES, FolderTopic
 from signalmill.streaming import (
     alarms,
     audit,
@@ -33,8 +35,8 @@ def _new_job(spark: SparkSession, name: str) -> StreamJob:
     return StreamJob(spark, name, scratch_folder(spark, "stream"), interval=None)
 
 
-def _topic(data_dir: str) -> FolderTopic:
-    return FolderTopic(table_path(data_dir, "stream_messages"))
+def _topic(data_dir: str, batch_bytes: int = BATCH_BYTES) -> FolderTopic:
+    return FolderTopic(table_path(data_dir, "stream_messages"), batch_bytes=batch_bytes)
 
 
 def _replayed(name: str, archive: DataFrame, start: Starter) -> StreamJob:
@@ -43,31 +45,32 @@ def _replayed(name: str, archive: DataFrame, start: Starter) -> StreamJob:
     return job
 
 
-def _fill_lake(spark: SparkSession, data_dir: str, clock: str) -> str:
-    lake_root, work_folder = scratch_folder(spark, "lake"), scratch_folder(spark, "stream")
+def _fill_lake(spark: SparkSession, data_dir: str, folder: str | None, clock: str) -> str:
+    lake_root, work_folder = output_folder(spark, folder, "lake"), scratch_folder(spark, "stream")
     kpi_job.run_kpi_job(spark, "kpis", _topic(data_dir), lake_root, work_folder, interval=None, clock=clock)
     return lake_root
 
 
-def stream_kpis_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kpis_to_lake(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Run the main job with folders by hour of arrival, and read both tables back per folder."""
-    return kpi_job.read_both_tables(spark, _fill_lake(spark, data_dir, "arrival-hour"), per="folder_hour")
+    return kpi_job.read_both_tables(spark, _fill_lake(spark, data_dir, folder, "arrival-hour"), per="folder_hour")
 
 
-def replay_thirty_second_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_thirty_second_batches(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write retained messages as exactly the per-batch rows that a live job would have written."""
-    tables = kpi_job.read_both_tables(spark, _fill_lake(spark, data_dir, "arrival-batch"), per="written_at")
+    tables = kpi_job.read_both_tables(spark, _fill_lake(spark, data_dir, folder, "arrival-batch"), per="written_at")
     return tables.withColumnRenamed("written_at", "batch_start")
 
 
-def live_broker_kpi_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try out the endless job, with its 30-second trigger and the wall clock: its first batch's rows."""
+def live_broker_kpi_feed(
+    spark: SparkSession, data_dir: str, interval: timedelta = BATCH_INTERVAL, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Try out the endless job, with its 30-second trigger and the wall clock, until it has no message left."""
     lake_root = scratch_folder(spark, "lake")
-    job = StreamJob(spark, "live-kpis", scratch_folder(spark, "stream"))
-    stream = kpi_job.start_kpi_job(job, _topic(data_dir).stream(spark), lake_root)
+    job = StreamJob(spark, "live-kpis", scratch_folder(spark, "stream"), interval)
+    stream = kpi_job.start_kpi_job(job, _topic(data_dir, batch_bytes).stream(spark), lake_root)
     try:
-        while stream.lastProgress is None and not stream.awaitTermination(0.05):
-            continue
+        stream.processAllAvailable()
     finally:
         stream.stop()
     return kpi_job.read_both_tables(spark, lake_root, per="folder_hour")
@@ -75,8 +78,9 @@ def live_broker_kpi_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each 30-second slot received, dropped and wrote."""
-    messages = read_table(spark, data_dir, "stream_messages")
-    return audit.read_batch_audit(_replayed("audit", messages, audit.start_batch_audit))
+    job = _new_job(spark, "audit")
+    audit.start_batch_audit(job, _topic(data_dir).stream(spark)).awaitTermination()
+    return audit.read_batch_audit(job)
 
 
 def stream_archive_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Running a stream job over an archived table, to get what it would have reported at the time.
 
-An archive's files are in no particular order, but watermarks and carried state need rows in order of
-arrival. So the table is cut into consecutive stretches of time, and the job catches up on one after another.
+An archive's files are in no particular order, but carried state needs rows in order of arrival.
+So the table is cut into consecutive stretches of time, and the job catches up on one after another.
 """
 
 import math
@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signalmill.functions.times import epoch_micros
 from signalmill.session import scratch_folder
+from signalmill.sources.file_streams import file_stream
 from signalmill.sources.storage import Folder, OutputFolder
 from signalmill.streaming.job import StreamJob, await_all
 
@@ -49,7 +50,7 @@ def replay(job: StreamJob, archive: DataFrame, start: Starter, rows_per_batch: i
     scratch = OutputFolder(job.spark, scratch_folder(job.spark, "replay"))
     writer = _with_stretch(archive, stretches).write.partitionBy("stretch").option("maxRecordsPerFile", ROWS_PER_FILE)
     copy = Folder(job.spark, scratch.path_of(scratch.write_once("copy", writer.parquet)))
-    reader = job.spark.readStream.schema(archive.schema).option("recursiveFileLookup", "true")
+    reader = file_stream(job.spark, archive.schema)
     for stretch in range(stretches):
         if copy.exists(f"stretch={stretch}"):
             copy.move(f"stretch={stretch}", f"delivered/{stretch}")

@@ -7,48 +7,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signalmill.functions.times import HOUR, slot_start
+from signalmill.operators.joins import with_keys_of
 from signalmill.operators.reshape import union_by_name
 from signalmill.schemas import MESSAGE_SCHEMA
+from signalmill.session import materialize
 from signalmill.streaming.job import StreamJob
 
-RECENT_PAYLOADS_SCHEMA = "digest BINARY, last_seen TIMESTAMP_NTZ"
+SIGHTINGS_SCHEMA = "digest BINARY, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ"
 
 
-def _first_deliveries(deliveries: DataFrame, recent: DataFrame, within: timedelta) -> DataFrame:
-    """``(arrived_at, message_id)`` of the deliveries whose payload did not come in the ``within`` before.
+def _sightings(deliveries: DataFrame, within: timedelta) -> DataFrame:
+    """One row per payload and slot of that length, in which only the ``first`` delivery can be no resend.
 
-    In a slot of that length only a payload's first delivery can qualify. So a payload that floods the stream
-    shrinks to one row per slot before the shuffle.
+    So a payload that floods the stream shrinks to one row per slot before the shuffle.
     """
-    slots = deliveries.groupBy("digest", slot_start(F.col("arrived_at"), within).alias("slot")).agg(
-        F.min(F.struct("arrived_at", "message_id")).alias("first"), F.max("arrived_at").alias("last_seen")
-    )
-    # What earlier batches saw has no slot, and so sorts first.
-    seen_before = F.lag("last_seen").over(Window.partitionBy("digest").orderBy("slot"))
-    return (
-        union_by_name(slots, recent)
-        .withColumn("pause", F.col("first.arrived_at") - seen_before)
-        .filter(F.isnotnull("slot") & (F.isnull("pause") | (F.col("pause") > F.lit(within))))
-        .select("first.*")
+    first = F.min(F.struct("arrived_at", "message_id"))
+    return deliveries.groupBy("digest", slot_start(F.col("arrived_at"), within).alias("slot")).agg(
+        first.alias("first"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen")
     )
 
 
+def _first_deliveries(sightings: DataFrame, earlier: DataFrame, within: timedelta) -> DataFrame:
+    """``(arrived_at, message_id)`` of the first deliveries whose payload was not seen in the ``within`` before."""
+    known = earlier.select("digest", F.explode(F.array("first_seen", "last_seen")).alias("seen"))
+    firsts = sightings.select("digest", F.col("first_seen").alias("seen"), "first")
+    lasts = sightings.filter("last_seen > first_seen").select("digest", F.col("last_seen").alias("seen"))
+    times = union_by_name(*(rows.withColumn("turn", F.lit(turn)) for turn, rows in enumerate([known, firsts, lasts])))
+    pause = F.col("seen") - F.lag("seen").over(Window.partitionBy("digest").orderBy("seen", "turn"))
+    is_first = F.isnotnull("first") & (F.isnull("pause") | (F.col("pause") > F.lit(within)))
+    return times.withColumn("pause", pause).filter(is_first).select("first.*")
+
+
 def start_resend_filter(job: StreamJob, messages: DataFrame, within: timedelta = HOUR) -> StreamingQuery:
     """Copy messages to the table ``kept``, unless the same bytes came at most ``within`` earlier.
 
-    A dropped message renews that period, which ``dropDuplicatesWithinWatermark`` would not do. The state is
-    one digest for each payload of the last period. Batches must follow the order of arrival.
+    A dropped message renews that period, which ``dropDuplicatesWithinWatermark`` would not do. Each batch adds
+    the digests of its own payloads to the state. A message is never dropped for one that arrived after it, so
+    batches that are out of order can let a resend through, but lose nothing.
     """
-    recent_payloads = job.snapshots("recent_payloads", RECENT_PAYLOADS_SCHEMA)
+
+    def still_recent(sightings: DataFrame) -> DataFrame:
+        return sightings.filter(F.col("last_seen") >= sightings.agg(F.max("last_seen")).scalar() - F.lit(within))
+
+    state = job.change_table("recent_payloads", SIGHTINGS_SCHEMA, still_recent)
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
-        recent = recent_payloads.read(before=batch_id)
-        kept = batch.join(_first_deliveries(batch, recent, within), ["arrived_at", "message_id"], "left_semi")
+        sightings = materialize(_sightings(batch, within))
+        earlier = with_keys_of(state.unmerged(before=batch_id), sightings, ["digest"])
+        kept = batch.join(_first_deliveries(sightings, earlier, within), ["arrived_at", "message_id"], "left_semi")
         job.append(kept.select(messages.columns), job.table_path("kept"), batch_id)
-        seen = batch.select("digest", F.col("arrived_at").alias("last_seen")).unionByName(recent)
-        horizon = batch.agg(F.max("arrived_at")).scalar() - F.lit(within)
-        still_recent = seen.filter(F.col("last_seen") >= horizon).groupBy("digest")
-        recent_payloads.write(still_recent.agg(F.max("last_seen").alias("last_seen")), batch_id)
+        state.write(sightings.select(earlier.columns), batch_id)
 
     return job.for_each_batch(messages.withColumn("digest", F.unhex(F.sha2("payload", 256))), keep_first)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from signalmill.operators.joins import lookup_join, with_keys_of
 from signalmill.operators.ordered import BLOCK, split_into_blocks
 from signalmill.session import materialize
 from signalmill.streaming.job import StreamJob
@@ -82,21 +83,33 @@ def _changes(runs: DataFrame) -> DataFrame:
     )
 
 
+def _latest_runs(runs: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("arrived_at", "record_id", "status", "since", "reports"))
+    return runs.groupBy(*PAIR).agg(latest.alias("latest")).select(*PAIR, "latest.*")
+
+
 def start_status_changes(job: StreamJob, records: DataFrame) -> StreamingQuery:
     """Append to ``changes`` each record whose status differs from its pair's previous record.
 
-    Batches must follow the order of ``arrived_at`` and ``record_id``. Within a batch a busy pair is spread
-    over many tasks, which a per-key state function could not do.
+    A batch reads and writes the runs of its own pairs only. A record that comes after a batch with a later
+    ``arrived_at`` and ``record_id`` of its pair cannot be placed any more, and goes to the table ``late``. Within a
+    batch a busy pair is spread over many tasks, which a per-key state function could not do.
     """
-    unfinished = job.snapshots("unfinished_runs", RUNS_SCHEMA)
+    unfinished = job.change_table("unfinished_runs", RUNS_SCHEMA, _latest_runs)
     reports = records.select(*PAIR, "arrived_at", "record_id", "status").dropna()
+    position = F.struct("arrived_at", "record_id")
 
     def detect(batch: DataFrame, batch_id: int) -> None:
-        runs = _runs(_pieces(batch, unfinished.read(before=batch_id)))
+        carried = materialize(_latest_runs(with_keys_of(unfinished.unmerged(before=batch_id), batch, PAIR)))
+        placed = lookup_join(batch, carried.select(*PAIR, position.alias("reached")), PAIR, "left")
+        is_late = F.coalesce(position < F.col("reached"), F.lit(False))
+        if not (late := placed.filter(is_late).drop("reached")).isEmpty():
+            job.append(late, job.table_path("late"), batch_id)
+        runs = _runs(_pieces(placed.filter(~is_late).drop("reached"), carried))
         job.append(_changes(runs), job.table_path("changes"), batch_id)
         unfinished.write(runs.filter(F.isnull("ended_by")).select(*batch.columns, "first.since", "reports"), batch_id)
 
-    return job.for_each_batch(reports, detect, cache=False)
+    return job.for_each_batch(reports, detect)
 
 
 def read_status_changes(job: StreamJob) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from signalmill.operators.cleaning import clean_records
 from signalmill.operators.kpis import fold_operator_case, gps_precision, merge_status_counts
 from signalmill.sources.messages import decode_json
+from signalmill.sources.snapshots import ChangeTable
 from signalmill.streaming.job import StreamJob
 
 RUNNING_KPIS_SCHEMA = (
@@ -43,31 +44,30 @@ def read_running_kpis(job: StreamJob) -> DataFrame:
     return job.snapshots("running_kpis", RUNNING_KPIS_SCHEMA).read()
 
 
+def _add_up(counts: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("stored_count", "added_count"))
+    return counts.groupBy("postal_code", "status").agg(*totals)
+
+
+def _totals_table(job: StreamJob) -> ChangeTable:
+    return job.change_table("status_totals", STATUS_TOTALS_SCHEMA, _add_up)
+
+
 def start_status_totals(job: StreamJob, messages: DataFrame, stored_counts: DataFrame) -> StreamingQuery:
     """Add the stream's clean records to status totals that start from the counts already in the lake.
 
-    ``stored_counts`` is read on the job's first start only.
+    ``stored_counts`` is read on the job's first start only. A batch writes just its own counts.
     """
-    table = job.snapshots("status_totals", STATUS_TOTALS_SCHEMA)
+    table = _totals_table(job)
     zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
     if not table.versions():
         start = merge_status_counts(stored_counts).withColumnRenamed("status_count", "stored_count")
         table.write(start.withColumn("added_count", zero), BEFORE_FIRST_BATCH)
-
-    def merge(added: DataFrame, batch_id: int) -> None:
-        totals = (
-            added.unionByName(table.read(before=batch_id))
-            .groupBy("postal_code", "status")
-            .agg(F.sum("stored_count").alias("stored_count"), F.sum("added_count").alias("added_count"))
-        )
-        table.write(totals, batch_id)
-
     clean = clean_records(decode_json(messages))
     additions = clean.select("postal_code", "status", zero.alias("stored_count"), one.alias("added_count"))
-    return job.for_each_batch(additions, merge, cache=False)
+    return job.for_each_batch(additions, lambda added, batch_id: table.write(_add_up(added), batch_id), cache=False)
 
 
 def read_status_totals(job: StreamJob) -> DataFrame:
     """The totals as of the last finished batch, with ``status_count`` as the sum of their two parts."""
-    totals = job.snapshots("status_totals", STATUS_TOTALS_SCHEMA).read()
-    return totals.withColumn("status_count", F.col("stored_count") + F.col("added_count"))
+    return _totals_table(job).read().withColumn("status_count", F.col("stored_count") + F.col("added_count"))

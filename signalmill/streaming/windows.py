@@ -6,23 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signalmill.functions.times import (
-    CLOCK_LEAD,
-    HOUR,
-    MINUTE,
-    event_time,
-    from_instant,
-    interval_text,
-    slot_start,
-    to_instant,
-)
+from signalmill.functions.times import CLOCK_LEAD, MINUTE, event_time, interval_text, slot_start
 from signalmill.operators.cleaning import clean_records
 from signalmill.operators.kpis import gps_precision, merge_status_counts, status_counts
 from signalmill.sources.messages import decode_json
 from signalmill.streaming.job import StreamJob
 
-WINDOW_KPIS_SCHEMA = (
-    "window_start TIMESTAMP_NTZ, operator STRING, n BIGINT, avg_signal_strength DOUBLE, avg_gps_precision DOUBLE"
+WINDOW_SUMS_SCHEMA = (
+    "window_start TIMESTAMP_NTZ, operator STRING, n BIGINT, signal_sum DOUBLE, gps_fixes BIGINT, "
+    "gps_precision_sum DOUBLE"
 )
 SLIDING_COUNTS_SCHEMA = "window_start TIMESTAMP_NTZ, postal_code STRING, status STRING, status_count BIGINT"
 
@@ -30,7 +22,7 @@ SLIDING_COUNTS_SCHEMA = "window_start TIMESTAMP_NTZ, postal_code STRING, status
 def is_on_time(max_delay: timedelta) -> Column:
     """Whether a record's handset time is known and plausible beside its own arrival. Never null.
 
-    Judging each record by itself keeps a clock that is set to 2036 from dragging a watermark along.
+    Judging each record by itself keeps a clock that is set to 2036 from making all others look late.
     """
     arrived = F.col("arrived_at")
     plausible = event_time(F.col("timestamp")).between(arrived - F.lit(max_delay), arrived + F.lit(CLOCK_LEAD))
@@ -38,49 +30,40 @@ def is_on_time(max_delay: timedelta) -> Column:
 
 
 def start_window_kpis(
-    job: StreamJob,
-    records: DataFrame,
-    length: timedelta = 5 * MINUTE,
-    max_delay: timedelta = 10 * MINUTE,
-    disorder: timedelta = HOUR,
-) -> list[StreamingQuery]:
+    job: StreamJob, records: DataFrame, length: timedelta = 5 * MINUTE, max_delay: timedelta = 10 * MINUTE
+) -> StreamingQuery:
     """Keep carrier KPIs per window of handset time, and set other clean records aside in ``off_time``.
 
-    A window is written whenever it changes, so it is visible long before the watermark closes it. That happens
-    only once no on-time record can follow, provided the source is never more than ``disorder`` out of order.
+    Each batch appends its own counts and sums to ``windows``. There is no state and no watermark, so every clean
+    record reaches one of the two tables in whatever order the batches come.
     """
-    clean, on_time = clean_records(records), is_on_time(max_delay)
-    windows = (
-        clean.filter(on_time)
-        .withColumn("measured_at", to_instant(event_time(F.col("timestamp"))))
-        .withWatermark("measured_at", interval_text(CLOCK_LEAD + max_delay + disorder))
-        .groupBy(F.window("measured_at", interval_text(length)), "operator")
-        .agg(
+    on_time = is_on_time(max_delay)
+    window_start = slot_start(event_time(F.col("timestamp")), length).alias("window_start")
+
+    def append_shares(batch: DataFrame, batch_id: int) -> None:
+        shares = batch.filter(on_time).groupBy(window_start, "operator")
+        sums = shares.agg(
             F.count("*").alias("n"),
-            F.avg("signal").alias("avg_signal_strength"),
-            F.avg(gps_precision()).alias("avg_gps_precision"),
+            F.sum("signal").alias("signal_sum"),
+            F.count(gps_precision()).alias("gps_fixes"),
+            F.sum(gps_precision()).alias("gps_precision_sum"),
         )
-        .withColumn("window_start", from_instant(F.col("window.start")))
-        .drop("window")
-    )
-
-    def write_revisions(changed: DataFrame, batch_id: int) -> None:
-        job.append(changed, job.table_path("windows"), batch_id)
+        job.append(sums, job.table_path("windows"), batch_id)
+        job.append(batch.filter(~on_time), job.table_path("off_time"), batch_id)
 
-    return [
-        job.for_each_batch(windows, write_revisions, mode="update"),
-        job.to_table(clean.filter(~on_time), "off_time"),
-    ]
+    return job.for_each_batch(clean_records(records), append_shares)
 
 
 def read_window_kpis(job: StreamJob) -> DataFrame:
-    """The latest revision of every window, which is the one that covers the most records."""
-    latest = F.max(F.struct("n", "avg_signal_strength", "avg_gps_precision"))
+    """One row per window and carrier, with the means over all its batches."""
     return (
-        job.read("windows", WINDOW_KPIS_SCHEMA)
+        job.read("windows", WINDOW_SUMS_SCHEMA)
         .groupBy("window_start", "operator")
-        .agg(latest.alias("latest"))
-        .select("window_start", "operator", "latest.*")
+        .agg(
+            F.sum("n").alias("n"),
+            (F.sum("signal_sum") / F.sum("n")).alias("avg_signal_strength"),
+            F.try_divide(F.sum("gps_precision_sum"), F.sum("gps_fixes")).alias("avg_gps_precision"),
+        )
     )
 
 

@@ -28,6 +28,8 @@ def test_logs_can_be_taken_to_a_maintained_lake(spark, tmp_path, command):
     command("backfill --table ~/lake/network-status --measurements ~/archive --since 2024-03-10 --until 2024-03-11")
     command("retain --table ~/lake/network-status --daily ~/daily --cutoff 2024-03-11")
     command("dashboard --lake ~/lake --table network-status --x status --y status_count --folder ~/page")
+    command("redrive --dead-letters ~/work/none/dead_letters --lake ~/lake")
+    command("kpi-page --lake ~/lake --folder ~/kpis")
     command("--output ~/tables inventory --lake ~/lake")
     try:
         command("sql --lake ~/lake --database cli --folder ~/answer --statement 'SELECT sum(n) AS n FROM kpi_operator'")
@@ -47,6 +49,12 @@ def test_monitors_run_on_a_watched_folder(spark, tmp_path, command, kind, rows):
     assert spark.read.parquet(str(tmp_path / "results")).count() == rows
 
 
+def test_a_query_writes_its_table_where_it_is_told(spark, tmp_path, command):
+    measurements(spark, {}, {"signal": None}).write.parquet(str(tmp_path / "measurements.parquet"))
+    command("query clean_measurements --data ~ --folder ~/clean")
+    assert_rows(spark.read.parquet(str(tmp_path / "clean")), measurements(spark, {}))
+
+
 def test_a_query_is_shown_unless_it_is_stored(data_dir, command, capsys):
     command(f"query lake_inventory --data {data_dir}")
     assert "kpi-operator" in capsys.readouterr().out

@@ -13,7 +13,7 @@ from signalmill.sources.csv_logs import csv_scan, read_numbered_lines
 from signalmill.sources.messages import decode_json
 from signalmill.sources.topics import FolderTopic
 from tests.building import HEADER, SMALL_LOG, at, measurements, messages, write_log
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -47,6 +47,24 @@ def test_logs_with_further_columns_publish_the_same_messages(spark, tmp_path, to
     assert_rows(topic.read(spark).select("message_key", "payload"), publishing.to_messages(usual))
 
 
+def test_the_records_of_a_file_that_lacks_a_column_are_reported(spark, tmp_path, topic):
+    write_log(tmp_path / "logs/lacking", [HEADER.replace("precission", "accuracy"), SMALL_LOG[1]])
+    write_log(tmp_path / "logs/undescribed", [HEADER.removesuffix(",description"), "t,beta,4G,gps,STILL,1,NA,4,up"])
+    skipped = publishing.publish_logs(spark, str(tmp_path / "logs"), topic, str(tmp_path / "skipped"), ["NA"])
+    assert_rows(by_file_name(skipped, "file_id").select("file_id", "reason"), [("lacking", "missing_column")])
+    report = publishing.publish_until_first_error(read_numbered_lines(spark, str(tmp_path / "logs")), topic, ["NA"])
+    assert_rows(by_file_name(report, "file_id"), [("lacking", 0, 0, 1, 2), ("undescribed", 1, 0, 0, None)])
+    assert_rows(decode_json(topic.read(spark)).select("operator", "signal"), [("beta", None)] * 2)
+
+
+def test_the_publishers_send_from_the_one_parsed_copy(spark, tmp_path, topic, monkeypatch):
+    plans, path = [], write_log(tmp_path / "log.csv", SMALL_LOG)
+    monkeypatch.setattr(FolderTopic, "send", lambda _, sent: plans.append(plan_of(sent)))
+    publishing.publish_logs(spark, path, topic, str(tmp_path / "skipped"))
+    plans.append(plan_of(publishing.publish_until_first_error(read_numbered_lines(spark, path), topic)))
+    assert len(plans) == 3 and not any("from_csv" in plan for plan in plans)
+
+
 def test_publishing_raises_on_missing_input_and_on_a_failed_send(spark, tmp_path, topic):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         publishing.publish_logs(spark, str(tmp_path / "absent"), topic, str(tmp_path / "skipped"))
@@ -85,6 +103,12 @@ def test_inferred_scan_takes_the_narrowest_type_that_fits(spark, tmp_path):
     assert_rows(typed.select("postal_code", "signal", "precission"), [(8001, 7.0, float("nan")), (2, 10.0, 2.0)])
 
 
+def test_stray_text_in_a_column_of_numbers_is_rescued(spark, tmp_path):
+    path = write_log(tmp_path / "log.csv", [f"t,a,,,,,{signal}" for signal in ("1", "2", "3", "weak", "NA")])
+    typed = column_types.csv_scan_inferred(spark, path, ["NA"], stray_share=0.25).select("signal", "rescued")
+    assert_rows(typed, [(1, None), (2, None), (3, None), (None, '{"signal":"weak"}'), (None, None)])
+
+
 def test_first_arrivals_tell_resends_from_other_readings(spark):
     nan = {"signal": float("nan")}
     rows = measurements(

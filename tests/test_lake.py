@@ -4,6 +4,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from signalmill.lake import backfill, compaction, history, listing, retention
@@ -88,6 +89,21 @@ def test_compaction_leaves_a_folder_that_gains_a_file_meanwhile(spark, table, ad
     assert parquet_scan_recursive(spark, table).count() == 3
 
 
+@pytest.mark.parametrize("fatal_move", [None, 2, 3])
+def test_stray_files_do_not_block_compaction_and_stay(spark, table, add_batch, interrupted_at_move, fatal_move):
+    add_batch(0)
+    add_batch(1)
+    folder = Path(table) / "year=2024/month=03/day=10/hour=02"
+    (folder / "upload.tmp").write_text("not data")
+    (folder / "empty.parquet").touch()
+    if fatal_move:
+        with interrupted_at_move(fatal_move):
+            compaction.compact_table(spark, table)
+    compaction.compact_table(spark, table)
+    assert len(data_files(table)) == 1 and (folder / "upload.tmp").read_text() == "not data"
+    assert_rows(read_hourly(spark, table, STATUS_TABLE_SCHEMA).select("written_at"), [(at(0),), (at(1),)])
+
+
 def test_backfill_replaces_only_hours_with_clean_rows(spark, table, add_batch):
     add_batch(0, 1, 60, 180)
     untouched = {file for file in data_files(table) if "hour=02" not in file}
@@ -104,7 +120,7 @@ def test_backfill_replaces_only_hours_with_clean_rows(spark, table, add_batch):
         backfill.backfill_status_hours(archive, table, at(30), at(180))
 
 
-@pytest.mark.parametrize("fatal_move", [3, 4, 5, 6])
+@pytest.mark.parametrize("fatal_move", [3, 4, 5, 6, 7])
 def test_retention_counts_each_row_once_despite_interruption_and_late_rows(
     spark, tmp_path, table, add_batch, interrupted_at_move, fatal_move
 ):
@@ -123,6 +139,31 @@ def test_retention_counts_each_row_once_despite_interruption_and_late_rows(
     assert data_files(table) == newer
 
 
+def test_a_file_that_lands_during_retention_is_counted_by_the_next_run(spark, tmp_path, table, add_batch, monkeypatch):
+    daily, condense = str(tmp_path / "daily"), retention._condense
+    add_batch(0)
+    with monkeypatch.context() as patch:
+        patch.setattr(retention, "_condense", lambda *arguments: (condense(*arguments), add_batch(*[5] * 100)))
+        retention.apply_retention(spark, table, daily, date(2024, 3, 12))
+    assert_rows(retention.tier_summary(spark, table, daily)[["tier", "status_count"]], [("daily", 1), ("hourly", 100)])
+    retention.apply_retention(spark, table, daily, date(2024, 3, 12))
+    assert_rows(retention.tier_summary(spark, table, daily)[["tier", "status_count"]], [("daily", 101)])
+
+
+def test_means_without_counts_are_never_dropped_from_a_roll_up(spark, table):
+    old = [(at(-60), "alpha", "08001", 50.0), (at(-60), "alpha", "08001", float("inf")), (at(0), "beta", "08001", 7.0)]
+    old_schema = "written_at TIMESTAMP_NTZ, operator STRING, postal_code STRING, avg_signal_strength DOUBLE"
+    write_hourly(spark.createDataFrame(old, old_schema), table)
+    history.write_kpi_history(measurements(spark, {"signal": 10.0}), table)
+    with pytest.raises(SparkRuntimeException, match="without counts"):
+        history.roll_up_kpis(spark, table).collect()
+    assert_rows(
+        history.roll_up_mixed_kpis(spark, table).drop("postal_code"),
+        [("alpha", 2, 50.0, None, 1, 10.0, 4.0), ("beta", 1, 7.0, None, 0, None, None)],
+    )
+    assert_rows(history.roll_up_mixed_kpis(spark, table, until=at(0))[["operator", "old_rows", "n"]], [("alpha", 2, 0)])
+
+
 def test_rows_stored_without_a_time_take_their_folders(spark, table):
     spark.createDataFrame([("08001", "up", 1)], "postal_code STRING, status STRING, status_count BIGINT").write.parquet(
         f"{table}/year=2024/month=03/day=10/hour=02"

@@ -4,12 +4,13 @@ import pytest
 from pyspark.errors import ParseException
 
 from signalmill.plans import analyst_sql
-from signalmill.plans.dashboard import refresh_dashboard
+from signalmill.plans.dashboard import refresh_all_dashboards, refresh_dashboard
 from signalmill.plans.end_to_end import run_end_to_end
 from signalmill.plans.exploration import explore_logs
+from signalmill.plans.kpi_page import refresh_kpi_page
 from signalmill.sources.parquet_tree import NoDataError
 from tests.building import HEADER, SMALL_LOG, measurements, write_log
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 
 
 def test_exploration_profiles_the_text_before_it_converts_it(spark, tmp_path, caplog):
@@ -77,6 +78,48 @@ def test_the_dashboard_reports_a_table_without_data(spark, tmp_path, table):
         refresh_dashboard(spark, str(tmp_path), table, "x", "y")
 
 
+def test_no_panel_scans_the_lake_again(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "t"))
+    panels = [rows for rows in vars(refresh_dashboard(spark, str(tmp_path), "t")).values() if rows is not None]
+    assert len(panels) == 8 and not any("Scan parquet" in plan_of(rows) for rows in panels)
+
+
+def test_every_table_gets_the_panels_that_it_can_have(spark, tmp_path):
+    texts = spark.createDataFrame([("b", None), ("a", None), ("b", None), ("a", None)], "word STRING, void STRING")
+    texts.write.parquet(str(tmp_path / "lake/texts"))
+    texts.limit(0).write.parquet(str(tmp_path / "lake/rowless"))
+    figures = refresh_all_dashboards(spark, str(tmp_path / "lake"), str(tmp_path / "pages"), {"texts": ("word", "word")})
+    described = {"word": [(4.0, None), (2.0, None), (2.0, "a")], "void": [(0.0, None), (0.0, None), (None, None)]}
+    expected = [
+        ("texts", "describe", label, statistic, *figure)
+        for label in described
+        for statistic, figure in zip(["count", "unique", "freq"], described[label])
+    ]
+    expected += [("texts", "overview", None, "rows", 4.0, None), ("texts", "overview", None, "columns", 2.0, None)]
+    expected += [("texts", "notice", None, "no_chart", None, None), ("rowless", "notice", None, "no_data", None, None)]
+    assert_rows(figures, expected)
+    assert "needs numbers in word" in spark.read.parquet(str(tmp_path / "pages/texts/notice")).first().reason
+    assert spark.read.parquet(str(tmp_path / "pages/texts/last_rows")).count() == 4
+
+
+def test_the_kpi_page_copes_with_an_absent_column_and_table(spark, tmp_path):
+    means = [("alpha", level) for level in (1.0, 2.0, 6.0, float("nan"))] + [("beta", 5.0), ("gamma", float("inf"))]
+    rows = spark.createDataFrame(means, "operator STRING, avg_signal_strength DOUBLE")
+    rows.coalesce(1).write.parquet(str(tmp_path / "lake/kpi-operator/any/depth"))
+    page = refresh_kpi_page(spark, str(tmp_path / "lake")).write(str(tmp_path / "page"))
+    assert_rows(page.signal_table, [("alpha", 3.0), ("beta", 5.0)])
+    assert_rows(page.figures().select("category", "stored_rows"), [("alpha", 3), ("beta", 1)])
+    assert_rows(page.first_operator_rows, [(place, *row) for place, row in enumerate(means[:5], 1)])
+    assert page.precision_table.isEmpty() and page.status_table.isEmpty()
+
+
+def test_an_answer_keeps_its_order(spark, tmp_path, many_blocks):
+    statement = "SELECT id, repeat(';--', id) AS filler FROM range(200) ORDER BY id % 7, id DESC; -- a note"
+    answer = analyst_sql.run_statement(spark, statement, str(tmp_path / "answer"))
+    assert len(answer.inputFiles()) > 1
+    assert [row.id for row in answer.collect()] == sorted(range(200), key=lambda number: (number % 7, -number))
+
+
 def test_an_analyst_may_query_but_not_change_tables(spark, tmp_path):
     analyst_sql.register_measurements(measurements(spark, {}, {"signal": float("nan")}))
     answer = analyst_sql.run_statement(spark, f"{analyst_sql.MEAN_SIGNAL_PER_CARRIER};", str(tmp_path / "answer"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from signalmill.schemas import RECORD_FIELDS, STATUS_TABLE_SCHEMA
 from signalmill.session import settings
-from signalmill.sources import catalog, csv_logs, hourly, parquet_tree, snapshots
+from signalmill.sources import catalog, csv_logs, hourly, parquet_tree, snapshots, storage
 from signalmill.sources.messages import decode_json, encode_json
 from signalmill.sources.storage import Folder, OutputFolder
 from signalmill.sources.topics import FolderTopic, KafkaTopic, open_topic
@@ -57,11 +57,26 @@ def test_the_header_is_found_in_a_file_that_is_split_over_tasks(spark, tmp_path)
         assert_rows(csv_logs.csv_scan(spark, path).groupBy("lat", "operator").count(), [("41.4", "alpha", 200)])
 
 
-def test_a_header_may_be_absent_but_not_incomplete(spark, tmp_path):
-    bare = write_log(tmp_path / "bare.csv", ["t,alpha,4G,network"])
-    assert_rows(csv_logs.csv_scan(spark, bare).select("operator", "provider"), [("alpha", "network")])
-    with pytest.raises(ValueError, match="precission"):
-        csv_logs.csv_scan(spark, write_log(tmp_path / "odd.csv", [HEADER.replace("precission", "precision")]))
+def test_each_file_is_read_by_its_own_header_or_else_the_declared_one(spark, tmp_path):
+    # The cut header is made up for the test.
+    files = {
+        "usual": [HEADER, "t,a,4G,gps,STILL,1,7,900,up,ok"],
+        "swapped": [HEADER.replace("signal,precission", "precission,signal"), "t,b,4G,gps,STILL,1,900,7,up,ok"] * 2,
+        "bare": ["t,c,4G,network,STILL,1,7,900,up,signal"],
+        "cut": [HEADER[:55], "t,d,4G,gps,STILL,1,7,900,up,ok"],
+        "narrow": ["\ufeffsignal,operator,hour", "7,e,t"],
+    }
+    for name, lines in files.items():
+        write_log(tmp_path / name, lines)
+    expected = [*((name, "7", "900") for name in "abbcd"), ("operator", "sig", None), ("e", "7", None)]
+    assert_rows(csv_logs.csv_scan(spark, str(tmp_path)).select("operator", "signal", "precission"), expected)
+
+
+def test_any_number_of_surplus_fields_is_dropped(spark, tmp_path):
+    # The overlong lines are made up for the test.
+    commas = "," * 21_000
+    log = csv_logs.csv_scan(spark, write_log(tmp_path / "log.csv", [f'1,"a,""b"{commas}', f'2,"{commas}"']))
+    assert_rows(log.select("hour", "operator", "description"), [("1", 'a,"b', None), ("2", commas, None)])
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_path):
@@ -95,6 +110,12 @@ def test_decoding_odd_payloads(spark):
     assert_rows(decoded.select("payload", "status", "signal", "malformed"), expected)
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    body = b'{"timestamp":1735689600.0,"postal_code" : 4471.50 ,"status":-1E3,"network":"\\"status\\":1.0,"}'
+    decoded = decode_json(messages(spark, {"payload": body})).select("timestamp", "postal_code", "status", "network")
+    assert_rows(decoded, [("1735689600.0", "4471.50", "-1E3", '"status":1.0,')])
+
+
 def test_records_survive_the_trip_through_a_topic(spark, tmp_path):
     awkward = {"operator": ' "\xe9"\\\n', "signal": 0.1, "precision": None, "postal_code": "00001", "network": None}
     records = measurements(spark, {}, {}, awkward).select(*RECORD_FIELDS)
@@ -156,11 +177,12 @@ def test_append_once_completes_an_interrupted_append_without_repeats(spark, tmp_
     assert_rows(spark.read.parquet(str(tmp_path)), spark.range(9))
 
 
-def test_a_folder_releases_only_what_it_wrote_itself(spark, tmp_path):
+def test_a_run_releases_only_what_it_wrote_itself(spark, tmp_path, monkeypatch):
     OutputFolder(spark, str(tmp_path)).write_once("earlier", spark.range(1).write.parquet)
+    monkeypatch.setattr(storage, "_own_attempts", {})
     folder = OutputFolder(spark, str(tmp_path))
     for name in ("earlier", "own"):
-        folder.write_once(name, spark.range(1).write.parquet)
+        OutputFolder(spark, str(tmp_path)).write_once(name, spark.range(1).write.parquet)
         folder.release(name)
     assert list(folder.finished_writes()) == ["earlier"]
     assert len(folder.subfolders("_writes")) == 1
@@ -176,6 +198,17 @@ def test_a_snapshot_version_is_written_once(spark, tmp_path, monkeypatch):
     assert table.versions() == [9, 14]
 
 
+def test_changes_are_folded_now_and_then_and_old_ones_released(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "CHANGES_PER_FOLD", 2)
+    table = snapshots.ChangeTable(spark, str(tmp_path), "id BIGINT", lambda rows: rows.agg(F.sum("id").alias("id")))
+    for version in [0, 1, 1, 2, 3, 4, 5, 5, 6]:
+        table.write(spark.range(10**version, 10**version + 1), version)
+        assert table.read().first().id == int("1" * (version + 1))
+    assert_rows(table.unmerged(), [(111_111,), (1_000_000,)])
+    assert_rows(table.unmerged(before=5), [(1111,), (10_000,)])
+    assert table.versions() == [4, 5, 6] and len(list((tmp_path / "folds/_writes").iterdir())) == 2
+
+
 @pytest.fixture
 def mixed_tree(tmp_path):
     root = tmp_path / "odd [name] \xe9 100%"
@@ -193,6 +226,13 @@ def test_files_of_different_layouts_load_as_one_table(spark, mixed_tree):
     assert loaded.skipped.isEmpty()
 
 
+def test_only_work_folders_hide_their_data(spark, tmp_path):
+    for number, folder in enumerate(["new", "_old", "deep/_older/_oldest", "_writes/staged", "new/_rewrites/run"]):
+        write_parquet(tmp_path / folder / "a.parquet", n=[number])
+    assert_rows(parquet_tree.load_parquet_tree(spark, str(tmp_path)).rows, zip(range(3)))
+    assert_rows(parquet_tree.parquet_scan_recursive(spark, str(tmp_path)), zip(range(3)))
+
+
 def test_damaged_files_fail_the_load_unless_skipped(spark, mixed_tree):
     # Made-up damage: an empty file, text, and a file with a sound footer but garbled pages.
     (mixed_tree / "empty.parquet").touch()
@@ -232,6 +272,20 @@ def test_a_second_crawl_finds_new_folders_and_columns(spark, tmp_path):
     assert data_files(tmp_path) == files
 
 
+def test_a_second_crawl_opens_only_new_files(spark, tmp_path):
+    day = tmp_path / "table/year=2024/month=03/day=10"
+    write_parquet(day / "hour=02/a.parquet", first=[1])
+    catalog.crawl_lake(spark, str(tmp_path), "incremental")
+    # Made-up damage, which only a crawl that opens the old file again would meet.
+    (day / "hour=02/a.parquet").write_text("damaged")
+    write_parquet(day / "hour=02/b.parquet", in_old_folder=[1])
+    write_parquet(day / "hour=03/c.parquet", with_old_stamp=[1])
+    for file in ("hour=02/a.parquet", "hour=03/c.parquet"):
+        os.utime(day / file, (1e9, 1e9))
+    catalog.crawl_lake(spark, str(tmp_path), "incremental")
+    assert spark.table("incremental.table").columns[:3] == ["first", "in_old_folder", "with_old_stamp"]
+
+
 def test_a_lake_may_be_named_by_a_relative_path(spark, tmp_path):
     write_parquet(tmp_path / "a lak\xe9/table/year=2024/month=03/day=10/hour=02/a.parquet", n=[1])
     for root in (os.path.relpath(tmp_path / "a lak\xe9"), str(tmp_path / "a lak\xe9")):
@@ -239,12 +293,14 @@ def test_a_lake_may_be_named_by_a_relative_path(spark, tmp_path):
         assert spark.table("relative.table").count() == 1
 
 
-def test_a_foreign_file_fails_only_the_queries_that_reach_its_folder(spark, tmp_path):
+def test_a_crawl_reports_a_foreign_file_which_fails_only_sql_on_its_folder(spark, tmp_path, caplog):
     day = tmp_path / "table/year=2024/month=03/day=10"
     for hour in ("02", "03"):
         write_parquet(day / f"hour={hour}/a.parquet", n=[1])
     (day / "hour=02/upload.tmp").write_text("not data")
     catalog.crawl_lake(spark, str(tmp_path), "littered")
+    assert "hour=02 holds files that are not Parquet" in caplog.text and "hour=03" not in caplog.text
+    assert hourly.read_hourly(spark, str(tmp_path / "table"), STATUS_TABLE_SCHEMA).count() == 2
     assert spark.table("littered.table").filter("hour = 3").count() == 1
     with pytest.raises(Py4JJavaError, match="upload.tmp"):
         spark.table("littered.table").collect()

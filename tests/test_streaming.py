@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from signalmill.schemas import STATUS_TABLE
-from signalmill.sources.snapshots import SnapshotTable
+from signalmill.sources.snapshots import ChangeTable, SnapshotTable
 from signalmill.sources.tables import read_table
 from signalmill.sources.topics import FolderTopic
 from signalmill.streaming import (
@@ -21,6 +21,7 @@ from signalmill.streaming import (
     intake,
     kpi_job,
     queries,
+    redrive,
     resends,
     status_changes,
     totals,
@@ -92,6 +93,15 @@ def test_batch_borders_restarts_and_failures_change_nothing(spark, rough_dir, ru
     assert_matches_sql(read(run(start, batches[4])).drop("payload"), getattr(duckdb_sql, name.upper()), rough_dir)
 
 
+@pytest.mark.parametrize("name", ["stream_batch_audit", "stream_five_minute_kpis"])
+def test_the_order_of_delivery_changes_nothing(spark, rough_dir, run, name):
+    table, start, read = STATEFUL_JOBS[name]
+    source = read_table(spark, rough_dir, table)
+    for part in range(3):
+        job = run(start, source.filter(f"pmod(hash(*), 3) = {part}"))
+    assert_matches_sql(read(job), getattr(duckdb_sql, name.upper()), rough_dir)
+
+
 def test_a_failure_between_the_two_tables_loses_and_repeats_nothing(spark, run, lake, monkeypatch):
     start, append_hourly = partial(kpi_job.start_kpi_job, lake_root=lake), StreamJob.append_hourly
 
@@ -159,7 +169,22 @@ def test_the_live_job_keeps_running_and_files_by_the_wall_clock(spark, tmp_path,
 
 def test_the_trial_of_the_live_job_covers_every_clean_message(spark, tables):
     _, batches = run_sql(f"SELECT table_name, sum(n) FROM ({duckdb_sql.STREAM_KPIS_TO_LAKE}) GROUP BY ALL", tables)
-    assert_rows(queries.live_broker_kpi_feed(spark, tables).groupBy("table_name").sum("n"), batches)
+    live = queries.live_broker_kpi_feed(spark, tables, interval=timedelta(seconds=0.2))
+    assert_rows(live.groupBy("table_name").sum("n"), batches)
+
+
+def test_a_backlog_is_paced_and_read_whole_however_old_its_files(spark, tmp_path, lake):
+    topic = FolderTopic(str(tmp_path / "stream_messages.parquet"), batch_bytes=1)
+    for stamps in ([2e9, 2e9 + 1], [1e9]):
+        for stamp in stamps:
+            known = data_files(topic.path)
+            topic.send(messages(spark, {}))
+            for file in data_files(topic.path) - known:
+                os.utime(f"{topic.path}/{file}", (stamp, stamp))
+        kpi_job.run_kpi_job(spark, "kpis", topic, lake, str(tmp_path), interval=None)
+    assert_rows(kpi_job.read_operator_table(spark, lake).select("n"), [(1,)] * 3)
+    live = queries.live_broker_kpi_feed(spark, str(tmp_path), timedelta(seconds=0.2), batch_bytes=1)
+    assert_rows(live.groupBy("table_name").sum("n").drop("table_name"), [(3,), (3,)])
 
 
 def test_the_watcher_publishes_each_file_once(spark, tmp_path, new_job):
@@ -185,6 +210,51 @@ def test_every_message_is_accepted_or_kept_as_a_dead_letter(spark, run):
     assert_rows(job.read("accepted", "message_id BIGINT"), [(1,), (5,)])
 
 
+@pytest.mark.parametrize("failing", [None, "append_hourly", "append"])
+def test_a_redrive_recovers_each_repairable_letter_once(spark, run, lake, monkeypatch, failing):
+    # The spoilt payloads are made up for the test.
+    misspelt = payload(signal="1.1e1").replace(b'"operator"', b'"Operator"').replace(b"precision", b"precission")
+    repairable = [b" [%s ]" % payload(), b"[%s]" % misspelt, payload(precision="10")]
+    hopeless = [b"[%s,%s]" % (payload(), payload()), payload(operator=None, Operator="a"), payload(signal=" 7"), b"\xff"]
+    run(partial(kpi_job.start_kpi_job, lake_root=lake, clock="arrival-hour"), messages(spark, {}), name="kpis")
+    job = run(intake.start_dead_letters, messages(spark, *({"payload": body} for body in repairable + hopeless)))
+    letters = job.table_path("dead_letters")
+    if failing:
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(StreamJob, failing, failing_after(getattr(StreamJob, failing)))
+            redrive.redrive_dead_letters(spark, letters, lake)
+    redrive.redrive_dead_letters(spark, letters, lake)
+    files = data_files(lake), data_files(letters)
+    redrive.redrive_dead_letters(spark, letters, lake)
+    assert (data_files(lake), data_files(letters)) == files
+    assert_rows(redrive.redrive_report(spark, letters, lake), [(at(0), 3, 4, 4, 4, 17.75, 5.5)])
+    assert_rows(intake.read_dead_letters(job).select("payload"), zip(hopeless))
+
+
+def test_a_message_is_no_resend_of_one_that_arrived_after_it(spark, run):
+    for message_id, minute in enumerate([180, 0, 30, 200]):
+        job = run(resends.start_resend_filter, messages(spark, {"arrived_at": at(minute)}, first_id=message_id))
+    assert_rows(resends.read_kept_messages(job).select("message_id"), [(0,), (1,)])
+
+
+def test_a_batch_writes_only_the_state_of_its_own_pairs_and_sets_late_records_aside(spark, run):
+    codes = ({"postal_code": str(code), "arrived_at": at(10)} for code in range(50))
+    run(status_changes.start_status_changes, measurements(spark, *codes))
+    late, change = ({"postal_code": "7", "arrived_at": at(minute), "status": "down"} for minute in (5, 15))
+    job = run(status_changes.start_status_changes, measurements(spark, late, change))
+    assert_rows(job.read("late", "arrived_at TIMESTAMP_NTZ"), [(at(5),)])
+    assert_rows(status_changes.read_status_changes(job).select("arrived_at", "old_since"), [(at(15), at(10))])
+    assert spark.read.parquet(job.table_path("unfinished_runs/changes/_writes/1.*")).count() == 1
+
+
+def test_a_report_for_a_closed_incident_is_set_aside(spark, run):
+    for minute in (0, 300, 10):
+        report = {"status": "down", "timestamp": str(at(minute)), "arrived_at": at(minute)}
+        job = run(incidents.start_incidents, measurements(spark, report))
+    assert_rows(incidents.read_incidents(job).select("first_report"), [(at(0),), (at(300),)])
+    assert_rows(job.read("late", "measured_at TIMESTAMP_NTZ"), [(at(10),)])
+
+
 def test_a_dropped_resend_renews_the_period(spark, run):
     for message_id, minute in enumerate([0, 60, 120, 180.01]):
         job = run(resends.start_resend_filter, messages(spark, {"arrived_at": at(minute)}, first_id=message_id))
@@ -196,7 +266,7 @@ def test_a_redone_batch_is_added_to_the_totals_once(spark, run, monkeypatch):
     start = partial(totals.start_status_totals, stored_counts=stored)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         run(start, messages(spark, {}))
-        patch.setattr(SnapshotTable, "write", failing_after(SnapshotTable.write))
+        patch.setattr(ChangeTable, "write", failing_after(ChangeTable.write))
         run(start, messages(spark, {}, {"payload": payload(status="down")}))
     job = run(start, messages(spark))
     assert_rows(totals.read_status_totals(job), [("08001", "up", 10, 2, 12), ("08001", "down", 0, 1, 1)])
