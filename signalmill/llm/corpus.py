@@ -4,6 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.operators.joins import Lookup
+from signalmill.operators.reshape import union_by_name
+
+# Ids are folded into a bitmap of this many bits, 128 MiB at most, in Spark's own chunks of 4 KiB.
+ID_BITMAP_BITS = 2**30
 
 
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
@@ -36,6 +40,24 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_row_per_document(texts)
 
 
+def join_by_id(docs: DataFrame, lookup: Lookup, how: str) -> DataFrame:
+    """Join documents on ``doc_id`` to a table about some of them, without shuffling the texts of all the others.
+
+    A table that is too large to broadcast is stood in for by a bitmap of its ids, and only the documents whose bit is
+    set are shuffled. ``how`` is inner, left, left_semi or left_anti.
+    """
+    if lookup.fits_in_memory:
+        return docs.join(lookup.hinted(), "doc_id", how)
+    slot = F.pmod(F.col("doc_id").cast("long"), F.lit(ID_BITMAP_BITS)) + 1
+    chunk, bit = F.bitmap_bucket_number(slot).alias("chunk"), F.bitmap_bit_position(slot)
+    bitmaps = lookup.table.groupBy(chunk).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    marked = docs.select("doc_id", chunk, F.struct("*").alias("row")).join(F.broadcast(bitmaps), "chunk", "left")
+    byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(bit, 3).cast("int") + 1, 1)), 16, 10).cast("int")
+    is_set = F.getbit(byte, (bit % 8).cast("int")).eqNullSafe(1)
+    joined = marked.filter(is_set).select("row.*").join(lookup.hinted(), "doc_id", how)
+    return union_by_name(joined, marked.filter(~is_set).select("row.*")) if how in ("left", "left_anti") else joined
+
+
 def text_volume(texts: DataFrame, bytes_per_row: int = 0) -> int:
     """The size of all texts in bytes, plus an allowance for each row."""
     return texts.agg(F.sum(F.octet_length("text") + bytes_per_row)).first()[0] or 0

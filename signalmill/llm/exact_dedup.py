@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.llm import golomb
-from signalmill.llm.corpus import collapse_white_space, texts_by_id
+from signalmill.llm.corpus import collapse_white_space, join_by_id, texts_by_id
 from signalmill.llm.ragged import offsets_of, run_offsets, to_lists
 from signalmill.llm.workers import Columns, map_groups, map_partitions, shuffle_partitions
 from signalmill.operators.joins import Lookup, salted_join
@@ -87,8 +87,8 @@ def exact_duplicates(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
     """
     texts, normalised = texts_by_id(docs), collapse_white_space(F.col("text"))
     digests = materialize(texts.select("doc_id", F.sha2(normalised, 256).alias("text_sha256")))
-    suspect_ids = Lookup(find_suspects(digests, spare_bits)).hinted()
-    suspects = materialize(texts.join(suspect_ids, "doc_id", "left_semi").withColumn("text", normalised))
+    suspect_ids = Lookup(find_suspects(digests, spare_bits))
+    suspects = materialize(join_by_id(texts, suspect_ids, "left_semi").withColumn("text", normalised))
     groups = suspects.groupBy("text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     copies = salted_join(suspects, materialize(groups.filter(F.col("group_size") > 1)), ["text"]).drop("text")
     keep_id = F.coalesce("keep_id", "doc_id")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.llm.corpus import texts_by_id
+from signalmill.llm.corpus import join_by_id, texts_by_id
 from signalmill.operators.joins import Lookup, lookup_join
 from signalmill.session import materialize
 
@@ -84,11 +84,22 @@ class Narrowing:
         return spans
 
 
+def _split(texts: DataFrame) -> DataFrame:
+    """Add ``lines``. Behind a generator a text is split once, not again for each line that is picked from it."""
+    return texts.withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    return lines.select(F.struct("doc_id", "line_no").alias("place"), "line", F.length("line").alias("length"))
+
+
 def _lines(texts: DataFrame) -> DataFrame:
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.filter(F.col("line").rlike(r"\S")).select(
-        F.struct("doc_id", "line_no").alias("place"), "line", F.length("line").alias("length")
-    )
+    return _placed(lines.filter(F.col("line").rlike(r"\S")))
+
+
+def _per_document(places: DataFrame) -> Lookup:
+    return Lookup(places.groupBy("place.doc_id").agg(F.sort_array(F.collect_list("place.line_no")).alias("line_nos")))
 
 
 def _in_shared_contexts(rows: DataFrame, line: str) -> DataFrame:
@@ -147,9 +158,9 @@ def _near_repeats(lines: DataFrame, narrowing: Narrowing) -> DataFrame:
     return middles.groupBy("place").agg(F.max(is_close).alias("is_close")).filter("is_close").select("place")
 
 
-def _repeats(lines: DataFrame, max_edits: int) -> DataFrame:
+def _repeats(texts: DataFrame, max_edits: int) -> DataFrame:
     """The ``place`` of every line to remove. Equal lines are told by 128 bits of SHA-256 and reduced to their first."""
-    narrowing = Narrowing(max_edits)
+    lines, narrowing = _lines(texts), Narrowing(max_edits)
     digest = F.substring(F.unhex(F.sha2("line", 256)), 1, 16)
     summaries = materialize(lines.select("place", digest.alias("digest"), narrowing.first_contexts().alias("contexts")))
     groups = summaries.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
@@ -158,8 +169,11 @@ def _repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     if max_edits == 0:
         return exact
     contexts = summaries.select("place", "digest", F.explode("contexts").alias("context"))
-    suspects = Lookup(_in_shared_contexts(contexts, "digest").groupBy("digest").agg(F.min("place").alias("place")))
-    return exact.union(_near_repeats(materialize(lines.join(suspects.hinted(), "place", "left_semi")), narrowing))
+    suspects = _in_shared_contexts(contexts, "digest").groupBy("digest").agg(F.min("place").alias("place"))
+    split = _split(join_by_id(texts, _per_document(suspects), "inner"))
+    wanted = F.transform("line_nos", lambda line_no: F.struct(line_no, F.get("lines", line_no)))
+    suspect_lines = _placed(split.select("doc_id", F.inline(wanted).alias("line_no", "line")))
+    return exact.union(_near_repeats(materialize(suspect_lines), narrowing))
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
@@ -175,11 +189,8 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     if max_edits < 0:
         raise ValueError("The number of edits cannot be negative.")
     texts = texts_by_id(docs)
-    repeats = _repeats(_lines(texts), max_edits).select("place.*")
-    removals = Lookup(repeats.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines")))
-    marked = texts.join(removals.hinted(), "doc_id", "left").withColumns(
-        {"lines": F.split("text", "\n"), "removed_lines": F.coalesce("removed_lines", F.array())}
-    )
+    marked = _split(join_by_id(texts, _per_document(_repeats(texts, max_edits)), "left"))
+    marked = marked.withColumn("removed_lines", F.coalesce("line_nos", F.array()))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     text = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")
     return marked.select("doc_id", text.alias("text"), F.size("lines").cast("long").alias("n_lines"), "removed_lines")

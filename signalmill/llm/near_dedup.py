@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.llm.components import connected_components, spanning_links
-from signalmill.llm.corpus import texts_by_id
+from signalmill.llm.corpus import join_by_id, texts_by_id
 from signalmill.llm.ragged import from_blobs, to_blobs, to_lists
 from signalmill.llm.setsketch import REGISTER_TYPE, Banding, JointEstimate, sketch
 from signalmill.llm.shingles import intersection_sizes, reaches, shingle_sets
@@ -155,10 +155,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
     distinct = filled.join(copies.hinted(), "component_id", "left_anti")
 
     pairs = materialize(_with_pivots(_buckets(distinct, banding), "bucket").distinct())
-    paired = Lookup(pairs.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct()).hinted()
-    paired_texts = texts.join(paired, "doc_id", "left_semi")
+    paired = Lookup(pairs.select(F.explode(F.array("pivot", "doc_id")).alias("doc_id")).distinct())
+    paired_texts = join_by_id(texts, paired, "left_semi")
     sets = materialize(map_texts(paired_texts, partial(_shingle_texts, shingle_words), SET_SCHEMA))
-    likely = _likely_pairs(pairs, sketches.join(paired, "doc_id", "left_semi"), threshold)
+    likely = _likely_pairs(pairs, join_by_id(sketches, paired, "left_semi"), threshold)
     through_pivots = _merges(_verified_pairs(likely, sets, threshold))
     classes = _relabel(_relabel(labelled.select("doc_id", "n_shingles", "component_id"), copies), through_pivots)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.llm.bpe import encode_documents
-from signalmill.llm.corpus import collapse_white_space
+from signalmill.llm.corpus import collapse_white_space, join_by_id
 from signalmill.llm.exact_dedup import exact_duplicates
 from signalmill.llm.language import fit_language_model, identify_languages
 from signalmill.llm.line_dedup import remove_repeated_lines
@@ -64,7 +64,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, from a model that has not seen the labels of the held-out fifth."""
     docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), _in_fold(0, 5)
     labels = Lookup(read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", "toxic").distinct())
-    model = fit_toxicity_model(docs.join(labels.hinted(), "doc_id"))
+    model = fit_toxicity_model(join_by_id(docs, labels, "inner"))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
