@@ -9,7 +9,7 @@ share one a single row stays.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalmill.llm.corpus import one_row_per_document
+from signalmill.llm.corpus import join_by_id, one_row_per_document
 from signalmill.llm.exact_dedup import exact_duplicates
 from signalmill.llm.language import fit_language_model, language_verdict
 from signalmill.llm.near_dedup import near_duplicates
@@ -17,13 +17,14 @@ from signalmill.llm.packing import pack_documents
 from signalmill.llm.substring_dedup import without_repeated_passages
 from signalmill.llm.vocabulary import tokenizer_file
 from signalmill.operators.joins import Lookup
+from signalmill.operators.reshape import column_named
 from signalmill.session import scratch_folder
 from signalmill.sources.tables import read_table, store
 
 
 def _keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     dropped = Lookup(decisions.filter(~F.col("kept")).select("doc_id"))
-    return one_row_per_document(docs).join(dropped.hinted(), "doc_id", "left_anti").to(docs.schema)
+    return join_by_id(one_row_per_document(docs), dropped, "left_anti").select(*map(column_named, docs.columns))
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
