@@ -12,11 +12,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.llm.corpus import one_row_per_document, text_volume, texts_by_id
-from signalmill.llm.ragged import from_blobs, ranges, run_offsets, to_blobs, to_lists
+from signalmill.llm.ragged import from_blobs, ranges, run_offsets, to_blobs
 from signalmill.llm.words import FIRST_MIXER, mix, span_hashes, split_words
 from signalmill.llm.workers import Columns, bounded_slices, map_groups, map_texts, shuffle_partitions
 from signalmill.operators.joins import Lookup
@@ -25,6 +25,8 @@ BUCKET_TEXT_BYTES = 6 * 2**20
 SENDER_TEXT_BYTES = 4 * 2**20
 # Windows that their sender already knows to be repeats are `settled`, and are only passed on.
 WINDOW_SCHEMA = "bucket LONG, settled BOOLEAN, hashes BINARY, doc_ids BINARY, starts BINARY"
+# Repeats return to the home of their document, which is one of as many as there are buckets.
+REPEAT_SCHEMA = "home LONG, doc_ids BINARY, starts BINARY"
 INTERVALS_TYPE = "ARRAY<STRUCT<start: INT, end: INT>>"
 
 
@@ -39,6 +41,17 @@ def _is_repeat(hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> n
     return is_repeat
 
 
+def _pack(targets: np.ndarray, target_count: int, *columns: np.ndarray) -> Columns:
+    """One row per target that occurs, with its share of each column as a single binary value."""
+    order = np.argsort(targets.astype(np.min_scalar_type(target_count)), kind="stable")
+    offsets = run_offsets(targets[order])
+    return [targets[order[offsets[:-1]]], *(to_blobs(values[order], offsets) for values in columns)]
+
+
+def _places(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return from_blobs(rows["doc_ids"], np.int64)[0], from_blobs(rows["starts"], np.int32)[0]
+
+
 def _deal_windows(window: int, buckets: int, batch: pa.RecordBatch) -> Columns:
     words = split_words(batch["text"])
     counts = np.maximum(np.diff(words.offsets) - window + 1, 0)
@@ -49,43 +62,37 @@ def _deal_windows(window: int, buckets: int, batch: pa.RecordBatch) -> Columns:
     routes = span_hashes(word_hashes, firsts, firsts + window, base=FIRST_MIXER)
     settled = _is_repeat(hashes, doc_ids, starts)
     routes[settled], hashes[settled] = mix(doc_ids[settled].view(np.uint64)), 0
-    rows = (routes % buckets * 2 + settled).astype(np.min_scalar_type(2 * buckets))
-    order = np.argsort(rows, kind="stable")
-    offsets = run_offsets(rows[order])
-    bucket, is_settled = np.divmod(rows[order[offsets[:-1]]], 2)
-    return [bucket, is_settled == 1, *(to_blobs(values[order], offsets) for values in (hashes, doc_ids, starts))]
+    rows, *packed = _pack(routes % buckets * 2 + settled, 2 * buckets, hashes, doc_ids, starts)
+    return [rows // 2, rows % 2 == 1, *packed]
 
 
-def _repeats_in_bucket(bucket: pa.RecordBatch) -> Columns:
+def _send_repeats_home(buckets: int, bucket: pa.RecordBatch) -> Columns:
     hashes, offsets = from_blobs(bucket["hashes"], np.uint64)
-    doc_ids, starts = from_blobs(bucket["doc_ids"], np.int64)[0], from_blobs(bucket["starts"], np.int32)[0]
+    doc_ids, starts = _places(bucket)
     is_repeat = np.repeat(bucket["settled"].to_numpy(zero_copy_only=False), np.diff(offsets))
     unsettled = ~is_repeat
     is_repeat[unsettled] = _is_repeat(hashes[unsettled], doc_ids[unsettled], starts[unsettled])
-    repeats = np.flatnonzero(is_repeat)
-    repeats = repeats[np.argsort(doc_ids[repeats], kind="stable")]
-    documents = run_offsets(doc_ids[repeats])
-    return [doc_ids[repeats[documents[:-1]]], to_lists(starts[repeats], documents)]
-
-
-def _merge_windows(starts: Column, window: int) -> Column:
-    """The maximal intervals that windows at the given ascending starts cover."""
-    opening = F.filter(starts, lambda start, i: F.coalesce(start - F.get(starts, i - 1) > window, F.lit(True)))
-    closing = F.filter(starts, lambda start, i: F.coalesce(F.get(starts, i + 1) - start > window, F.lit(True)))
-    return F.zip_with(
-        opening, closing, lambda first, last: F.struct(first.alias("start"), (last + window).alias("end"))
-    )
+    doc_ids, starts = doc_ids[is_repeat], starts[is_repeat]
+    return _pack(mix(doc_ids.view(np.uint64)) % buckets, buckets, doc_ids, starts)
+
+
+def _merge_windows(window: int, home: pa.RecordBatch) -> Columns:
+    """Each document's maximal intervals: a repeated window extends the one before it if they overlap or touch."""
+    doc_ids, starts = _places(home)
+    order = np.lexsort((starts, doc_ids))
+    doc_ids, starts = doc_ids[order], starts[order]
+    breaks = np.flatnonzero((doc_ids[1:] != doc_ids[:-1]) | (np.diff(starts) > window))
+    first, last = np.append(0, breaks + 1), np.append(breaks, len(starts) - 1)
+    intervals = pa.StructArray.from_arrays([starts[first], starts[last] + window], ["start", "end"])
+    documents = run_offsets(doc_ids[first])
+    return [doc_ids[first[documents[:-1]]], pa.ListArray.from_arrays(documents, intervals)]
 
 
 def _repeated_intervals(texts: DataFrame, window: int) -> DataFrame:
     buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(text_volume(texts) / BUCKET_TEXT_BYTES))
     windows = map_texts(texts, partial(_deal_windows, window, buckets), WINDOW_SCHEMA, SENDER_TEXT_BYTES)
-    return (
-        map_groups(windows, ["bucket"], _repeats_in_bucket, "doc_id LONG, starts ARRAY<INT>")
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
-        .select("doc_id", _merge_windows(F.col("starts"), window).alias("intervals"))
-    )
+    repeats = map_groups(windows, ["bucket"], partial(_send_repeats_home, buckets), REPEAT_SCHEMA)
+    return map_groups(repeats, ["home"], partial(_merge_windows, window), f"doc_id LONG, intervals {INTERVALS_TYPE}")
 
 
 def _cut_intervals(texts: pa.Array, intervals: pa.Array) -> pa.StructArray:
