@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.llm.corpus import one_row_per_document, text_volume, texts_by_id
+from signalmill.llm.corpus import join_by_id, one_row_per_document, text_volume, texts_by_id
 from signalmill.llm.ragged import from_blobs, ranges, run_offsets, to_blobs
 from signalmill.llm.words import FIRST_MIXER, mix, span_hashes, split_words
 from signalmill.llm.workers import Columns, bounded_slices, map_groups, map_texts, shuffle_partitions
@@ -90,7 +90,9 @@ def _merge_windows(window: int, home: pa.RecordBatch) -> Columns:
 
 def _repeated_intervals(texts: DataFrame, window: int) -> DataFrame:
     buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(text_volume(texts) / BUCKET_TEXT_BYTES))
-    windows = map_texts(texts, partial(_deal_windows, window, buckets), WINDOW_SCHEMA, SENDER_TEXT_BYTES)
+    # A task that is run again must cut the same batches, since they decide which windows are settled.
+    in_order = texts.sortWithinPartitions("doc_id")
+    windows = map_texts(in_order, partial(_deal_windows, window, buckets), WINDOW_SCHEMA, SENDER_TEXT_BYTES)
     repeats = map_groups(windows, ["bucket"], partial(_send_repeats_home, buckets), REPEAT_SCHEMA)
     return map_groups(repeats, ["home"], partial(_merge_windows, window), f"doc_id LONG, intervals {INTERVALS_TYPE}")
 
@@ -121,7 +123,7 @@ def _with_cuts(texts: DataFrame, window: int) -> DataFrame:
 
     repeats = Lookup(_repeated_intervals(texts.select("doc_id", "text"), window))
     return (
-        texts.join(repeats.hinted(), "doc_id", "left")
+        join_by_id(texts, repeats, "left")
         .withColumn("intervals", F.coalesce("intervals", F.array().cast(INTERVALS_TYPE)))
         .withColumn("cut", cut("text", "intervals"))
     )
