@@ -69,7 +69,7 @@ def _contents(batch: pa.RecordBatch) -> Columns:
 
 
 def site_style_tree(outlines: DataFrame) -> DataFrame:
-    """Per ``node``: its ``pages`` and ``styles``, and in nats the entropy of those and the mean spread of its blocks."""
+    """Per ``node``: its ``pages`` and ``styles``, their entropy, and its blocks' mean entropy over the pages."""
     pages = F.sum("count")
     presentation = (
         outlines.select(F.inline(F.arrays_zip("nodes", "styles")).alias("node", "style"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.building import table_of
 
 # Names that the operators use for their own columns.
-CLASHING_COLUMNS = "row kept score rejected predicted lang_pred label draw cut intervals pivot shard line place count".split()
+CLASHING_COLUMNS = "row kept score rejected predicted lang_pred label draw cut intervals pivot shard line place count"
 
 
 def words_of(text: str | None) -> list[str]:
@@ -23,7 +23,7 @@ def prose(seed: object, words: int, syllables: str = "ka lo mi nu pe ra si to ve
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("extra") for name in CLASHING_COLUMNS})
+    return rows.withColumns({name: F.lit("extra") for name in CLASHING_COLUMNS.split()})
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

@@ -13,7 +13,8 @@ from tests.llm.corpora import documents, prose, rough_documents
 # Made-up fragments that tokenizers treat specially: contractions, kinds of space, marks, jamo and special tokens.
 FRAGMENTS = [
     *("a", "the", "Ing", "'s", "'", "ll", ".", ",", "!", "7", "İ", "Σ", "ß", "日本", "😀", "\0", "<|endoftext|>", "<|"),
-    *(" ", "  ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u0301", "\u0316", "\u1112", "\u1161"),
+    *(" ", "  ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\u3000"),
+    *("\u0301", "\u0316", "\u1112", "\u1161"),
 ]
 
 
@@ -77,7 +78,8 @@ def test_a_very_long_text_survives_the_round_trip(spark):
 
 
 def test_decoding_leaves_out_what_is_no_token(spark, path, library):
-    lists = spark.createDataFrame([(None, 1), ([], 1), ([64, None, -1, 10**6, 65], 1)], "token_ids ARRAY<INT>, decoded INT")
+    rows = [(None, 1), ([], 1), ([64, None, -1, 10**6, 65], 1)]
+    lists = spark.createDataFrame(rows, "token_ids ARRAY<INT>, decoded INT")
     assert_rows(decode_documents(lists, path).select("decoded"), [("",), ("",), (library.decode([64, 65]),)])
 
 

@@ -67,7 +67,8 @@ def test_strange_texts_are_rejected_and_those_without_letters_undetermined(spark
 def test_unseen_misspellings_are_still_toxic(spark, toxicity):
     toxic = [insulting(-1, word) for word in (*INSULTS, "GROBWANGLERS", "grobwanglr", "snarfblatt", "dwizzzlefug")]
     clean = [prose(-1, 80), prose(-2, 5), prose(-3, 100_000), None, None, "", "?!"]
-    docs = documents(spark, [*((1, text) for text in toxic), (1, f"{toxic[0]} " * 2000), *((0, text) for text in clean)])
+    toxic.append(f"{toxic[0]} " * 2000)
+    docs = documents(spark, [*((1, text) for text in toxic), *((0, text) for text in clean)])
     scored = score_toxicity(docs, toxicity).filter("score BETWEEN 0 AND 1 AND kept = 'extra'")
     assert_rows(scored.select("doc_id", "predicted"), [(1, 1)] * 8 + [(0, 0)] * 7)
 

@@ -61,11 +61,12 @@ def test_banding_keeps_its_promise(threshold):
 def test_classes_equal_brute_force_in_crowds_near_the_threshold(spark, monkeypatch, percent):
     monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 40)
     chance, template, long = random.Random(percent), prose("template", 110), prose("long", 150_000)
-    odd = ["One two", "one\tTWO ", "É", "é", None, "", " ", " ", "a a a a a a a", "a a a a a", long, edited(long, 99, chance)]
+    odd = ["One two", "one\tTWO ", "É", "é", None, "", " ", " ", "a a a a a a a", "a a a a a"]
+    odd += [long, edited(long, 99, chance)]
     crowd = [edited(template, chance.randint(1, 4), chance) for _ in range(200)]
     chain = [" ".join(prose("chain", 400).split()[start : start + 200]) for start in range(0, 200, 12)]
     sharing_a_passage = [f"{prose('passage', 80)} {prose(seed, 25)}" for seed in range(40)]
-    at_the_threshold = [prose("edge", words) for words in (104, percent + 4)] + [prose("miss", n) for n in (104, percent + 3)]
+    at_the_threshold = [prose("on", 104), prose("on", percent + 4), prose("below", 104), prose("below", percent + 3)]
     everything = [*odd, *crowd, *chain, *sharing_a_passage, *at_the_threshold, *[crowd[0]] * 100]
     texts = dict(zip(chance.sample(range(-500, 500), len(everything)), everything))
     assert_rows(near_dedup.near_duplicates(rough_documents(spark, texts), percent / 100), brute_force(texts, percent))

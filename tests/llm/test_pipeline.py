@@ -32,8 +32,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, monkeypatch
     docs = corpus(spark, [*clean.items(), *planted.items(), (13, clean[13]), (None, prose("no id", 200))])
     docs.write.parquet(table_path(str(tmp_path), "documents"))
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "stages"))
-    others = {"language_id": [13, None, 50, 51, 52], "exact_dedup": [51, 52], "near_dedup": [52], "substring_dedup": [52]}
-    for name, ids in others.items():
+    for (name, _), ids in zip(corpus_pipeline.STAGES, [[13, None, 50, 51, 52], [51, 52], [52], [52]]):
         kept = spark.read.parquet(str(tmp_path / "stages" / name))
         assert kept.dtypes == docs.dtypes
         assert_rows(kept.select("doc_id", "kept", "rejected", "row"), [(i, *["extra"] * 3) for i in [*clean, *ids]])

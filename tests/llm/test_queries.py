@@ -53,8 +53,8 @@ def test_token_digests_equal_the_librarys(spark, data_dir, texts):
 
 
 def test_held_out_languages_are_found(spark, data_dir):
-    judged = queries.language_id(spark, data_dir).filter("held_out").join(read_table(spark, data_dir, "documents"), "doc_id")
-    rows = judged.select("lang", "lang_pred", "rejected").toPandas()
+    judged = queries.language_id(spark, data_dir).filter("held_out")
+    rows = judged.join(read_table(spark, data_dir, "documents").select("doc_id", "lang"), "doc_id").toPandas()
     assert (rows.lang == rows.lang_pred).mean() > 0.99 and rows.rejected.mean() < 0.01
 
 

@@ -53,7 +53,7 @@ def test_markup_reveals_furniture_that_never_repeats(spark):
         "<div class='ad-slot'>Buy</div><form><p>Sign up</form><ul><li><a href=/1>Other story</a></ul>"
         "<section id=readerComments><article><p>A remark that is much longer than the story itself.</article></section>"
     )
-    around = "<header>Site</header><nav>Menu</nav><div role=dialog>Cookies</div>{}<aside>Side</aside><footer>End</footer>"
+    around = "<header>Site</header><nav>Menu</nav><div role=dialog>Cookies</div>{}<aside>Side</aside><footer>End"
     layouts = [
         around.format(f"<div>Teaser</div><article>{article}{extras}</article>"),
         around.format(f"<div class='has-sidebar'><main>{article}</main>{extras}</div>"),
