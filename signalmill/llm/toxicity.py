@@ -1,8 +1,8 @@
 """A toxicity classifier: subword embeddings, averaged over the text, under a linear softmax (Joulin et al. 2017).
 
 A word is the bag of its character n-grams, so a misspelling that was never seen still shares most of its vectors with
-the word it stands for. Only n-grams whose presence goes with the label get a vector to train; all others keep the zero
-vector. Without that, a few hundred labels would be fitted by noise long before the rare offensive words are found.
+the word it stands for. Only n-grams that go with toxic texts get a vector to train; all others keep the zero vector.
+Without that, a few hundred labels would be fitted by noise long before the rare offensive words are found.
 """
 
 from dataclasses import dataclass
@@ -21,8 +21,10 @@ from signalmill.llm.workers import ship_package
 NGRAMS = NgramHasher(shortest=3, longest=7, bits=22)
 CLASSES = 2
 EMBEDDING_SIZE = 8
-# An n-gram gets a vector if it is so many times commoner under one label, and its G statistic passes this bound.
-MIN_LIFT, MIN_ASSOCIATION = 2.0, 12.0
+# Having an n-gram once, twice or thrice counts if it is at least so many times commoner under one label. The n-gram
+# gets a vector if the G statistic of the first, and the sum of all three, pass these bounds.
+OCCURRENCES, MIN_LIFT = 3, 2.0
+MIN_PRESENCE_ASSOCIATION, MIN_ASSOCIATION = 4.0, 18.0
 MAX_SUBWORDS = 2**15
 STEPS, LEARNING_RATE, SPARSITY = 300, 0.05, 1.0
 # The decay of Adam's two running means (Kingma and Ba 2015).
@@ -59,20 +61,27 @@ class ToxicityModel:
         return _softmax(self.bias + np.outer(pulls / np.maximum(sizes, 1), [0, 1]))[:, 1]
 
 
+def _association(having: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """G statistics for how many texts of each label have some property; negative if it goes with the clean ones."""
+    statistic = np.zeros(having.shape[1])
+    for observed in (having, totals - having):
+        expected = observed.sum(axis=0) * totals / max(totals.sum(), 1)
+        statistic += 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
+    clean, toxic = having / np.maximum(totals, 1)
+    return statistic * np.select([toxic >= MIN_LIFT * clean, clean >= MIN_LIFT * toxic], [1, -1])
+
+
 def _telling_subwords(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
-    """The buckets that pass a G-test of independence between their presence and the label."""
-    present = np.zeros((CLASSES, NGRAMS.size), np.int32)
+    """The buckets that go with toxic texts. Those repeat their insults, so each further occurrence is evidence too."""
+    having = np.zeros((OCCURRENCES, CLASSES, NGRAMS.size), np.min_scalar_type(len(labels)))
     for part in NGRAMS.slices(texts):
-        counts = NGRAMS.count(texts[part])
-        np.add.at(present.ravel(), labels[part][owners_of(counts.offsets)] * NGRAMS.size + counts.buckets, np.int32(1))
-    seen = np.flatnonzero(present.sum(axis=0) > 1)
-    totals = np.bincount(labels, minlength=CLASSES)[:, None]
-    association = np.zeros(len(seen))
-    for observed in (present[:, seen], totals - present[:, seen]):
-        expected = observed.sum(axis=0) * totals / max(len(labels), 1)
-        association += 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
-    rates = present[:, seen] / np.maximum(totals, 1)
-    association[rates.max(axis=0) < MIN_LIFT * rates.min(axis=0)] = 0
+        buckets, counts, offsets = NGRAMS.count(texts[part])
+        cells = labels[part][owners_of(offsets)] * NGRAMS.size + buckets
+        for earlier, table in enumerate(having):
+            np.add.at(table.ravel(), cells[counts > earlier], table.dtype.type(1))
+    seen = np.flatnonzero(having[0, 1] > 1)
+    evidence = [_association(table[:, seen], np.bincount(labels, minlength=CLASSES)[:, None]) for table in having]
+    association = np.where(evidence[0] > MIN_PRESENCE_ASSOCIATION, sum(evidence), 0)
     best = np.argsort(-association, kind="stable")[:MAX_SUBWORDS]
     return seen[best[association[best] > MIN_ASSOCIATION]]
 
