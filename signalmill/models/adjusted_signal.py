@@ -10,18 +10,12 @@ where ``n`` counts each carrier's rows, ``C`` counts the rows per code and carri
 a code's rows plus one. After the first aggregation all work is on ``C``, never on the measurements.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmill.functions.numbers import is_finite
 from signalmill.session import materialize
 
-# Up to this many carriers the equations fit a matrix of 8 MB and are solved in one step.
-MAX_DIRECT_CARRIERS = 1000
 TOLERANCE = 1e-11
 MAX_ITERATIONS = 500
 
@@ -40,35 +34,6 @@ def _cells(measurements: DataFrame) -> DataFrame:
     )
 
 
-def _solve_directly(cells: DataFrame, carriers: pd.DataFrame) -> np.ndarray:
-    """Sum ``C' diag(shrink) C`` over the postal codes on the cluster, then solve the small system."""
-    size = len(carriers)
-    positions = {name: position for position, name in enumerate(carriers["operator"])}
-
-    def partial_overlaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        overlaps = np.zeros((size, size))
-        for codes in batches:
-            weights = np.zeros((len(codes), size))
-            for row, names, values in zip(weights, codes["operators"], codes["weights"]):
-                row[[positions[name] for name in names]] = values
-            overlaps += weights.T @ weights
-        entries = np.flatnonzero(overlaps)
-        yield pd.DataFrame({"entry": entries, "overlap": overlaps.flat[entries]})
-
-    members = F.collect_list(F.struct("operator", (F.col("cell_rows") * F.sqrt("shrink")).alias("weight")))
-    overlaps = (
-        cells.groupBy("postal_code")
-        .agg(members["operator"].alias("operators"), members["weight"].alias("weights"))
-        .mapInPandas(partial_overlaps, "entry BIGINT, overlap DOUBLE")
-        .groupBy("entry")
-        .agg(F.sum("overlap").alias("overlap"))
-        .toArrow()
-    )
-    system = np.diag(carriers["n"].to_numpy(float))
-    system.flat[overlaps["entry"].to_numpy()] -= overlaps["overlap"].to_numpy()
-    return np.linalg.solve(system, carriers["target"].to_numpy())
-
-
 def _with_product(state: DataFrame, cells: DataFrame) -> DataFrame:
     """Add ``product``, the system's matrix times the vector in ``direction``."""
     area_pull = F.sum(F.col("cell_rows") * F.col("direction")).over(Window.partitionBy("postal_code"))
@@ -82,31 +47,30 @@ def _with_product(state: DataFrame, cells: DataFrame) -> DataFrame:
     return state.join(overlaps, "operator").withColumn("product", product).drop("overlap")
 
 
-def _solve_iteratively(cells: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Conjugate gradients scaled by ``n`` (Hestenes and Stiefel, 1952), with every vector kept as a column."""
-    n, direction, residual = F.col("n"), F.col("direction"), F.col("residual")
+def _solve(cells: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Conjugate gradients scaled by ``n`` (Hestenes and Stiefel, 1952), with every vector kept as a column.
+
+    A step is one pass over the cells, and one look at the carriers for all the sums that it needs.
+    """
+    n, direction, residual, product = map(F.col, ("n", "direction", "residual", "product"))
     state = carriers.withColumns(
         {"adjusted_signal": F.lit(0.0), "residual": F.col("target"), "direction": F.col("target") / n}
     )
-    squared_error = F.sum(residual * residual / n)
-    error = first_error = state.agg(squared_error).first()[0]
+    terms = [F.col("target") ** 2 / n, residual**2 / n, direction * product, residual * product / n, product**2 / n]
     for _ in range(MAX_ITERATIONS):
+        state = materialize(_with_product(state, cells))
+        first_error, error, curvature, cross, square = state.agg(*(F.zeroifnull(F.sum(t)) for t in terms)).first()
         if error <= first_error * TOLERANCE**2:
             return state
-        state = materialize(_with_product(state, cells))
-        step = error / state.agg(F.sum(direction * F.col("product"))).first()[0]
+        step = error / curvature
+        next_error = max(error - 2 * step * cross + step**2 * square, 0)
         state = state.withColumns(
-            {
-                "adjusted_signal": F.col("adjusted_signal") + step * direction,
-                "residual": residual - step * F.col("product"),
-            }
-        )
-        previous_error, error = error, state.agg(squared_error).first()[0]
-        state = state.withColumn("direction", residual / n + error / previous_error * direction)
+            {"adjusted_signal": F.col("adjusted_signal") + step * direction, "residual": residual - step * product}
+        ).withColumn("direction", residual / n + next_error / error * direction)
     raise ArithmeticError(f"The carrier levels did not settle in {MAX_ITERATIONS} iterations.")
 
 
-def area_adjusted_signal(measurements: DataFrame, max_direct_carriers: int = MAX_DIRECT_CARRIERS) -> DataFrame:
+def area_adjusted_signal(measurements: DataFrame) -> DataFrame:
     """Each carrier's rows ``n``, its plain mean ``raw_signal``, and its level ``adjusted_signal``."""
     cells = materialize(_cells(measurements))
     carriers = cells.groupBy("operator").agg(
@@ -114,10 +78,4 @@ def area_adjusted_signal(measurements: DataFrame, max_direct_carriers: int = MAX
         (F.sum("signal_sum") / F.sum("cell_rows")).alias("raw_signal"),
         F.sum("target").alias("target"),
     )
-    few = carriers.limit(max_direct_carriers + 1).toArrow()
-    if len(few) > max_direct_carriers:
-        solved = _solve_iteratively(cells, carriers)
-    else:
-        levels = _solve_directly(cells, few.to_pandas())
-        solved = measurements.sparkSession.createDataFrame(few.append_column("adjusted_signal", [levels]))
-    return solved.select("operator", "n", "raw_signal", "adjusted_signal")
+    return _solve(cells, carriers).select("operator", "n", "raw_signal", "adjusted_signal")

@@ -30,8 +30,8 @@ def _clip_within_tasks(values: DataFrame, sigmas: float) -> DataFrame:
         value, weight, passes = carrier["value"].to_numpy(), carrier["weight"].to_numpy(), 0
         while True:
             kept, mean = weight.sum(), np.average(value, weights=weight)
-            deviation = np.sqrt(np.dot(weight, (value - mean) ** 2) / max(kept - 1, 1))
-            stays = np.abs(value - mean) <= sigmas * deviation
+            reach = sigmas * np.sqrt(np.dot(weight, (value - mean) ** 2) / max(kept - 1, 1))
+            stays = (value >= mean - reach) & (value <= mean + reach)
             if stays.all():
                 return pa.table({KEY: carrier[KEY][:1], "kept": [kept], "clipped_mean": [mean], "passes": [passes]})
             value, weight, passes = value[stays], weight[stays], passes + 1

@@ -30,6 +30,8 @@ SIGNAL_QUANTILES = (0.01, 0.99)
 PENALTY = 2.0
 # Lengths of the hashed vector, with and without room for postal codes.
 WIDE, NARROW = 2**17, 2**14
+# A fit ends when the loss changes by less than the tolerance. Reaching the limit on iterations is an error.
+STOPPING = {"tol": 1e-6, "maxIter": 1000}
 
 
 def _band(name: str, bands_per_doubling: int) -> Column:
@@ -63,7 +65,10 @@ def _cases(training: DataFrame) -> DataFrame:
 
 def _fit_and_score(learner: Estimator, cases: DataFrame, others: DataFrame, length: int) -> DataFrame:
     hasher = FeatureHasher(inputCols=cases.drop("label", "weight").columns, outputCol="features", numFeatures=length)
-    return Pipeline(stages=[hasher, learner]).fit(cases).transform(others)
+    fitted = Pipeline(stages=[hasher, learner]).fit(cases)
+    if learner.hasParam("maxIter") and fitted.stages[-1].summary.totalIterations >= learner.getMaxIter():
+        raise ArithmeticError(f"The model did not converge in {learner.getMaxIter()} iterations.")
+    return fitted.transform(others)
 
 
 def estimate_signal(measurements: DataFrame, cutoff: datetime) -> DataFrame:
@@ -82,7 +87,7 @@ def estimate_signal(measurements: DataFrame, cutoff: datetime) -> DataFrame:
     if spread:
         # MLlib averages the loss over the records and divides the penalty by the spread of the labels.
         penalty = PENALTY * spread / count
-        learner = LinearRegression(regParam=penalty, standardization=False, weightCol="weight", maxIter=15)
+        learner = LinearRegression(regParam=penalty, standardization=False, weightCol="weight", **STOPPING)
         scored = _fit_and_score(learner, cases, others, WIDE)
     else:
         scored = others.withColumn("prediction", F.lit(mean or 0.0))
@@ -99,7 +104,7 @@ def score_outages(measurements: DataFrame, cutoff: datetime) -> DataFrame:
     cases = _cases(training)
     count, down = cases.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
     if count and 0 < down < count:
-        learner = LogisticRegression(regParam=PENALTY / count, standardization=False, weightCol="weight", maxIter=40)
+        learner = LogisticRegression(regParam=PENALTY / count, standardization=False, weightCol="weight", **STOPPING)
         others = _fit_and_score(learner, cases, others, NARROW)
         probability = vector_to_array(F.col("probability"))[1]
     else:

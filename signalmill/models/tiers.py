@@ -10,7 +10,7 @@ from signalmill.operators.kpis import is_down
 from signalmill.session import materialize
 
 FIGURES = ("avg_signal_strength", "down_share")
-MAX_STARTS = 10
+MAX_STARTS, MAX_ITERATIONS = 10, 300
 
 
 def _with_standard_scores(codes: DataFrame) -> DataFrame:
@@ -25,11 +25,11 @@ def _cluster(points: DataFrame, k: int) -> tuple[KMeansModel, list[int]]:
     mean_signal = F.sum(F.col("avg_signal_strength") * F.col("count")) / F.sum("count")
     # Now and then k-means loses a cluster on its way. Another start mends that.
     for seed in range(MAX_STARTS):
-        model = KMeans(k=k, initSteps=k, maxIter=300, tol=1e-3, seed=seed, weightCol="count").fit(points)
+        model = KMeans(k=k, initSteps=k, maxIter=MAX_ITERATIONS, tol=1e-3, seed=seed, weightCol="count").fit(points)
         clusters = model.transform(points).groupBy("prediction").agg(mean_signal.alias("signal")).collect()
-        if len(clusters) == k:
-            break
-    return model, [cluster.prediction for cluster in sorted(clusters, key=lambda c: (-c.signal, c.prediction))]
+        if len(clusters) == k and model.summary.numIter < MAX_ITERATIONS:
+            return model, [cluster.prediction for cluster in sorted(clusters, key=lambda c: (-c.signal, c.prediction))]
+    raise ArithmeticError(f"K-means did not settle on {k} tiers in {MAX_STARTS} starts.")
 
 
 def quality_tiers(measurements: DataFrame, tiers: int = 4, min_rows: int = 10) -> DataFrame:

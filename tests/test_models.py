@@ -39,9 +39,10 @@ def clip_row_by_row(rows):
         yield name, len(values), values.mean(), len(kept), kept.mean(), passes
 
 
-@pytest.mark.parametrize("max_direct_carriers", [1000, 2])
-def test_adjusted_levels_equal_dense_least_squares(spark, rough_dir, max_direct_carriers):
-    table = read_table(spark, rough_dir, "measurements")
+@pytest.mark.parametrize("further_carriers", [0, 2000])
+def test_adjusted_levels_equal_dense_least_squares(spark, rough_dir, further_carriers):
+    rare = ({"operator": f"c{i}", "postal_code": str(i % 300), "signal": i % 60} for i in range(further_carriers))
+    table = read_table(spark, rough_dir, "measurements").unionByName(measurements(spark, *rare))
     rows = table.toPandas().dropna(subset=["operator", "postal_code"])
     rows = rows[np.isfinite(rows.signal)].astype({"signal": float})
     carriers, codes = pd.get_dummies(rows.operator, dtype=float), pd.get_dummies(rows.postal_code, dtype=float)
@@ -50,7 +51,7 @@ def test_adjusted_levels_equal_dense_least_squares(spark, rough_dir, max_direct_
     solution = np.linalg.lstsq(design, np.append(rows.signal, np.zeros(len(penalty))))[0]
     signals = rows.groupby("operator").signal
     expected = zip(carriers.columns, signals.size().tolist(), signals.mean(), solution)
-    assert_rows(area_adjusted_signal(table, max_direct_carriers), expected)
+    assert_rows(area_adjusted_signal(table), expected)
 
 
 def test_adjusted_levels_of_the_archive_leave_no_gradient(spark, data_dir, archive):
@@ -189,3 +190,10 @@ def test_predictors_answer_for_unseen_and_missing_inputs(spark, training_rows):
     assert predictors.score_outages(rows, at(60)).toPandas().down_probability.between(0, 1).sum() == 3
     providers = predictors.infer_providers(rows, at(60)).orderBy("record_id").toPandas().predicted_provider
     assert set(providers) <= set(PROVIDERS) and (training_rows < 40 or providers[2] == "passive")
+
+
+@pytest.mark.parametrize("fit", [predictors.estimate_signal, predictors.score_outages])
+def test_a_fit_that_is_cut_short_raises(spark, rough_dir, monkeypatch, fit):
+    monkeypatch.setitem(predictors.STOPPING, "maxIter", 2)
+    with pytest.raises(ArithmeticError, match="converge"):
+        fit(read_table(spark, rough_dir, "measurements"), CUTOFF)
