@@ -69,7 +69,9 @@ def write_hourly(rows: DataFrame, path: str, at: str = "written_at") -> None:
     write_folders(hour_partition_columns(rows, at), path, HOUR_LEVELS, "append")
 
 
-def _read_days(spark: SparkSession, path: str, schema: str, since: datetime | None, until: datetime | None) -> DataFrame:
+def _read_days(
+    spark: SparkSession, path: str, schema: str, since: datetime | None, until: datetime | None
+) -> DataFrame:
     """Scan the day folders around a range, so that the files of all others are not even listed."""
     first = (since - DAY).timetuple()[:3] if since else (0,)
     last = (until + DAY).timetuple()[:3] if until else (datetime.max.year + 1,)
@@ -85,11 +87,13 @@ def read_hourly(
 ) -> DataFrame:
     """The rows of a lake table written from ``since`` up to but excluding ``until``, with ``folder_hour``.
 
-    Files outside the range, or not named ``*.parquet``, are not opened. A row without ``written_at`` takes its folder's.
+    Files outside the range, or not named ``*.parquet``, are not opened. A row stored without ``written_at`` takes
+    its folder's.
     """
     schema = ", ".join([schema, *(f"{level} INT" for level in HOUR_LEVELS)])
     rows = _read_days(spark, path, schema, since, until) if since or until else read_or_empty(spark, path, schema)
-    rows = rows.withColumn("folder_hour", folder_hour()).withColumn("written_at", F.coalesce("written_at", "folder_hour"))
+    rows = rows.withColumn("folder_hour", folder_hour())
+    rows = rows.withColumn("written_at", F.coalesce("written_at", "folder_hour"))
     # A folder that starts less than an hour before the range still reaches into it.
     folders_since = since and since - HOUR + MICROSECOND
     wanted = in_range(F.col("folder_hour"), folders_since, until) & in_range(F.col("written_at"), since, until)

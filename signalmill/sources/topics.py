@@ -64,7 +64,8 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        reader = spark.read.schema(MESSAGE_SCHEMA)
+        return reader.parquet(self.path, recursiveFileLookup=True, pathGlobFilter="*.parquet")
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's messages, from the oldest on, and all that follow."""

@@ -88,7 +88,8 @@ def test_every_table_gets_the_panels_that_it_can_have(spark, tmp_path):
     texts = spark.createDataFrame([("b", None), ("a", None), ("b", None), ("a", None)], "word STRING, void STRING")
     texts.write.parquet(str(tmp_path / "lake/texts"))
     texts.limit(0).write.parquet(str(tmp_path / "lake/rowless"))
-    figures = refresh_all_dashboards(spark, str(tmp_path / "lake"), str(tmp_path / "pages"), {"texts": ("word", "word")})
+    axes = {"texts": ("word", "word")}
+    figures = refresh_all_dashboards(spark, str(tmp_path / "lake"), str(tmp_path / "pages"), axes)
     described = {"word": [(4.0, None), (2.0, None), (2.0, "a")], "void": [(0.0, None), (0.0, None), (None, None)]}
     expected = [
         ("texts", "describe", label, statistic, *figure)

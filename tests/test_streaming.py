@@ -215,7 +215,7 @@ def test_a_redrive_recovers_each_repairable_letter_once(spark, run, lake, monkey
     # The spoilt payloads are made up for the test.
     misspelt = payload(signal="1.1e1").replace(b'"operator"', b'"Operator"').replace(b"precision", b"precission")
     repairable = [b" [%s ]" % payload(), b"[%s]" % misspelt, payload(precision="10")]
-    hopeless = [b"[%s,%s]" % (payload(), payload()), payload(operator=None, Operator="a"), payload(signal=" 7"), b"\xff"]
+    hopeless = [b"[%s,{}]" % payload(), payload(operator=None, Operator="a"), payload(signal=" 7"), b"\xff"]
     run(partial(kpi_job.start_kpi_job, lake_root=lake, clock="arrival-hour"), messages(spark, {}), name="kpis")
     job = run(intake.start_dead_letters, messages(spark, *({"payload": body} for body in repairable + hopeless)))
     letters = job.table_path("dead_letters")

@@ -29,11 +29,12 @@ def folder(tmp_path):
 
 def readings(*groups):
     """Measurements for each ``(carrier, postal code, signal, how many)``."""
-    return [{"operator": name, "postal_code": code, "signal": level} for name, code, level, n in groups for _ in range(n)]
+    return [dict(zip(["operator", "postal_code", "signal"], group)) for *group, n in groups for _ in range(n)]
 
 
 def test_best_operators_need_five_rows_and_ties_go_by_name(spark, folder):
-    data = folder(*readings(("d", "1", 30, 5), ("b", "1", 20, 6), ("c", "1", 9, 5), ("a", "1", 9, 5), ("e", "1", 60, 4)))
+    tied = [("c", "1", 9, 5), ("a", "1", 9, 5)]
+    data = folder(*readings(("d", "1", 30, 5), ("b", "1", 20, 6), *tied, ("e", "1", 60, 4)))
     best = [("1", 1, "d", 5, 30.0, 4), ("1", 2, "b", 6, 20.0, 4), ("1", 3, "a", 5, 9.0, 4)]
     assert_rows(reports.best_operators_by_postal(spark, data), best)
 
@@ -140,7 +141,8 @@ def test_the_status_history_includes_its_start_but_not_its_end(spark, folder):
 
 
 def test_half_written_batches_missing_hours_and_the_scorecard(spark, folder):
-    carriers = [(1, 1, at(0), "a", "1", 10.0, None), (2, 1, at(180), "b", "1", 20.0, 3.0), (2, 2, at(180), "b", "2", NAN, 1.0)]
+    carriers = [(1, 1, at(0), "a", "1", 10.0, None), (2, 1, at(180), "b", "1", 20.0, 3.0)]
+    carriers.append((2, 2, at(180), "b", "2", NAN, 1.0))
     statuses = [(3, 1, at(0), "1", "up", 4), (4, 1, at(119), "1", "UP", 2), (5, 1, at(119), "3", "down", 1)]
     data = folder(lake_operator_rows=carriers, lake_status_rows=statuses)
     half_written = [(at(180), "network-status", 2, 1), (at(119), "kpi-operator", 2, 2)]
