@@ -22,6 +22,7 @@ FURNITURE_WORDS = frozenset(
     "nav navbar navigation newsletter notice pagination popup promo related replies reply search share sidebar social "
     "sponsor sponsored subscribe toolbar".split()
 )
+STORY_WORDS = frozenset("article entry post story".split())
 # Elements whose end tag may be left out before a sibling, with the siblings that they close.
 CLOSED_SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CLOSED_SIBLINGS["tr"] = {"td", "th", "tr"}
@@ -35,6 +36,8 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 # Class names such as has-sidebar or tag-social say what surrounds an element or what it is about, not what it is.
 INCIDENTAL_NAME = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
+# The part of a name such as post-1234 that changes from page to page.
+NUMBERING = re.compile(r"(?<=[-_])\d+\b")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 OVERLONG_REFERENCE = re.compile(r"&#\d{64,};?")
 
@@ -82,9 +85,9 @@ def _read_tag(source: str) -> Tag:
     return Tag(
         name,
         is_end=source.startswith("/"),
-        label=" ".join(words),
+        label=NUMBERING.sub("", names).strip(),
         is_furniture=is_furniture,
-        is_header=name == "header" or "header" in words,
+        is_header=(name == "header" or "header" in words) and STORY_WORDS.isdisjoint(words),
         is_unread=is_hidden or name in UNREAD_TAGS or (is_furniture and name not in BLOCK_TAGS),
         is_link=name == "a" and "href" in attributes,
         is_empty=name in UNNESTED_TAGS or (name == "svg" and source.endswith("/")),
@@ -161,28 +164,3 @@ class Page:
         if branch == len(self.branches):
             self.branches.append(Branch(parent, step, tag))
         return branch
-
-
-def markup_weights(branches: list[Branch]) -> list[float]:
-    """How far the page itself allows each branch to be main text: its share outside links, or 0 if it is furniture.
-
-    Furniture is what is marked as such, and everything outside the ``article`` or else the ``main`` element of a page
-    that has one. A ``div`` or ``form`` around the title and most of the text is a wrapper, whatever it is called.
-    """
-    chars, has_title = [branch.chars for branch in branches], [branch.has_title for branch in branches]
-    for place in range(len(branches) - 1, 0, -1):
-        chars[branches[place].parent] += chars[place]
-        has_title[branches[place].parent] |= has_title[place]
-    furniture, plain, in_main, in_article = range(4)
-    ranks = [plain]
-    for place, branch in enumerate(branches[1:], 1):
-        around, tag = ranks[branch.parent], branch.tag
-        is_wrapper = tag.name in ("div", "form") and has_title[place] and 2 * chars[place] > chars[0]
-        is_marked = not is_wrapper and (tag.is_furniture or (tag.is_header and around == plain))
-        own = {"main": in_main, "article": in_article}.get(tag.name, plain)
-        ranks.append(furniture if is_marked or around == furniture else max(around, own))
-    best = max(ranks)
-    return [
-        max(0.0, 1 - branch.link_chars / branch.chars) if branch.chars and rank == best else 0.0
-        for branch, rank in zip(branches, ranks)
-    ]

@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.llm.html_pages import Page, markup_weights
+from signalmill.llm.furniture import markup_weights
+from signalmill.llm.html_pages import Page
 from signalmill.llm.workers import Columns, map_texts
 from signalmill.operators.joins import Lookup, lookup_join
 from signalmill.session import materialize

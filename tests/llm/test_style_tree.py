@@ -59,6 +59,10 @@ def test_markup_reveals_furniture_that_never_repeats(spark):
         around.format(f"<div class='has-sidebar'><main>{article}</main>{extras}</div>"),
         around.format(f"<div>{article}</div>{extras}"),
         f"<form><nav>Menu</nav>{article}</form>",
+        f"<div class=k1>{article}</div><div class=k2><div><p>A reader's remark.</div></div>",
+        f"<table><tr><td>Today's offer<td>{article}</table>",
+        "<section>{}</section><section><p>Last.</section>".format(article.removesuffix("<p>Last.")),
+        "<header class=post-header>{}</h1></header><div>{}</div>".format(*article.split("</h1>")),
     ]
     text = "Title\nFirst, with a link in it.\nPoint\nLast."
     assert_extracts(spark, [(i, f"http://site{i}.example/", html, text) for i, html in enumerate(layouts)])
