@@ -6,6 +6,8 @@ describes, and no documents give no documents. From the second stage on, rows wi
 share one a single row stays.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from signalmill.llm.substring_dedup import without_repeated_passages
 from signalmill.llm.vocabulary import tokenizer_file
 from signalmill.operators.joins import Lookup
 from signalmill.operators.reshape import column_named
-from signalmill.session import scratch_folder
+from signalmill.session import build_session, output_folder
 from signalmill.sources.tables import read_table, store
 
 
@@ -61,13 +63,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_folder: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Run the stages on a data folder's ``documents``, and return the packed pieces.
 
-    Each stage's result is stored under its name in ``output_folder``, by default a new one in the session's shared
-    folder, and the next stage reads it from there.
+    Each stage's result is stored under its name in ``folder``, by default a new one in the session's shared folder,
+    and the next stage reads it from there.
     """
-    docs, folder = read_table(spark, sf_dir, "documents"), output_folder or scratch_folder(spark, "corpus")
+    docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, folder, "corpus")
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the result of every stage")
+    options = parser.parse_args()
+    with build_session("corpus pipeline") as session:
+        run(session, options.data, options.output)
