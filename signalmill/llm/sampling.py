@@ -1,9 +1,12 @@
 """The bounded, repeatable samples of labelled texts on which classifiers are fitted."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalmill.operators.joins import lookup_join
+from signalmill.session import materialize
+
 
 def labelled_sample(rows: DataFrame, label: str, max_rows: int, max_bytes: int) -> pa.Table:
     """Distinct ``(text, label)`` pairs within both bounds, drawn by a hash of their content.
@@ -13,13 +16,12 @@ def labelled_sample(rows: DataFrame, label: str, max_rows: int, max_bytes: int)
     """
     usable = rows.filter(F.col(label).isNotNull() & (F.col("text") != ""))
     examples = usable.select("text", F.col(label).alias("label"), F.xxhash64("text", label).alias("draw"))
-    draws = examples.select("draw", "label", F.octet_length("text").alias("bytes")).distinct()
-    # Ranking within partitions first leaves few rows to the one task that ranks a label.
-    for scope in ([F.spark_partition_id(), "label"], ["label"]):
-        turn = F.row_number().over(Window.partitionBy(*scope).orderBy("draw"))
-        draws = draws.withColumn("turn", turn).filter(F.col("turn") <= max_rows)
+    draws = materialize(examples.select("draw", "label", F.octet_length("text").alias("bytes")).distinct())
+    # A hash's place in its range tells its expected rank within the label, so no task has to sort a label.
+    turn = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    first_turns = lookup_join(draws, draws.groupBy("label").count(), ["label"]).orderBy(turn, "draw").limit(max_rows)
     chosen, room = [], max_bytes
-    for draw, size in draws.orderBy("turn", "label").limit(max_rows).select("draw", "bytes").collect():
+    for draw, size in first_turns.select("draw", "bytes").collect():
         if size <= room:
             chosen.append(draw)
             room -= size
