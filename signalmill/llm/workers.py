@@ -55,12 +55,14 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+def _finish_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """Columns as a batch of exactly the schema's types."""
     arrays = [
         values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
         for values, field in zip(columns, schema, strict=True)
     ]
+    # Arrow's allocator would hold on to what the work on this batch has freed, for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
@@ -70,7 +72,7 @@ def map_partitions(
     """Turn the batches of each partition into any number of results."""
     ship_package(rows.sparkSession)
     types = arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (as_batch(columns, types) for columns in transform(batches)), schema)
+    return rows.mapInArrow(lambda batches: (_finish_batch(columns, types) for columns in transform(batches)), schema)
 
 
 def map_texts(
@@ -94,7 +96,7 @@ def map_groups(
     types = arrow_schema(schema)
 
     def over_group(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([as_batch(transform(pa.concat_batches(group.to_batches())), types)])
+        return pa.Table.from_batches([_finish_batch(transform(pa.concat_batches(group.to_batches())), types)])
 
     return rows.groupBy(*keys).applyInArrow(over_group, schema)
 
