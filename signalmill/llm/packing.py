@@ -18,7 +18,7 @@ from signalmill.llm.bm25 import ShardIndex
 from signalmill.llm.corpus import text_volume, texts_by_id
 from signalmill.llm.ragged import offsets_of, ranges, to_blobs
 from signalmill.llm.vocabulary import load_vocabulary, share_tokenizer
-from signalmill.llm.workers import Columns, map_groups
+from signalmill.llm.workers import Columns, map_shards
 
 SHARD_BYTES = 4 * 2**20
 # What a document weighs besides its text, which bounds the number of short ones in a shard.
@@ -84,7 +84,7 @@ def pack_documents(
     shards = max(1, math.ceil(text_volume(texts, DOCUMENT_BYTES) / shard_bytes))
     dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
     pack = partial(_pack_shard, share_tokenizer(docs.sparkSession, tokenizer_path), window, end_id)
-    return map_groups(dealt, ["shard"], pack, PIECE_SCHEMA)
+    return map_shards(dealt, "shard", shards, pack, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:

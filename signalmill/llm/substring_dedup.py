@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from signalmill.llm.corpus import join_by_id, one_row_per_document, text_volume, texts_by_id
 from signalmill.llm.ragged import from_blobs, ranges, run_offsets, to_blobs
 from signalmill.llm.words import FIRST_MIXER, mix, span_hashes, split_words
-from signalmill.llm.workers import Columns, bounded_slices, map_groups, map_texts, shuffle_partitions
+from signalmill.llm.workers import Columns, bounded_slices, map_shards, map_texts, shuffle_partitions
 from signalmill.operators.joins import Lookup
 
 BUCKET_TEXT_BYTES = 6 * 2**20
@@ -93,8 +93,9 @@ def _repeated_intervals(texts: DataFrame, window: int) -> DataFrame:
     # A task that is run again must cut the same batches, since they decide which windows are settled.
     in_order = texts.sortWithinPartitions("doc_id")
     windows = map_texts(in_order, partial(_deal_windows, window, buckets), WINDOW_SCHEMA, SENDER_TEXT_BYTES)
-    repeats = map_groups(windows, ["bucket"], partial(_send_repeats_home, buckets), REPEAT_SCHEMA)
-    return map_groups(repeats, ["home"], partial(_merge_windows, window), f"doc_id LONG, intervals {INTERVALS_TYPE}")
+    repeats = map_shards(windows, "bucket", buckets, partial(_send_repeats_home, buckets), REPEAT_SCHEMA)
+    merge = partial(_merge_windows, window)
+    return map_shards(repeats, "home", buckets, merge, f"doc_id LONG, intervals {INTERVALS_TYPE}")
 
 
 def _cut_intervals(texts: pa.Array, intervals: pa.Array) -> pa.StructArray:

@@ -101,6 +101,15 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(over_group, schema)
 
 
+def map_shards(
+    rows: DataFrame, key: str, shards: int, transform: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """:func:`map_groups` for equal groups numbered from 0. They go to the tasks in turn, where hashes would clump."""
+    tasks = min(shards, shuffle_partitions(rows.sparkSession))
+    dealt = rows.withColumn(key, rows[key].cast("int")).repartitionById(tasks, key)
+    return map_groups(dealt, [key], transform, schema)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session cuts a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
