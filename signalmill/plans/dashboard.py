@@ -119,7 +119,9 @@ def refresh_dashboard(
         raise NoDataError(f"There is no table {table} under {lake_root}. Its tables are {tables}.")
     positioned = load_table(spark, lake.path_of(table), lenient)
     rows = positioned.drop(*POSITION)
-    if rows.isEmpty():
+    # One row per column, from which the overview follows too.
+    sizes = columns.column_footprint(rows).toArrow()
+    if not sizes["total_rows"][0].as_py():
         raise NoDataError(f"The files of {lake.path_of(table)} hold no rows.")
     panels = _chart_panels(rows, x or rows.columns[0], y or rows.columns[-1])
     if numbers := numeric_columns(rows):
@@ -128,8 +130,8 @@ def refresh_dashboard(
         panels["text_statistics"] = columns.describe_labels(rows, rows.columns)
     return Dashboard(
         tables=name_list(spark, tables, "table_name"),
-        overview=columns.table_overview(rows),
-        column_sizes=columns.column_footprint(rows),
+        overview=spark.createDataFrame(sizes[:1].select(["total_rows", "total_columns"])).toDF("rows", "columns"),
+        column_sizes=spark.createDataFrame(sizes),
         last_rows=preview(positioned, POSITION, last=True).drop(*POSITION),
         **panels,
     )

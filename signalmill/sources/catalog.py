@@ -2,8 +2,10 @@
 
 import logging
 import re
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -17,6 +19,7 @@ logger = logging.getLogger(__name__)
 
 # The table property in which a crawl notes how far it has read.
 NEWEST_FILE = "newest_crawled_file"
+PARALLEL_TABLES = 8
 
 
 def sql_name(folder_name: str) -> str:
@@ -109,12 +112,16 @@ def crawl_lake(spark: SparkSession, lake_root: str, database: str = "default") -
     """
     lake = Folder(spark, lake_root)
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", args={"name": database})
-    names = []
-    for folder in lake.subfolders():
+
+    def register(folder: str) -> str | None:
         name = f"{database}.{sql_name(folder)}"
         try:
             register_lake_table(spark, name, lake.path_of(folder))
-            names.append(name)
         except NoDataError:
             logger.warning("The folder %s holds no data and is not registered.", lake.path_of(folder))
-    return names
+            return None
+        return name
+
+    with ThreadPoolExecutor(PARALLEL_TABLES) as pool:
+        crawls = [pool.submit(inheritable_thread_target(spark)(register), folder) for folder in lake.subfolders()]
+    return [name for crawl in crawls if (name := crawl.result())]

@@ -69,25 +69,28 @@ def _names_in(header: Column) -> Column:
     return F.transform(fields, lambda field: F.btrim(field, F.lit('"')))
 
 
+def _may_be_other_header(declared: str) -> Column:
+    """A cheap test that every header passes, except the declared one, whole or cut off."""
+    line = F.col("line_text")
+    is_declared = F.lit(declared).startswith(line) & (line != ",".join(PUBLISHED_COLUMNS))
+    return (sum(line.contains(name).cast("int") for name in LOG_COLUMNS) >= HEADER_NAMES) & ~is_declared
+
+
 def _other_headers(lines: DataFrame, declared: str) -> DataFrame:
     """``(file_id, header, names)`` of the files that start with a header other than the declared one.
 
     All other lines of a split count as one row before anything is shuffled, and none is parsed.
     """
-    line = F.col("line_text")
     block, order = (F.lit(0), "line_no") if "line_no" in lines.columns else (BLOCK, F.monotonically_increasing_id())
-    may_be_header = sum(line.contains(name).cast("int") for name in LOG_COLUMNS) >= HEADER_NAMES
-    header, names = F.col("header"), F.col("names")
-    is_cut = F.lit(declared).startswith(header) & (names != F.lit(list(PUBLISHED_COLUMNS)))
     return (
-        lines.select("file_id", block, order, F.when(may_be_header & (line != declared), line))
+        lines.select("file_id", block, order, F.when(_may_be_other_header(declared), F.col("line_text")))
         .toDF("file_id", "block", "order", "header")
         .groupBy("file_id", "block", "header")
         .agg(F.min("order").alias("order"))
         .groupBy("file_id")
         .agg(F.min_by("header", F.struct("block", "order")).alias("header"))
-        .withColumn("names", _names_in(header))
-        .filter(~is_cut & (F.size(F.array_intersect(names, F.lit(list(LOG_COLUMNS)))) >= HEADER_NAMES))
+        .withColumn("names", _names_in(F.col("header")))
+        .filter(F.size(F.array_intersect("names", F.lit(list(LOG_COLUMNS)))) >= HEADER_NAMES)
     )
 
 
@@ -138,10 +141,10 @@ def parse_files(
     Gives the log columns, with ``all_columns`` also the others that any file has, and ``lacks_column``: whether the
     record's file is without a column that a message needs. ``header`` is the layout of files that have none.
     """
+    if header == LOG_HEADER and lines.filter(_may_be_other_header(header)).isEmpty():
+        return parse_lines(lines, null_tokens).withColumn("lacks_column", F.lit(False))
     headers, own = materialize(_other_headers(lines, header)), lines.drop("line_text", BLOCK).columns
     widest = headers.agg(F.max(F.size("names"))).first()[0]
-    if widest is None and header == LOG_HEADER:
-        return parse_lines(lines, null_tokens).withColumn("lacks_column", F.lit(False))
     further = _further_names(headers, [*own, *LOG_COLUMNS, "lacks_column"]) if all_columns else []
     columns, declared = [*LOG_COLUMNS, *further], next(csv.reader([header]))
 

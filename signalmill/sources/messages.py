@@ -26,7 +26,9 @@ def payload_text() -> Column:
 
 def quote_numbers(text: Column, keys: Sequence[str]) -> Column:
     """Put the numbers under some keys in quotes, or the parser would print ``4471.50`` anew as ``4471.5``."""
-    return F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*+:\s*+)({JSON_NUMBER})(?=\s*+[,}}])', '$1"$2"')
+    # Which key it is gets looked up only where a number follows, which spares nearly all the work.
+    after_key = rf'"(?=\s*+:\s*+[-0-9])(?<="(?:{"|".join(keys)})")\s*+:\s*+'
+    return F.regexp_replace(text, rf"({after_key})({JSON_NUMBER})(?=\s*+[,}}])", '$1"$2"')
 
 
 def is_json_object(text: Column) -> Column:
