@@ -33,7 +33,7 @@ from signalmill.sources.csv_logs import read_numbered_lines
 from signalmill.sources.topics import BATCH_BYTES, Topic, open_topic
 from signalmill.streaming import queries as streaming_queries
 from signalmill.streaming.intake import start_log_watcher
-from signalmill.streaming.job import StreamJob, await_all
+from signalmill.streaming.job import StreamJob
 from signalmill.streaming.kpi_job import CLOCKS, run_kpi_job
 from signalmill.streaming.monitors import MONITORS
 from signalmill.streaming.redrive import redrive_dead_letters
@@ -103,7 +103,7 @@ def find_copies(spark: SparkSession, options: Options) -> DataFrame:
 def watch_logs(spark: SparkSession, options: Options) -> None:
     """Publish each CSV log that lands in a folder."""
     job = StreamJob(spark, options.name, options.work_folder, _interval(options))
-    await_all(start_log_watcher(job, options.logs, _topic(options), options.header, options.null_tokens))
+    start_log_watcher(job, options.logs, _topic(options), options.header, options.null_tokens).awaitTermination()
 
 
 def stream(spark: SparkSession, options: Options) -> None:
@@ -127,7 +127,7 @@ def monitor(spark: SparkSession, options: Options) -> None:
         raise SystemExit(f"{options.kind} needs --history: {chosen.history}.")
     history = [spark.read.parquet(options.history)] if chosen.history else []
     job = StreamJob(spark, options.name, options.work_folder, _interval(options))
-    await_all(chosen.start(job, _topic(options).stream(spark), *history))
+    chosen.start(job, _topic(options).stream(spark), *history).awaitTermination()
 
 
 def monitor_results(spark: SparkSession, options: Options) -> DataFrame:

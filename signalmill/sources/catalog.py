@@ -52,7 +52,7 @@ def _add_new_columns(spark: SparkSession, name: str, columns: StructType) -> Non
         spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})", args={"name": name})
 
 
-def _survey_files(spark: SparkSession, path: str) -> int | None:
+def _check_listing(spark: SparkSession, path: str) -> int | None:
     """Warn of the folders that hold other files than Parquet, and return the newest time stamp in microseconds."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(escape_glob(path))
     littered = F.when(~F.col("path").endswith(".parquet"), F.regexp_extract("path", "(.*)/", 1))
@@ -92,7 +92,7 @@ def register_lake_table(spark: SparkSession, name: str, path: str) -> None:
     """
     # The catalog would look for a relative path in its own warehouse.
     path = Folder(spark, path).full_path()
-    newest = _survey_files(spark, path) if Folder(spark, path).exists() else None
+    newest = _check_listing(spark, path) if Folder(spark, path).exists() else None
     if not spark.catalog.tableExists(name):
         _create_table(spark, name, path, parquet_scan_recursive(spark, path).schema)
     elif spark.catalog.getTable(name).description == _describe_source(path):

@@ -137,14 +137,3 @@ class StreamJob:
         if self._latest_writes.get(path, name) != name:
             self._tables[path].release(self._latest_writes[path])
         self._latest_writes[path] = name
-
-
-def await_all(started: StreamingQuery | list[StreamingQuery]) -> None:
-    """Wait for a job's streams to end. If one fails, stop the others and raise its error."""
-    streams = started if isinstance(started, list) else [started]
-    try:
-        while not all([stream.awaitTermination(1) for stream in streams]):
-            continue
-    finally:
-        for stream in streams:
-            stream.stop()

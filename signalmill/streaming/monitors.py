@@ -16,7 +16,7 @@ from signalmill.streaming.replay import Starter
 class Monitor:
     """How to start a job and how to read its results. Some also start from a stored ``history`` table."""
 
-    start: Callable[..., StreamingQuery | list[StreamingQuery]]
+    start: Callable[..., StreamingQuery]
     read: Callable[[StreamJob], DataFrame]
     history: str | None = None
 

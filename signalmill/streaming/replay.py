@@ -16,9 +16,9 @@ from signalmill.functions.times import epoch_micros
 from signalmill.session import scratch_folder
 from signalmill.sources.file_streams import file_stream
 from signalmill.sources.storage import Folder, OutputFolder
-from signalmill.streaming.job import StreamJob, await_all
+from signalmill.streaming.job import StreamJob
 
-Starter = Callable[[StreamJob, DataFrame], StreamingQuery | list[StreamingQuery]]
+Starter = Callable[[StreamJob, DataFrame], StreamingQuery]
 
 ROWS_PER_BATCH = 500_000_000
 # Even a small trial resumes once from saved progress, as the live job will have to.
@@ -54,5 +54,5 @@ def replay(job: StreamJob, archive: DataFrame, start: Starter, rows_per_batch: i
     for stretch in range(stretches):
         if copy.exists(f"stretch={stretch}"):
             copy.move(f"stretch={stretch}", f"delivered/{stretch}")
-            await_all(start(job, reader.parquet(copy.path_of("delivered"))))
+            start(job, reader.parquet(copy.path_of("delivered"))).awaitTermination()
     scratch.release("copy")

@@ -27,7 +27,7 @@ from signalmill.streaming import (
     totals,
     windows,
 )
-from signalmill.streaming.job import StreamJob, await_all
+from signalmill.streaming.job import StreamJob
 from signalmill.streaming.replay import replay
 from tests.building import SMALL_LOG, at, data_files, measurements, messages, payload, write_log
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
@@ -57,7 +57,7 @@ def run(spark, tmp_path, new_job):
     def deliver_and_run(start, rows, name="job"):
         rows.write.parquet(str(tmp_path / "source"), "append")
         job = new_job(name)
-        await_all(start(job, spark.readStream.schema(rows.schema).parquet(str(tmp_path / "source"))))
+        start(job, spark.readStream.schema(rows.schema).parquet(str(tmp_path / "source"))).awaitTermination()
         return job
 
     return deliver_and_run
