@@ -1,40 +1,95 @@
-"""A BM25 inverted index over one shard of documents, which hands each of them out once."""
+"""A sharded BM25 inverted index, which hands each document out once.
+
+Each shard holds the postings of its own documents. How rare a term is and how long documents usually are is counted
+over the whole corpus, so a match has the same score in every shard.
+"""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from signalmill.llm.ragged import offsets_of, owners_of, ranges, run_offsets
 from signalmill.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, split_words
+from signalmill.llm.workers import Columns, bounded_slices, map_partitions
 
 # The usual k1 and b of BM25 (Robertson and Zaragoza 2009).
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 # A document is first looked up by this many of its most telling terms, whose posting lists are short.
 KEY_TERMS = 32
+# Terms are counted by their hash in this many slots, which bounds the statistics of any corpus to 4 MiB.
+TERM_SLOTS = 2**20
 
 
-class ShardIndex:
-    """Documents are numbered by their place in the shard. Terms are words in lower case, cut at punctuation."""
+class Postings(NamedTuple):
+    """One entry for each term of each text, ordered by the term's hash, and the texts' ``lengths`` in words."""
 
-    def __init__(self, texts: pa.Array):
-        words, count = split_words(texts, LOWER_CASE_WITHOUT_PUNCTUATION), len(texts)
-        doc_bits = count.bit_length()
+    terms: np.ndarray
+    docs: np.ndarray
+    frequencies: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Postings":
+        """Terms are words in lower case, cut at punctuation."""
+        words, doc_bits = split_words(texts, LOWER_CASE_WITHOUT_PUNCTUATION), len(texts).bit_length()
         occurrences = np.sort(words.hashes() << doc_bits | owners_of(words.offsets, np.uint64))
         runs = run_offsets(occurrences)
-        postings, frequencies = occurrences[runs[:-1]], np.diff(runs)
-        sizes = np.diff(run_offsets(postings >> doc_bits))
+        entries = occurrences[runs[:-1]]
+        docs = (entries & (2**doc_bits - 1)).astype(np.min_scalar_type(len(texts)))
+        return cls(entries >> doc_bits, docs, np.diff(runs), np.diff(words.offsets))
+
+
+class CorpusStatistics(NamedTuple):
+    """The inverse document frequency of each slot of terms, and the size of the corpus."""
+
+    rarity: np.ndarray
+    mean_words: float
+    documents: int
+    text_bytes: int
+
+
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A partition's documents per slot of terms. Three more slots hold its documents, words and bytes."""
+    counts = np.zeros(TERM_SLOTS + 3, np.int64)
+    for texts in (batch["text"][part] for batch in batches for part in bounded_slices(batch["text"])):
+        postings = Postings.of(texts)
+        np.add.at(counts, (postings.terms % TERM_SLOTS).view(np.int64), 1)
+        counts[TERM_SLOTS:] += (len(texts), postings.lengths.sum(), pc.sum(pc.binary_length(texts)).as_py() or 0)
+    slots = np.flatnonzero(counts)
+    yield [slots, counts[slots]]
+
+
+def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
+    """Count the terms of every ``text`` in one pass. Terms that share a slot count as one, a little less rare."""
+    parts = map_partitions(texts.select("text"), _count_terms, "slot LONG, count LONG")
+    totals, counts = parts.groupBy("slot").agg(F.sum("count").alias("count")).toArrow(), np.zeros(TERM_SLOTS + 3, int)
+    counts[totals["slot"].to_numpy()] = totals["count"].to_numpy()
+    documents, words, text_bytes = counts[TERM_SLOTS:].tolist()
+    having = np.minimum(counts[:TERM_SLOTS], documents)
+    rarity = np.log1p((documents - having + 0.5) / (having + 0.5)).astype(np.float32)
+    return CorpusStatistics(rarity, words / max(documents, 1), documents, text_bytes)
+
+
+class ShardIndex:
+    """Documents are numbered by their place in the shard."""
+
+    def __init__(self, texts: pa.Array, corpus: CorpusStatistics):
+        postings, count = Postings.of(texts), len(texts)
+        sizes = np.diff(run_offsets(postings.terms))
         # A term of a single document leads to no other.
         is_shared = np.repeat(sizes > 1, sizes)
-        postings, frequencies, self._sizes = postings[is_shared], frequencies[is_shared], sizes[sizes > 1]
+        self._docs, self._sizes = postings.docs[is_shared], sizes[sizes > 1]
         self._starts = offsets_of(self._sizes)
         self._terms = owners_of(self._starts)
-        self._docs = (postings & (2**doc_bits - 1)).astype(np.min_scalar_type(count))
 
-        lengths = np.diff(words.offsets)
-        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * lengths / (lengths.mean() or 1))
-        rarity = np.log1p((count - self._sizes + 0.5) / (self._sizes + 0.5))
-        self._weights = rarity[self._terms] * frequencies * (SATURATION + 1) / (frequencies + damping[self._docs])
+        rarity, frequencies = corpus.rarity[postings.terms[is_shared] % TERM_SLOTS], postings.frequencies[is_shared]
+        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * postings.lengths / (corpus.mean_words or 1))
+        self._weights = rarity * frequencies * (SATURATION + 1) / (frequencies + damping[self._docs])
 
         self._by_doc = np.argsort(self._docs, kind="stable")
         self._doc_offsets = offsets_of(np.bincount(self._docs, minlength=count))

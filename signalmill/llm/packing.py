@@ -1,8 +1,9 @@
 """Packing documents into training sequences so that related ones share a context (Zhao et al. 2024).
 
 Documents are dealt by a hash of their id into shards of a fixed size, so neither a hot source nor a large group of
-copies can swell one. Each shard has its own BM25 index. A seed opens a window and its best unused neighbours fill it.
-The one that overflows is cut, and is the seed of the next window, so only a shard's last sequence needs padding.
+copies can swell one. Each shard has its own part of a BM25 index, scored by the statistics of the whole corpus. A seed
+opens a window and its best unused neighbours fill it. The one that overflows is cut, and is the seed of the next
+window, so only a shard's last sequence needs padding.
 """
 
 import math
@@ -14,8 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.llm.bm25 import ShardIndex
-from signalmill.llm.corpus import text_volume, texts_by_id
+from signalmill.llm.bm25 import ShardIndex, corpus_statistics
+from signalmill.llm.corpus import texts_by_id
 from signalmill.llm.ragged import offsets_of, ranges, to_blobs
 from signalmill.llm.vocabulary import load_vocabulary, share_tokenizer
 from signalmill.llm.workers import Columns, map_shards
@@ -41,11 +42,11 @@ def retrieval_order(index: ShardIndex, lengths: list[int], window: int) -> list[
     return order
 
 
-def _pack_shard(definition: Broadcast, window: int, end_id: int, shard: pa.RecordBatch) -> Columns:
+def _pack_shard(definition: Broadcast, corpus: Broadcast, window: int, end_id: int, shard: pa.RecordBatch) -> Columns:
     shard = shard.sort_by("doc_id")
     ids, offsets = load_vocabulary(definition.value).encode_all(shard["text"])
     ids, lengths = np.insert(ids, offsets[1:], end_id).astype(TOKEN_TYPE), np.diff(offsets) + 1
-    order = retrieval_order(ShardIndex(shard["text"]), lengths.tolist(), window)
+    order = retrieval_order(ShardIndex(shard["text"], corpus.value), lengths.tolist(), window)
     doc_from = np.empty_like(lengths)
     doc_from[order] = offsets_of(lengths[order])[:-1]
     doc_to = doc_from + lengths
@@ -80,10 +81,11 @@ def pack_documents(
     """
     if window < 1:
         raise ValueError("A sequence needs room for at least one token.")
-    texts = texts_by_id(docs)
-    shards = max(1, math.ceil(text_volume(texts, DOCUMENT_BYTES) / shard_bytes))
+    spark, texts = docs.sparkSession, texts_by_id(docs)
+    definition, corpus = share_tokenizer(spark, tokenizer_path), corpus_statistics(texts)
+    shards = max(1, math.ceil((corpus.text_bytes + corpus.documents * DOCUMENT_BYTES) / shard_bytes))
     dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-    pack = partial(_pack_shard, share_tokenizer(docs.sparkSession, tokenizer_path), window, end_id)
+    pack = partial(_pack_shard, definition, spark.sparkContext.broadcast(corpus), window, end_id)
     return map_shards(dealt, "shard", shards, pack, PIECE_SCHEMA)
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from signalmill.llm.bm25 import ShardIndex
+from signalmill.llm.bm25 import TERM_SLOTS, Postings, ShardIndex, corpus_statistics
 from signalmill.llm.packing import assemble_sequences, pack_documents
 from signalmill.llm.vocabulary import tokenizer_file
 from tests.comparing import assert_rows
@@ -43,10 +43,27 @@ def test_documents_on_one_topic_share_sequences(spark):
     assert np.mean([len({doc_id % 5 for doc_id in sequence.doc_ids}) == 1 for sequence in sequences]) > 0.8
 
 
-def test_the_index_ranks_rare_terms_and_short_documents_first():
+def neighbours_of_first(spark, shard, elsewhere=()):
+    index = ShardIndex(pa.array(shard), corpus_statistics(documents(spark, enumerate([*shard, *elsewhere]))))
+    return list(index.take_neighbours(index.take_first()))
+
+
+def test_the_index_ranks_rare_terms_and_short_documents_first(spark):
     texts = ["Rare, common", "none", "common x", "rare y z w v", "rare u", "common t", "rare common"]
-    index = ShardIndex(pa.array([*texts, "common s"]))
-    assert list(index.take_neighbours(index.take_first())) == [6, 4, 2, 5, 7, 3, 1]
+    assert neighbours_of_first(spark, [*texts, "common s"]) == [6, 4, 2, 5, 7, 3, 1]
+
+
+def test_a_term_is_as_rare_as_it_is_in_all_shards_together(spark):
+    shard = ["apple pear", "apple x", "pear y", "pear z"]
+    assert neighbours_of_first(spark, shard) == [1, 2, 3]
+    assert neighbours_of_first(spark, shard, elsewhere=["apple pie"] * 50) == [2, 3, 1]
+
+
+def test_statistics_count_each_document_once_per_term(spark):
+    corpus = corpus_statistics(documents(spark, enumerate(["a a, A b", "a é", None, ""])))
+    assert (corpus.documents, corpus.mean_words, corpus.text_bytes) == (4, 1.5, 12)
+    rarities = [corpus.rarity[Postings.of(pa.array([term])).terms[0] % TERM_SLOTS] for term in ("a", "b", "unseen")]
+    assert np.allclose(rarities, np.log1p([2.5 / 2.5, 3.5 / 1.5, 4.5 / 0.5]))
 
 
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
