@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalmill.operators.joins import Lookup
 from signalmill.session import materialize
 
 
@@ -14,29 +15,24 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return ends.groupBy("end").agg(is_tangled.alias("is_tangled")).filter("is_tangled").count() == 0
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    """Stored, so that adaptive execution is free to split a hub in the join that follows."""
-    return materialize(edges.groupBy("node").agg(F.min("component").alias("smallest")))
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """For links given as two columns of ids, each ``node`` with the smallest id that it reaches, as ``component``.
 
     Nodes that are themselves the smallest are left out. Each step hooks a node's smaller neighbours onto the smallest
     of them and lets every edge skip one node, after the star operations of Kiveris et al. (2014). Long chains shrink
-    geometrically, and the neighbours of a node are only ever aggregated, never listed.
+    geometrically. The neighbours of a node are only ever aggregated, never listed, and a hub's edges are joined in
+    as many tasks as they need.
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("component"))
     node, component = F.col("node"), F.col("component")
     while not _is_star_forest(edges := materialize(edges.filter(node != component).distinct())):
-        smallest = _smallest_neighbours(edges)
-        hooked = edges.join(smallest, "node").select(
-            F.when(component == F.col("smallest"), node).otherwise(component).alias("node"),
-            F.col("smallest").alias("component"),
+        smallest = Lookup(edges.groupBy("node").agg(F.min("component").alias("smallest")))
+        hooked = smallest.join(edges, ["node"]).select(
+            F.when(component == F.col("smallest"), node).otherwise(component).alias("start"),
+            F.col("smallest").alias("node"),
         )
-        onward = smallest.withColumnRenamed("node", "component")
-        edges = hooked.join(onward, "component", "left").select(
-            "node", F.coalesce("smallest", "component").alias("component")
+        edges = smallest.join(hooked, ["node"], "left").select(
+            F.col("start").alias("node"), F.coalesce("smallest", "node").alias("component")
         )
     return edges
 

@@ -22,13 +22,15 @@ from signalmill.llm.ragged import from_blobs, to_blobs, to_lists
 from signalmill.llm.setsketch import REGISTER_TYPE, Banding, JointEstimate, sketch
 from signalmill.llm.shingles import intersection_sizes, reaches, shingle_sets
 from signalmill.llm.workers import Columns, map_groups, map_texts
-from signalmill.operators.joins import Lookup, lookup_join
+from signalmill.operators.joins import Lookup, lookup_join, salted_join
 from signalmill.session import materialize
 
 SKETCH_SCHEMA = "doc_id LONG, n_shingles LONG, set_digest BINARY, registers BINARY"
 SET_SCHEMA = "doc_id LONG, n_shingles LONG, shingles ARRAY<LONG>"
 # One side of a tile holds about this many shingles, and about this many documents, at most.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 2**20, 512
+# One task compares about this many documents with the same pivot, at most.
+PIVOT_TASK_DOCUMENTS = 20_000
 
 
 def _sketch_texts(shingle_words: int, registers: int, batch: pa.RecordBatch) -> Columns:
@@ -57,9 +59,10 @@ def _buckets(sketches: DataFrame, banding: Banding) -> DataFrame:
 
 
 def _beside(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """Add both documents' size and column. The member's goes first, so that a hot pivot shows in bytes and is split."""
+    """Add both documents' size and column. The members of a hot pivot are salted over several tasks."""
     values = table.select("doc_id", "n_shingles", column)
-    return pairs.join(values, "doc_id").join(values.toDF("pivot", "pivot_n_shingles", f"pivot_{column}"), "pivot")
+    pivots = values.toDF("pivot", "pivot_n_shingles", f"pivot_{column}")
+    return salted_join(pairs.join(values, "doc_id"), pivots, ["pivot"], task_rows=PIVOT_TASK_DOCUMENTS)
 
 
 def _likely_pairs(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:

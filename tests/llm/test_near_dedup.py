@@ -1,12 +1,14 @@
 import random
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from signalmill.llm import near_dedup, setsketch
+from signalmill.llm import components, near_dedup, setsketch
 from signalmill.llm.components import connected_components
 from signalmill.llm.ragged import offsets_of
+from signalmill.operators.joins import BROADCAST_BYTES, Lookup
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, prose, rough_documents, words_of
 
@@ -60,6 +62,7 @@ def test_banding_keeps_its_promise(threshold):
 @pytest.mark.parametrize("percent", [80, 85])
 def test_classes_equal_brute_force_in_crowds_near_the_threshold(spark, monkeypatch, percent):
     monkeypatch.setattr(near_dedup, "BLOCK_DOCUMENTS", 40)
+    monkeypatch.setattr(near_dedup, "PIVOT_TASK_DOCUMENTS", 25)
     chance, template, long = random.Random(percent), prose("template", 110), prose("long", 150_000)
     odd = ["One two", "one\tTWO ", "É", "é", None, "", " ", " ", "a a a a a a a", "a a a a a"]
     odd += [long, edited(long, 99, chance)]
@@ -72,7 +75,9 @@ def test_classes_equal_brute_force_in_crowds_near_the_threshold(spark, monkeypat
     assert_rows(near_dedup.near_duplicates(rough_documents(spark, texts), percent / 100), brute_force(texts, percent))
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, BROADCAST_BYTES])
+def test_components_of_a_long_chain_and_a_hub(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(components, "Lookup", partial(Lookup, broadcast_bytes=broadcast_bytes))
     chain = random.Random(0).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 600)), (700, 700)]
     expected = [*((node, 0) for node in range(1, 200)), *((node, 500) for node in [*range(501, 600), 999])]
