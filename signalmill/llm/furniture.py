@@ -2,7 +2,10 @@
 
 from enum import IntEnum
 
-from signalmill.llm.html_pages import Branch
+from signalmill.llm.html_pages import Branch, Page
+
+# Less text than this after a title may be only a byline or a summary, not yet the story.
+STORY_CHARS = 300
 
 
 class Standing(IntEnum):
@@ -30,6 +33,28 @@ def _standings(branches: list[Branch]) -> list[Standing]:
     return standings
 
 
+def _without_teasers(page: Page, standings: list[Standing]) -> list[Standing]:
+    """Articles without a title are teasers or comments if they follow a titled story that is longer than them all."""
+    branches = page.branches
+    is_titled = [branch.has_title and standing > Standing.FURNITURE for branch, standing in zip(branches, standings)]
+    holds_title, is_extra = is_titled.copy(), [False]
+    for place in range(len(branches) - 1, 0, -1):
+        holds_title[branches[place].parent] |= holds_title[place]
+    for place, branch in enumerate(branches[1:], 1):
+        is_extra.append(is_extra[branch.parent] or (branch.tag.name == "article" and not holds_title[place]))
+    story_chars = extra_chars = 0
+    for place, text in page.blocks:
+        if standings[place] == Standing.FURNITURE:
+            continue
+        if is_extra[place]:
+            extra_chars += len(text)
+        elif not extra_chars and (story_chars or is_titled[place]):
+            story_chars += len(text)
+    if story_chars < max(STORY_CHARS, extra_chars):
+        return standings
+    return [Standing.FURNITURE if extra else standing for extra, standing in zip(is_extra, standings)]
+
+
 def _story(branches: list[Branch], weights: list[float]) -> int:
     """The smallest branch around the titles and the longest text, or its parent if it is one of a series of parts."""
     places = {place for place, branch in enumerate(branches) if branch.has_title and weights[place]}
@@ -46,13 +71,13 @@ def _story(branches: list[Branch], weights: list[float]) -> int:
     return parent if alike > 1 and (tag.label or tag.name == "section") else story
 
 
-def markup_weights(branches: list[Branch]) -> list[float]:
+def markup_weights(page: Page) -> list[float]:
     """How far the page itself allows each branch to be main text: its share outside links, or 0 if it is furniture.
 
-    Furniture is what is marked as such, and everything outside the ``article`` of a page that has one. On other pages
-    it is everything outside ``main``, and outside the element that joins the title to the longest text.
+    Furniture is what is marked as such, teasers, and everything outside the ``article`` of a page that has one. On
+    other pages it is everything outside ``main``, and outside the element that joins the title to the longest text.
     """
-    standings = _standings(branches)
+    branches, standings = page.branches, _without_teasers(page, _standings(page.branches))
     best = max(standings)
     weights = [
         max(0.0, 1 - branch.link_chars / branch.chars) if branch.chars and standing == best else 0.0

@@ -64,7 +64,7 @@ def _outlines(batch: pa.RecordBatch) -> Columns:
 
 def _contents(batch: pa.RecordBatch) -> Columns:
     pages, layouts, _ = _read_pages(batch)
-    weights = [markup_weights(page.branches) for page in pages]
+    weights = [markup_weights(page) for page in pages]
     chars = [[branch.chars for branch in page.branches] for page in pages]
     return [batch["page_id"], batch["url"], layouts, weights, chars, [page.blocks for page in pages]]
 

@@ -68,6 +68,21 @@ def test_markup_reveals_furniture_that_never_repeats(spark):
     assert_extracts(spark, [(i, f"http://site{i}.example/", html, text) for i, html in enumerate(layouts)])
 
 
+def test_teasers_marked_as_articles_do_not_displace_the_story(spark):
+    body, posts = prose("body", 80), [prose(number, 40) for number in range(3)]
+    story, teasers = f"<h1>Title</h1><p>{body}</p>", "<article><h2>Next</h2><p>Another story.</article>" * 3
+    updates = "".join(f"<article><p>{post}</article>" for post in posts)
+    pages = {
+        f"<div>{story}</div><div>{teasers}</div>": ["Title", body],
+        f"<main>{story}<section>{teasers}</section></main>": ["Title", body],
+        f"<article>{story}<div>{teasers}</div></article>{teasers}": ["Title", body],
+        f"<div>{story}</div><article></article>": ["Title", body],
+        f"<article>{story}{updates}</article>": ["Title", body, *posts],
+    }
+    cases = [(i, f"http://site{i}.example/", html, "\n".join(blocks)) for i, (html, blocks) in enumerate(pages.items())]
+    assert_extracts(spark, cases)
+
+
 def test_odd_pages(spark):
     long, copied = prose("long", 200_000), "<nav>Menu</nav><div><p>Same story<ul><li>Same point</ul></div>"
     cases = [
