@@ -1,28 +1,33 @@
 """A sharded BM25 inverted index, which hands each document out once.
 
 Each shard holds the postings of its own documents. How rare a term is and how long documents usually are is counted
-over the whole corpus, so a match has the same score in every shard.
+over the whole corpus, so a match has the same score in every shard. Shards are formed by topic, as in selective search
+(Kulkarni and Callan 2015), so that a document finds its neighbours in its own shard however many shards there are.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.llm.ragged import offsets_of, owners_of, ranges, run_offsets
-from signalmill.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, split_words
+from signalmill.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, mix, split_words
 from signalmill.llm.workers import Columns, bounded_slices, map_partitions
 
 # The usual k1 and b of BM25 (Robertson and Zaragoza 2009).
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 # A document is first looked up by this many of its most telling terms, whose posting lists are short.
 KEY_TERMS = 32
-# Terms are counted by their hash in this many slots, which bounds the statistics of any corpus to 4 MiB.
+# Terms are counted by their hash in this many slots, which bounds the statistics of any corpus to 5 MiB.
 TERM_SLOTS = 2**20
+# What a document weighs besides its text, which bounds the number of short ones in a shard.
+DOCUMENT_BYTES = 256
 
 
 class Postings(NamedTuple):
@@ -43,36 +48,87 @@ class Postings(NamedTuple):
         docs = (entries & (2**doc_bits - 1)).astype(np.min_scalar_type(len(texts)))
         return cls(entries >> doc_bits, docs, np.diff(runs), np.diff(words.offsets))
 
+    def slots(self) -> np.ndarray:
+        """The slot in which each entry's term is counted."""
+        return (self.terms & (TERM_SLOTS - 1)).view(np.int64)
+
 
 class CorpusStatistics(NamedTuple):
-    """The inverse document frequency of each slot of terms, and the size of the corpus."""
+    """Each slot's inverse document frequency and whether several documents have it, and the size of the corpus."""
 
     rarity: np.ndarray
+    is_shared: np.ndarray
     mean_words: float
     documents: int
-    text_bytes: int
 
+    def weights(self, postings: Postings) -> np.ndarray:
+        """What each entry adds to its document's BM25 score when the term is asked for."""
+        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * postings.lengths / (self.mean_words or 1))
+        saturated = postings.frequencies * (SATURATION + 1) / (postings.frequencies + damping[postings.docs])
+        return self.rarity[postings.slots()] * saturated
+
+    def topics(self, texts: pa.Array) -> np.ndarray:
+        """The slot of each text's weightiest term that another document has too. Ties go to the higher slot."""
+        postings, best = Postings.of(texts), np.zeros(len(texts), np.int64)
+        slots, thousandths = postings.slots(), (self.weights(postings) * 1000).astype(np.int64)
+        np.maximum.at(best, postings.docs, thousandths * self.is_shared[slots] * TERM_SLOTS + slots)
+        return best % TERM_SLOTS
+
+
+def _sum_by_slot(texts: DataFrame, tally: Callable[[pa.Array, np.ndarray], None], slots: int) -> np.ndarray:
+    """Let a function add every batch of texts to its task's array of counts, and sum those arrays."""
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """A partition's documents per slot of terms. Three more slots hold its documents, words and bytes."""
-    counts = np.zeros(TERM_SLOTS + 3, np.int64)
-    for texts in (batch["text"][part] for batch in batches for part in bounded_slices(batch["text"])):
-        postings = Postings.of(texts)
-        np.add.at(counts, (postings.terms % TERM_SLOTS).view(np.int64), 1)
-        counts[TERM_SLOTS:] += (len(texts), postings.lengths.sum(), pc.sum(pc.binary_length(texts)).as_py() or 0)
-    slots = np.flatnonzero(counts)
-    yield [slots, counts[slots]]
+    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        counts = np.zeros(slots, np.int64)
+        for batch in batches:
+            for part in bounded_slices(batch["text"]):
+                tally(batch["text"][part], counts)
+        used = np.flatnonzero(counts)
+        yield [used, counts[used]]
+
+    parts = map_partitions(texts.select("text"), over_partition, "slot LONG, count LONG")
+    totals, sums = parts.groupBy("slot").agg(F.sum("count").alias("count")).toArrow(), np.zeros(slots, np.int64)
+    sums[totals["slot"].to_numpy()] = totals["count"].to_numpy()
+    return sums
 
 
 def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
     """Count the terms of every ``text`` in one pass. Terms that share a slot count as one, a little less rare."""
-    parts = map_partitions(texts.select("text"), _count_terms, "slot LONG, count LONG")
-    totals, counts = parts.groupBy("slot").agg(F.sum("count").alias("count")).toArrow(), np.zeros(TERM_SLOTS + 3, int)
-    counts[totals["slot"].to_numpy()] = totals["count"].to_numpy()
-    documents, words, text_bytes = counts[TERM_SLOTS:].tolist()
+
+    def count_terms(batch: pa.Array, counts: np.ndarray) -> None:
+        postings = Postings.of(batch)
+        np.add.at(counts, postings.slots(), 1)
+        counts[TERM_SLOTS:] += (len(batch), postings.lengths.sum())
+
+    counts = _sum_by_slot(texts, count_terms, TERM_SLOTS + 2)
+    documents, words = counts[TERM_SLOTS:].tolist()
     having = np.minimum(counts[:TERM_SLOTS], documents)
     rarity = np.log1p((documents - having + 0.5) / (having + 0.5)).astype(np.float32)
-    return CorpusStatistics(rarity, words / max(documents, 1), documents, text_bytes)
+    return CorpusStatistics(rarity, having > 1, words / max(documents, 1), documents)
+
+
+def deal_by_topic(texts: DataFrame, corpus: Broadcast, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Give each ``(doc_id, text)`` without nulls a ``shard`` of about ``shard_bytes``, and say how many there are.
+
+    The topics are laid end to end, each as long as its documents weigh, and that line is cut into equal shards. A
+    document lies where its id hashes to within its topic, so a topic of any size is spread over as many as it needs.
+    """
+
+    def weigh_topics(batch: pa.Array, sizes: np.ndarray) -> None:
+        np.add.at(sizes, corpus.value.topics(batch), pc.binary_length(batch).to_numpy() + DOCUMENT_BYTES)
+
+    offsets = offsets_of(_sum_by_slot(texts, weigh_topics, TERM_SLOTS))
+    shards = max(1, math.ceil(offsets[-1] / shard_bytes))
+    line, width = texts.sparkSession.sparkContext.broadcast(offsets), math.ceil(offsets[-1] / shards)
+
+    @F.arrow_udf("long")
+    def shard_of(doc_ids: pa.Array, batch: pa.Array) -> pa.Array:
+        topics = np.concatenate([corpus.value.topics(batch[part]) for part in bounded_slices(batch)])
+        starts, ends = line.value[topics], line.value[topics + 1]
+        spread = mix(doc_ids.to_numpy().view(np.uint64)).view(np.int64)
+        return pa.array((starts + spread % (ends - starts)) // width)
+
+    return texts.withColumn("shard", shard_of("doc_id", "text")), shards
 
 
 class ShardIndex:
@@ -86,10 +142,7 @@ class ShardIndex:
         self._docs, self._sizes = postings.docs[is_shared], sizes[sizes > 1]
         self._starts = offsets_of(self._sizes)
         self._terms = owners_of(self._starts)
-
-        rarity, frequencies = corpus.rarity[postings.terms[is_shared] % TERM_SLOTS], postings.frequencies[is_shared]
-        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * postings.lengths / (corpus.mean_words or 1))
-        self._weights = rarity * frequencies * (SATURATION + 1) / (frequencies + damping[self._docs])
+        self._weights = corpus.weights(postings)[is_shared]
 
         self._by_doc = np.argsort(self._docs, kind="stable")
         self._doc_offsets = offsets_of(np.bincount(self._docs, minlength=count))

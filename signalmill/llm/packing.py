@@ -1,12 +1,11 @@
 """Packing documents into training sequences so that related ones share a context (Zhao et al. 2024).
 
-Documents are dealt by a hash of their id into shards of a fixed size, so neither a hot source nor a large group of
-copies can swell one. Each shard has its own part of a BM25 index, scored by the statistics of the whole corpus. A seed
+Documents are dealt by their most telling term into shards of a fixed size, which neither a hot source nor a large group
+of copies can swell. Each shard has its own part of a BM25 index, scored by the statistics of the whole corpus. A seed
 opens a window and its best unused neighbours fill it. The one that overflows is cut, and is the seed of the next
 window, so only a shard's last sequence needs padding.
 """
 
-import math
 from functools import partial
 
 import numpy as np
@@ -15,15 +14,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.llm.bm25 import ShardIndex, corpus_statistics
+from signalmill.llm.bm25 import ShardIndex, corpus_statistics, deal_by_topic
 from signalmill.llm.corpus import texts_by_id
 from signalmill.llm.ragged import offsets_of, ranges, to_blobs
 from signalmill.llm.vocabulary import load_vocabulary, share_tokenizer
 from signalmill.llm.workers import Columns, map_shards
 
 SHARD_BYTES = 4 * 2**20
-# What a document weighs besides its text, which bounds the number of short ones in a shard.
-DOCUMENT_BYTES = 256
 TOKEN_TYPE = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id LONG, start LONG, length LONG, doc_tokens LONG, sequence_id LONG, offset LONG, token_ids BINARY"
 
@@ -82,10 +79,9 @@ def pack_documents(
     if window < 1:
         raise ValueError("A sequence needs room for at least one token.")
     spark, texts = docs.sparkSession, texts_by_id(docs)
-    definition, corpus = share_tokenizer(spark, tokenizer_path), corpus_statistics(texts)
-    shards = max(1, math.ceil((corpus.text_bytes + corpus.documents * DOCUMENT_BYTES) / shard_bytes))
-    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-    pack = partial(_pack_shard, definition, spark.sparkContext.broadcast(corpus), window, end_id)
+    definition, corpus = share_tokenizer(spark, tokenizer_path), spark.sparkContext.broadcast(corpus_statistics(texts))
+    dealt, shards = deal_by_topic(texts, corpus, shard_bytes)
+    pack = partial(_pack_shard, definition, corpus, window, end_id)
     return map_shards(dealt, "shard", shards, pack, PIECE_SCHEMA)
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from signalmill.llm.bm25 import TERM_SLOTS, Postings, ShardIndex, corpus_statistics
+from signalmill.llm.bm25 import DOCUMENT_BYTES, TERM_SLOTS, Postings, ShardIndex, corpus_statistics, deal_by_topic
 from signalmill.llm.packing import assemble_sequences, pack_documents
 from signalmill.llm.vocabulary import tokenizer_file
 from tests.comparing import assert_rows
@@ -43,6 +43,25 @@ def test_documents_on_one_topic_share_sequences(spark):
     assert np.mean([len({doc_id % 5 for doc_id in sequence.doc_ids}) == 1 for sequence in sequences]) > 0.8
 
 
+def test_related_documents_meet_however_many_shards_there_are(spark):
+    docs = documents(spark, [(i, f"{prose(i, 8)} name{i // 2} and name{i // 2} own{i} own{i}") for i in range(600)])
+    pieces = pack_documents(docs, TOKENIZER, window=4096, shard_bytes=10_000).collect()
+    sequence_of = {piece.doc_id: piece.sequence_id for piece in pieces}
+    assert len(set(sequence_of.values())) > 15
+    assert np.mean([sequence_of[i] == sequence_of[i + 1] for i in range(0, 600, 2)]) > 0.9
+
+
+def test_shards_are_even_though_one_text_is_a_third_of_the_corpus_and_no_text_another(spark):
+    texts = [("hot cöpy", "", prose(i, 5))[i % 3] for i in range(6000)]
+    docs, size = documents(spark, enumerate(texts)), sum(len(text.encode()) + DOCUMENT_BYTES for text in texts)
+    corpus = spark.sparkContext.broadcast(corpus_statistics(docs))
+    assert [deal_by_topic(docs, corpus, shard_bytes)[1] for shard_bytes in (size, size - 1)] == [1, 2]
+    dealt, shards = deal_by_topic(docs, corpus, size // 12 + 1)
+    counts = dict(dealt.groupBy("shard").count().collect())
+    assert sorted(counts) == list(range(shards)) and shards == 12
+    assert 400 < min(counts.values()) and max(counts.values()) < 600
+
+
 def neighbours_of_first(spark, shard, elsewhere=()):
     index = ShardIndex(pa.array(shard), corpus_statistics(documents(spark, enumerate([*shard, *elsewhere]))))
     return list(index.take_neighbours(index.take_first()))
@@ -61,7 +80,7 @@ def test_a_term_is_as_rare_as_it_is_in_all_shards_together(spark):
 
 def test_statistics_count_each_document_once_per_term(spark):
     corpus = corpus_statistics(documents(spark, enumerate(["a a, A b", "a é", None, ""])))
-    assert (corpus.documents, corpus.mean_words, corpus.text_bytes) == (4, 1.5, 12)
+    assert (corpus.documents, corpus.mean_words, corpus.is_shared.sum()) == (4, 1.5, 1)
     rarities = [corpus.rarity[Postings.of(pa.array([term])).terms[0] % TERM_SLOTS] for term in ("a", "b", "unseen")]
     assert np.allclose(rarities, np.log1p([2.5 / 2.5, 3.5 / 1.5, 4.5 / 0.5]))
 
