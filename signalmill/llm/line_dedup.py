@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.llm.corpus import join_by_id, texts_by_id
-from signalmill.operators.joins import Lookup, lookup_join
+from signalmill.operators.joins import Lookup, lookup_join, salted_join
 from signalmill.session import materialize
 
 # Between two checks of which contexts are shared, one span is narrowed into at most about this many.
 FAN_OUT = 16
+# One task meets about this many lines with the same variant, or with the same earlier line, at most.
+TASK_LINES = 200_000
 
 
 class Span(NamedTuple):
@@ -143,14 +145,15 @@ def _near_repeats(lines: DataFrame, narrowing: Narrowing) -> DataFrame:
     """The ``place`` of each of some distinct lines that is within the edit bound of an earlier one.
 
     Lines that reach a variant by the same route differ only in deleted characters, so their earliest stands for them
-    all. A variant has few routes, however many lines share it.
+    all. A variant has few routes, however many lines share it, and the lines of a hot one are salted.
     """
     variants = _variants(lines, narrowing)
     earliest = variants.groupBy("variant", "route").agg(F.min("place").alias("earlier")).drop("route")
-    candidates = variants.join(earliest, "variant").filter(F.col("earlier") < F.col("place"))
+    met = salted_join(variants, earliest, ["variant"], task_rows=TASK_LINES).select("place", "earlier")
+    candidates = materialize(met.filter(F.col("earlier") < F.col("place")).distinct())
     texts = lines.select("place", "line")
-    pairs = candidates.select("place", "earlier").distinct().join(texts, "place")
-    pairs = pairs.join(texts.toDF("earlier", "earlier_line"), "earlier")
+    earlier_texts = texts.toDF("earlier", "earlier_line")
+    pairs = salted_join(candidates.join(texts, "place"), earlier_texts, ["earlier"], task_rows=TASK_LINES)
     # Only the middles are compared, as the cost of an edit distance is quadratic. Sorting them out in an aggregate
     # keeps the optimiser from copying the bisections into a join condition.
     is_close = F.levenshtein("line", "earlier_line", narrowing.max_edits) >= 0

@@ -3,6 +3,7 @@ from os.path import commonprefix
 
 import pytest
 
+from signalmill.llm import line_dedup
 from signalmill.llm.line_dedup import remove_repeated_lines
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, prose, rough_documents
@@ -44,6 +45,12 @@ def test_removals_equal_brute_force(spark, edits, longest):
     assert_rows(remove_repeated_lines(rough_documents(spark, texts), edits), brute_force(texts, edits))
 
 
+def test_a_family_of_lines_that_is_salted_over_tasks_keeps_only_its_first(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "TASK_LINES", 50)
+    texts = {i: f"page {chr(0x4E00 + i)} of many\n{prose(i, 3)}" for i in range(300)}
+    assert_rows(remove_repeated_lines(documents(spark, texts.items())), brute_force(texts, 1))
+
+
 def test_very_long_lines_are_compared_whole(spark):
     line = prose("long", 100_000)
     texts = {1: line, 2: f"{line[:400_000]}!{line[400_000:]}", 3: f"?{line[1:-1]}?"}
