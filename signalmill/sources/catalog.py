@@ -4,6 +4,8 @@ import logging
 import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,9 +19,16 @@ from signalmill.sources.storage import Folder, escape_glob
 
 logger = logging.getLogger(__name__)
 
-# The table property in which a crawl notes how far it has read.
-NEWEST_FILE = "newest_crawled_file"
 PARALLEL_TABLES = 8
+IN_HOUR_FOLDER = "".join(f"/{level}=[0-9]+" for level in HOUR_LEVELS) + "/[^/]*$"
+
+
+class Crawl(NamedTuple):
+    """What a crawl notes in a table's properties. The newest time stamp is in microseconds."""
+
+    newest_crawled_file: int = 0
+    crawled_files: int = 0
+    filters_file_names: int = 0
 
 
 def sql_name(folder_name: str) -> str:
@@ -31,49 +40,85 @@ def _describe_source(path: str) -> str:
     return f"Lake table at {path}"
 
 
-def _create_table(spark: SparkSession, name: str, path: str, columns: StructType) -> None:
+def _without_partition_tracking(spark: SparkSession) -> SparkSession:
+    """A session whose new tables list their own folders. Spark filters no file names in the catalog's partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+    session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    return session
+
+
+def _create_table(spark: SparkSession, name: str, path: str, columns: StructType, crawl: Crawl) -> None:
     description = _describe_source(path)
     if not Folder(spark, path).find(HOUR_FOLDERS):
         spark.catalog.createTable(name, path, "parquet", columns, description, **TREE_OPTIONS)
         return
     levels = [StructField(level, IntegerType()) for level in HOUR_LEVELS]
     stored = [field for field in columns if field.name not in HOUR_LEVELS]
-    spark.sql(
+    session = _without_partition_tracking(spark) if crawl.filters_file_names else spark
+    session.sql(
         f"CREATE TABLE IDENTIFIER(:name) ({StructType(stored + levels).toDDL()}) USING parquet "
+        "OPTIONS (pathGlobFilter '*.parquet', ignoreInvalidPartitionPaths 'true') "
         f"PARTITIONED BY ({', '.join(HOUR_LEVELS)}) COMMENT :description LOCATION :path",
         args={"name": name, "description": description, "path": path},
     )
 
 
+def _column_names(spark: SparkSession, name: str) -> list[str]:
+    """From the catalog alone, as loading the table could list its folders."""
+    described = spark.sql("DESCRIBE TABLE IDENTIFIER(:name)", args={"name": name}).collect()
+    return [row.col_name for row in takewhile(lambda row: row.data_type, described)]
+
+
 def _add_new_columns(spark: SparkSession, name: str, columns: StructType) -> None:
-    known = spark.table(name).columns
+    known = _column_names(spark, name)
     added = StructType([field for field in columns if field.name not in known])
     if added.fields:
         spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({added.toDDL()})", args={"name": name})
 
 
-def _check_listing(spark: SparkSession, path: str) -> int | None:
-    """Warn of the folders that hold other files than Parquet, and return the newest time stamp in microseconds."""
+def _last_crawl(spark: SparkSession, name: str, path: str) -> Crawl | None:
+    if not spark.catalog.tableExists(name):
+        return None
+    table = spark.catalog.getTable(name)
+    if (table.tableType, table.description) != ("EXTERNAL", _describe_source(path)):
+        raise ValueError(f"The table {name} exists and is not the lake table at {path}.")
+    properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", args={"name": name}).collect())
+    return Crawl(*(int(properties.get(field, 0)) for field in Crawl._fields))
+
+
+def _check_listing(spark: SparkSession, path: str, last: Crawl) -> tuple[Crawl, bool]:
+    """This crawl's notes, and whether it finds more or fewer files up to the last one's time stamp than that did."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(escape_glob(path))
-    littered = F.when(~F.col("path").endswith(".parquet"), F.regexp_extract("path", "(.*)/", 1))
-    newest, folders = files.agg(F.max(F.unix_micros("modificationTime")), F.collect_set(littered)).first()
-    for folder in sorted(folders):
-        logger.warning("%s holds files that are not Parquet. SQL queries fail on such an hourly folder.", folder)
-    return newest
+    file, stamp = F.col("path"), F.unix_micros("modificationTime")
+    is_data, in_hour = file.endswith(".parquet"), file.rlike(IN_HOUR_FOLDER)
+    newest, data_files, old_files, foreign, between_levels = files.agg(
+        F.max(F.when(is_data, stamp)),
+        F.count_if(is_data),
+        F.count_if(is_data & (stamp <= last.newest_crawled_file)),
+        F.min(F.when(in_hour & ~is_data, file)),
+        F.min(F.when(~in_hour & file.contains(f"/{HOUR_LEVELS[0]}="), file)),
+    ).first()
+    if foreign and between_levels:
+        logger.warning("SQL fails on %s for as long as %s lies outside the hourly folders.", foreign, between_levels)
+    return Crawl(newest or 0, data_files, int(bool(foreign) and not between_levels)), old_files != last.crawled_files
 
 
 def _is_hourly(spark: SparkSession, name: str) -> bool:
-    return tuple(spark.table(name).columns[-len(HOUR_LEVELS) :]) == HOUR_LEVELS
+    return tuple(_column_names(spark, name)[-len(HOUR_LEVELS) :]) == HOUR_LEVELS
 
 
-def _update_columns(spark: SparkSession, name: str, path: str) -> None:
-    """Open only the files that are newer than the last crawl's newest, or that lie in a new hourly folder."""
-    properties = dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", args={"name": name}).collect())
-    crawled = EPOCH + int(properties.get(NEWEST_FILE, 0)) * MICROSECOND
+def _update_columns(spark: SparkSession, name: str, path: str, last: Crawl, old_files_changed: bool) -> None:
+    """Open only the files that are newer than the last crawl's newest, or that lie in a new hourly folder.
+
+    A table that lists its own folders has no record of them, so all its files are opened if the old ones changed.
+    """
+    opens_all = last.filters_file_names and old_files_changed
+    crawled = EPOCH if opens_all else EPOCH + last.newest_crawled_file * MICROSECOND
     with suppress(NoDataError):
         recent = parquet_scan_recursive(spark, path, modifiedAfter=crawled.isoformat(), timeZone="UTC")
         _add_new_columns(spark, name, recent.schema)
-    if _is_hourly(spark, name):
+    if not last.filters_file_names and _is_hourly(spark, name):
         table, partitions = Folder(spark, path), spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", args={"name": name})
         known = {re.sub("=0*", "=", row.partition) for row in partitions.collect()}
         new = (folder for folder in table.find(HOUR_FOLDERS) if re.sub("=0*", "=", folder) not in known)
@@ -87,21 +132,29 @@ def register_lake_table(spark: SparkSession, name: str, path: str) -> None:
     The columns come from the files, and the levels of hourly folders become integer columns that prune
     scans. No data is rewritten. A table of that name that describes something else is never touched.
 
-    Spark applies no file-name filter to registered partitions: a query that reaches an hourly folder with
-    another kind of file in it fails, unless that file is hidden. Each such folder is logged.
+    Once a crawl finds another kind of file in an hourly folder, the table is registered anew so that it reads only
+    ``*.parquet``. Until such files are gone, a session's first query of it lists all its folders. That takes a tree
+    without files between the levels; otherwise the crawl warns, and queries of the littered folders fail.
     """
     # The catalog would look for a relative path in its own warehouse.
     path = Folder(spark, path).full_path()
-    newest = _check_listing(spark, path) if Folder(spark, path).exists() else None
-    if not spark.catalog.tableExists(name):
-        _create_table(spark, name, path, parquet_scan_recursive(spark, path).schema)
-    elif spark.catalog.getTable(name).description == _describe_source(path):
-        _update_columns(spark, name, path)
+    last = _last_crawl(spark, name, path)
+    if not Folder(spark, path).exists():
+        raise NoDataError(f"There is no folder {path}")
+    crawl, old_files_changed = _check_listing(spark, path, last or Crawl())
+    if last is None:
+        _create_table(spark, name, path, parquet_scan_recursive(spark, path).schema, crawl)
     else:
-        raise ValueError(f"The table {name} exists and is not the lake table at {path}.")
-    if _is_hourly(spark, name):
+        _update_columns(spark, name, path, last, old_files_changed)
+        if crawl.filters_file_names != last.filters_file_names and _is_hourly(spark, name):
+            columns = spark.table(name).schema
+            # The table is external, so this drops only its entry in the catalog.
+            spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+            _create_table(spark, name, path, columns, crawl)
+    if not crawl.filters_file_names and _is_hourly(spark, name):
         spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": name})
-    spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({NEWEST_FILE} = {newest or 0})", args={"name": name})
+    notes = ", ".join(f"{field} = {value}" for field, value in crawl._asdict().items())
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({notes})", args={"name": name})
     spark.catalog.refreshTable(name)
 
 

@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import starmap
 from urllib.parse import quote, unquote
 
 import pandas as pd
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyarrow.parquet import ParquetFile
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ logger = logging.getLogger(__name__)
 TREE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
 POSITION = ("_file", "_row")
 FILES_PER_INSPECTION_TASK = 64
+FINDING_SCHEMA = "path STRING, layout STRING, problem STRING"
 # Where this library and Spark keep unfinished or superseded data. Other folders count, whatever their names start with.
 WORK_FOLDERS = {"_counted_files", "_receipts", "_redrives", "_rewrites", "_spark_metadata", "_temporary", "_writes"}
 
@@ -65,13 +67,29 @@ def list_parquet_files(spark: SparkSession, root: str) -> DataFrame:
 def inspect_files(spark: SparkSession, root: str, read_pages: bool = False) -> DataFrame:
     """Open each Parquet file in a task and report its ``layout`` of columns or its ``problem``.
 
-    Only footers are read, unless ``read_pages`` asks to find damage in the middle of files too.
+    Only footers are read, unless ``read_pages`` asks to find damage in the middle of files too. In a store that PyArrow
+    cannot reach, for its scheme or for want of credentials, Spark fetches each file whole, which it can up to 2 GB.
     """
 
-    def inspect(path: str, last_try: bool = False) -> tuple[str, str | None, str | None]:
+    def locate(path: str) -> tuple[FileSystem, str]:
+        return FileSystem.from_uri(quote(path, safe="%/:@=").replace("s3a://", "s3://", 1))
+
+    def is_within_reach() -> bool:
+        try:
+            files, location = locate(Folder(spark, root).full_path().replace("%", "%25"))
+            return files.get_file_info(location).type != FileType.NotFound
+        except (pa.ArrowException, OSError):
+            return False
+
+    def open_file(path: str, content: bytes | None) -> pa.NativeFile:
+        if content is not None:
+            return pa.BufferReader(content)
+        files, location = locate(path)
+        return files.open_input_file(location)
+
+    def inspect(path: str, content: bytes | None = None, last_try: bool = False) -> tuple[str, str | None, str | None]:
         # A file system that cannot be reached must fail the load, not pass for a damaged file.
-        files, location = FileSystem.from_uri(quote(path, safe="%/:@=").replace("s3a://", "s3://", 1))
-        with files.open_input_file(location) as source:
+        with open_file(path, content) as source:
             try:
                 parquet = ParquetFile(source, page_checksum_verification=True)
                 for batch in parquet.iter_batches(use_threads=False) if read_pages else ():
@@ -79,20 +97,27 @@ def inspect_files(spark: SparkSession, root: str, read_pages: bool = False) -> D
                 return path, repr([(field.name, str(field.type)) for field in parquet.schema_arrow]), None
             except (pa.ArrowInvalid, OSError) as error:
                 # A hiccup of the store raises the same errors as damage does, but not every time.
-                return (path, None, str(error)) if last_try else inspect(path, last_try=True)
+                return (path, None, str(error)) if last_try else inspect(path, content, last_try=True)
 
     def inspect_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame(map(inspect, batch["path"]), columns=["path", "layout", "problem"])
+            yield pd.DataFrame(starmap(inspect, batch.itertuples(index=False)), columns=["path", "layout", "problem"])
 
+    contents = spark.read.format("binaryFile").options(**TREE_OPTIONS).load(_tree_paths(spark, root))
     # Unlike the listing's rows, its input files include the empty ones.
-    paths = spark.read.format("binaryFile").options(**TREE_OPTIONS).load(_tree_paths(spark, root))._jdf.inputFiles()
+    paths = contents._jdf.inputFiles()
     tasks = max(spark.sparkContext.defaultParallelism, len(paths) // FILES_PER_INSPECTION_TASK)
     # The paths go from Spark's file index straight to the tasks, without a detour through Python.
     sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths)
     names = spark._jsparkSession.createDataset(sequence, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    listing = DataFrame(names.toDF(), spark).toDF("path").repartition(tasks)
-    return listing.mapInPandas(inspect_batches, "path STRING, layout STRING, problem STRING")
+    listing = DataFrame(names.toDF(), spark).toDF("path")
+    if is_within_reach():
+        return listing.repartition(tasks).mapInPandas(inspect_batches, FINDING_SCHEMA)
+    findings = contents.select("_metadata.file_path", "content").mapInPandas(inspect_batches, FINDING_SCHEMA)
+    # A scan writes the path of a store without a host with one slash, and the file index with three.
+    listing = listing.withColumn("path", F.replace("path", F.lit(":///"), F.lit(":/")))
+    problem = F.coalesce("problem", F.when(F.isnull("layout"), "The file is empty."))
+    return findings.join(listing, "path", "full").withColumn("problem", problem)
 
 
 def with_position(scan: DataFrame) -> DataFrame:

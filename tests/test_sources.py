@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from signalmill.schemas import RECORD_FIELDS, STATUS_TABLE_SCHEMA
@@ -247,6 +246,16 @@ def test_damaged_files_fail_the_load_unless_skipped(spark, mixed_tree):
     assert_rows(skipped, [("empty.parquet",), ("garbled.parquet",), ("text.parquet",)])
 
 
+def test_damage_is_found_in_a_store_that_only_hadoop_can_reach(spark, tmp_path, mixed_tree):
+    # Made-up damage: an empty file, and text.
+    (mixed_tree / "empty.parquet").touch()
+    (mixed_tree / "text.parquet").write_text("not Parquet at all")
+    with settings(spark, {"fs.viewfs.mounttable.mounted.link./lake": tmp_path.as_uri()}):
+        loaded = parquet_tree.load_parquet_tree(spark, f"viewfs://mounted/lake/{mixed_tree.name}", skip_unreadable=True)
+        assert_rows(loaded.rows.select("a", "b"), [(1.0, None), (1.0, None), (0.5, "x")])
+        assert_rows(loaded.skipped.select(F.substring_index("path", "/", -1)), [("empty.parquet",), ("text.parquet",)])
+
+
 @pytest.mark.parametrize("load", [parquet_tree.load_parquet_tree, parquet_tree.parquet_scan_recursive])
 def test_a_table_without_data_is_reported(spark, tmp_path, load):
     for root in (tmp_path, tmp_path / "absent"):
@@ -293,17 +302,42 @@ def test_a_lake_may_be_named_by_a_relative_path(spark, tmp_path):
         assert spark.table("relative.table").count() == 1
 
 
-def test_a_crawl_reports_a_foreign_file_which_fails_only_sql_on_its_folder(spark, tmp_path, caplog):
-    day = tmp_path / "table/year=2024/month=03/day=10"
+@pytest.mark.parametrize("crawled_clean", [False, True])
+def test_sql_passes_over_a_foreign_file_in_an_hourly_folder(spark, tmp_path, crawled_clean):
+    day, database = tmp_path / "table/year=2024/month=03/day=10", f"littered_{int(crawled_clean)}"
+
+    def crawled():
+        return spark.table(*catalog.crawl_lake(spark, str(tmp_path), database))
+
     for hour in ("02", "03"):
         write_parquet(day / f"hour={hour}/a.parquet", n=[1])
+    if crawled_clean:
+        crawled()
     (day / "hour=02/upload.tmp").write_text("not data")
-    catalog.crawl_lake(spark, str(tmp_path), "littered")
-    assert "hour=02 holds files that are not Parquet" in caplog.text and "hour=03" not in caplog.text
+    (tmp_path / "table/notes.txt").write_text("not data")
+    table = crawled()
+    assert_rows(table, [(1, 2024, 3, 10, 2), (1, 2024, 3, 10, 3)])
+    assert "PartitionFilters: [isnotnull(hour" in plan_of(table.filter("hour = 3"))
     assert hourly.read_hourly(spark, str(tmp_path / "table"), STATUS_TABLE_SCHEMA).count() == 2
-    assert spark.table("littered.table").filter("hour = 3").count() == 1
-    with pytest.raises(Py4JJavaError, match="upload.tmp"):
-        spark.table("littered.table").collect()
+
+    write_parquet(day / "hour=04/a.parquet", n=[2], late=["x"])
+    os.utime(day / "hour=04/a.parquet", (1e9, 1e9))
+    expected = [(1, None, 2), (1, None, 3), (2, "x", 4)]
+    assert_rows(crawled().select("n", "late", "hour"), expected)
+    (day / "hour=02/upload.tmp").unlink()
+    assert_rows(crawled().select("n", "late", "hour"), expected)
+    assert spark.sql(f"SHOW PARTITIONS {database}.table").count() == 3
+
+
+def test_a_crawl_warns_if_a_file_between_the_levels_rules_out_the_filter(spark, tmp_path, caplog):
+    day = tmp_path / "table/year=2024/month=03/day=10"
+    for hour in ("02", "03"):
+        write_parquet(day / f"hour={hour}/a.parquet", n=[1])
+    for name in ("hour=02/upload.tmp", "notes.txt"):
+        (day / name).write_text("not data")
+        catalog.crawl_lake(spark, str(tmp_path), "irregular")
+    assert "upload.tmp for as long as" in caplog.text
+    assert spark.table("irregular.table").filter("hour = 3").count() == 1
 
 
 def test_a_crawl_refuses_a_name_that_stands_for_other_data(spark, tmp_path):
