@@ -1,6 +1,7 @@
 """A tokenizer file in use within a task: encoding and decoding batches exactly as the ``tokenizers`` library does."""
 
 import os
+from collections.abc import Callable
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -12,11 +13,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from signalmill.llm.ragged import from_blobs, offsets_of, to_blobs
-from signalmill.llm.words import is_white_space
+from signalmill.llm.words import Words, is_white_space
 
-# The memory of encoded words is bounded by these two, to about 120 MB for words of usual length.
-REMEMBERED_WORDS = 690_000
-REMEMBERED_WORD_CHARS = 32
+# The memory of encoded words is bounded by these three, to about 55 MB for words of usual length.
+REMEMBERED_WORDS = 2**20
+REMEMBERED_WORD_BYTES = 32
+WORD_SLOTS = 2**22
 WORDS_PER_CALL = 512
 # Has every kind of place at which _word_offsets cuts, to find out whether a tokenizer cuts there too.
 PROBE = "It's one, two.  Three\n\nfour \n five.com\t6,7 é.\u00a0  (and more...) e.g., that's all. \r\n"
@@ -46,6 +48,39 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+class WordMemory:
+    """The token ids of the words met so far, as two binary columns with a table from a word's hash to its row."""
+
+    def __init__(self):
+        # Free slots point to the first row, whose empty word matches none.
+        self._words = self._ids = pa.array([b""])
+        self._rows = np.zeros(WORD_SLOTS, np.int32)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words. Those that are not remembered byte for byte go through ``encode``."""
+        data, offsets = from_blobs(words, np.uint8)
+        slots = Words(data, offsets, offsets[:-1], offsets[1:], np.arange(len(offsets))).hashes() % WORD_SLOTS
+        rows = self._rows[slots]
+        ids, is_new = self._ids.take(rows), pc.not_equal(self._words.take(rows), words)
+        new = pc.indices_nonzero(is_new).to_numpy()
+        if len(new) == 0:
+            return ids
+        new_ids = encode(words.take(new))
+        fits = (rows[new] == 0) & (np.diff(offsets)[new] <= REMEMBERED_WORD_BYTES)
+        self._remember(slots[new[fits]], words.take(new[fits]), new_ids.filter(fits))
+        return pc.replace_with_mask(ids, is_new, new_ids)
+
+    def _remember(self, slots: np.ndarray, words: pa.Array, ids: pa.Array) -> None:
+        """A full memory first forgets its newest quarter: common words were met early."""
+        kept = len(self._words)
+        if kept >= REMEMBERED_WORDS:
+            kept = REMEMBERED_WORDS * 3 // 4
+            self._rows[self._rows >= kept] = 0
+        self._rows[slots] = kept + np.arange(len(slots))
+        self._words = pa.concat_arrays([self._words[:kept], words])
+        self._ids = pa.concat_arrays([self._ids[:kept], ids])
+
+
 class Vocabulary:
     """Encodes without special tokens, truncation or padding, and decodes without skipping any token.
 
@@ -56,7 +91,7 @@ class Vocabulary:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known_words: dict[str, bytes] = {}
+        self._memory = WordMemory()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([PROBE, *added, PROBE])
         self._splits_words = np.array_equal(self._encode_by_words(pa.array([probe]))[0], self.encode(probe))
@@ -91,32 +126,19 @@ class Vocabulary:
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = from_blobs(texts, np.uint8)
         word_offsets = _word_offsets(data, text_offsets)
-        words = to_blobs(data, word_offsets).view(pa.large_string()).dictionary_encode()
-        encoded = pa.array(self._encode_distinct(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        words = to_blobs(data, word_offsets).dictionary_encode()
+        encoded = self._memory.ids_of(words.dictionary.cast(pa.binary()), self._encode_words)
         ids, offsets = from_blobs(encoded.take(words.indices), np.int32)
         return ids, offsets[np.searchsorted(word_offsets, text_offsets)]
 
-    def _encode_distinct(self, words: np.ndarray) -> list[bytes]:
-        encoded = list(map(self._known_words.get, words))
-        unknown = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            places = unknown[start : start + WORDS_PER_CALL]
-            new_words = words[places].tolist()
-            encoding = self._tokenizer.encode(new_words, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(places) + 1))
-            new_ids = to_blobs(np.array(encoding.ids, np.int32), offsets).to_numpy(zero_copy_only=False)
-            self._make_room()
-            for place, word, ids in zip(places, new_words, new_ids):
-                encoded[place] = ids
-                if len(word) <= REMEMBERED_WORD_CHARS:
-                    self._known_words[word] = ids
-        return encoded
-
-    def _make_room(self) -> None:
-        """Forget the newest quarter of a full memory: common words were met early."""
-        if len(self._known_words) >= REMEMBERED_WORDS:
-            for _ in range(REMEMBERED_WORDS // 4):
-                self._known_words.popitem()
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        encoded = []
+        for start in range(0, len(words), WORDS_PER_CALL):
+            some = words[start : start + WORDS_PER_CALL].view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            encoded.append(to_blobs(np.array(encoding.ids, np.int32), offsets))
+        return pa.concat_arrays(encoded).cast(pa.binary())
 
 
 @lru_cache(maxsize=1)

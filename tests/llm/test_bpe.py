@@ -51,6 +51,27 @@ def test_encoding_word_by_word_equals_the_library_also_when_memory_is_full(libra
     assert_encodes_like(library, tricky_texts(1500))
 
 
+@pytest.mark.parametrize("slots", [7, 2**12])
+def test_words_that_share_a_slot_or_were_forgotten_keep_their_own_ids(library, monkeypatch, slots):
+    monkeypatch.setattr(vocabulary, "REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(vocabulary, "WORD_SLOTS", slots)
+    remembering = vocabulary.Vocabulary(library.to_str())
+    for text in [*tricky_texts(300, seed=3), *(prose(seed, 50) for seed in range(50))]:
+        assert remembering.encode_all(pa.array([text]))[0].tolist() == ids_of(library, text)
+
+
+def test_a_remembered_word_is_not_encoded_again():
+    memory, asked = vocabulary.WordMemory(), []
+
+    def shout(words):
+        asked.extend(words.to_pylist())
+        return pa.array([word.upper() for word in words.to_pylist()])
+
+    for words in ([b"one", b"two"], [b"two", b"three", b"one"], [b"three"]):
+        assert memory.ids_of(pa.array(words), shout).to_pylist() == [word.upper() for word in words]
+    assert asked == [b"one", b"two", b"three"]
+
+
 def test_a_tokenizer_that_cuts_elsewhere_gets_whole_texts():
     library = Tokenizer.from_file(vocabulary.tokenizer_file("byte_bpe_50k.json"))
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True, use_regex=False)
