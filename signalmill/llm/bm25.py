@@ -1,39 +1,35 @@
 """A sharded BM25 inverted index, which hands each document out once.
 
 Each shard holds the postings of its own documents. How rare a term is and how long documents usually are is counted
-over the whole corpus, so a match has the same score in every shard. Shards are formed by topic, as in selective search
-(Kulkarni and Callan 2015), so that a document finds its neighbours in its own shard however many shards there are.
+over the whole corpus, so a match has the same score in every shard. Terms are told apart by their whole 64-bit hash,
+and the vocabulary is never gathered in one place.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from signalmill.llm.ragged import offsets_of, owners_of, ranges, run_offsets
-from signalmill.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, mix, split_words
-from signalmill.llm.workers import Columns, bounded_slices, map_partitions
+from signalmill.llm.ragged import from_blobs, offsets_of, owners_of, ranges, run_offsets, to_blobs
+from signalmill.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, split_words
+from signalmill.llm.workers import Columns, bounded_slices, map_shards
 
 # The usual k1 and b of BM25 (Robertson and Zaragoza 2009).
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 # A document is first looked up by this many of its most telling terms, whose posting lists are short.
 KEY_TERMS = 32
-# Terms are counted by their hash in this many slots, which bounds the statistics of any corpus to 5 MiB.
-TERM_SLOTS = 2**20
-# What a document weighs besides its text, which bounds the number of short ones in a shard.
-DOCUMENT_BYTES = 256
+# Terms are summed in one bucket for every so many words of the corpus.
+BUCKET_WORDS = 2**22
+COUNT_SCHEMA = "shard LONG, bucket INT, terms BINARY, counts BINARY"
 
 
 class Postings(NamedTuple):
-    """One entry for each term of each text, ordered by the term's hash, and the texts' ``lengths`` in words."""
+    """The sorted hashes of some texts' ``terms``, each with ``sizes`` entries, and the texts' ``lengths`` in words."""
 
     terms: np.ndarray
+    sizes: np.ndarray
     docs: np.ndarray
     frequencies: np.ndarray
     lengths: np.ndarray
@@ -41,108 +37,88 @@ class Postings(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array) -> "Postings":
         """Terms are words in lower case, cut at punctuation."""
-        words, doc_bits = split_words(texts, LOWER_CASE_WITHOUT_PUNCTUATION), len(texts).bit_length()
-        occurrences = np.sort(words.hashes() << doc_bits | owners_of(words.offsets, np.uint64))
-        runs = run_offsets(occurrences)
-        entries = occurrences[runs[:-1]]
-        docs = (entries & (2**doc_bits - 1)).astype(np.min_scalar_type(len(texts)))
-        return cls(entries >> doc_bits, docs, np.diff(runs), np.diff(words.offsets))
-
-    def slots(self) -> np.ndarray:
-        """The slot in which each entry's term is counted."""
-        return (self.terms & (TERM_SLOTS - 1)).view(np.int64)
+        hashes, lengths = [], []
+        for part in bounded_slices(texts):
+            words = split_words(texts[part], LOWER_CASE_WITHOUT_PUNCTUATION)
+            hashes.append(words.hashes())
+            lengths.append(np.diff(words.offsets))
+        hashes, lengths = pa.array(np.concatenate(hashes)).dictionary_encode(), np.concatenate(lengths)
+        terms, numbers = np.unique(hashes.dictionary.to_numpy(), return_inverse=True)
+        entries = numbers[hashes.indices.to_numpy()] << 32 | owners_of(offsets_of(lengths), np.int32)
+        entries.sort()
+        runs = run_offsets(entries)
+        entries = entries[runs[:-1]]
+        docs = (entries & (2**32 - 1)).astype(np.min_scalar_type(len(texts)))
+        return cls(terms, np.diff(run_offsets(entries >> 32)), docs, np.diff(runs), lengths)
 
 
 class CorpusStatistics(NamedTuple):
-    """Each slot's inverse document frequency and whether several documents have it, and the size of the corpus."""
+    """The size of the whole corpus."""
 
-    rarity: np.ndarray
-    is_shared: np.ndarray
-    mean_words: float
     documents: int
+    words: int
 
-    def weights(self, postings: Postings) -> np.ndarray:
-        """What each entry adds to its document's BM25 score when the term is asked for."""
-        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * postings.lengths / (self.mean_words or 1))
-        saturated = postings.frequencies * (SATURATION + 1) / (postings.frequencies + damping[postings.docs])
-        return self.rarity[postings.slots()] * saturated
-
-    def topics(self, texts: pa.Array) -> np.ndarray:
-        """The slot of each text's weightiest term that another document has too. Ties go to the higher slot."""
-        postings, best = Postings.of(texts), np.zeros(len(texts), np.int64)
-        slots, thousandths = postings.slots(), (self.weights(postings) * 1000).astype(np.int64)
-        np.maximum.at(best, postings.docs, thousandths * self.is_shared[slots] * TERM_SLOTS + slots)
-        return best % TERM_SLOTS
+    @property
+    def mean_words(self) -> float:
+        return self.words / max(self.documents, 1)
 
+    @property
+    def buckets(self) -> int:
+        return self.words // BUCKET_WORDS + 1
 
-def _sum_by_slot(texts: DataFrame, tally: Callable[[pa.Array, np.ndarray], None], slots: int) -> np.ndarray:
-    """Let a function add every batch of texts to its task's array of counts, and sum those arrays."""
-
-    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(slots, np.int64)
-        for batch in batches:
-            for part in bounded_slices(batch["text"]):
-                tally(batch["text"][part], counts)
-        used = np.flatnonzero(counts)
-        yield [used, counts[used]]
-
-    parts = map_partitions(texts.select("text"), over_partition, "slot LONG, count LONG")
-    totals, sums = parts.groupBy("slot").agg(F.sum("count").alias("count")).toArrow(), np.zeros(slots, np.int64)
-    sums[totals["slot"].to_numpy()] = totals["count"].to_numpy()
-    return sums
+    def rarity(self, having: np.ndarray) -> np.ndarray:
+        """The inverse document frequency of terms that so many documents have."""
+        return np.log1p((self.documents - having + 0.5) / (having + 0.5))
 
+    def saturated(self, postings: Postings) -> np.ndarray:
+        """Each entry's BM25 weight for a rarity of one."""
+        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * postings.lengths / (self.mean_words or 1))
+        return postings.frequencies * (SATURATION + 1) / (postings.frequencies + damping[postings.docs])
 
-def corpus_statistics(texts: DataFrame) -> CorpusStatistics:
-    """Count the terms of every ``text`` in one pass. Terms that share a slot count as one, a little less rare."""
+    def weights(self, postings: Postings, having: np.ndarray) -> np.ndarray:
+        """What each entry adds to its document's BM25 score when the term is asked for."""
+        return np.repeat(self.rarity(having), postings.sizes) * self.saturated(postings)
 
-    def count_terms(batch: pa.Array, counts: np.ndarray) -> None:
-        postings = Postings.of(batch)
-        np.add.at(counts, postings.slots(), 1)
-        counts[TERM_SLOTS:] += (len(batch), postings.lengths.sum())
 
-    counts = _sum_by_slot(texts, count_terms, TERM_SLOTS + 2)
-    documents, words = counts[TERM_SLOTS:].tolist()
-    having = np.minimum(counts[:TERM_SLOTS], documents)
-    rarity = np.log1p((documents - having + 0.5) / (having + 0.5)).astype(np.float32)
-    return CorpusStatistics(rarity, having > 1, words / max(documents, 1), documents)
+def term_counts(shard: int, terms: np.ndarray, sizes: np.ndarray, buckets: int) -> Columns:
+    """A shard's sorted terms and how many of its documents have each, as one row per range of hashes."""
+    bucket = ((terms >> 32) * np.uint64(buckets) >> 32).astype(np.int32)
+    runs = run_offsets(bucket)
+    counts = to_blobs(sizes.astype(np.uint32), runs)
+    return [np.full(len(runs) - 1, shard), bucket[runs[:-1]], to_blobs(terms, runs), counts]
 
 
-def deal_by_topic(texts: DataFrame, corpus: Broadcast, shard_bytes: int) -> tuple[DataFrame, int]:
-    """Give each ``(doc_id, text)`` without nulls a ``shard`` of about ``shard_bytes``, and say how many there are.
+def document_frequencies(counts: DataFrame, buckets: int) -> DataFrame:
+    """Answer each row of all shards' :func:`term_counts` with how many documents are ``having`` its terms in all.
 
-    The topics are laid end to end, each as long as its documents weigh, and that line is cut into equal shards. A
-    document lies where its id hashes to within its topic, so a topic of any size is spread over as many as it needs.
+    A term has one entry per shard however many documents have it, so a hot one does not swell its bucket.
     """
 
-    def weigh_topics(batch: pa.Array, sizes: np.ndarray) -> None:
-        np.add.at(sizes, corpus.value.topics(batch), pc.binary_length(batch).to_numpy() + DOCUMENT_BYTES)
+    def add_up(rows: pa.RecordBatch) -> Columns:
+        terms, offsets = from_blobs(rows["terms"], np.uint64)
+        numbers = pa.array(terms).dictionary_encode().indices.to_numpy()
+        totals = np.bincount(numbers, from_blobs(rows["counts"], np.uint32)[0]).astype(np.int64)
+        return [rows["shard"], rows["bucket"], to_blobs(totals[numbers], offsets)]
 
-    offsets = offsets_of(_sum_by_slot(texts, weigh_topics, TERM_SLOTS))
-    shards = max(1, math.ceil(offsets[-1] / shard_bytes))
-    line, width = texts.sparkSession.sparkContext.broadcast(offsets), math.ceil(offsets[-1] / shards)
+    return map_shards(counts, "bucket", buckets, add_up, "shard LONG, bucket INT, having BINARY")
 
-    @F.arrow_udf("long")
-    def shard_of(doc_ids: pa.Array, batch: pa.Array) -> pa.Array:
-        topics = np.concatenate([corpus.value.topics(batch[part]) for part in bounded_slices(batch)])
-        starts, ends = line.value[topics], line.value[topics + 1]
-        spread = mix(doc_ids.to_numpy().view(np.uint64)).view(np.int64)
-        return pa.array((starts + spread % (ends - starts)) // width)
 
-    return texts.withColumn("shard", shard_of("doc_id", "text")), shards
+def having_of(answers: pa.Table) -> np.ndarray:
+    """One shard's rows of :func:`document_frequencies`, in the order of its terms."""
+    return from_blobs(answers.sort_by("bucket")["having"].combine_chunks(), np.int64)[0]
 
 
 class ShardIndex:
     """Documents are numbered by their place in the shard."""
 
-    def __init__(self, texts: pa.Array, corpus: CorpusStatistics):
-        postings, count = Postings.of(texts), len(texts)
-        sizes = np.diff(run_offsets(postings.terms))
+    def __init__(self, postings: Postings, having: np.ndarray, corpus: CorpusStatistics):
+        count = len(postings.lengths)
         # A term of a single document leads to no other.
-        is_shared = np.repeat(sizes > 1, sizes)
-        self._docs, self._sizes = postings.docs[is_shared], sizes[sizes > 1]
+        is_shared = np.repeat(having > 1, postings.sizes)
+        self._docs, self._sizes = postings.docs[is_shared], postings.sizes[having > 1]
         self._starts = offsets_of(self._sizes)
         self._terms = owners_of(self._starts)
-        self._weights = corpus.weights(postings)[is_shared]
+        self._weights = corpus.weights(postings, having)[is_shared]
 
         self._by_doc = np.argsort(self._docs, kind="stable")
         self._doc_offsets = offsets_of(np.bincount(self._docs, minlength=count))

@@ -101,13 +101,39 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(over_group, schema)
 
 
+def _in_turn(rows: DataFrame, key: str, shards: int) -> DataFrame:
+    tasks = min(shards, shuffle_partitions(rows.sparkSession))
+    return rows.withColumn(key, rows[key].cast("int")).repartitionById(tasks, key)
+
+
 def map_shards(
     rows: DataFrame, key: str, shards: int, transform: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """:func:`map_groups` for equal groups numbered from 0. They go to the tasks in turn, where hashes would clump."""
-    tasks = min(shards, shuffle_partitions(rows.sparkSession))
-    dealt = rows.withColumn(key, rows[key].cast("int")).repartitionById(tasks, key)
-    return map_groups(dealt, [key], transform, schema)
+    return map_groups(_in_turn(rows, key, shards), [key], transform, schema)
+
+
+def map_groups_with(
+    rows: DataFrame,
+    others: DataFrame,
+    key: str,
+    transform: Callable[[pa.RecordBatch, pa.Table], Columns],
+    schema: str,
+    shards: int | None = None,
+) -> DataFrame:
+    """:func:`map_groups`, or given their number :func:`map_shards`, with each group's rows of another table.
+
+    Every key of ``others`` must occur in ``rows``.
+    """
+    ship_package(rows.sparkSession)
+    types = arrow_schema(schema)
+    if shards:
+        rows, others = _in_turn(rows, key, shards), _in_turn(others, key, shards)
+
+    def over_group(group: pa.Table, other: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_finish_batch(transform(pa.concat_batches(group.to_batches()), other), types)])
+
+    return rows.groupBy(key).cogroup(others.groupBy(key)).applyInArrow(over_group, schema)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -4,8 +4,12 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from signalmill.llm.bm25 import DOCUMENT_BYTES, TERM_SLOTS, Postings, ShardIndex, corpus_statistics, deal_by_topic
+from signalmill.llm import bm25
+from signalmill.llm.bm25 import Postings, ShardIndex
+from signalmill.llm.corpus import texts_by_id
+from signalmill.llm.dealing import DOCUMENT_BYTES, deal_documents
 from signalmill.llm.packing import assemble_sequences, pack_documents
+from signalmill.llm.retrieval import build_index, corpus_statistics, key_terms
 from signalmill.llm.vocabulary import tokenizer_file
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, prose, rough_documents
@@ -54,16 +58,17 @@ def test_related_documents_meet_however_many_shards_there_are(spark):
 def test_shards_are_even_though_one_text_is_a_third_of_the_corpus_and_no_text_another(spark):
     texts = [("hot cöpy", "", prose(i, 5))[i % 3] for i in range(6000)]
     docs, size = documents(spark, enumerate(texts)), sum(len(text.encode()) + DOCUMENT_BYTES for text in texts)
-    corpus = spark.sparkContext.broadcast(corpus_statistics(docs))
-    assert [deal_by_topic(docs, corpus, shard_bytes)[1] for shard_bytes in (size, size - 1)] == [1, 2]
-    dealt, shards = deal_by_topic(docs, corpus, size // 12 + 1)
+    assert [deal_documents(docs, shard_bytes)[1] for shard_bytes in (size, size - 1)] == [1, 2]
+    dealt, shards, _ = deal_documents(docs, size // 12 + 1)
     counts = dict(dealt.groupBy("shard").count().collect())
     assert sorted(counts) == list(range(shards)) and shards == 12
     assert 400 < min(counts.values()) and max(counts.values()) < 600
 
 
 def neighbours_of_first(spark, shard, elsewhere=()):
-    index = ShardIndex(pa.array(shard), corpus_statistics(documents(spark, enumerate([*shard, *elsewhere]))))
+    own, whole = Postings.of(pa.array(shard)), Postings.of(pa.array([*shard, *elsewhere]))
+    corpus = corpus_statistics(build_index(documents(spark, enumerate([*shard, *elsewhere]))))
+    index = ShardIndex(own, whole.sizes[np.searchsorted(whole.terms, own.terms)], corpus)
     return list(index.take_neighbours(index.take_first()))
 
 
@@ -78,13 +83,26 @@ def test_a_term_is_as_rare_as_it_is_in_all_shards_together(spark):
     assert neighbours_of_first(spark, shard, elsewhere=["apple pie"] * 50) == [2, 3, 1]
 
 
+def statistics_and_rarities(spark, texts):
+    index = build_index(texts_by_id(documents(spark, enumerate(texts)))).localCheckpoint()
+    corpus = corpus_statistics(index)
+    return corpus, [np.frombuffer(row.rarities) for row in sorted(key_terms(index, corpus).collect())]
+
+
 def test_statistics_count_each_document_once_per_term(spark):
-    corpus = corpus_statistics(documents(spark, enumerate(["a a, A b", "a é", None, ""])))
-    assert (corpus.documents, corpus.mean_words, corpus.is_shared.sum()) == (4, 1.5, 1)
-    rarities = [corpus.rarity[Postings.of(pa.array([term])).terms[0] % TERM_SLOTS] for term in ("a", "b", "unseen")]
+    corpus, shared = statistics_and_rarities(spark, ["a a, A b", "a é", None, ""])
+    assert (corpus.documents, corpus.mean_words, list(map(len, shared))) == (4, 1.5, [1, 1, 0, 0])
+    rarities = [shared[0][0], *corpus.rarity(np.array([1, 0]))]
     assert np.allclose(rarities, np.log1p([2.5 / 2.5, 3.5 / 1.5, 4.5 / 0.5]))
 
 
+def test_terms_of_one_document_never_count_as_shared_in_a_large_vocabulary(spark, monkeypatch):
+    monkeypatch.setattr(bm25, "BUCKET_WORDS", 200_000)
+    texts = [" ".join([f"pair{i // 2}", *(f"own{i}x{j}" for j in range(6000))]) for i in range(200)]
+    _, shared = statistics_and_rarities(spark, texts)
+    assert list(map(len, shared)) == [1] * 200 and np.allclose(shared, np.log1p(198.5 / 2.5))
+
+
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     for text, tokens in (("a b c", [64, 275, 269, 0]), ("a b", [64, 275, 0, 9, 9, 9, 9, 9])):
         pieces = pack_documents(documents(spark, [(1, text)]), TOKENIZER, window=8)
