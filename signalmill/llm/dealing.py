@@ -1,22 +1,33 @@
-"""Dealing documents into even shards, so that related ones lie together."""
+"""Dealing documents into even shards, so that each lies with its best BM25 matches from the whole corpus.
+
+Every document joins its best match, and then every group the one to which it has the strongest match, as in affinity
+clustering (Bateni et al. 2017), until each group fills a shard or has no match outside itself.
+"""
 
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.llm.bm25 import CorpusStatistics
+from signalmill.llm.components import connected_components, spanning_links
 from signalmill.llm.corpus import join_by_id
-from signalmill.llm.retrieval import build_index, corpus_statistics, key_terms
+from signalmill.llm.retrieval import best_matches, build_index, corpus_statistics
+from signalmill.llm.workers import SLICE_BYTES, Columns, map_partitions
 from signalmill.operators.joins import Lookup
 from signalmill.operators.ordered import split_into_blocks, with_running_total
-from signalmill.session import scratch_folder
+from signalmill.session import materialize, scratch_folder, settings
 from signalmill.sources.storage import OutputFolder, escape_glob
 
 # What a document weighs besides its text, which bounds the number of short ones in a shard.
 DOCUMENT_BYTES = 256
+# Groups are formed along this many best matches of each document.
+MATCHES = 10
+# One task shrinks about this many links before the components of all are sought.
+TASK_LINKS = 2**19
 
 
 @contextmanager
@@ -35,6 +46,35 @@ def _scratch_tables(spark: SparkSession) -> Iterator[Callable[[str, DataFrame],
             folder.release(name)
 
 
+def _shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    if links := list(batches):
+        yield spanning_links(*(ends.to_numpy() for ends in pa.concat_batches(links).columns))
+
+
+def _grouped(docs: DataFrame, matches: DataFrame, shard_bytes: int) -> DataFrame:
+    """Add to each ``(doc_id, weight)`` the ``path`` of the groups that it is in, from the largest down to itself."""
+    docs = docs.withColumns({"group": F.col("doc_id"), "path": F.array("doc_id")})
+    edges = matches.toDF("group", "other", "score")
+    while True:
+        light = docs.groupBy("group").agg(F.sum("weight").alias("weight")).filter(F.col("weight") < shard_bytes)
+        strongest = edges.groupBy("group").agg(F.min(F.struct(-F.col("score"), "other"))["other"].alias("other"))
+        links = materialize(strongest.join(light, "group", "left_semi"))
+        if (count := links.count()) == 0:
+            return docs.drop("group")
+        shrunk = map_partitions(links.coalesce(math.ceil(count / TASK_LINKS)), _shrink, "node LONG, root LONG")
+        merged = Lookup(connected_components(shrunk))
+        docs = _renamed(docs, "group", merged)
+        docs = materialize(docs.withColumn("path", F.concat(F.array("group"), "path")))
+        edges = _renamed(_renamed(edges, "group", merged), "other", merged).filter(F.col("group") != F.col("other"))
+        edges = materialize(edges.groupBy("group", "other").agg(F.max("score").alias("score")))
+
+
+def _renamed(rows: DataFrame, column: str, merged: Lookup) -> DataFrame:
+    """Replace the groups in a column by those into which they were merged."""
+    joined = merged.join(rows.withColumnRenamed(column, "node"), ["node"], "left")
+    return joined.withColumn(column, F.coalesce("component", "node")).drop("node", "component")
+
+
 def deal_documents(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int, CorpusStatistics]:
     """Give each ``(doc_id, text)`` without nulls a ``shard`` of about ``shard_bytes``; count the shards and the corpus.
 
@@ -51,7 +91,10 @@ def deal_documents(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int,
         shards = max(1, math.ceil(total / shard_bytes))
         if shards == 1:
             return texts.withColumn("shard", F.pmod("doc_id", F.lit(shards))), shards, corpus
-        paths = docs.join(key_terms(index, corpus).select("doc_id", F.col("keys").alias("path")), "doc_id")
+        # A row of the index is a whole shard, so workers get them one at a time.
+        with settings(texts.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}):
+            matches = stored("matches", best_matches(index, corpus, MATCHES))
+        paths = _grouped(docs, matches, shard_bytes)
         order = ["path", "doc_id"]
         blocks = split_into_blocks(paths.withColumn("line", F.lit(0)), ["line"], order)
         placed = with_running_total(blocks, ["line"], order, F.col("weight"))

@@ -1,9 +1,9 @@
 """Packing documents into training sequences so that related ones share a context (Zhao et al. 2024).
 
-Documents are dealt by their most telling term into shards of a fixed size, which neither a hot source nor a large group
-of copies can swell. Each shard has its own part of a BM25 index, scored by the statistics of the whole corpus. A seed
-opens a window and its best unused neighbours fill it. The one that overflows is cut, and is the seed of the next
-window, so only a shard's last sequence needs padding.
+Every document is looked up in a BM25 index of the whole corpus, and dealt with its best matches into shards of a fixed
+size, which neither a hot source nor a large group of copies can swell. There a seed opens a window and its best unused
+neighbours in the shard fill it. The one that overflows is cut, and is the seed of the next window, so only a shard's
+last sequence needs padding.
 """
 
 from functools import partial

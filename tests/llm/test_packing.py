@@ -9,7 +9,7 @@ from signalmill.llm.bm25 import Postings, ShardIndex
 from signalmill.llm.corpus import texts_by_id
 from signalmill.llm.dealing import DOCUMENT_BYTES, deal_documents
 from signalmill.llm.packing import assemble_sequences, pack_documents
-from signalmill.llm.retrieval import build_index, corpus_statistics, key_terms
+from signalmill.llm.retrieval import best_matches, build_index, corpus_statistics, key_terms
 from signalmill.llm.vocabulary import tokenizer_file
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, prose, rough_documents
@@ -55,6 +55,38 @@ def test_related_documents_meet_however_many_shards_there_are(spark):
     assert np.mean([sequence_of[i] == sequence_of[i + 1] for i in range(0, 600, 2)]) > 0.9
 
 
+def test_best_matches_meet_though_their_weightiest_terms_differ(spark):
+    def text(i):
+        return " ".join([*[f"lead{i % 100}"] * 4, *(f"pair{i // 2}x{j}" for j in range(6))])
+
+    docs = documents(spark, [(i, text(i)) for i in range(200)])
+    pieces = pack_documents(docs, TOKENIZER, window=4096, shard_bytes=8000).collect()
+    sequence_of = {piece.doc_id: piece.sequence_id for piece in pieces}
+    shards = len(set(sequence_of.values()))
+    assert shards > 7 and sum(sequence_of[i] != sequence_of[i + 1] for i in range(0, 200, 2)) < shards
+
+
+def test_best_matches_from_all_shards_equal_brute_force(spark):
+    texts = {i: f"the {prose(i, i % 25)}" if i % 9 else "the hot copy" for i in range(-450, 450)} | {450: "", 451: "x"}
+    counts = {i: Counter(text.split()) for i, text in texts.items()}
+    having = Counter(term for own in counts.values() for term in own)
+    mean, postings, expected = np.mean([own.total() for own in counts.values()]), defaultdict(Counter), []
+    for i, own in counts.items():
+        for term, times in own.items():
+            rarity = np.log1p((len(texts) - having[term] + 0.5) / (having[term] + 0.5))
+            saturated = times * 2.2 / (times + 1.2 * (0.25 + 0.75 * own.total() / mean))
+            postings[term][i] = float(np.ceil(rarity * saturated * 2**16) / 2**16)
+    for i, own in counts.items():
+        scores = Counter()
+        for term in own:
+            scores.update(postings[term])
+        best = sorted((-score, other) for other, score in scores.items() if other != i)[:10]
+        expected += [(i, other, -score) for score, other in best]
+    index = build_index(documents(spark, texts.items())).localCheckpoint()
+    assert index.count() == 3
+    assert sorted(map(tuple, best_matches(index, corpus_statistics(index), 10).collect())) == sorted(expected)
+
+
 def test_shards_are_even_though_one_text_is_a_third_of_the_corpus_and_no_text_another(spark):
     texts = [("hot cöpy", "", prose(i, 5))[i % 3] for i in range(6000)]
     docs, size = documents(spark, enumerate(texts)), sum(len(text.encode()) + DOCUMENT_BYTES for text in texts)
