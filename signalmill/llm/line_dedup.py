@@ -6,8 +6,11 @@ keys and joined, and the lines that meet are verified. Everything here is built
 A corpus has about as many variants as characters, so those that provably meet nothing are never made. Cut into
 ``k + 1`` parts, the shorter of two close lines has one part that no edit touches. That part moves into a hash, the
 *context*, and the search goes on in the *rest*. Contexts that no other line has are dropped, which loses no match.
+
+The same search, with words in place of characters, finds the lines that differ in one word.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -56,16 +59,31 @@ class Narrowing:
             if abs(extra - shift) <= max_edits - part
         ]
 
+    def length_of(self, line: Column) -> Column:
+        return F.length(line)
+
+    def part_of(self, line: Column, start: Column, width: Column) -> Column:
+        return F.substring(line, start, width)
+
+    def without(self, line: Column, start: Column, width: Column) -> Column:
+        return F.overlay(line, F.lit(""), start, width)
+
+    def compare(self, pairs: DataFrame) -> DataFrame:
+        """Add whether ``line`` ``is_close`` to ``earlier_line``."""
+        # Only the middles are compared, as the cost of an edit distance is quadratic.
+        middles = _without_common_start(_without_common_start(pairs))
+        return middles.withColumn("is_close", F.levenshtein("line", "earlier_line", self.max_edits) >= 0)
+
     def cut(self, span: Span, part: Column, shift: Column) -> Span:
         """Move one part into the context. A span that is short already keeps its rest."""
         begin, end = (F.floor(span.size * border / (self.max_edits + 1)).cast("int") for border in (part, part + 1))
         start, width = begin + shift + 1, F.when(span.size > self.short_size, end - begin).otherwise(0)
         return Span(
-            F.xxhash64(span.context, part, F.substring(span.rest, start, width)),
+            F.xxhash64(span.context, part, self.part_of(span.rest, start, width)),
             F.xxhash64(span.route, shift),
             span.extra,
             span.size - width,
-            F.overlay(span.rest, F.lit(""), start, width),
+            self.without(span.rest, start, width),
         )
 
     def first_contexts(self) -> Column:
@@ -86,6 +104,39 @@ class Narrowing:
         return spans
 
 
+class WordNarrowing(Narrowing):
+    """One edit in lines of ``min_words`` or more that are held as arrays of words."""
+
+    def __init__(self, min_words: int):
+        super().__init__(max_edits=1)
+        # A word tells lines apart as well as several characters do, so far shorter spans are worth cutting.
+        self.min_words, self.short_size = min_words, 4
+
+    def in_words(self, lines: DataFrame) -> DataFrame:
+        """Turn ``line`` into its words and ``length`` into their number, and add whether the line ``is_long``."""
+        words = lines.withColumn("line", F.explode(F.array(F.array_remove(F.split("line", r"\s"), ""))))
+        return words.withColumns({"length": F.size("line"), "is_long": F.size("line") >= self.min_words})
+
+    def length_of(self, line: Column) -> Column:
+        return F.size(line)
+
+    def part_of(self, line: Column, start: Column, width: Column) -> Column:
+        return F.slice(line, start, width)
+
+    def without(self, line: Column, start: Column, width: Column) -> Column:
+        return F.concat(F.slice(line, 1, start - 1), F.slice(line, start + width, F.size(line)))
+
+    def compare(self, pairs: DataFrame) -> DataFrame:
+        def common_start(one: Column, other: Column) -> Column:
+            is_same = F.zip_with(one, other, lambda word, other_word: word.eqNullSafe(other_word))
+            return F.array_position(F.array_append(is_same, False), False) - 1
+
+        line, other = F.col("line"), F.col("earlier_line")
+        ends = common_start(line, other) + common_start(F.reverse(line), F.reverse(other))
+        sizes = F.size(line), F.size(other)
+        return pairs.withColumn("is_close", F.greatest(*sizes) - F.least(ends, *sizes) <= 1)
+
+
 def _split(texts: DataFrame) -> DataFrame:
     """Add ``lines``. Behind a generator a text is split once, not again for each line that is picked from it."""
     return texts.withColumn("lines", F.explode(F.array(F.split("text", "\n"))))
@@ -101,7 +152,7 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _per_document(places: DataFrame) -> Lookup:
-    return Lookup(places.groupBy("place.doc_id").agg(F.sort_array(F.collect_list("place.line_no")).alias("line_nos")))
+    return Lookup(places.groupBy("place.doc_id").agg(F.sort_array(F.collect_set("place.line_no")).alias("line_nos")))
 
 
 def _in_shared_contexts(rows: DataFrame, line: str) -> DataFrame:
@@ -119,10 +170,11 @@ def _variants(lines: DataFrame, narrowing: Narrowing) -> DataFrame:
         spans = materialize(_in_shared_contexts(narrowing.narrow(spans), "place"))
         longest = spans.agg(F.max("size")).first()[0] or 0
     # Deletions go from left to right. One just beyond the end deletes nothing.
-    spans = spans.withColumn("position", F.lit(1))
+    spans, rest, position = spans.withColumn("position", F.lit(1)), F.col("rest"), F.col("position")
     for _ in range(narrowing.max_edits):
-        spans = spans.withColumn("position", F.explode(F.sequence("position", F.length("rest") + 1))).withColumns(
-            {"rest": F.overlay("rest", F.lit(""), "position", 1), "route": F.xxhash64("route", "position")}
+        spans = spans.withColumn("position", F.explode(F.sequence(position, narrowing.length_of(rest) + 1)))
+        spans = spans.withColumns(
+            {"rest": narrowing.without(rest, position, F.lit(1)), "route": F.xxhash64("route", position)}
         )
     return spans.select("place", "route", F.xxhash64("context", "rest").alias("variant"))
 
@@ -154,34 +206,42 @@ def _near_repeats(lines: DataFrame, narrowing: Narrowing) -> DataFrame:
     texts = lines.select("place", "line")
     earlier_texts = texts.toDF("earlier", "earlier_line")
     pairs = salted_join(candidates.join(texts, "place"), earlier_texts, ["earlier"], task_rows=TASK_LINES)
-    # Only the middles are compared, as the cost of an edit distance is quadratic. Sorting them out in an aggregate
-    # keeps the optimiser from copying the bisections into a join condition.
-    is_close = F.levenshtein("line", "earlier_line", narrowing.max_edits) >= 0
-    middles = _without_common_start(_without_common_start(pairs))
-    return middles.groupBy("place").agg(F.max(is_close).alias("is_close")).filter("is_close").select("place")
+    # Sorting the pairs out in an aggregate keeps the optimiser from copying the comparison into a join condition.
+    verdicts = narrowing.compare(pairs).groupBy("place").agg(F.max("is_close").alias("is_close"))
+    return verdicts.filter("is_close").select("place")
 
 
-def _repeats(texts: DataFrame, max_edits: int) -> DataFrame:
+def _repeats(texts: DataFrame, max_edits: int, word_edit_from: int | None) -> DataFrame:
     """The ``place`` of every line to remove. Equal lines are told by 128 bits of SHA-256 and reduced to their first."""
     lines, narrowing = _lines(texts), Narrowing(max_edits)
     digest = F.substring(F.unhex(F.sha2("line", 256)), 1, 16)
-    summaries = materialize(lines.select("place", digest.alias("digest"), narrowing.first_contexts().alias("contexts")))
+    summaries = lines.withColumns({"digest": digest, "contexts": narrowing.first_contexts()})
+    if by_word := word_edit_from and WordNarrowing(word_edit_from):
+        word_contexts = F.when(F.col("is_long"), by_word.first_contexts()).otherwise(F.array())
+        summaries = by_word.in_words(summaries).withColumn("contexts", F.concat("contexts", word_contexts))
+    summaries = materialize(summaries.select("place", "digest", "contexts"))
     groups = summaries.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     copies = lookup_join(summaries.drop("contexts"), groups.filter(F.col("copies") > 1).drop("copies"), ["digest"])
     exact = copies.filter(F.col("place") != F.col("first")).select("place")
-    if max_edits == 0:
+    if max_edits == 0 and not by_word:
         return exact
     contexts = summaries.select("place", "digest", F.explode("contexts").alias("context"))
     suspects = _in_shared_contexts(contexts, "digest").groupBy("digest").agg(F.min("place").alias("place"))
     split = _split(join_by_id(texts, _per_document(suspects), "inner"))
     wanted = F.transform("line_nos", lambda line_no: F.struct(line_no, F.get("lines", line_no)))
-    suspect_lines = _placed(split.select("doc_id", F.inline(wanted).alias("line_no", "line")))
-    return exact.union(_near_repeats(materialize(suspect_lines), narrowing))
+    suspect_lines = materialize(_placed(split.select("doc_id", F.inline(wanted).alias("line_no", "line"))))
+    near = [_near_repeats(suspect_lines, narrowing)] if max_edits else []
+    if by_word:
+        near.append(_near_repeats(by_word.in_words(suspect_lines).filter("is_long"), by_word))
+    return reduce(DataFrame.union, near, exact)
 
 
-def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, word_edit_from: int | None = None) -> DataFrame:
     """Remove each line that is within ``max_edits`` character edits (Levenshtein) of an earlier line of the input.
 
+    Among lines of at least ``word_edit_from`` words, if that is given, one also goes if it differs from an earlier one
+    by at most one added, dropped or replaced word. Words are parted by ASCII white space.
+
     Lines end at a line feed. Earlier means in a document with a smaller id, or higher up in the same one. Returns for
     each document ``doc_id``, the remaining ``text``, ``n_lines`` before the cut and the ``removed_lines``, from 0.
 
@@ -191,8 +251,10 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """
     if max_edits < 0:
         raise ValueError("The number of edits cannot be negative.")
+    if word_edit_from is not None and word_edit_from < 1:
+        raise ValueError("A line needs at least one word to be compared by words.")
     texts = texts_by_id(docs)
-    marked = _split(join_by_id(texts, _per_document(_repeats(texts, max_edits)), "left"))
+    marked = _split(join_by_id(texts, _per_document(_repeats(texts, max_edits, word_edit_from)), "left"))
     marked = marked.withColumn("removed_lines", F.coalesce("line_nos", F.array()))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     text = F.array_join(F.transform(kept, lambda line_no: F.get("lines", line_no)), "\n")

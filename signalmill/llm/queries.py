@@ -87,6 +87,9 @@ def html_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that are within one edit of an earlier line, and how many those are."""
-    cut = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    """Each document's text without the lines that nearly repeat an earlier line, and how many those are.
+
+    A line may differ from the earlier one by one character or, if both have eight words or more, by one word.
+    """
+    cut = remove_repeated_lines(read_table(spark, data_dir, "documents"), word_edit_from=8)
     return cut.select("doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed"), "text")

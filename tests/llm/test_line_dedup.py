@@ -3,8 +3,9 @@ from os.path import commonprefix
 
 import pytest
 
-from signalmill.llm import line_dedup
+from signalmill.llm import line_dedup, queries
 from signalmill.llm.line_dedup import remove_repeated_lines
+from signalmill.sources.tables import table_path
 from tests.comparing import assert_rows
 from tests.llm.corpora import documents, prose, rough_documents
 
@@ -45,6 +46,24 @@ def test_removals_equal_brute_force(spark, edits, longest):
     assert_rows(remove_repeated_lines(rough_documents(spark, texts), edits), brute_force(texts, edits))
 
 
+def test_the_query_also_removes_long_lines_that_differ_in_one_word(spark, tmp_path):
+    def is_close(one, other):
+        words = one.split(), other.split()
+        return is_within(one, other, 1) or (min(map(len, words)) >= 8 and is_within(*words, 1))
+
+    chance, lines = random.Random(0), []
+    for size in [3, 7, 8, 9, 10, 16, 17, 33, 600] * 20:
+        words = prose(size, size).split()
+        for _ in range(chance.randint(0, 2)):
+            place = chance.choice([0, len(words), chance.randint(0, len(words))])
+            words[place : place + chance.randint(0, 1)] = chance.choice([[], ["other"], ["éloigné"], ["a"]])
+        lines.append(chance.choice([" ", " ", " \t"]).join(words))
+    documents(spark, enumerate(lines)).write.parquet(table_path(str(tmp_path), "documents"))
+    goes = [any(is_close(line, other) for other in lines[:i]) for i, line in enumerate(lines)]
+    expected = [(i, 1, int(goes[i]), "" if goes[i] else line) for i, line in enumerate(lines)]
+    assert_rows(queries.line_dedup(spark, str(tmp_path)), expected)
+
+
 def test_a_family_of_lines_that_is_salted_over_tasks_keeps_only_its_first(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "TASK_LINES", 50)
     texts = {i: f"page {chr(0x4E00 + i)} of many\n{prose(i, 3)}" for i in range(300)}
