@@ -1,8 +1,8 @@
 """Each document's best BM25 matches in the whole corpus.
 
 The index has one row per shard, so the postings of a hot term are spread over all of them. A task holds a block of
-documents, looks their key terms up in every shard in turn, and keeps the best matches so far. No posting of a key term
-is skipped, so the work is documents times documents.
+documents, looks their key terms up in every shard in turn, and keeps the best matches so far. The result is exact.
+A term is both asked for and found more often in a larger corpus, so the work grows with documents times documents.
 """
 
 import math
@@ -23,7 +23,8 @@ from signalmill.llm.bm25 import (
     having_of,
     term_counts,
 )
-from signalmill.llm.ragged import from_blobs, offsets_of, owners_of, ranges, to_blobs, to_lists
+from signalmill.llm.ragged import from_blobs, offsets_of, owners_of, to_blobs, to_lists
+from signalmill.llm.scoring import Block, BlockSearch
 from signalmill.llm.workers import Columns, bounded_slices, map_groups_with, map_partitions
 from signalmill.session import materialize
 
@@ -34,12 +35,10 @@ INDEX_SCHEMA = (
     "shard LONG, words LONG, doc_ids ARRAY<LONG>, text_bytes ARRAY<LONG>, "
     "terms BINARY, sizes BINARY, docs BINARY, frequencies BINARY, lengths BINARY"
 )
-# A task looks up about this many documents, and scores so many at once that this many scores stay in the CPU's cache.
-BLOCK_DOCUMENTS, SCORE_CELLS = 24_000, 2**19
-# A term in more than this share and number of a shard's documents is added as a whole row of scores, which is faster.
-DENSE_SHARE, DENSE_DOCUMENTS = 1 / 16, 2**8
-# Scores are whole multiples of one over this, so that no sum depends on the order of its terms.
-SCORE_UNITS = 2**16
+# A task looks up about this many documents at most. Every block reads the whole index, so they are few and large.
+BLOCK_DOCUMENTS = 2**17
+BLOCK_TYPES = Block(np.int64, np.int32, np.uint64, np.float64)
+BLOCK_SCHEMA = "ids BINARY, keys BINARY, terms BINARY, rarities BINARY"
 
 
 def build_index(texts: DataFrame) -> DataFrame:
@@ -66,6 +65,10 @@ def _postings(row: pa.RecordBatch) -> Postings:
     return Postings(*(from_blobs(row[name], kind)[0] for name, kind in STORED_TYPES._asdict().items()))
 
 
+def _block(row: pa.StructArray) -> Block:
+    return Block(*(from_blobs(row.field(name), kind)[0] for name, kind in BLOCK_TYPES._asdict().items()))
+
+
 def corpus_statistics(index: DataFrame) -> CorpusStatistics:
     """Count the documents and words of all shards."""
     documents, words = index.agg(F.sum(F.size("doc_ids")), F.sum("words")).first()
@@ -97,99 +100,30 @@ def key_terms(index: DataFrame, corpus: CorpusStatistics) -> DataFrame:
     return map_groups_with(index, answers, "shard", choose, "doc_id LONG, keys BINARY, rarities BINARY")
 
 
-class _Scorer:
-    """One shard of the index, ready to score its documents for any of some sorted terms, given by their place."""
-
-    def __init__(self, postings: Postings, corpus: CorpusStatistics, terms: np.ndarray, rarities: np.ndarray):
-        places = np.searchsorted(postings.terms, terms).clip(max=len(postings.terms) - 1)
-        is_here, rarity = postings.terms[places] == terms, np.zeros(len(postings.terms))
-        rarity[places[is_here]] = rarities[is_here] * SCORE_UNITS
-        self._weights = np.ceil(np.repeat(rarity, postings.sizes) * corpus.saturated(postings)).astype(np.int32)
-        self._docs, self._count = postings.docs, len(postings.lengths)
-        self._starts, self._sizes = offsets_of(postings.sizes)[places], postings.sizes[places] * is_here
-        self._is_dense, self._rows = self._sizes > max(DENSE_SHARE * self._count, DENSE_DOCUMENTS), {}
-        for term in np.flatnonzero(self._is_dense).tolist():
-            entries = slice(self._starts[term], self._starts[term] + self._sizes[term])
-            self._rows[term] = np.zeros(self._count, np.int32)
-            self._rows[term][self._docs[entries]] = self._weights[entries]
-        self._sizes[self._is_dense] = 0
-
-    def scores(self, keys: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """One row for each list of terms, with the score of each of the shard's documents."""
-        scores = np.zeros((len(offsets) - 1, self._count), np.int32)
-        keys, asker = keys[offsets[0] : offsets[-1]], owners_of(offsets)
-        sizes, is_dense = self._sizes[keys], self._is_dense[keys]
-        entries = ranges(self._starts[keys], sizes)
-        np.add.at(scores.ravel(), np.repeat(asker * self._count, sizes) + self._docs[entries], self._weights[entries])
-        rows = list(scores)
-        for row, term in zip(asker[is_dense].tolist(), keys[is_dense].tolist()):
-            rows[row] += self._rows[term]
-        return scores
-
-
-class _Search:
-    """A block of documents with their best matches so far, best first."""
-
-    def __init__(self, block: pa.RecordBatch, count: int):
-        self._ids = block["doc_id"].to_numpy()
-        keys, self._offsets = from_blobs(block["keys"], np.uint64)
-        self._terms, first, self._keys = np.unique(keys, return_index=True, return_inverse=True)
-        self._rarities = from_blobs(block["rarities"], np.float64)[0][first]
-        self._scores, self._matches = np.zeros((2, len(block), count), np.int64)
-
-    def ask(self, ids: np.ndarray, postings: Postings, corpus: CorpusStatistics) -> None:
-        """Merge in the best matches of one shard, whose ids are sorted."""
-        if len(postings.terms) == 0:
-            return
-        scorer, step = _Scorer(postings, corpus, self._terms, self._rarities), SCORE_CELLS // len(ids)
-        count, own_place = self._scores.shape[1], np.searchsorted(ids, self._ids).clip(max=len(ids) - 1)
-        new_scores, new_matches = np.zeros((2, *self._scores.shape), np.int64)
-        for start in range(0, len(self._ids), step):
-            scores = scorer.scores(self._keys, self._offsets[start : start + step + 1])
-            askers = start + np.arange(len(scores))
-            own = askers[ids[own_place[askers]] == self._ids[askers]]
-            scores[own - start, own_place[own]] = 0
-            for rank in range(count):
-                # The shard's n-th best is among the best of all only if it beats the n-th worst so far.
-                rows, best = np.arange(len(askers)), scores.argmax(axis=1)
-                score, rival = scores[rows, best], self._scores[askers, -1 - rank]
-                wins = (score > rival) | (score == rival) & (score > 0) & (ids[best] < self._matches[askers, -1 - rank])
-                new_scores[askers, rank], new_matches[askers, rank], scores[rows, best] = score, ids[best], 0
-                if not wins.any():
-                    break
-                if not wins.all():
-                    askers, scores = askers[wins], scores[wins]
-        rows = np.flatnonzero(new_scores[:, 0] >= self._scores[:, -1])
-        scores = np.hstack([self._scores[rows], new_scores[rows]])
-        matches = np.hstack([self._matches[rows], new_matches[rows]])
-        kept = np.lexsort((matches, -scores))[:, :count]
-        self._scores[rows], self._matches[rows] = (np.take_along_axis(both, kept, 1) for both in (scores, matches))
-
-    def result(self) -> Columns:
-        found = np.nonzero(self._scores)
-        return [self._ids[found[0]], self._matches[found], self._scores[found] / SCORE_UNITS]
-
-
 def best_matches(index: DataFrame, corpus: CorpusStatistics, count: int) -> DataFrame:
     """For each ``doc_id`` the ``count`` other documents that its key terms score highest, as ``match`` and ``score``.
 
     Equal scores go to the smaller id, and a document without any of those terms is no match.
     """
 
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if len((block := Block.of(batches)).terms):
+            yield [to_blobs(values, offsets_of([len(values)])) for values in block]
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         block = None
         for row in _one_by_one(batches):
-            block = block or _Search(pa.RecordBatch.from_struct_array(row["askers"].flatten()), count)
+            block = block or BlockSearch(_block(row["block"]), count)
             block.ask(row["doc_ids"].flatten().to_numpy(), _postings(row), corpus)
         if block:
-            yield block.result()
+            yield from block.results()
 
-    tasks = max(math.ceil(corpus.documents / BLOCK_DOCUMENTS), index.sparkSession.sparkContext.defaultParallelism)
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(tasks)).cast("int")
-    askers = key_terms(index, corpus).select(block.alias("block"), F.struct("*").alias("asker"))
-    blocks = askers.groupBy("block").agg(F.collect_list("asker").alias("askers")).repartitionById(tasks, "block")
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(math.ceil(corpus.documents / BLOCK_DOCUMENTS / cores), 1)
+    askers = key_terms(index, corpus).repartitionById(tasks, F.pmod(F.xxhash64("doc_id"), F.lit(tasks)).cast("int"))
+    blocks = map_partitions(askers, gather, BLOCK_SCHEMA).select(F.struct("*").alias("block"))
     # Each task reads the stored index from end to end, so it is neither copied by a shuffle nor held in memory.
     pairs = index.coalesce(1).crossJoin(materialize(blocks).hint("shuffle_replicate_nl"))
     is_tasks_first = F.monotonically_increasing_id() % 2**33 == 0
-    pairs = pairs.withColumn("askers", F.when(is_tasks_first, F.col("askers")))
+    pairs = pairs.withColumn("block", F.when(is_tasks_first, F.col("block")))
     return map_partitions(pairs, search, "doc_id LONG, match LONG, score DOUBLE")
