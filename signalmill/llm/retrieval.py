@@ -28,8 +28,8 @@ from signalmill.llm.scoring import Block, BlockSearch
 from signalmill.llm.workers import Columns, bounded_slices, map_groups_with, map_partitions
 from signalmill.session import materialize
 
-# A shard of the index covers at most this much text, and documents that 16 bits can number.
-INDEX_BYTES, INDEX_DOCUMENTS = 10 * 2**20, 2**14
+# A shard of the index covers at most this much text and so many documents, which bounds a search's memory.
+INDEX_BYTES, INDEX_DOCUMENTS = 10 * 2**20, 2**12
 STORED_TYPES = Postings(np.uint64, np.int32, np.uint16, np.uint32, np.int64)
 INDEX_SCHEMA = (
     "shard LONG, words LONG, doc_ids ARRAY<LONG>, text_bytes ARRAY<LONG>, "
@@ -108,7 +108,7 @@ def best_matches(index: DataFrame, corpus: CorpusStatistics, count: int) -> Data
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         if len((block := Block.of(batches)).terms):
-            yield [to_blobs(values, offsets_of([len(values)])) for values in block]
+            yield [to_blobs(values, offsets_of([len(values), 0])) for values in block]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         block = None
@@ -123,7 +123,8 @@ def best_matches(index: DataFrame, corpus: CorpusStatistics, count: int) -> Data
     askers = key_terms(index, corpus).repartitionById(tasks, F.pmod(F.xxhash64("doc_id"), F.lit(tasks)).cast("int"))
     blocks = map_partitions(askers, gather, BLOCK_SCHEMA).select(F.struct("*").alias("block"))
     # Each task reads the stored index from end to end, so it is neither copied by a shuffle nor held in memory.
-    pairs = index.coalesce(1).crossJoin(materialize(blocks).hint("shuffle_replicate_nl"))
-    is_tasks_first = F.monotonically_increasing_id() % 2**33 == 0
-    pairs = pairs.withColumn("block", F.when(is_tasks_first, F.col("block")))
+    shards = index.drop("text_bytes").coalesce(1).withColumn("is_first", F.monotonically_increasing_id() == 0)
+    # A block is larger than a shard. Only the first shard is joined to it, and the others to the empty row behind it.
+    is_empty = F.octet_length("block.ids") == 0
+    pairs = shards.join(materialize(blocks).hint("shuffle_replicate_nl"), F.col("is_first") != is_empty)
     return map_partitions(pairs, search, "doc_id LONG, match LONG, score DOUBLE")

@@ -1,33 +1,33 @@
-"""One task's part of the BM25 search: a block of queries, past which all documents go a tile at a time.
+"""One task's part of the BM25 search: a block of queries, past which all documents go a shard at a time.
 
-The block lists the queries that ask for each rare term, so a document meets only those with which it shares one. Common
-terms are first added as upper bounds of one byte, and exactly only where the bound reaches a query's weakest match so
-far. No match is lost by that.
+A query reads the postings of its rare terms where they lie, so it meets only the documents that share one. Common terms
+are first added as upper bounds of one byte, and exactly only where the bound reaches the query's weakest match so far.
+No match is lost by that.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from signalmill.llm.bm25 import KEY_TERMS, CorpusStatistics, Postings
+from signalmill.llm.bm25 import KEY_TERMS, SATURATION, CorpusStatistics, Postings
 from signalmill.llm.ragged import from_blobs, offsets_of, owners_of, ranges, run_offsets
 from signalmill.llm.workers import SLICE_ROWS, Columns
 
 # Scores are whole multiples of one over this, so that no sum depends on the order of its terms.
 SCORE_UNITS = 2**16
-# Tiles start small, because queries without matches accept every document. One holds at most this many bounds.
-FIRST_TILE, TILE_DOCUMENTS, TILE_BOUNDS = 16, 512, 2**24
-# So many bounds, or pairs of a posting and a query, are handled at once that they stay in the CPU's cache.
-STEP_BOUNDS, STEP_PAIRS = 2**17, 2**16
+# Bounds are counted in levels of this many units.
+LEVEL_UNITS = 3 * 2**13
+# So many cells, postings or queries are handled at once that they stay in the CPU's cache.
+STEP_CELLS, STEP_POSTINGS, STEP_QUERIES = 2**17, 2**16, 2**11
 # A term is common if more than this share of all documents have it. A block treats at most this many so.
 COMMON_SHARE, COMMON_TERMS = 1 / 64, 2**12
-# A bound has so few levels that this many can be summed in a byte.
-BOUNDS_PER_BYTE = 8
 
-# Numbers of queries, places of documents in a tile, and scores.
-Found = tuple[np.ndarray, np.ndarray, np.ndarray]
+POSTING = np.dtype([("doc", np.int32), ("weight", np.int32)])
+# Cells and their scores. A cell is a query's number times the size of the shard, plus a document's place in it.
+Found = tuple[np.ndarray, np.ndarray]
 
 
 class Block(NamedTuple):
@@ -67,8 +67,8 @@ class Block(NamedTuple):
 class _Queries:
     """A block's distinct rows of ``keys``; ``query_of`` gives each document's.
 
-    Queries with any of the first ``common_terms`` come first, and ``common_keys`` says how many each of those has. The
-    queries with any other term are that term's list in ``askers``.
+    Queries with any of the first ``common_terms`` come first, those with most in front. ``common_keys`` has a column
+    for each of them, in which the place after the last common term follows its ``common_counts`` own.
     """
 
     def __init__(self, block: Block):
@@ -79,109 +79,135 @@ class _Queries:
         common = (keys < self.common_terms).sum(axis=1)[first]
         order = np.argsort(-common, kind="stable")
         self.keys, self.query_of = keys[first[order]], np.argsort(order)[query_of]
-        self.common_keys = common[order[: np.count_nonzero(common)]]
-
-        entries = self.keys.astype(np.int64)
-        entries <<= 32
-        entries |= np.arange(len(first))[:, None]
-        entries = entries.ravel()
-        entries.sort()
-        self.asker_offsets = np.searchsorted(entries, np.arange(len(self.rarities) + 1) << 32).astype(np.int32)
-        self.askers = entries.astype(np.int32)
-
-    def asked_for(self, postings: Postings) -> Postings:
-        """The postings of key terms alone, with each term's place in the block instead of its hash."""
-        places = np.searchsorted(self._hashes, postings.terms).clip(max=len(self._hashes) - 1)
-        is_asked = self._hashes[places] == postings.terms
-        kept = np.repeat(is_asked, postings.sizes)
-        numbers, sizes = self._by_hash[places[is_asked]], postings.sizes[is_asked]
-        return Postings(numbers, sizes, postings.docs[kept], postings.frequencies[kept], postings.lengths)
-
-
-class _Tile:
-    """Some documents, given as postings in the order of ``docs``, which count from 0."""
-
-    def __init__(self, queries: _Queries, docs: np.ndarray, terms: np.ndarray, weights: np.ndarray):
-        self._queries, self._count = queries, int(docs[-1]) + 1
-        common, rare = np.flatnonzero(terms < queries.common_terms), np.flatnonzero(terms >= queries.common_terms)
-        self._docs, self._terms, self._weights = docs[rare], terms[rare], weights[rare]
-        # The last row stands for all rare terms, and stays empty.
-        self._common = np.zeros((queries.common_terms + 1, self._count), np.int32)
-        cells, weights = terms[common].astype(np.int64) * self._count + docs[common], weights[common]
-        self._unit = weights.max(initial=0) // (255 // BOUNDS_PER_BYTE) + 1
-        levels = np.zeros(self._common.shape, np.uint8)
-        self._common.ravel()[cells], levels.ravel()[cells] = weights, (weights - 1) // self._unit + 1
-        self._add_up_bounds(levels)
-
-    def _add_up_bounds(self, levels: np.ndarray) -> None:
-        """Find the units that the common keys' score cannot exceed, per query and document and at most per query."""
-        common_keys, step = self._queries.common_keys, STEP_BOUNDS // self._count
-        # The last row stands for all queries without a common key.
-        self._bounds = np.empty((len(common_keys) + 1, self._count), np.uint16)
-        self._bounds[-1], self._peaks = 0, np.zeros(len(self._queries.keys), np.int32)
-        runs = run_offsets(common_keys).tolist()
-        for first, end in zip(runs, runs[1:]):
-            for part in (slice(start, min(start + step, end)) for start in range(first, end, step)):
-                columns, bounds = self._queries.keys[part, : common_keys[first]].T, self._bounds[part]
-                for start in range(0, len(columns), BOUNDS_PER_BYTE):
-                    sums = levels.take(columns[start], axis=0)
-                    for terms in columns[start + 1 : start + BOUNDS_PER_BYTE]:
-                        sums += levels.take(terms, axis=0)
-                    if start:
-                        bounds += sums
-                    else:
-                        bounds[:] = sums
-                self._peaks[part] = bounds.max(axis=1)
-
-    def by_common_terms(self, floors: np.ndarray) -> Iterator[Found]:
-        """The pairs whose common terms alone reach the query's floor, scored by those alone."""
-        hopeful, step = np.flatnonzero(self._peaks * self._unit >= floors), STEP_PAIRS // self._count
-        for start in range(0, len(hopeful), step):
-            queries = hopeful[start : start + step]
-            scores = np.zeros((len(queries), self._count), np.int32)
-            for terms in self._common_keys(queries).T:
-                scores += self._common.take(terms, axis=0)
-            cells = np.flatnonzero(scores >= floors[queries, None])
-            yield queries[cells // self._count], cells % self._count, scores.ravel()[cells]
-
-    def _common_keys(self, queries: np.ndarray) -> np.ndarray:
-        most = self._queries.common_keys[queries.min()]
-        return np.minimum(self._queries.keys[queries, :most], self._queries.common_terms)
-
-    def _rare_sums(self, floors: np.ndarray) -> Iterator[Found]:
-        """The pairs that share a rare term and may reach the floor, once per such term, scored by all of those."""
-        needed, sums = floors - self._peaks * self._unit, np.zeros(len(floors), np.int32)
-        starts = self._queries.asker_offsets[self._terms].astype(np.int64)
-        sizes = self._queries.asker_offsets[self._terms + 1] - starts
-        entry_offsets = np.searchsorted(self._docs, np.arange(self._count + 1))
-        pair_offsets = offsets_of(sizes)[entry_offsets]
-        runs = run_offsets(pair_offsets[:-1] // STEP_PAIRS).tolist()
-        for first, end in zip(runs, runs[1:]):
-            entries, offsets = slice(*entry_offsets[[first, end]]), pair_offsets[first : end + 1] - pair_offsets[first]
-            queries = self._queries.askers[ranges(starts[entries], sizes[entries])].astype(np.int64)
-            scores, edges = np.repeat(self._weights[entries], sizes[entries]), offsets.tolist()
-            for own in map(slice, edges, edges[1:]):
-                met = queries[own]
-                np.add.at(sums, met, scores[own])
-                scores[own] = sums[met]
+        self.common_counts = common[order[: np.count_nonzero(common)]]
+        self.common_keys = np.minimum(self.keys[: len(self.common_counts)], self.common_terms).T.astype(np.int16, "C")
+
+        highest = self.rarities[: self.common_terms] * (SATURATION + 1) * SCORE_UNITS // LEVEL_UNITS + 1
+        totals = np.append(highest, 0).astype(np.int16)[self.common_keys].cumsum(axis=0, dtype=np.int16)
+        # The levels of so many of a query's first keys, and of any so many keys, can be summed in a byte.
+        self.first_in_byte, self.any_in_byte = (totals <= 255).sum(axis=0), int(255 // highest.max(initial=1))
+
+    def asked_for(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of key terms among sorted hashes, and in the block."""
+        places = np.searchsorted(self._hashes, terms).clip(max=len(self._hashes) - 1)
+        asked = np.flatnonzero(self._hashes[places] == terms)
+        return asked, self._by_hash[places[asked]]
+
+
+class _Shard:
+    """A shard's weights for a block's terms: a list of postings for each rare one, a full row for each common one."""
+
+    def __init__(self, queries: _Queries, postings: Postings, corpus: CorpusStatistics):
+        self._queries, self._count = queries, len(postings.lengths)
+        (asked, terms), offsets = queries.asked_for(postings.terms), offsets_of(postings.sizes)
+        rarities, self._entries = np.zeros(len(postings.terms)), np.empty(len(postings.docs), POSTING)
+        rarities[asked], self._entries["doc"] = queries.rarities[terms] * SCORE_UNITS, postings.docs
+        for first, end in pairwise(run_offsets(offsets[:-1] // STEP_POSTINGS).tolist()):
+            own = slice(offsets[first], offsets[end])
+            docs, frequencies = postings.docs[own].astype(np.intp), postings.frequencies[own]
+            some = Postings(postings.terms[first:end], postings.sizes[first:end], docs, frequencies, postings.lengths)
+            self._entries["weight"][own] = np.ceil(np.repeat(rarities[first:end], some.sizes) * corpus.saturated(some))
+
+        starts, sizes, is_common = offsets[asked], postings.sizes[asked].astype(np.int64), terms < queries.common_terms
+        common = self._entries.take(ranges(starts[is_common], sizes[is_common]))
+        self._fill_rows(np.repeat(terms[is_common].astype(np.int64), sizes[is_common]), common)
+        # Each term's start and size in one number, which is 0 if it is common or not in the shard.
+        self._lists = np.zeros(len(queries.rarities) + 1, np.int64)
+        self._lists[terms] = (starts << 32 | sizes) * ~is_common
+
+    def _fill_rows(self, terms: np.ndarray, entries: np.ndarray) -> None:
+        """Round the weights of common terms up to levels, and keep what that adds. The last row stays empty."""
+        shape, cells = (self._queries.common_terms + 1, self._count), terms * self._count + entries["doc"]
+        self._levels, self._excess = np.zeros(shape, np.uint8), np.zeros(shape, np.uint16).ravel()
+        levels = (entries["weight"] + (LEVEL_UNITS - 1)) // LEVEL_UNITS
+        self._levels.ravel()[cells] = levels.astype(np.uint8)
+        self._excess[cells] = (levels * LEVEL_UNITS - entries["weight"]).astype(np.uint16)
+
+    def _rare_postings(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Runs of queries: the number of the first, the postings of their rare keys, and each query's offset there.
+
+        Either all queries of a run have common keys or none has.
+        """
+        mixed, count = len(self._queries.common_counts), len(self._queries.keys)
+        for start, stop in pairwise([*range(0, mixed, STEP_QUERIES), *range(mixed, count, STEP_QUERIES), count]):
+            lists = self._lists.take(self._queries.keys[start:stop])
+            met = np.flatnonzero(lists != 0)
+            lists, list_offsets = lists.take(met), np.searchsorted(met, np.arange(stop - start + 1) * KEY_TERMS)
+            starts, sizes = lists >> 32, lists & (2**32 - 1)
+            edges = offsets_of(sizes)
+            offsets, shifts = edges[list_offsets], starts - edges[:-1]
+            for first, end in pairwise(run_offsets(offsets[:-1] // STEP_POSTINGS).tolist()):
+                own = slice(list_offsets[first], list_offsets[end])
+                places = np.repeat(shifts[own], sizes[own])
+                places += np.arange(offsets[first], offsets[end])
+                yield start + first, self._entries.take(places), offsets[first : end + 1] - offsets[first]
+
+    def _bounds(self, part: slice) -> np.ndarray:
+        """The levels that the common keys of some queries cannot exceed, per query and document."""
+        queries, bounds = self._queries, None
+        keys = queries.common_keys[: queries.common_counts[part.start], part].astype(np.intp)
+        edges = [0, *range(queries.first_in_byte[part].min(), len(keys), queries.any_in_byte), len(keys)]
+        for first, end in pairwise(edges):
+            sums = self._levels.take(keys[first], axis=0)
+            for terms in keys[first + 1 : end]:
+                sums += self._levels.take(terms, axis=0)
+            bounds = np.add(bounds, sums, dtype=np.uint16) if first else sums
+        return bounds
+
+    def _by_common_terms(self, part: slice, bounds: np.ndarray, floors: np.ndarray, wanted: int) -> np.ndarray:
+        """The places of the bounds that reach their query's floor.
+
+        A query without a floor first gets one: what the ``wanted`` highest bounds all score by common terms alone.
+        """
+        if self._count > wanted and len(unset := np.flatnonzero(floors == 1)):
+            ranked = bounds[unset] * np.int32(self._count) + np.arange(self._count, dtype=np.int32)
+            levels, docs = np.divmod(np.partition(ranked, -wanted)[:, -wanted:], self._count)
+            cells = self._queries.common_keys[:, part.start + unset, None] * np.int64(self._count) + docs
+            scores = levels * LEVEL_UNITS - self._excess.take(cells).sum(axis=0, dtype=np.int32)
+            floors[unset] = np.maximum(scores.min(axis=1), 1)
+        too_low = (floors - 1) // LEVEL_UNITS
+        hopeful = np.flatnonzero(bounds.max(axis=1) > too_low)
+        reaches = bounds[hopeful] > too_low[hopeful, None].astype(bounds.dtype)
+        rows, docs = np.divmod(np.flatnonzero(reaches), self._count)
+        return hopeful[rows] * self._count + docs
+
+    def candidates(self, floors: np.ndarray, wanted: int) -> Iterator[Found]:
+        """The cells whose scores, with common terms rounded up, reach the query's floor. Some come several times.
+
+        A floor is the least score that can still be among a query's ``wanted`` best, or 1 while that is not known.
+        """
+        step = max(STEP_CELLS // self._count, 1)
+        sums, row_starts = np.zeros(step * self._count, np.int32), np.arange(STEP_QUERIES) % step * self._count
+        for start, entries, offsets in self._rare_postings():
+            sizes, edges = np.diff(offsets), np.append(offsets[:-1:step], offsets[-1])
+            end, scores = start + len(sizes), entries["weight"].copy()
+            cells = np.repeat(row_starts[: len(sizes)], sizes)
+            cells += entries["doc"]
+            for first, (low, high) in zip(range(start, end, step), pairwise(edges.tolist())):
+                met, own = cells[low:high], scores[low:high]
+                np.add.at(sums, met, own)
+                sums.take(met, out=own, mode="wrap")
+                if first < len(self._queries.common_counts):
+                    part = slice(first, min(first + step, end))
+                    bounds = self._bounds(part)
+                    own += bounds.take(met) * np.int32(LEVEL_UNITS)
+                    if len(alone := self._by_common_terms(part, bounds, floors[part], wanted)):
+                        yield first * self._count + alone, sums[alone] + bounds.take(alone) * np.int32(LEVEL_UNITS)
                 sums[met] = 0
-            hopeful = np.flatnonzero(scores >= needed[queries])
-            queries, scores = queries[hopeful], scores[hopeful]
-            docs = first + owners_of(np.searchsorted(hopeful, offsets))
-            bounds = self._bounds.ravel()[np.minimum(queries, len(self._bounds) - 1) * self._count + docs]
-            hopeful = np.flatnonzero(scores + bounds * self._unit >= floors[queries])
-            yield queries[hopeful], docs[hopeful], scores[hopeful]
-
-    def by_all_terms(self, floors: np.ndarray) -> Iterator[Found]:
-        """The pairs that share a rare term and reach the query's floor, with their whole scores."""
-        for queries, docs, scores in _gathered(self._rare_sums(floors)):
-            once = np.unique(queries * self._count + docs, return_index=True)[1]
-            queries, docs, scores = queries[once], docs[once], scores[once]
-            if mixed := np.searchsorted(queries, len(self._queries.common_keys)):
-                cells = self._common_keys(queries[:mixed]) * self._count + docs[:mixed, None]
-                scores[:mixed] += self._common.ravel()[cells].sum(axis=1, dtype=np.int32)
-            reaching = np.flatnonzero(scores >= floors[queries])
-            yield queries[reaching], docs[reaching], scores[reaching]
+            hopeful = np.flatnonzero(scores >= np.repeat(floors[start:end], sizes))
+            firsts = start + (np.searchsorted(edges, hopeful, "right") - 1) * step
+            yield firsts * self._count + cells[hopeful], scores[hopeful]
+
+    def exact(self, cells: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each of some :meth:`candidates` once and in order: its query, its document and its exact score."""
+        found = np.sort(cells << 31 | scores)
+        found = found[run_offsets(found)[:-1]]
+        (queries, docs), scores = np.divmod(found >> 31, self._count), (found & (2**31 - 1)).astype(np.int32)
+        counts = self._queries.common_counts[queries[: np.searchsorted(queries, len(self._queries.common_counts))]]
+        ends = np.searchsorted(-counts, -np.arange(counts.max(initial=0))).tolist()
+        for keys, end in zip(self._queries.common_keys, ends):
+            scores[:end] -= self._excess.take(keys.take(queries[:end]) * np.int64(self._count) + docs[:end])
+        return queries, docs, scores
 
 
 def _gathered(parts: Iterator[Found]) -> Iterator[Found]:
@@ -204,49 +230,42 @@ class BlockSearch:
     """
 
     def __init__(self, block: Block, count: int):
-        self._ids, self._queries, self._seen = block.ids.copy(), _Queries(block), 0
-        self._largest_tile = min(TILE_DOCUMENTS, TILE_BOUNDS // (len(self._queries.common_keys) + 1) + 1)
+        self._ids, self._queries = block.ids.copy(), _Queries(block)
         shape = len(self._queries.keys), count + 1
         self._scores, self._matches = np.zeros(shape, np.int32), np.zeros(shape, np.int64)
 
     def ask(self, ids: np.ndarray, postings: Postings, corpus: CorpusStatistics) -> None:
         """Merge in the best matches of one shard, whose ids are sorted."""
-        asked = self._queries.asked_for(postings)
-        weights = np.repeat(self._queries.rarities[asked.terms] * SCORE_UNITS, asked.sizes) * corpus.saturated(asked)
-        weights, terms = np.ceil(weights).astype(np.int32), np.repeat(asked.terms, asked.sizes)
-        by_doc, offsets = np.argsort(asked.docs, kind="stable"), offsets_of(np.bincount(asked.docs, minlength=len(ids)))
-        start = 0
-        while start < len(ids):
-            end = min(start + min(max(self._seen, FIRST_TILE), self._largest_tile), len(ids))
-            if len(own := by_doc[offsets[start] : offsets[end]]):
-                docs = owners_of(offsets[start : end + 1])
-                self._ask_tile(ids[start:end], _Tile(self._queries, docs, terms[own], weights[own]))
-                self._seen += end - start
-            start = end
-
-    def _ask_tile(self, ids: np.ndarray, tile: _Tile) -> None:
+        shard = _Shard(self._queries, postings, corpus)
         floors = np.maximum(self._scores[:, -1] + (self._matches[:, -1] < ids[0]), 1)
-        # Whole scores go first. A pair that comes again with a part of its score is then held already, or too weak.
-        for found in (tile.by_all_terms(floors), _gathered(tile.by_common_terms(floors))):
-            for queries, docs, scores in found:
-                self._merge(queries, ids[docs], scores)
+        for found in _gathered(shard.candidates(floors, self._scores.shape[1])):
+            queries, docs, scores = shard.exact(*found)
+            reaching = np.flatnonzero(scores >= floors[queries])
+            self._merge(queries[reaching], ids[docs[reaching]], scores[reaching])
 
     def _merge(self, queries: np.ndarray, matches: np.ndarray, scores: np.ndarray) -> None:
         """Put matches, sorted by query and id, in their places: best first and ties to the smaller id."""
-        held_scores, held, width = self._scores[queries], self._matches[queries], self._scores.shape[1]
+        width, runs = self._scores.shape[1], run_offsets(queries)
+        best = np.argsort((queries << 32) - scores, kind="stable")
+        best = best[np.arange(len(best)) - np.repeat(runs[:-1], np.diff(runs)) < width]
+        queries, matches, scores = queries[best], matches[best], scores[best]
+        held_scores, held = self._scores.take(queries, axis=0), self._matches.take(queries, axis=0)
         is_ahead = held_scores + (held < matches[:, None]) > scores[:, None]
-        new = np.flatnonzero(~(is_ahead[:, -1] | ((held == matches[:, None]) & (held_scores > 0)).any(axis=1)))
-        new = new[np.argsort((queries[new] << 32) - scores[new], kind="stable")]
+        places = is_ahead.argmin(axis=1)
+        rivals = np.arange(len(places)) * width + places
+        is_held = (held.take(rivals) == matches) & (held_scores.take(rivals) == scores)
+        new = np.flatnonzero(~(is_ahead[:, -1] | is_held))
         runs = run_offsets(queries[new])
         rows, changed = owners_of(runs), new[runs[:-1]]
-        places = is_ahead[new].argmin(axis=1) + np.arange(len(new)) - runs[rows]
+        places = places[new] + np.arange(len(new)) - runs[rows]
         fits, is_new = places < width, np.zeros((len(changed), width), bool)
-        is_new[rows[fits], places[fits]] = True
+        cells = rows[fits] * width + places[fits]
+        is_new.ravel()[cells] = True
         stays = np.arange(width) < width - np.bincount(rows[fits], minlength=len(changed))[:, None]
-        for best, before, values in ((self._scores, held_scores, scores), (self._matches, held, matches)):
-            merged = before[changed]
-            merged[~is_new], merged[is_new] = merged[stays], values[new[fits]]
-            best[queries[changed]] = merged
+        for kept, before, values in ((self._scores, held_scores, scores), (self._matches, held, matches)):
+            merged = before.take(changed, axis=0)
+            merged[~is_new], merged.ravel()[cells] = merged[stays], values[new[fits]]
+            kept[queries[changed]] = merged
 
     def results(self) -> Iterator[Columns]:
         """``(doc_id, match, score)`` for all documents of the block."""

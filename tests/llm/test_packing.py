@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,7 +12,7 @@ from signalmill.llm.dealing import DOCUMENT_BYTES, deal_documents
 from signalmill.llm.packing import assemble_sequences, pack_documents
 from signalmill.llm.retrieval import best_matches, build_index, corpus_statistics, key_terms
 from signalmill.llm.vocabulary import tokenizer_file
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.llm.corpora import documents, prose, rough_documents
 
 TOKENIZER = tokenizer_file("byte_bpe_50k.json")
@@ -87,6 +88,13 @@ def test_best_matches_from_all_shards_equal_brute_force(spark):
     assert sorted(map(tuple, best_matches(index, corpus_statistics(index), 10).collect())) == sorted(expected)
 
 
+def test_a_block_of_queries_is_not_copied_onto_every_shard_of_the_index(spark):
+    index = build_index(documents(spark, [(i, f"name{i // 2}") for i in range(60)])).localCheckpoint()
+    matches = best_matches(index, corpus_statistics(index), 10)
+    assert re.search(r"CartesianProduct\nJoin type: \w+\nJoin condition: (?!None)", plan_of(matches))
+    assert_rows(matches.select("doc_id", "match"), [(i, i ^ 1) for i in range(60)])
+
+
 def test_shards_are_even_though_one_text_is_a_third_of_the_corpus_and_no_text_another(spark):
     texts = [("hot cöpy", "", prose(i, 5))[i % 3] for i in range(6000)]
     docs, size = documents(spark, enumerate(texts)), sum(len(text.encode()) + DOCUMENT_BYTES for text in texts)
