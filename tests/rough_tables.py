@@ -40,6 +40,8 @@ SCHEMAS = {
     | {"operator": TEXT, "postal_code": TEXT, "avg_signal_strength": pa.float64(), "avg_precision": pa.float64()},
     "lake_status_rows": STORED | {"postal_code": TEXT, "status": TEXT, "status_count": LONG},
     "lake_objects": {"object_id": LONG, "path": TEXT, "size_bytes": LONG, "modified_at": TIME, "storage_class": TEXT},
+    "documents": {"doc_id": LONG, "text": TEXT},
+    "embeddings": {"vec_id": LONG, "embedding": pa.list_(pa.float32())},
 }
 
 
@@ -159,6 +161,21 @@ def _lake_object(chance: random.Random, object_id: int) -> dict:
     }
 
 
+def _documents(chance: random.Random) -> list[dict]:
+    passages = [chance.choices(["ka", "Ka", "lo,", "m\xed", "nu\xa0pe"], k=words) for words in (1, 5, 19, 20, 21, 45)]
+    texts = [None, "", " ", "\t\n"]
+    for _ in range(80):
+        words = [word for passage in chance.choices(passages, k=chance.randint(1, 3)) for word in passage]
+        texts.append(chance.choice([" ", "  ", "\r\n", "\x0b"]).join(words) + chance.choice(["", "", " "]))
+    return [{"doc_id": 3 * i - 9, "text": text} for i, text in enumerate(texts)]
+
+
+def _embeddings(chance: random.Random) -> list[dict]:
+    odd = {1: None, 2: [1.0, None, 1.0], 3: [INF, 1.0, 1.0], 100: [NAN, 1.0, 1.0], 200: [0.0, -0.0, 0.0]}
+    vectors = {i: chance.choices([-1.0, 0.0, 0.5, 1.0, 2.0], k=3) for i in range(501)} | odd
+    return [{"vec_id": i, "embedding": vector} for i, vector in vectors.items()]
+
+
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write a data folder. A table that is not given is empty."""
     for name, columns in SCHEMAS.items():
@@ -167,7 +184,7 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 
 def write_rough_tables(folder: Path, seed: int = 1) -> str:
-    """Write all seven tables, each in random row order."""
+    """Write all tables, each in random row order."""
     chance = random.Random(seed)
     sizes = [1, 1, 2, 2, 3, 3, 5, 5, 8, 8]
     tables = {
@@ -178,5 +195,7 @@ def write_rough_tables(folder: Path, seed: int = 1) -> str:
         "lake_operator_rows": _stored_rows(chance, 0, [[_operator_row(chance) for _ in range(n)] for n in sizes]),
         "lake_status_rows": _stored_rows(chance, 300, [[_status_row(chance) for _ in range(n)] for n in sizes]),
         "lake_objects": [_lake_object(chance, object_id) for object_id in range(20, 700)],
+        "documents": _documents(random.Random(seed)),
+        "embeddings": _embeddings(random.Random(seed)),
     }
     return write_tables(folder, {name: chance.sample(rows, len(rows)) for name, rows in tables.items()})
