@@ -36,7 +36,9 @@ def _scratch_tables(spark: SparkSession) -> Iterator[Callable[[str, DataFrame],
     folder = OutputFolder(spark, scratch_folder(spark, "bm25"))
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
-        written = folder.write_once(name, lambda path: rows.write.parquet(path, compression="zstd"))
+        # Postings never repeat, so a dictionary of them would be built only to be thrown away.
+        writer = rows.write.option("parquet.enable.dictionary", "false")
+        written = folder.write_once(name, lambda path: writer.parquet(path, compression="zstd"))
         return spark.read.schema(rows.schema).parquet(escape_glob(folder.path_of(written)))
 
     try:

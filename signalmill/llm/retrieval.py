@@ -30,10 +30,11 @@ from signalmill.session import materialize
 
 # A shard of the index covers at most this much text and so many documents, which bounds a search's memory.
 INDEX_BYTES, INDEX_DOCUMENTS = 10 * 2**20, 2**12
-STORED_TYPES = Postings(np.uint64, np.int32, np.uint16, np.uint32, np.int64)
+# Every block reads the whole index, so it is kept small. A frequency that fills its byte is in ``high_frequencies``.
+STORED_TYPES, HIGH_FREQUENCY = Postings(np.uint64, np.uint16, np.uint16, np.uint8, np.int64), 255
 INDEX_SCHEMA = (
     "shard LONG, words LONG, doc_ids ARRAY<LONG>, text_bytes ARRAY<LONG>, "
-    "terms BINARY, sizes BINARY, docs BINARY, frequencies BINARY, lengths BINARY"
+    "terms BINARY, sizes BINARY, docs BINARY, frequencies BINARY, lengths BINARY, high_frequencies BINARY"
 )
 # A task looks up about this many documents at most. Every block reads the whole index, so they are few and large.
 BLOCK_DOCUMENTS = 2**17
@@ -50,7 +51,9 @@ def build_index(texts: DataFrame) -> DataFrame:
                 shard = batch[part].sort_by("doc_id")
                 postings, ids = Postings.of(shard["text"]), shard["doc_id"].to_numpy()
                 sizes, whole = pc.binary_length(shard["text"]).to_numpy(), offsets_of([len(ids)])
-                stored = map(np.ndarray.astype, postings, STORED_TYPES)
+                high = postings.frequencies[postings.frequencies >= HIGH_FREQUENCY].astype(np.uint32)
+                narrow = postings._replace(frequencies=np.minimum(postings.frequencies, HIGH_FREQUENCY))
+                stored = [*map(np.ndarray.astype, narrow, STORED_TYPES), high]
                 blobs = [to_blobs(values, offsets_of([len(values)])) for values in stored]
                 yield [ids[:1], [postings.lengths.sum()], to_lists(ids, whole), to_lists(sizes, whole), *blobs]
 
@@ -62,7 +65,10 @@ def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _postings(row: pa.RecordBatch) -> Postings:
-    return Postings(*(from_blobs(row[name], kind)[0] for name, kind in STORED_TYPES._asdict().items()))
+    narrow = Postings(*(from_blobs(row[name], kind)[0] for name, kind in STORED_TYPES._asdict().items()))
+    frequencies = narrow.frequencies.astype(np.uint32)
+    frequencies[narrow.frequencies == HIGH_FREQUENCY] = from_blobs(row["high_frequencies"], np.uint32)[0]
+    return narrow._replace(frequencies=frequencies)
 
 
 def _block(row: pa.StructArray) -> Block:

@@ -95,6 +95,16 @@ def test_a_block_of_queries_is_not_copied_onto_every_shard_of_the_index(spark):
     assert_rows(matches.select("doc_id", "match"), [(i, i ^ 1) for i in range(60)])
 
 
+def test_a_posting_takes_three_bytes_and_high_frequencies_still_count_in_full(spark):
+    times = np.array([1, 254, 255, 256, 70_000])
+    index = build_index(documents(spark, enumerate("echo " * n for n in times.tolist()))).localCheckpoint()
+    assert sum(len(row.docs) + len(row.frequencies) for row in index.collect()) == 3 * len(times)
+    saturated = times * 2.2 / (times + 1.2 * (0.25 + 0.75 * times / times.mean()))
+    scores = (np.ceil(np.log1p(0.5 / 5.5) * saturated * 2**16) / 2**16).tolist()
+    expected = [(i, other, scores[other]) for i in range(5) for other in range(5) if other != i]
+    assert_rows(best_matches(index, corpus_statistics(index), 10), expected)
+
+
 def test_shards_are_even_though_one_text_is_a_third_of_the_corpus_and_no_text_another(spark):
     texts = [("hot cöpy", "", prose(i, 5))[i % 3] for i in range(6000)]
     docs, size = documents(spark, enumerate(texts)), sum(len(text.encode()) + DOCUMENT_BYTES for text in texts)
