@@ -25,6 +25,23 @@ BUCKET_WORDS = 2**22
 COUNT_SCHEMA = "shard LONG, bucket INT, terms BINARY, counts BINARY"
 
 
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes in stable order, and where each was. Sorting with places in the low bits is much faster than argsort."""
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = hashes & ~low_bits
+    order |= np.arange(len(hashes), dtype=np.min_scalar_type(len(hashes)))
+    order.sort()
+    order &= low_bits
+    order = order.view(np.int64)
+    hashes = hashes.take(order)
+    # Hashes that differ in the low bits alone are still in the order of their places.
+    for shared in np.unique(hashes[np.flatnonzero(hashes[1:] < hashes[:-1])] & ~low_bits):
+        run = slice(np.searchsorted(hashes, shared), np.searchsorted(hashes, shared | low_bits, "right"))
+        within = np.argsort(hashes[run], kind="stable")
+        hashes[run], order[run] = hashes[run][within], order[run][within]
+    return hashes, order
+
+
 class Postings(NamedTuple):
     """The sorted hashes of some texts' ``terms``, each with ``sizes`` entries, and the texts' ``lengths`` in words."""
 
@@ -42,14 +59,14 @@ class Postings(NamedTuple):
             words = split_words(texts[part], LOWER_CASE_WITHOUT_PUNCTUATION)
             hashes.append(words.hashes())
             lengths.append(np.diff(words.offsets))
-        hashes, lengths = pa.array(np.concatenate(hashes)).dictionary_encode(), np.concatenate(lengths)
-        terms, numbers = np.unique(hashes.dictionary.to_numpy(), return_inverse=True)
-        entries = numbers[hashes.indices.to_numpy()] << 32 | owners_of(offsets_of(lengths), np.int32)
-        entries.sort()
-        runs = run_offsets(entries)
-        entries = entries[runs[:-1]]
-        docs = (entries & (2**32 - 1)).astype(np.min_scalar_type(len(texts)))
-        return cls(terms, np.diff(run_offsets(entries >> 32)), docs, np.diff(runs), lengths)
+        (hashes, order), lengths = sorted_hashes(np.concatenate(hashes)), np.concatenate(lengths)
+        docs = owners_of(offsets_of(lengths), np.min_scalar_type(len(texts))).take(order)
+        opens_term, opens_entry = np.ones((2, len(hashes) + 1), bool)
+        opens_term[1:-1] = hashes[1:] != hashes[:-1]
+        opens_entry[1:-1] = opens_term[1:-1] | (docs[1:] != docs[:-1])
+        entries = np.flatnonzero(opens_entry)
+        terms = np.flatnonzero(opens_term.take(entries))
+        return cls(hashes[entries[terms[:-1]]], np.diff(terms), docs.take(entries[:-1]), np.diff(entries), lengths)
 
 
 class CorpusStatistics(NamedTuple):
@@ -73,7 +90,9 @@ class CorpusStatistics(NamedTuple):
     def saturated(self, postings: Postings) -> np.ndarray:
         """Each entry's BM25 weight for a rarity of one."""
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * postings.lengths / (self.mean_words or 1))
-        return postings.frequencies * (SATURATION + 1) / (postings.frequencies + damping[postings.docs])
+        divisors = damping.take(postings.docs)
+        divisors += postings.frequencies
+        return np.divide(postings.frequencies * (SATURATION + 1), divisors, out=divisors)
 
     def weights(self, postings: Postings, having: np.ndarray) -> np.ndarray:
         """What each entry adds to its document's BM25 score when the term is asked for."""
@@ -108,6 +127,14 @@ def having_of(answers: pa.Table) -> np.ndarray:
     return from_blobs(answers.sort_by("bucket")["having"].combine_chunks(), np.int64)[0]
 
 
+def weightiest(weights: np.ndarray, count: int) -> np.ndarray:
+    """The places of the ``count`` highest weights, highest first and ties to the earlier one."""
+    if len(weights) <= count:
+        return (-weights).argsort(kind="stable")
+    (places,) = (weights >= np.partition(weights, -count)[-count]).nonzero()
+    return places[(-weights[places]).argsort(kind="stable")[:count]]
+
+
 class ShardIndex:
     """Documents are numbered by their place in the shard."""
 
@@ -117,12 +144,21 @@ class ShardIndex:
         is_shared = np.repeat(having > 1, postings.sizes)
         self._docs, self._sizes = postings.docs[is_shared], postings.sizes[having > 1]
         self._starts = offsets_of(self._sizes)
-        self._terms = owners_of(self._starts)
+        self._terms = owners_of(self._starts, np.int32)
         self._weights = corpus.weights(postings, having)[is_shared]
 
-        self._by_doc = np.argsort(self._docs, kind="stable")
-        self._doc_offsets = offsets_of(np.bincount(self._docs, minlength=count))
-        self._is_unused = np.ones(count, bool)
+        by_doc = np.argsort(self._docs, kind="stable")
+        self._own_terms, self._own_weights = self._terms.take(by_doc), self._weights.take(by_doc)
+        self._doc_offsets = offsets_of(np.bincount(self._docs, minlength=count)).tolist()
+        self._is_unused, self._listed = np.ones(count, bool), count
+
+    def _drop_used(self) -> None:
+        """Whenever half of the documents in the posting lists are used up, take them out."""
+        if 2 * (unused := np.count_nonzero(self._is_unused)) < self._listed:
+            kept = np.flatnonzero(self._is_unused.take(self._docs))
+            self._docs, self._terms, self._weights = self._docs[kept], self._terms[kept], self._weights[kept]
+            self._sizes = np.bincount(self._terms, minlength=len(self._sizes))
+            self._starts, self._listed = offsets_of(self._sizes), unused
 
     def take_first(self) -> int | None:
         """Use up the first unused document, if there is one."""
@@ -135,11 +171,14 @@ class ShardIndex:
 
         Those with one of the seed's key terms come first, then those with any of its terms, then the rest.
         """
-        own = self._by_doc[self._doc_offsets[seed] : self._doc_offsets[seed + 1]]
-        terms = self._terms[own[np.argsort(-self._weights[own], kind="stable")]]
-        for query in (terms[:KEY_TERMS], terms[KEY_TERMS:]):
+        self._drop_used()
+        own = slice(self._doc_offsets[seed], self._doc_offsets[seed + 1])
+        terms, weights = self._own_terms[own], self._own_weights[own]
+        for first, end in ((0, KEY_TERMS), (KEY_TERMS, len(terms))):
+            query = terms[weightiest(weights, end)[first:]]
             postings = ranges(self._starts[query], self._sizes[query])
-            scores = np.bincount(self._docs[postings], self._weights[postings], len(self._is_unused)) * self._is_unused
+            scores = np.bincount(self._docs.take(postings), self._weights.take(postings), len(self._is_unused))
+            scores *= self._is_unused
             while scores[best := int(scores.argmax())] > 0:
                 scores[best], self._is_unused[best] = 0, False
                 yield best

@@ -7,6 +7,7 @@ A term is both asked for and found more often in a larger corpus, so the work gr
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from signalmill.llm.bm25 import (
     document_frequencies,
     having_of,
     term_counts,
+    weightiest,
 )
 from signalmill.llm.ragged import from_blobs, offsets_of, owners_of, to_blobs, to_lists
 from signalmill.llm.scoring import Block, BlockSearch
@@ -94,9 +96,10 @@ def key_terms(index: DataFrame, corpus: CorpusStatistics) -> DataFrame:
         terms, weights = owners_of(offsets_of(postings.sizes), np.int32), corpus.weights(postings, having)
         shared = np.flatnonzero((having > 1)[terms])
         docs = postings.docs[shared]
-        ends = np.cumsum(np.bincount(docs, minlength=len(postings.lengths)))
-        by_doc = np.split(shared[np.argsort(docs, kind="stable")], ends[:-1])
-        best = [own[np.argsort(-weights[own], kind="stable")[:KEY_TERMS]] for own in by_doc]
+        edges = offsets_of(np.bincount(docs, minlength=len(postings.lengths))).tolist()
+        by_doc = shared.take(np.argsort(docs, kind="stable"))
+        weights = weights.take(by_doc)
+        best = [by_doc[start:end][weightiest(weights[start:end], KEY_TERMS)] for start, end in pairwise(edges)]
         keys, offsets = terms[np.concatenate(best)], offsets_of([len(own) for own in best])
         rarities = corpus.rarity(having[keys])
         return [row["doc_ids"].flatten(), to_blobs(postings.terms[keys], offsets), to_blobs(rarities, offsets)]

@@ -25,7 +25,6 @@ STEP_CELLS, STEP_POSTINGS, STEP_QUERIES = 2**17, 2**16, 2**11
 # A term is common if more than this share of all documents have it. A block treats at most this many so.
 COMMON_SHARE, COMMON_TERMS = 1 / 64, 2**12
 
-POSTING = np.dtype([("doc", np.int32), ("weight", np.int32)])
 # Cells and their scores. A cell is a query's number times the size of the shard, plus a document's place in it.
 Found = tuple[np.ndarray, np.ndarray]
 
@@ -86,42 +85,59 @@ class _Queries:
         totals = np.append(highest, 0).astype(np.int16)[self.common_keys].cumsum(axis=0, dtype=np.int16)
         # The levels of so many of a query's first keys, and of any so many keys, can be summed in a byte.
         self.first_in_byte, self.any_in_byte = (totals <= 255).sum(axis=0), int(255 // highest.max(initial=1))
+        self._row_memory = np.zeros(0, np.uint8)
+
+    def empty_rows(self, documents: int) -> tuple[np.ndarray, np.ndarray]:
+        """Zeros for a shard's levels and their excess, in the memory of the shard before: fresh pages are slow."""
+        cells = (self.common_terms + 1) * documents
+        if len(self._row_memory) < 3 * cells:
+            self._row_memory = np.empty(3 * cells, np.uint8)
+        memory = self._row_memory[: 3 * cells]
+        memory.fill(0)
+        return memory[2 * cells :].reshape(-1, documents), memory[: 2 * cells].view(np.uint16)
 
     def asked_for(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of key terms among sorted hashes, and in the block."""
+        """The places of key terms among sorted hashes and in the block, commonest first."""
         places = np.searchsorted(self._hashes, terms).clip(max=len(self._hashes) - 1)
         asked = np.flatnonzero(self._hashes[places] == terms)
-        return asked, self._by_hash[places[asked]]
+        both = np.sort(self._by_hash[places[asked]].astype(np.int64) << 32 | asked)
+        return both & (2**32 - 1), both >> 32
 
 
 class _Shard:
-    """A shard's weights for a block's terms: a list of postings for each rare one, a full row for each common one."""
+    """A shard's weights for a block's terms: a list of postings for each rare one, a full row for each common one.
+
+    A posting is one number: the document's place in the high half, and its weight in the low one.
+    """
 
     def __init__(self, queries: _Queries, postings: Postings, corpus: CorpusStatistics):
         self._queries, self._count = queries, len(postings.lengths)
-        (asked, terms), offsets = queries.asked_for(postings.terms), offsets_of(postings.sizes)
-        rarities, self._entries = np.zeros(len(postings.terms)), np.empty(len(postings.docs), POSTING)
-        rarities[asked], self._entries["doc"] = queries.rarities[terms] * SCORE_UNITS, postings.docs
+        self._levels, self._excess = queries.empty_rows(self._count)
+        asked, terms = queries.asked_for(postings.terms)
+        starts, sizes = offsets_of(postings.sizes).take(asked), postings.sizes.take(asked).astype(np.int64)
+        common, offsets = int(np.searchsorted(terms, queries.common_terms)), offsets_of(sizes)
+        # The lists in most demand lie together. Common terms get negative offsets, so no step has both kinds.
+        offsets -= offsets[common]
+        self._entries = np.empty(offsets[-1], np.int64)
         for first, end in pairwise(run_offsets(offsets[:-1] // STEP_POSTINGS).tolist()):
-            own = slice(offsets[first], offsets[end])
-            docs, frequencies = postings.docs[own].astype(np.intp), postings.frequencies[own]
-            some = Postings(postings.terms[first:end], postings.sizes[first:end], docs, frequencies, postings.lengths)
-            self._entries["weight"][own] = np.ceil(np.repeat(rarities[first:end], some.sizes) * corpus.saturated(some))
-
-        starts, sizes, is_common = offsets[asked], postings.sizes[asked].astype(np.int64), terms < queries.common_terms
-        common = self._entries.take(ranges(starts[is_common], sizes[is_common]))
-        self._fill_rows(np.repeat(terms[is_common].astype(np.int64), sizes[is_common]), common)
+            own = ranges(starts[first:end], sizes[first:end])
+            docs, frequencies = postings.docs.take(own).astype(np.intp), postings.frequencies.take(own)
+            weights = corpus.saturated(postings._replace(docs=docs, frequencies=frequencies))
+            weights *= np.repeat(queries.rarities.take(terms[first:end]) * SCORE_UNITS, sizes[first:end])
+            weights = np.ceil(weights, out=weights).astype(np.int32)
+            if first < common:
+                self._fill_rows(np.repeat(terms[first:end] * self._count, sizes[first:end]) + docs, weights)
+            else:
+                self._entries[offsets[first] : offsets[end]] = docs << 32 | weights
         # Each term's start and size in one number, which is 0 if it is common or not in the shard.
         self._lists = np.zeros(len(queries.rarities) + 1, np.int64)
-        self._lists[terms] = (starts << 32 | sizes) * ~is_common
+        self._lists[terms[common:]] = offsets[common:-1] << 32 | sizes[common:]
 
-    def _fill_rows(self, terms: np.ndarray, entries: np.ndarray) -> None:
+    def _fill_rows(self, cells: np.ndarray, weights: np.ndarray) -> None:
         """Round the weights of common terms up to levels, and keep what that adds. The last row stays empty."""
-        shape, cells = (self._queries.common_terms + 1, self._count), terms * self._count + entries["doc"]
-        self._levels, self._excess = np.zeros(shape, np.uint8), np.zeros(shape, np.uint16).ravel()
-        levels = (entries["weight"] + (LEVEL_UNITS - 1)) // LEVEL_UNITS
+        levels = (weights + (LEVEL_UNITS - 1)) // LEVEL_UNITS
         self._levels.ravel()[cells] = levels.astype(np.uint8)
-        self._excess[cells] = (levels * LEVEL_UNITS - entries["weight"]).astype(np.uint16)
+        self._excess[cells] = (levels * LEVEL_UNITS - weights).astype(np.uint16)
 
     def _rare_postings(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Runs of queries: the number of the first, the postings of their rare keys, and each query's offset there.
@@ -129,6 +145,7 @@ class _Shard:
         Either all queries of a run have common keys or none has.
         """
         mixed, count = len(self._queries.common_counts), len(self._queries.keys)
+        counting = np.arange(STEP_POSTINGS + KEY_TERMS * self._count)
         for start, stop in pairwise([*range(0, mixed, STEP_QUERIES), *range(mixed, count, STEP_QUERIES), count]):
             lists = self._lists.take(self._queries.keys[start:stop])
             met = np.flatnonzero(lists != 0)
@@ -138,8 +155,8 @@ class _Shard:
             offsets, shifts = edges[list_offsets], starts - edges[:-1]
             for first, end in pairwise(run_offsets(offsets[:-1] // STEP_POSTINGS).tolist()):
                 own = slice(list_offsets[first], list_offsets[end])
-                places = np.repeat(shifts[own], sizes[own])
-                places += np.arange(offsets[first], offsets[end])
+                places = np.repeat(shifts[own] + offsets[first], sizes[own])
+                places += counting[: len(places)]
                 yield start + first, self._entries.take(places), offsets[first : end + 1] - offsets[first]
 
     def _bounds(self, part: slice) -> np.ndarray:
@@ -180,9 +197,9 @@ class _Shard:
         sums, row_starts = np.zeros(step * self._count, np.int32), np.arange(STEP_QUERIES) % step * self._count
         for start, entries, offsets in self._rare_postings():
             sizes, edges = np.diff(offsets), np.append(offsets[:-1:step], offsets[-1])
-            end, scores = start + len(sizes), entries["weight"].copy()
-            cells = np.repeat(row_starts[: len(sizes)], sizes)
-            cells += entries["doc"]
+            end, scores = start + len(sizes), entries.astype(np.int32)
+            cells = np.right_shift(entries, 32, out=entries)
+            cells += np.repeat(row_starts[: len(sizes)], sizes)
             for first, (low, high) in zip(range(start, end, step), pairwise(edges.tolist())):
                 met, own = cells[low:high], scores[low:high]
                 np.add.at(sums, met, own)

@@ -12,6 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from signalmill.llm.merges import ByteMerges, is_plain
 from signalmill.llm.ragged import from_blobs, offsets_of, to_blobs
 from signalmill.llm.words import Words, is_white_space
 
@@ -20,8 +21,12 @@ REMEMBERED_WORDS = 2**20
 REMEMBERED_WORD_BYTES = 32
 WORD_SLOTS = 2**22
 WORDS_PER_CALL = 512
+# A word ends where one of these follows a letter. The apostrophe and the brackets of special tokens are not among them.
+CLOSING_MARKS = '!"#$%&()*+,-./:;?'
 # Has every kind of place at which _word_offsets cuts, to find out whether a tokenizer cuts there too.
 PROBE = "It's one, two.  Three\n\nfour \n five.com\t6,7 é.\u00a0  (and more...) e.g., that's all. \r\n"
+PROBE += "".join(f"so{mark} so{mark}on so{mark * 3}" for mark in CLOSING_MARKS)
+IS_CLOSING_MARK = np.isin(np.arange(256), list(CLOSING_MARKS.encode()))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,7 +40,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut before each run of white space, and between an ASCII letter and a full stop or comma."""
+    """Cut before each run of white space, and between an ASCII letter and a closing mark."""
     is_space = is_white_space(data)
     is_letter = (data | 32) - np.uint8(ord("a")) < 26
     is_cut = np.zeros(len(data) + 1, bool)
@@ -43,7 +48,8 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     # All other Unicode white space starts with one of these bytes in UTF-8. A run of it must stay whole.
     is_cut[2:] &= data[:-1] != 0xC2
     is_cut[3:] &= data[:-2] - np.uint8(0xE1) > 2
-    is_cut[1:-1] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    after_letters = np.flatnonzero(is_letter[:-1] & ~(is_letter[1:] | is_space[1:])) + 1
+    is_cut[after_letters[IS_CLOSING_MARK[data[after_letters]]]] = True
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 
@@ -91,7 +97,7 @@ class Vocabulary:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memory = WordMemory()
+        self._memory, self._merges = WordMemory(), ByteMerges.of(self._tokenizer)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([PROBE, *added, PROBE])
         self._splits_words = np.array_equal(self._encode_by_words(pa.array([probe]))[0], self.encode(probe))
@@ -132,6 +138,15 @@ class Vocabulary:
         return ids, offsets[np.searchsorted(word_offsets, text_offsets)]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
+        if self._merges is None:
+            return self._encode_by_library(words)
+        is_other = pc.invert(is_plain(words))
+        ids = self._merges.encode(pc.if_else(is_other, b"", words))
+        if is_other.true_count == 0:
+            return ids
+        return pc.replace_with_mask(ids, is_other, self._encode_by_library(words.filter(is_other)))
+
+    def _encode_by_library(self, words: pa.Array) -> pa.Array:
         encoded = []
         for start in range(0, len(words), WORDS_PER_CALL):
             some = words[start : start + WORDS_PER_CALL].view(pa.string()).to_numpy(zero_copy_only=False).tolist()

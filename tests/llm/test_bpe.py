@@ -1,5 +1,8 @@
+import json
 import random
+import string
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -72,6 +75,45 @@ def test_a_remembered_word_is_not_encoded_again():
     assert asked == [b"one", b"two", b"three"]
 
 
+def test_plain_words_are_merged_without_calling_the_library():
+    library, chance = Tokenizer.from_file(vocabulary.tokenizer_file("byte_bpe_50k.json")), random.Random(1)
+    alphabets = ["a", "ab", "etaoinshr", string.ascii_letters, string.digits, "éèñßüe", "привет", "日本の"]
+    words = [
+        chance.choice(" \n") + "".join(chance.choices(letters, k=chance.randint(1, 31 // len(letters[0].encode()))))
+        for letters in alphabets * 1000
+    ]
+    merging = vocabulary.Vocabulary(library.to_str())
+    merging._tokenizer = Mock(wraps=library)
+    assert merging.encode_all(pa.array(words))[0].tolist() == ids_of(library, "".join(words))
+    assert merging._tokenizer.encode.call_count == 0
+
+
+def test_every_character_and_every_token_encodes_as_in_the_library(library):
+    characters = [chr(code) for code in range(0xD800)]
+    assert_encodes_like(library, [f"{one}s a{one}{one}e\n{one}" for one in characters])
+    assert_encodes_like(library, [library.decode([token], False) for token in range(library.get_vocab_size())])
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda parts: parts.update(normalizer={"type": "Lowercase"}),
+        lambda parts: parts["added_tokens"][0].update(content="herei"),
+        lambda parts: parts["pre_tokenizer"].update(add_prefix_space=True),
+        lambda parts: parts["model"].update(ignore_merges=True, merges=parts["model"]["merges"][:9]),
+        lambda parts: parts["model"].update(merges=[]),
+        lambda parts: parts["model"]["merges"].reverse(),
+        lambda parts: parts["model"]["merges"].extend(parts["model"]["merges"][:50]),
+    ],
+    ids=["normalizer", "added word", "prefix space", "whole words", "no merges", "reversed merges", "repeated merges"],
+)
+def test_other_byte_level_tokenizers_keep_their_own_ids(change):
+    parts = json.loads(Path(vocabulary.tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8"))
+    change(parts)
+    texts = ["Therein lies the other thing\nInside 2024", prose(1, 500), *tricky_texts(20)]
+    assert_encodes_like(Tokenizer.from_str(json.dumps(parts)), texts)
+
+
 def test_a_tokenizer_that_cuts_elsewhere_gets_whole_texts():
     library = Tokenizer.from_file(vocabulary.tokenizer_file("byte_bpe_50k.json"))
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True, use_regex=False)

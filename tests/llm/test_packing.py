@@ -9,7 +9,8 @@ from signalmill.llm import bm25
 from signalmill.llm.bm25 import Postings, ShardIndex
 from signalmill.llm.corpus import texts_by_id
 from signalmill.llm.dealing import DOCUMENT_BYTES, deal_documents
-from signalmill.llm.packing import assemble_sequences, pack_documents
+from signalmill.llm.packing import assemble_sequences, pack_documents, retrieval_order
+from signalmill.llm.ragged import ranges
 from signalmill.llm.retrieval import best_matches, build_index, corpus_statistics, key_terms
 from signalmill.llm.vocabulary import tokenizer_file
 from tests.comparing import assert_rows, plan_of
@@ -133,6 +134,32 @@ def test_a_term_is_as_rare_as_it_is_in_all_shards_together(spark):
     assert neighbours_of_first(spark, shard, elsewhere=["apple pie"] * 50) == [2, 3, 1]
 
 
+def test_used_documents_leave_the_posting_lists_and_the_order_stays(monkeypatch):
+    read = []
+
+    def count_and_list(starts, sizes):
+        read.append(sizes.sum())
+        return ranges(starts, sizes)
+
+    monkeypatch.setattr(bm25, "ranges", count_and_list)
+    postings = Postings.of(pa.array([f"common pair{i % 200}" for i in range(400)]))
+    index = ShardIndex(postings, postings.sizes, bm25.CorpusStatistics(400, 800))
+    assert retrieval_order(index, [1] * 400, 1) == [i + half for i in range(200) for half in (0, 200)]
+    assert sum(read) < 0.7 * 400**2 and read[-1] < 5
+
+
+def test_hashes_that_differ_only_in_their_low_bits_are_sorted_too():
+    high, low = np.random.default_rng(1).integers(8, size=(2, 1000), dtype=np.uint64)
+    hashes, order = bm25.sorted_hashes(high << 61 | low)
+    assert order.tolist() == np.lexsort([low, high]).tolist() and hashes.tolist() == sorted(high << 61 | low)
+
+
+def test_equal_weights_go_to_the_earlier_term():
+    weights = np.random.default_rng(1).integers(5, size=100).astype(float)
+    for count in (1, 32, 100, 101):
+        assert bm25.weightiest(weights, count).tolist() == sorted(range(100), key=lambda i: -weights[i])[:count]
+
+
 def statistics_and_rarities(spark, texts):
     index = build_index(texts_by_id(documents(spark, enumerate(texts)))).localCheckpoint()
     corpus = corpus_statistics(index)
