@@ -6,6 +6,7 @@ and the vocabulary is never gathered in one place.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,10 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 KEY_TERMS = 32
 # Terms are summed in one bucket for every so many words of the corpus.
 BUCKET_WORDS = 2**22
+# So much text is split into words, and so many entries are weighed, at once that the work stays in the CPU's cache.
+STEP_BYTES, STEP_ENTRIES = 2**18, 2**15
+# Weights are counted in this many grades to tell which cannot be among a document's highest.
+GRADES = 64
 COUNT_SCHEMA = "shard LONG, bucket INT, terms BINARY, counts BINARY"
 
 
@@ -55,7 +60,7 @@ class Postings(NamedTuple):
     def of(cls, texts: pa.Array) -> "Postings":
         """Terms are words in lower case, cut at punctuation."""
         hashes, lengths = [], []
-        for part in bounded_slices(texts):
+        for part in bounded_slices(texts, STEP_BYTES):
             words = split_words(texts[part], LOWER_CASE_WITHOUT_PUNCTUATION)
             hashes.append(words.hashes())
             lengths.append(np.diff(words.offsets))
@@ -68,6 +73,39 @@ class Postings(NamedTuple):
         terms = np.flatnonzero(opens_term.take(entries))
         return cls(hashes[entries[terms[:-1]]], np.diff(terms), docs.take(entries[:-1]), np.diff(entries), lengths)
 
+    @classmethod
+    def of_pieces(cls, distinct: pa.Array, places: np.ndarray, offsets: np.ndarray) -> "Postings":
+        """The same for texts that are cut between terms, and given as the ``places`` of ``distinct`` pieces.
+
+        Each distinct piece is split and hashed only once.
+        """
+        words = split_words(distinct.view(pa.string()), LOWER_CASE_WITHOUT_PUNCTUATION)
+        hashes, order = sorted_hashes(words.hashes())
+        runs, counts, doc_bits = run_offsets(hashes), np.diff(words.offsets), (len(offsets) - 1).bit_length()
+        # A cell is a term's number above the bits of a document's. The number after the last stands for no term.
+        cell_type, no_term = np.min_scalar_type(len(runs) << doc_bits), (len(runs) - 1) << doc_bits
+        numbers, docs = np.full(len(hashes) + 1, no_term, cell_type), owners_of(offsets, cell_type)
+        numbers[order] = owners_of(runs, cell_type) << doc_bits
+        firsts = numbers[np.where(counts > 0, words.offsets[:-1], -1)].take(places) | docs
+        several = np.flatnonzero((counts > 1).take(places))
+        starts, more = words.offsets[places[several]] + 1, counts[places[several]] - 1
+        cells = np.concatenate([firsts, numbers.take(ranges(starts, more)) | docs[several].repeat(more)])
+        cells.sort()
+        entries = run_offsets(cells[: np.searchsorted(cells, numbers[-1])])
+        cells, frequencies = cells.take(entries[:-1]), np.diff(entries)
+        docs = (cells & (2**doc_bits - 1)).astype(np.min_scalar_type(len(offsets) - 1))
+        lengths = np.bincount(docs, frequencies, len(offsets) - 1).astype(np.int64)
+        return cls(hashes[runs[:-1]], np.diff(run_offsets(cells >> doc_bits)), docs, frequencies, lengths)
+
+    def steps(self) -> Iterator[tuple[slice, slice, "Postings"]]:
+        """Runs of whole lists with about ``STEP_ENTRIES`` entries, each after the places of its terms and entries."""
+        offsets = offsets_of(self.sizes)
+        cuts = np.unique(np.searchsorted(offsets, np.append(np.arange(0, offsets[-1], STEP_ENTRIES), offsets[-1])))
+        for first, end in pairwise(cuts.tolist()):
+            own, entries = slice(first, end), slice(offsets[first], offsets[end])
+            lists = self.terms[own], self.sizes[own], self.docs[entries], self.frequencies[entries]
+            yield own, entries, Postings(*lists, self.lengths)
+
 
 class CorpusStatistics(NamedTuple):
     """The size of the whole corpus."""
@@ -90,7 +128,7 @@ class CorpusStatistics(NamedTuple):
     def saturated(self, postings: Postings) -> np.ndarray:
         """Each entry's BM25 weight for a rarity of one."""
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * postings.lengths / (self.mean_words or 1))
-        divisors = damping.take(postings.docs)
+        divisors = damping.take(postings.docs, mode="wrap")
         divisors += postings.frequencies
         return np.divide(postings.frequencies * (SATURATION + 1), divisors, out=divisors)
 
@@ -127,6 +165,39 @@ def having_of(answers: pa.Table) -> np.ndarray:
     return from_blobs(answers.sort_by("bucket")["having"].combine_chunks(), np.int64)[0]
 
 
+class Glossary(NamedTuple):
+    """Some sorted ``terms``, and how many documents of the corpus are ``having`` each.
+
+    Most of a document's terms are in any large glossary, so it need carry that number only for its few other ones.
+    """
+
+    terms: np.ndarray = np.zeros(0, np.uint64)
+    having: np.ndarray = np.zeros(0, np.int64)
+
+    def _look_up(self, postings: Postings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number for each term or 0, and the places of the terms with 0, document by document, with offsets."""
+        places = np.searchsorted(self.terms, postings.terms)
+        is_listed = np.append(self.terms, np.uint64(0)).take(places) == postings.terms
+        having = np.append(self.having, 0).take(places) * is_listed
+        unlisted = np.flatnonzero(having == 0)
+        sizes = postings.sizes.take(unlisted).astype(np.intp)
+        docs = postings.docs.take(ranges(offsets_of(postings.sizes).take(unlisted), sizes))
+        by_doc = unlisted.repeat(sizes).take(np.argsort(docs, kind="stable"))
+        offsets = offsets_of(np.bincount(docs, minlength=len(postings.lengths)))
+        return having, by_doc, offsets
+
+    def unlisted(self, postings: Postings, having: np.ndarray) -> pa.Array:
+        """A binary column with what each document has to carry."""
+        _, terms, offsets = self._look_up(postings)
+        return to_blobs(pa.array(having.take(terms)).cast(pa.uint32()).to_numpy(), offsets)
+
+    def having_of(self, postings: Postings, unlisted: pa.Array) -> np.ndarray:
+        """How many documents of the corpus have each term of some documents, given what those carry."""
+        having, terms, _ = self._look_up(postings)
+        having[terms] = from_blobs(unlisted, np.uint32)[0]
+        return having
+
+
 def weightiest(weights: np.ndarray, count: int) -> np.ndarray:
     """The places of the ``count`` highest weights, highest first and ties to the earlier one."""
     if len(weights) <= count:
@@ -135,21 +206,59 @@ def weightiest(weights: np.ndarray, count: int) -> np.ndarray:
     return places[(-weights[places]).argsort(kind="stable")[:count]]
 
 
+def _contenders(postings: Postings, rarities: np.ndarray, corpus: CorpusStatistics) -> np.ndarray:
+    """The entries with a weight above zero that fewer than ``KEY_TERMS`` of their document outdo by a grade."""
+    count, scale = len(postings.lengths), (GRADES - 2) / (SATURATION + 1) / (rarities.max(initial=0) or 1)
+    grades, tally = np.empty(len(postings.docs), np.uint8), np.zeros(GRADES * count, np.int32)
+    for terms, entries, step in postings.steps():
+        weights = corpus.saturated(step)
+        weights *= np.repeat(rarities[terms], step.sizes)
+        weights *= scale
+        grades[entries] = own = np.ceil(weights, out=weights).astype(np.int32)
+        np.add.at(tally, own * np.intp(count) + step.docs, np.int32(1))
+    ahead, lowest = np.zeros(count, np.int32), np.ones(count, np.uint8)
+    for of_grade in tally.reshape(GRADES, count)[:1:-1]:
+        ahead += of_grade
+        lowest += ahead >= KEY_TERMS
+    contends = np.empty(len(grades), bool)
+    for _, entries, step in postings.steps():
+        contends[entries] = grades[entries] >= lowest.take(step.docs)
+    return np.flatnonzero(contends)
+
+
+def choose_keys(postings: Postings, having: np.ndarray, corpus: CorpusStatistics) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's ``KEY_TERMS`` weightiest terms that another has too, as places among the terms, and the offsets.
+
+    The highest weight comes first, and ties go to the earlier term.
+    """
+    rarities = corpus.rarity(having) * (having > 1)
+    entries = _contenders(postings, rarities, corpus)
+    terms, docs = owners_of(offsets_of(postings.sizes), np.int32).take(entries), postings.docs.take(entries)
+    weights = corpus.saturated(postings._replace(docs=docs, frequencies=postings.frequencies.take(entries)))
+    weights *= rarities.take(terms)
+    # Positive floats are in the order of their bits.
+    order = sorted_hashes(~weights.view(np.uint64))[1]
+    order = order.take(np.argsort(docs.take(order), kind="stable"))
+    counts = np.bincount(docs, minlength=len(postings.lengths))
+    kept = np.minimum(counts, KEY_TERMS)
+    is_key = np.arange(len(order)) < np.repeat(offsets_of(counts)[:-1] + kept, counts)
+    return terms.take(order[is_key]), offsets_of(kept)
+
+
 class ShardIndex:
     """Documents are numbered by their place in the shard."""
 
     def __init__(self, postings: Postings, having: np.ndarray, corpus: CorpusStatistics):
         count = len(postings.lengths)
-        # A term of a single document leads to no other.
-        is_shared = np.repeat(having > 1, postings.sizes)
-        self._docs, self._sizes = postings.docs[is_shared], postings.sizes[having > 1]
-        self._starts = offsets_of(self._sizes)
-        self._terms = owners_of(self._starts, np.int32)
-        self._weights = corpus.weights(postings, having)[is_shared]
-
-        by_doc = np.argsort(self._docs, kind="stable")
-        self._own_terms, self._own_weights = self._terms.take(by_doc), self._weights.take(by_doc)
+        self._docs, self._sizes, self._starts = postings.docs, postings.sizes, offsets_of(postings.sizes)
+        self._terms, self._weights = owners_of(self._starts, np.int32), corpus.weights(postings, having)
+        self._all_terms, self._all_weights = self._terms, self._weights
+        self._by_doc = np.argsort(self._docs, kind="stable")
         self._doc_offsets = offsets_of(np.bincount(self._docs, minlength=count)).tolist()
+        # A term of a single document leads to no other.
+        self._is_shared = having > 1
+        keys, offsets = choose_keys(postings, having, corpus)
+        self._keys, self._key_offsets = keys.astype(np.intp), offsets.tolist()
         self._is_unused, self._listed = np.ones(count, bool), count
 
     def _drop_used(self) -> None:
@@ -160,6 +269,14 @@ class ShardIndex:
             self._sizes = np.bincount(self._terms, minlength=len(self._sizes))
             self._starts, self._listed = offsets_of(self._sizes), unused
 
+    def _queries(self, seed: int) -> Iterator[np.ndarray]:
+        """The seed's key terms and then its other shared terms, weightiest first."""
+        yield self._keys[self._key_offsets[seed] : self._key_offsets[seed + 1]]
+        own = self._by_doc[self._doc_offsets[seed] : self._doc_offsets[seed + 1]]
+        terms = self._all_terms.take(own)
+        shared = self._is_shared.take(terms)
+        yield terms[shared].take(weightiest(self._all_weights.take(own[shared]), len(own))[KEY_TERMS:])
+
     def take_first(self) -> int | None:
         """Use up the first unused document, if there is one."""
         doc = int(self._is_unused.argmax())
@@ -172,12 +289,10 @@ class ShardIndex:
         Those with one of the seed's key terms come first, then those with any of its terms, then the rest.
         """
         self._drop_used()
-        own = slice(self._doc_offsets[seed], self._doc_offsets[seed + 1])
-        terms, weights = self._own_terms[own], self._own_weights[own]
-        for first, end in ((0, KEY_TERMS), (KEY_TERMS, len(terms))):
-            query = terms[weightiest(weights, end)[first:]]
+        for query in self._queries(seed):
             postings = ranges(self._starts[query], self._sizes[query])
-            scores = np.bincount(self._docs.take(postings), self._weights.take(postings), len(self._is_unused))
+            docs, weights = self._docs.take(postings, mode="wrap"), self._weights.take(postings, mode="wrap")
+            scores = np.bincount(docs, weights, len(self._is_unused))
             scores *= self._is_unused
             while scores[best := int(scores.argmax())] > 0:
                 scores[best], self._is_unused[best] = 0, False

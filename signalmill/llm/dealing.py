@@ -7,15 +7,24 @@ clustering (Bateni et al. 2017), until each group fills a shard or has no match
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalmill.llm.bm25 import CorpusStatistics
 from signalmill.llm.components import connected_components, spanning_links
 from signalmill.llm.corpus import join_by_id
-from signalmill.llm.retrieval import best_matches, build_index, corpus_statistics
+from signalmill.llm.retrieval import (
+    best_matches,
+    build_index,
+    corpus_statistics,
+    glossary_of,
+    key_terms,
+    shard_frequencies,
+)
 from signalmill.llm.workers import SLICE_BYTES, Columns, map_partitions
 from signalmill.operators.joins import Lookup
 from signalmill.operators.ordered import split_into_blocks, with_running_total
@@ -30,6 +39,18 @@ MATCHES = 10
 TASK_LINKS = 2**19
 
 
+class CorpusCounts(NamedTuple):
+    """What a shard needs to score as in the whole ``corpus``.
+
+    That is a broadcast ``glossary``, and the counts that are ``carried`` as rows of ``(doc_id, unlisted, shard)``.
+    An only shard is the whole corpus, and has neither.
+    """
+
+    corpus: CorpusStatistics
+    glossary: Broadcast | None = None
+    carried: DataFrame | None = None
+
+
 @contextmanager
 def _scratch_tables(spark: SparkSession) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
     """A function that stores rows under a name in a new folder and reads them back. They go when the block ends."""
@@ -77,7 +98,7 @@ def _renamed(rows: DataFrame, column: str, merged: Lookup) -> DataFrame:
     return joined.withColumn(column, F.coalesce("component", "node")).drop("node", "component")
 
 
-def deal_documents(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int, CorpusStatistics]:
+def deal_documents(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int, CorpusCounts]:
     """Give each ``(doc_id, text)`` without nulls a ``shard`` of about ``shard_bytes``; count the shards and the corpus.
 
     Groups of related documents are laid end to end, each as long as it weighs, and that line is cut into equal shards.
@@ -92,13 +113,20 @@ def deal_documents(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int,
         total = docs.agg(F.sum("weight")).first()[0] or 0
         shards = max(1, math.ceil(total / shard_bytes))
         if shards == 1:
-            return texts.withColumn("shard", F.pmod("doc_id", F.lit(shards))), shards, corpus
+            return texts.withColumn("shard", F.pmod("doc_id", F.lit(shards))), shards, CorpusCounts(corpus)
         # A row of the index is a whole shard, so workers get them one at a time.
         with settings(texts.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}):
-            matches = stored("matches", best_matches(index, corpus, MATCHES))
-        paths = _grouped(docs, matches, shard_bytes)
+            frequencies = stored("frequencies", shard_frequencies(index, corpus))
+            glossary = texts.sparkSession.sparkContext.broadcast(glossary_of(index, frequencies))
+            keys = materialize(key_terms(index, corpus, frequencies, glossary))
+            matches = stored("matches", best_matches(index, corpus, MATCHES, keys))
+        # The rows are narrow from here on, and are read again in every step, so fewer tasks do than for the index.
+        tasks = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(corpus.documents / TASK_LINKS))
+        paths = _grouped(docs.coalesce(tasks), matches, shard_bytes)
         order = ["path", "doc_id"]
         blocks = split_into_blocks(paths.withColumn("line", F.lit(0)), ["line"], order)
         placed = with_running_total(blocks, ["line"], order, F.col("weight"))
         shard = F.floor(F.col("weight_before") / math.ceil(total / shards))
-        return join_by_id(texts, Lookup(placed.select("doc_id", shard.alias("shard"))), "inner"), shards, corpus
+        shard_of = Lookup(placed.select("doc_id", shard.alias("shard")))
+        carried = join_by_id(keys.select("doc_id", "unlisted"), shard_of, "inner")
+        return join_by_id(texts, shard_of, "inner"), shards, CorpusCounts(corpus, glossary, carried)

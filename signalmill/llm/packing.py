@@ -14,19 +14,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalmill.llm.bm25 import (
-    COUNT_SCHEMA,
-    CorpusStatistics,
-    Postings,
-    ShardIndex,
-    document_frequencies,
-    having_of,
-    term_counts,
-)
+from signalmill.llm.bm25 import CorpusStatistics, Postings, ShardIndex
 from signalmill.llm.corpus import texts_by_id
 from signalmill.llm.dealing import deal_documents
 from signalmill.llm.ragged import offsets_of, ranges, to_blobs
-from signalmill.llm.vocabulary import load_vocabulary, share_tokenizer
+from signalmill.llm.vocabulary import CutTexts, load_vocabulary, share_tokenizer
 from signalmill.llm.workers import Columns, map_groups_with, map_shards
 
 SHARD_BYTES = 4 * 2**20
@@ -48,18 +40,25 @@ def retrieval_order(index: ShardIndex, lengths: list[int], window: int) -> list[
     return order
 
 
-def _count_terms(buckets: int, shard: pa.RecordBatch) -> Columns:
-    postings = Postings.of(shard["text"])
-    return term_counts(shard["shard"][0].as_py(), postings.terms, postings.sizes, buckets)
-
-
 def _pack_shard(
-    definition: Broadcast, corpus: CorpusStatistics, window: int, end_id: int, shard: pa.RecordBatch, answers: pa.Table
+    definition: Broadcast,
+    corpus: CorpusStatistics,
+    glossary: Broadcast | None,
+    window: int,
+    end_id: int,
+    shard: pa.RecordBatch,
+    carried: pa.Table | None = None,
 ) -> Columns:
     shard = shard.sort_by("doc_id")
-    ids, offsets = load_vocabulary(definition.value).encode_all(shard["text"])
+    cut = CutTexts.of(shard["text"])
+    ids, offsets = load_vocabulary(definition.value).encode_all(shard["text"], cut)
     ids, lengths = np.insert(ids, offsets[1:], end_id).astype(TOKEN_TYPE), np.diff(offsets) + 1
-    index = ShardIndex(Postings.of(shard["text"]), having_of(answers), corpus)
+    postings = Postings.of_pieces(*cut)
+    if carried is None:
+        having = postings.sizes
+    else:
+        having = glossary.value.having_of(postings, carried.sort_by("doc_id")["unlisted"].combine_chunks())
+    index = ShardIndex(postings, having, corpus)
     order = retrieval_order(index, lengths.tolist(), window)
     doc_from = np.empty_like(lengths)
     doc_from[order] = offsets_of(lengths[order])[:-1]
@@ -96,10 +95,11 @@ def pack_documents(
     if window < 1:
         raise ValueError("A sequence needs room for at least one token.")
     definition = share_tokenizer(docs.sparkSession, tokenizer_path)
-    dealt, shards, corpus = deal_documents(texts_by_id(docs), shard_bytes)
-    counts = map_shards(dealt, "shard", shards, partial(_count_terms, corpus.buckets), COUNT_SCHEMA)
-    pack = partial(_pack_shard, definition, corpus, window, end_id)
-    return map_groups_with(dealt, document_frequencies(counts, corpus.buckets), "shard", pack, PIECE_SCHEMA, shards)
+    dealt, shards, (corpus, glossary, carried) = deal_documents(texts_by_id(docs), shard_bytes)
+    pack = partial(_pack_shard, definition, corpus, glossary, window, end_id)
+    if carried is None:
+        return map_shards(dealt, "shard", shards, pack, PIECE_SCHEMA)
+    return map_groups_with(dealt, carried, "shard", pack, PIECE_SCHEMA, shards)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:

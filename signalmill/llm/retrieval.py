@@ -7,25 +7,25 @@ A term is both asked for and found more often in a larger corpus, so the work gr
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalmill.llm.bm25 import (
     COUNT_SCHEMA,
-    KEY_TERMS,
     CorpusStatistics,
+    Glossary,
     Postings,
+    choose_keys,
     document_frequencies,
     having_of,
     term_counts,
-    weightiest,
 )
-from signalmill.llm.ragged import from_blobs, offsets_of, owners_of, to_blobs, to_lists
+from signalmill.llm.ragged import from_blobs, offsets_of, to_blobs, to_lists
 from signalmill.llm.scoring import Block, BlockSearch
 from signalmill.llm.workers import Columns, bounded_slices, map_groups_with, map_partitions
 from signalmill.session import materialize
@@ -38,6 +38,7 @@ INDEX_SCHEMA = (
     "shard LONG, words LONG, doc_ids ARRAY<LONG>, text_bytes ARRAY<LONG>, "
     "terms BINARY, sizes BINARY, docs BINARY, frequencies BINARY, lengths BINARY, high_frequencies BINARY"
 )
+KEY_SCHEMA = "doc_id LONG, keys BINARY, rarities BINARY, unlisted BINARY"
 # A task looks up about this many documents at most. Every block reads the whole index, so they are few and large.
 BLOCK_DOCUMENTS = 2**17
 BLOCK_TYPES = Block(np.int64, np.int32, np.uint64, np.float64)
@@ -83,36 +84,53 @@ def corpus_statistics(index: DataFrame) -> CorpusStatistics:
     return CorpusStatistics(documents or 0, words or 0)
 
 
-def key_terms(index: DataFrame, corpus: CorpusStatistics) -> DataFrame:
-    """Each ``doc_id`` with its weightiest terms that another document has too, as ``keys``, and their ``rarities``."""
+def shard_frequencies(index: DataFrame, corpus: CorpusStatistics) -> DataFrame:
+    """The :func:`document_frequencies` of the terms of all shards."""
 
     def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for row in _one_by_one(batches):
             terms, sizes = (from_blobs(row[name], getattr(STORED_TYPES, name))[0] for name in ("terms", "sizes"))
             yield term_counts(row["shard"][0].as_py(), terms, sizes, corpus.buckets)
 
+    counts = map_partitions(index.select("shard", "terms", "sizes"), count_terms, COUNT_SCHEMA)
+    return document_frequencies(counts, corpus.buckets)
+
+
+def glossary_of(index: DataFrame, frequencies: DataFrame) -> Glossary:
+    """The terms of the shard with most words. A shard of one document is passed over, as it may be of any size."""
+    shard = index.filter(F.size("doc_ids") > 1).agg(F.max_by("shard", "words")).first()[0]
+    if shard is None:
+        return Glossary()
+    [(terms,)] = index.filter(F.col("shard") == shard).select("terms").collect()
+    answers = sorted(frequencies.filter(F.col("shard") == shard).select("bucket", "having").collect())
+    return Glossary(np.frombuffer(terms, np.uint64), np.frombuffer(b"".join(row.having for row in answers), np.int64))
+
+
+def key_terms(
+    index: DataFrame, corpus: CorpusStatistics, frequencies: DataFrame | None = None, glossary: Broadcast | None = None
+) -> DataFrame:
+    """Each ``doc_id`` with its weightiest terms that another document has too, as ``keys``, and their ``rarities``.
+
+    ``unlisted`` tells how many documents have each of its terms that are not in the :class:`Glossary`. The index's
+    :func:`shard_frequencies` are counted unless they are given.
+    """
+
     def choose(row: pa.RecordBatch, answers: pa.Table) -> Columns:
         postings, having = _postings(row), having_of(answers)
-        terms, weights = owners_of(offsets_of(postings.sizes), np.int32), corpus.weights(postings, having)
-        shared = np.flatnonzero((having > 1)[terms])
-        docs = postings.docs[shared]
-        edges = offsets_of(np.bincount(docs, minlength=len(postings.lengths))).tolist()
-        by_doc = shared.take(np.argsort(docs, kind="stable"))
-        weights = weights.take(by_doc)
-        best = [by_doc[start:end][weightiest(weights[start:end], KEY_TERMS)] for start, end in pairwise(edges)]
-        keys, offsets = terms[np.concatenate(best)], offsets_of([len(own) for own in best])
-        rarities = corpus.rarity(having[keys])
-        return [row["doc_ids"].flatten(), to_blobs(postings.terms[keys], offsets), to_blobs(rarities, offsets)]
+        keys, offsets = choose_keys(postings, having, corpus)
+        hashes, rarities = to_blobs(postings.terms[keys], offsets), to_blobs(corpus.rarity(having[keys]), offsets)
+        unlisted = (glossary.value if glossary else Glossary()).unlisted(postings, having)
+        return [row["doc_ids"].flatten(), hashes, rarities, unlisted]
 
-    counts = map_partitions(index.select("shard", "terms", "sizes"), count_terms, COUNT_SCHEMA)
-    answers = document_frequencies(counts, corpus.buckets)
-    return map_groups_with(index, answers, "shard", choose, "doc_id LONG, keys BINARY, rarities BINARY")
+    frequencies = shard_frequencies(index, corpus) if frequencies is None else frequencies
+    return map_groups_with(index, frequencies, "shard", choose, KEY_SCHEMA)
 
 
-def best_matches(index: DataFrame, corpus: CorpusStatistics, count: int) -> DataFrame:
+def best_matches(index: DataFrame, corpus: CorpusStatistics, count: int, keys: DataFrame | None = None) -> DataFrame:
     """For each ``doc_id`` the ``count`` other documents that its key terms score highest, as ``match`` and ``score``.
 
-    Equal scores go to the smaller id, and a document without any of those terms is no match.
+    Equal scores go to the smaller id, and a document without any of those terms is no match. The index's
+    :func:`key_terms` are chosen unless they are given as ``keys``.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -129,7 +147,8 @@ def best_matches(index: DataFrame, corpus: CorpusStatistics, count: int) -> Data
 
     cores = index.sparkSession.sparkContext.defaultParallelism
     tasks = cores * max(math.ceil(corpus.documents / BLOCK_DOCUMENTS / cores), 1)
-    askers = key_terms(index, corpus).repartitionById(tasks, F.pmod(F.xxhash64("doc_id"), F.lit(tasks)).cast("int"))
+    keys = (key_terms(index, corpus) if keys is None else keys).drop("unlisted")
+    askers = keys.repartitionById(tasks, F.pmod(F.xxhash64("doc_id"), F.lit(tasks)).cast("int"))
     blocks = map_partitions(askers, gather, BLOCK_SCHEMA).select(F.struct("*").alias("block"))
     # Each task reads the stored index from end to end, so it is neither copied by a shuffle nor held in memory.
     shards = index.drop("text_bytes").coalesce(1).withColumn("is_first", F.monotonically_increasing_id() == 0)

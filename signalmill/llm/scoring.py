@@ -1,4 +1,4 @@
-"""One task's part of the BM25 search: a block of queries, past which all documents go a shard at a time.
+"""One task's part of the BM25 search: a block of queries, past which all documents go a few shards at a time.
 
 A query reads the postings of its rare terms where they lie, so it meets only the documents that share one. Common terms
 are first added as upper bounds of one byte, and exactly only where the bound reaches the query's weakest match so far.
@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from signalmill.llm.bm25 import KEY_TERMS, SATURATION, CorpusStatistics, Postings
+from signalmill.llm.bm25 import KEY_TERMS, SATURATION, STEP_ENTRIES, CorpusStatistics, Postings
 from signalmill.llm.ragged import from_blobs, offsets_of, owners_of, ranges, run_offsets
 from signalmill.llm.workers import SLICE_ROWS, Columns
 
@@ -21,11 +21,17 @@ SCORE_UNITS = 2**16
 # Bounds are counted in levels of this many units.
 LEVEL_UNITS = 3 * 2**13
 # So many cells, postings or queries are handled at once that they stay in the CPU's cache.
-STEP_CELLS, STEP_POSTINGS, STEP_QUERIES = 2**17, 2**16, 2**11
+STEP_CELLS, STEP_POSTINGS, STEP_QUERIES = 2**16, 2**14, 2**10
 # A term is common if more than this share of all documents have it. A block treats at most this many so.
-COMMON_SHARE, COMMON_TERMS = 1 / 64, 2**12
-
-# Cells and their scores. A cell is a query's number times the size of the shard, plus a document's place in it.
+COMMON_SHARE, COMMON_TERMS = 1 / 64, 2**10
+# Each pass over the queries has a cost of its own, so shards are joined up to this many documents or postings.
+JOINED_DOCUMENTS, JOINED_POSTINGS = 3 * 2**12, 2**22
+# Postings are copied in bundles of this many, which takes hardly longer than copying one.
+BUNDLE = 4
+# A query's number, a score and a document's place are sorted as one number, in which the last two take so many bits.
+SCORE_BITS, PLACE_BITS = 28, 14
+
+# Cells and their scores. A cell is a query's number above the bits of a document's place in the shard.
 Found = tuple[np.ndarray, np.ndarray]
 
 
@@ -64,167 +70,229 @@ class Block(NamedTuple):
 
 
 class _Queries:
-    """A block's distinct rows of ``keys``; ``query_of`` gives each document's.
+    """A block's distinct rows of keys; ``query_of`` gives each document's. Terms are numbered in the order of hashes.
 
-    Queries with any of the first ``common_terms`` come first, those with most in front. ``common_keys`` has a column
-    for each of them, in which the place after the last common term follows its ``common_counts`` own.
+    Queries with any of the ``common_terms`` come first, those with most in front. ``common_keys`` has a column for each
+    of them: its ``common_counts`` places among those terms, and then the place after the last. ``rare_keys`` has a row
+    for every query, with the number after the last term wherever a key is common or missing.
     """
 
     def __init__(self, block: Block):
-        self.rarities, self._by_hash = block.rarities.copy(), np.argsort(block.terms).astype(np.int32)
-        self._hashes, keys = block.terms[self._by_hash], block.keys.reshape(-1, KEY_TERMS)
-        self.common_terms = min(int(np.searchsorted(self.rarities, -np.log(COMMON_SHARE))), COMMON_TERMS)
+        by_hash, keys = np.argsort(block.terms), block.keys.reshape(-1, KEY_TERMS)
+        self._hashes, self.rarities = block.terms[by_hash], np.append(block.rarities[by_hash], 0)
+        self._slot_shift = 64 - len(by_hash).bit_length()
+        slots = np.bincount((self._hashes >> self._slot_shift).view(np.int64), minlength=2 ** (64 - self._slot_shift))
+        self._slot_starts = offsets_of(slots).astype(np.int32)
+
+        common_terms = min(int(np.searchsorted(block.rarities, -np.log(COMMON_SHARE))), COMMON_TERMS)
+        numbers = np.full(len(by_hash) + 1, len(by_hash), np.int32)
+        numbers[by_hash] = np.arange(len(by_hash))
+        self.common_terms, numbers[:common_terms] = block.terms[:common_terms].copy(), len(by_hash)
+        self.common_numbers = np.searchsorted(self._hashes, self.common_terms)
         first, query_of = np.unique(block.keys.view(f"V{keys[0].nbytes}"), return_index=True, return_inverse=True)[1:]
-        common = (keys < self.common_terms).sum(axis=1)[first]
+        common = (keys < common_terms).sum(axis=1)[first]
         order = np.argsort(-common, kind="stable")
-        self.keys, self.query_of = keys[first[order]], np.argsort(order)[query_of]
-        self.common_counts = common[order[: np.count_nonzero(common)]]
-        self.common_keys = np.minimum(self.keys[: len(self.common_counts)], self.common_terms).T.astype(np.int16, "C")
-
-        highest = self.rarities[: self.common_terms] * (SATURATION + 1) * SCORE_UNITS // LEVEL_UNITS + 1
-        totals = np.append(highest, 0).astype(np.int16)[self.common_keys].cumsum(axis=0, dtype=np.int16)
-        # The levels of so many of a query's first keys, and of any so many keys, can be summed in a byte.
-        self.first_in_byte, self.any_in_byte = (totals <= 255).sum(axis=0), int(255 // highest.max(initial=1))
-        self._row_memory = np.zeros(0, np.uint8)
-
-    def empty_rows(self, documents: int) -> tuple[np.ndarray, np.ndarray]:
-        """Zeros for a shard's levels and their excess, in the memory of the shard before: fresh pages are slow."""
-        cells = (self.common_terms + 1) * documents
-        if len(self._row_memory) < 3 * cells:
-            self._row_memory = np.empty(3 * cells, np.uint8)
-        memory = self._row_memory[: 3 * cells]
-        memory.fill(0)
-        return memory[2 * cells :].reshape(-1, documents), memory[: 2 * cells].view(np.uint16)
-
-    def asked_for(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of key terms among sorted hashes and in the block, commonest first."""
-        places = np.searchsorted(self._hashes, terms).clip(max=len(self._hashes) - 1)
-        asked = np.flatnonzero(self._hashes[places] == terms)
-        both = np.sort(self._by_hash[places[asked]].astype(np.int64) << 32 | asked)
-        return both & (2**32 - 1), both >> 32
+        keys, self.query_of = keys[first[order]], np.argsort(order)[query_of]
+        self.rare_keys, self.common_counts = numbers[keys], common[order[: np.count_nonzero(common)]]
+        self.common_keys = np.minimum(keys[: len(self.common_counts)], common_terms).T.astype(np.int16, "C")
+
+        highest = (block.rarities[:common_terms] * (SATURATION + 1) * SCORE_UNITS // LEVEL_UNITS + 1).tolist()
+        self.byte_groups = [_byte_groups(own[:count].tolist(), highest) for own, count in zip(keys, self.common_counts)]
+        self._memory = np.zeros(0, np.uint8)
+
+    def empty_tables(self, postings: int, documents: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Zeros for a shard's postings, excess and levels, in the memory of the shard before: fresh pages are slow."""
+        cells = (len(self.common_terms) + 1) * documents
+        ends = np.cumsum([8 * postings, 2 * cells, cells])
+        if len(self._memory) < ends[-1]:
+            self._memory = np.empty(ends[-1] * 5 // 4, np.uint8)
+        self._memory[: ends[-1]].fill(0)
+        entries, excess, levels, _ = np.split(self._memory, ends)
+        return entries.view(np.int64), excess.view(np.uint16), levels
+
+    def numbers_of(self, terms: np.ndarray) -> np.ndarray:
+        """The number of each hash, or the number after the last if no query asks for it."""
+        numbers = self._slot_starts.take((terms >> self._slot_shift).view(np.int64))
+        further = np.flatnonzero(self._hashes.take(numbers, mode="clip") < terms)
+        numbers[further] += 1
+        further = further[self._hashes.take(numbers.take(further), mode="clip") < terms.take(further)]
+        numbers[further] = np.searchsorted(self._hashes, terms.take(further))
+        return np.maximum(numbers, (self._hashes.take(numbers, mode="clip") != terms) * np.int32(len(self._hashes)))
+
+
+def _byte_groups(keys: list[int], highest: list[float]) -> list[list[int]]:
+    """Cut common keys into runs whose ``highest`` levels can be summed in a byte."""
+    groups, room = [], 0
+    for key in keys:
+        if highest[key] > room:
+            groups.append([])
+            room = 255
+        groups[-1].append(key)
+        room -= highest[key]
+    return groups
+
+
+class _Part(NamedTuple):
+    """A shard of the index with its terms numbered as in a block, and the ``places`` of the ``common`` ones it has."""
+
+    ids: np.ndarray
+    postings: Postings
+    common: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, queries: _Queries, ids: np.ndarray, postings: Postings) -> "_Part":
+        """From a shard that has at least one term. Nothing refers to the batch that it came in."""
+        places = np.searchsorted(postings.terms, queries.common_terms)
+        common = np.flatnonzero(postings.terms.take(places, mode="clip") == queries.common_terms)
+        narrow = (values.astype(np.min_scalar_type(values.max())) for values in postings[1:])
+        return cls(ids.copy(), Postings(queries.numbers_of(postings.terms), *narrow), common, places[common])
 
 
 class _Shard:
-    """A shard's weights for a block's terms: a list of postings for each rare one, a full row for each common one.
+    """The weights of some joined parts: a list of postings for each rare term, a full row for each common one.
 
-    A posting is one number: the document's place in the high half, and its weight in the low one.
+    Documents are placed in the order of their ``ids``. A posting is one number: the document's place in the high half,
+    and its weight in the low one. Postings without weight fill up the last bundle of a list.
     """
 
-    def __init__(self, queries: _Queries, postings: Postings, corpus: CorpusStatistics):
-        self._queries, self._count = queries, len(postings.lengths)
-        self._levels, self._excess = queries.empty_rows(self._count)
-        asked, terms = queries.asked_for(postings.terms)
-        starts, sizes = offsets_of(postings.sizes).take(asked), postings.sizes.take(asked).astype(np.int64)
-        common, offsets = int(np.searchsorted(terms, queries.common_terms)), offsets_of(sizes)
-        # The lists in most demand lie together. Common terms get negative offsets, so no step has both kinds.
-        offsets -= offsets[common]
-        self._entries = np.empty(offsets[-1], np.int64)
-        for first, end in pairwise(run_offsets(offsets[:-1] // STEP_POSTINGS).tolist()):
-            own = ranges(starts[first:end], sizes[first:end])
-            docs, frequencies = postings.docs.take(own).astype(np.intp), postings.frequencies.take(own)
-            weights = corpus.saturated(postings._replace(docs=docs, frequencies=frequencies))
-            weights *= np.repeat(queries.rarities.take(terms[first:end]) * SCORE_UNITS, sizes[first:end])
-            weights = np.ceil(weights, out=weights).astype(np.int32)
-            if first < common:
-                self._fill_rows(np.repeat(terms[first:end] * self._count, sizes[first:end]) + docs, weights)
-            else:
-                self._entries[offsets[first] : offsets[end]] = docs << 32 | weights
-        # Each term's start and size in one number, which is 0 if it is common or not in the shard.
-        self._lists = np.zeros(len(queries.rarities) + 1, np.int64)
-        self._lists[terms[common:]] = offsets[common:-1] << 32 | sizes[common:]
-
-    def _fill_rows(self, cells: np.ndarray, weights: np.ndarray) -> None:
-        """Round the weights of common terms up to levels, and keep what that adds. The last row stays empty."""
-        levels = (weights + (LEVEL_UNITS - 1)) // LEVEL_UNITS
-        self._levels.ravel()[cells] = levels.astype(np.uint8)
-        self._excess[cells] = (levels * LEVEL_UNITS - weights).astype(np.uint16)
-
-    def _rare_postings(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Runs of queries: the number of the first, the postings of their rare keys, and each query's offset there.
-
-        Either all queries of a run have common keys or none has.
+    def __init__(self, queries: _Queries, parts: list[_Part], corpus: CorpusStatistics):
+        self._queries, self.ids = queries, np.sort(np.concatenate([part.ids for part in parts]))
+        self._count, sizes = len(self.ids), np.zeros(len(queries.rarities), np.int32)
+        for part in parts:
+            np.add.at(sizes, part.postings.terms, part.postings.sizes.astype(np.int32))
+        unlisted = np.append(queries.common_numbers, len(sizes) - 1)
+        sizes[unlisted] = 0
+        self._offsets = offsets_of((sizes + (BUNDLE - 1)) // BUNDLE).astype(np.int32)
+        free, end = self._offsets[:-1] * BUNDLE, int(self._offsets[-1]) * BUNDLE
+        self._entries, self._excess, self._levels = queries.empty_tables(end + self._count, self._count)
+        self._bundles = self._entries[:end].reshape(-1, BUNDLE)
+        for part in parts:
+            # Writing the lists that are not wanted to the spare room at the end is cheaper than picking them out.
+            free[unlisted] = end
+            self._add(part, free, corpus)
+
+    def _add(self, part: _Part, free: np.ndarray, corpus: CorpusStatistics) -> None:
+        """Write a part's postings from each term's ``free`` place on, and the levels of its common terms in their rows.
+
+        Levels are rounded up, and the excess is what that adds. The last row stays empty.
         """
-        mixed, count = len(self._queries.common_counts), len(self._queries.keys)
-        counting = np.arange(STEP_POSTINGS + KEY_TERMS * self._count)
-        for start, stop in pairwise([*range(0, mixed, STEP_QUERIES), *range(mixed, count, STEP_QUERIES), count]):
-            lists = self._lists.take(self._queries.keys[start:stop])
-            met = np.flatnonzero(lists != 0)
-            lists, list_offsets = lists.take(met), np.searchsorted(met, np.arange(stop - start + 1) * KEY_TERMS)
-            starts, sizes = lists >> 32, lists & (2**32 - 1)
+        postings, places = part.postings, np.searchsorted(self.ids, part.ids)
+        entries, high_halves = np.empty(len(postings.docs), np.int64), places << 32
+        for _, own, step in postings.steps():
+            terms, sizes, docs = (values.astype(np.intp) for values in step[:3])
+            weights = corpus.saturated(step._replace(docs=docs))
+            weights *= np.repeat(self._queries.rarities.take(terms) * SCORE_UNITS, sizes)
+            entries[own] = np.ceil(weights, out=weights).astype(np.int32)
+            entries[own] |= high_halves.take(docs, mode="wrap")
+            starts = free.take(terms)
+            self._entries[ranges(starts, sizes)], free[terms] = entries[own], starts + sizes
+            # All terms that no query asks for have the last number, and must stay within the spare room.
+            free[-1] = self._bundles.size
+        starts, sizes = offsets_of(postings.sizes).take(part.places), postings.sizes.take(part.places).astype(np.intp)
+        for first, end in pairwise(run_offsets(np.cumsum(sizes) // STEP_ENTRIES).tolist()):
+            common = entries.take(ranges(starts[first:end], sizes[first:end]), mode="wrap")
+            cells = np.repeat(part.common[first:end] * self._count, sizes[first:end]) + (common >> 32)
+            weights = common.astype(np.int32)
+            levels = (weights + (LEVEL_UNITS - 1)) // LEVEL_UNITS
+            self._levels[cells] = levels.astype(np.uint8)
+            self._excess[cells] = (levels * LEVEL_UNITS - weights).astype(np.uint16)
+
+    def _rare_postings(self, first: int, end: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Runs of some queries: the number of the first, their rare keys' documents and weights, and their offsets."""
+        counting = np.arange((STEP_POSTINGS + KEY_TERMS * (self._count + BUNDLE)) // BUNDLE + 1)
+        for start in range(first, end, STEP_QUERIES):
+            keys = self._queries.rare_keys[start : min(start + STEP_QUERIES, end)].ravel().astype(np.intp)
+            starts = self._offsets.take(keys, mode="wrap")
+            sizes = self._offsets[1:].take(keys, mode="wrap") - starts
+            met = np.flatnonzero(sizes != 0)
+            sizes, lists = sizes.take(met).astype(np.intp), np.searchsorted(met, np.arange(0, len(keys) + 1, KEY_TERMS))
             edges = offsets_of(sizes)
-            offsets, shifts = edges[list_offsets], starts - edges[:-1]
-            for first, end in pairwise(run_offsets(offsets[:-1] // STEP_POSTINGS).tolist()):
-                own = slice(list_offsets[first], list_offsets[end])
-                places = np.repeat(shifts[own] + offsets[first], sizes[own])
-                places += counting[: len(places)]
-                yield start + first, self._entries.take(places), offsets[first : end + 1] - offsets[first]
-
-    def _bounds(self, part: slice) -> np.ndarray:
-        """The levels that the common keys of some queries cannot exceed, per query and document."""
-        queries, bounds = self._queries, None
-        keys = queries.common_keys[: queries.common_counts[part.start], part].astype(np.intp)
-        edges = [0, *range(queries.first_in_byte[part].min(), len(keys), queries.any_in_byte), len(keys)]
-        for first, end in pairwise(edges):
-            sums = self._levels.take(keys[first], axis=0)
-            for terms in keys[first + 1 : end]:
-                sums += self._levels.take(terms, axis=0)
-            bounds = np.add(bounds, sums, dtype=np.uint16) if first else sums
-        return bounds
-
-    def _by_common_terms(self, part: slice, bounds: np.ndarray, floors: np.ndarray, wanted: int) -> np.ndarray:
-        """The places of the bounds that reach their query's floor.
-
-        A query without a floor first gets one: what the ``wanted`` highest bounds all score by common terms alone.
-        """
-        if self._count > wanted and len(unset := np.flatnonzero(floors == 1)):
-            ranked = bounds[unset] * np.int32(self._count) + np.arange(self._count, dtype=np.int32)
-            levels, docs = np.divmod(np.partition(ranked, -wanted)[:, -wanted:], self._count)
-            cells = self._queries.common_keys[:, part.start + unset, None] * np.int64(self._count) + docs
-            scores = levels * LEVEL_UNITS - self._excess.take(cells).sum(axis=0, dtype=np.int32)
-            floors[unset] = np.maximum(scores.min(axis=1), 1)
-        too_low = (floors - 1) // LEVEL_UNITS
-        hopeful = np.flatnonzero(bounds.max(axis=1) > too_low)
-        reaches = bounds[hopeful] > too_low[hopeful, None].astype(bounds.dtype)
-        rows, docs = np.divmod(np.flatnonzero(reaches), self._count)
-        return hopeful[rows] * self._count + docs
-
-    def candidates(self, floors: np.ndarray, wanted: int) -> Iterator[Found]:
-        """The cells whose scores, with common terms rounded up, reach the query's floor. Some come several times.
-
-        A floor is the least score that can still be among a query's ``wanted`` best, or 1 while that is not known.
-        """
+            offsets, shifts = edges[lists], starts.take(met) - edges[:-1]
+            for low, high in pairwise(run_offsets(offsets[:-1] * BUNDLE // STEP_POSTINGS).tolist()):
+                own = slice(lists[low], lists[high])
+                bundles = (shifts[own] + offsets[low]).repeat(sizes[own])
+                bundles += counting[: len(bundles)]
+                entries = self._bundles.take(bundles, axis=0, mode="wrap").ravel()
+                weights = entries.astype(np.int32)
+                entries >>= 32
+                yield start + low, entries, weights, (offsets[low : high + 1] - offsets[low]) * BUNDLE
+
+    def _floor(self, query: int, scores: np.ndarray, wanted: int) -> int:
+        """The exact score that ``wanted`` documents all reach, each of which has the best rounded one of a stretch."""
+        stretch = max(self._count // (8 * wanted), 1)
+        docs = scores[: self._count // stretch * stretch].reshape(-1, stretch).argmax(axis=1)
+        docs += np.arange(len(docs)) * stretch
+        docs = docs[scores[docs].argsort()[-wanted:]]
+        cells = self._queries.common_keys[:, query, None] * np.int64(self._count) + docs
+        return max(int((scores[docs] - self._excess.take(cells).sum(axis=0, dtype=np.int32)).min()), 1)
+
+    def _with_common_keys(self, floors: list[int], wanted: int) -> Iterator[Found]:
+        """The candidates of queries that most documents match. Each gets a score for every document."""
+        rows, groups = list(self._levels.reshape(-1, self._count)), self._queries.byte_groups
+        levels, scores = np.empty(self._count, np.uint8), np.empty(self._count, np.int32)
+        # Few cells are marked, and searching bytes finds them several times faster than NumPy does.
+        reaches, score_of = np.frombuffer(marks := bytearray(self._count), bool), memoryview(scores)
+        cells, reached = [], []
+        for start, docs, weights, offsets in self._rare_postings(0, len(groups)):
+            for query, (low, high) in enumerate(pairwise(offsets.tolist()), start):
+                for group, keys in enumerate(groups[query]):
+                    total = rows[keys[0]]
+                    for key in keys[1:]:
+                        total = np.add(total, rows[key], levels)
+                    scores[:] = scores + total if group else total
+                scores *= LEVEL_UNITS
+                np.add.at(scores, docs[low:high], weights[low:high])
+                is_unset = floors[query] == 1 and self._count > wanted
+                np.greater_equal(scores, self._floor(query, scores, wanted) if is_unset else floors[query], reaches)
+                row, doc = query << PLACE_BITS, -1
+                while (doc := marks.find(1, doc + 1)) >= 0:
+                    cells.append(row + doc)
+                    reached.append(score_of[doc])
+                if len(cells) >= SLICE_ROWS:
+                    yield np.array(cells, np.int64), np.array(reached, np.int32)
+                    cells, reached = [], []
+        yield np.array(cells, np.int64), np.array(reached, np.int32)
+
+    def _with_rare_keys_only(self, floors: np.ndarray) -> Iterator[Found]:
+        """The candidates of the other queries. Only the cells that their postings meet are touched."""
         step = max(STEP_CELLS // self._count, 1)
         sums, row_starts = np.zeros(step * self._count, np.int32), np.arange(STEP_QUERIES) % step * self._count
-        for start, entries, offsets in self._rare_postings():
-            sizes, edges = np.diff(offsets), np.append(offsets[:-1:step], offsets[-1])
-            end, scores = start + len(sizes), entries.astype(np.int32)
-            cells = np.right_shift(entries, 32, out=entries)
-            cells += np.repeat(row_starts[: len(sizes)], sizes)
-            for first, (low, high) in zip(range(start, end, step), pairwise(edges.tolist())):
+        for start, docs, scores, offsets in self._rare_postings(len(self._queries.byte_groups), len(floors)):
+            sizes = offsets[1:] - offsets[:-1]
+            cells = row_starts[: len(sizes)].repeat(sizes)
+            cells += docs
+            # Reading the sums before and after is faster than clearing them. It does no harm that they wrap around.
+            before = np.empty_like(scores)
+            for low, high in pairwise([*offsets[:-1:step].tolist(), len(cells)]):
                 met, own = cells[low:high], scores[low:high]
+                sums.take(met, out=before[low:high], mode="wrap")
                 np.add.at(sums, met, own)
                 sums.take(met, out=own, mode="wrap")
-                if first < len(self._queries.common_counts):
-                    part = slice(first, min(first + step, end))
-                    bounds = self._bounds(part)
-                    own += bounds.take(met) * np.int32(LEVEL_UNITS)
-                    if len(alone := self._by_common_terms(part, bounds, floors[part], wanted)):
-                        yield first * self._count + alone, sums[alone] + bounds.take(alone) * np.int32(LEVEL_UNITS)
-                sums[met] = 0
-            hopeful = np.flatnonzero(scores >= np.repeat(floors[start:end], sizes))
-            firsts = start + (np.searchsorted(edges, hopeful, "right") - 1) * step
-            yield firsts * self._count + cells[hopeful], scores[hopeful]
+            scores -= before
+            (found,) = (scores >= floors[start : start + len(sizes)].repeat(sizes)).nonzero()
+            yield (offsets.searchsorted(found, "right") + (start - 1)) << PLACE_BITS | docs[found], scores[found]
+
+    def candidates(self, floors: np.ndarray, wanted: int) -> Iterator[Found]:
+        """The cells whose scores, with common terms rounded up, reach the query's floor, in the order of the queries.
+
+        A floor is the least score that can still be among a query's ``wanted`` best, or 1 while that is not known. All
+        cells of a query come together, some of them several times.
+        """
+        yield from self._with_common_keys(floors[: len(self._queries.byte_groups)].tolist(), wanted)
+        yield from self._with_rare_keys_only(floors)
 
     def exact(self, cells: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each of some :meth:`candidates` once and in order: its query, its document and its exact score."""
-        found = np.sort(cells << 31 | scores)
-        found = found[run_offsets(found)[:-1]]
-        (queries, docs), scores = np.divmod(found >> 31, self._count), (found & (2**31 - 1)).astype(np.int32)
+        """Each of some :meth:`candidates` once, a query's best first: its query, its document and its exact score."""
+        queries, docs, highest = cells >> PLACE_BITS, cells & (2**PLACE_BITS - 1), 2**SCORE_BITS - 1
         counts = self._queries.common_counts[queries[: np.searchsorted(queries, len(self._queries.common_counts))]]
-        ends = np.searchsorted(-counts, -np.arange(counts.max(initial=0))).tolist()
+        ends, shortfalls = np.searchsorted(-counts, -np.arange(counts.max(initial=0))).tolist(), highest - scores
         for keys, end in zip(self._queries.common_keys, ends):
-            scores[:end] -= self._excess.take(keys.take(queries[:end]) * np.int64(self._count) + docs[:end])
-        return queries, docs, scores
+            shortfalls[:end] += self._excess.take(keys.take(queries[:end]) * np.int64(self._count) + docs[:end])
+        found = np.sort((queries << SCORE_BITS | shortfalls) << PLACE_BITS | docs)
+        found = found[run_offsets(found)[:-1]]
+        scores = highest - (found >> PLACE_BITS & highest).astype(np.int32)
+        return found >> (SCORE_BITS + PLACE_BITS), found & (2**PLACE_BITS - 1), scores
 
 
 def _gathered(parts: Iterator[Found]) -> Iterator[Found]:
@@ -248,30 +316,43 @@ class BlockSearch:
 
     def __init__(self, block: Block, count: int):
         self._ids, self._queries = block.ids.copy(), _Queries(block)
-        shape = len(self._queries.keys), count + 1
+        shape = len(self._queries.rare_keys), count + 1
         self._scores, self._matches = np.zeros(shape, np.int32), np.zeros(shape, np.int64)
+        self._waiting, self._corpus = [], None
 
     def ask(self, ids: np.ndarray, postings: Postings, corpus: CorpusStatistics) -> None:
-        """Merge in the best matches of one shard, whose ids are sorted."""
-        shard = _Shard(self._queries, postings, corpus)
-        floors = np.maximum(self._scores[:, -1] + (self._matches[:, -1] < ids[0]), 1)
+        """Take in one shard. It is searched together with the next ones, at the latest when results are asked for."""
+        if len(ids) > 2**PLACE_BITS:
+            raise ValueError(f"A shard may have at most {2**PLACE_BITS} documents.")
+        if len(postings.terms) == 0:
+            return
+        documents = len(ids) + sum(len(part.ids) for part in self._waiting)
+        entries = len(postings.docs) + sum(len(part.postings.docs) for part in self._waiting)
+        if documents > JOINED_DOCUMENTS or entries > JOINED_POSTINGS:
+            self._search_waiting()
+        self._waiting.append(_Part.of(self._queries, ids, postings))
+        self._corpus = corpus
+
+    def _search_waiting(self) -> None:
+        """Merge in the best matches of the shards that were taken in since the last time."""
+        if not self._waiting:
+            return
+        shard, self._waiting = _Shard(self._queries, self._waiting, self._corpus), []
+        floors = np.maximum(self._scores[:, -1] + (self._matches[:, -1] < shard.ids[0]), 1)
         for found in _gathered(shard.candidates(floors, self._scores.shape[1])):
             queries, docs, scores = shard.exact(*found)
             reaching = np.flatnonzero(scores >= floors[queries])
-            self._merge(queries[reaching], ids[docs[reaching]], scores[reaching])
+            self._merge(queries[reaching], shard.ids[docs[reaching]], scores[reaching])
 
     def _merge(self, queries: np.ndarray, matches: np.ndarray, scores: np.ndarray) -> None:
-        """Put matches, sorted by query and id, in their places: best first and ties to the smaller id."""
-        width, runs = self._scores.shape[1], run_offsets(queries)
-        best = np.argsort((queries << 32) - scores, kind="stable")
-        best = best[np.arange(len(best)) - np.repeat(runs[:-1], np.diff(runs)) < width]
-        queries, matches, scores = queries[best], matches[best], scores[best]
+        """Put new matches in their places. Both they and those held are best first, with ties to the smaller id."""
+        width, is_best = self._scores.shape[1], np.ones(len(queries), bool)
+        is_best[width:] = queries[width:] != queries[:-width]
+        queries, matches, scores = queries[is_best], matches[is_best], scores[is_best]
         held_scores, held = self._scores.take(queries, axis=0), self._matches.take(queries, axis=0)
         is_ahead = held_scores + (held < matches[:, None]) > scores[:, None]
         places = is_ahead.argmin(axis=1)
-        rivals = np.arange(len(places)) * width + places
-        is_held = (held.take(rivals) == matches) & (held_scores.take(rivals) == scores)
-        new = np.flatnonzero(~(is_ahead[:, -1] | is_held))
+        new = np.flatnonzero(~is_ahead[:, -1])
         runs = run_offsets(queries[new])
         rows, changed = owners_of(runs), new[runs[:-1]]
         places = places[new] + np.arange(len(new)) - runs[rows]
@@ -286,6 +367,7 @@ class BlockSearch:
 
     def results(self) -> Iterator[Columns]:
         """``(doc_id, match, score)`` for all documents of the block."""
+        self._search_waiting()
         for start in range(0, len(self._ids), SLICE_ROWS):
             ids, queries = self._ids[start : start + SLICE_ROWS], self._queries.query_of[start : start + SLICE_ROWS]
             scores, matches = self._scores[queries], self._matches[queries]

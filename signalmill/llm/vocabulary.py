@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable
 from functools import cached_property, lru_cache
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,23 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+class CutTexts(NamedTuple):
+    """Texts as ``distinct`` words, the ``places`` there of all their words in order, and each text's ``offsets``."""
+
+    distinct: pa.Array
+    places: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "CutTexts":
+        """Cut texts without nulls, only ever before ASCII white space or punctuation. No byte is left out."""
+        data, text_offsets = from_blobs(texts, np.uint8)
+        word_offsets = _word_offsets(data, text_offsets)
+        words = to_blobs(data, word_offsets).dictionary_encode()
+        offsets = np.searchsorted(word_offsets, text_offsets)
+        return cls(words.dictionary.cast(pa.binary()), words.indices.to_numpy(), offsets)
+
+
 class WordMemory:
     """The token ids of the words met so far, as two binary columns with a table from a word's hash to its row."""
 
@@ -100,16 +118,17 @@ class Vocabulary:
         self._memory, self._merges = WordMemory(), ByteMerges.of(self._tokenizer)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([PROBE, *added, PROBE])
-        self._splits_words = np.array_equal(self._encode_by_words(pa.array([probe]))[0], self.encode(probe))
+        by_words = self._encode_by_words(CutTexts.of(pa.array([probe])))[0]
+        self._splits_words = np.array_equal(by_words, self.encode(probe))
 
     def encode(self, text: str) -> np.ndarray:
         """The token ids of one text."""
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
 
-    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids of texts without nulls, and the offsets of each text's ids."""
+    def encode_all(self, texts: pa.Array, cut: CutTexts | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of texts without nulls, which may have been ``cut`` already, and the offsets of each text's."""
         if self._splits_words:
-            return self._encode_by_words(texts)
+            return self._encode_by_words(cut or CutTexts.of(texts))
         encoded = [self.encode(text) for text in texts.to_pylist()]
         return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
 
@@ -129,13 +148,10 @@ class Vocabulary:
         ids = self._tokenizer.get_vocab()
         return pa.array(ids.values(), pa.int32()), pa.array(ids.keys(), pa.string())
 
-    def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, text_offsets = from_blobs(texts, np.uint8)
-        word_offsets = _word_offsets(data, text_offsets)
-        words = to_blobs(data, word_offsets).dictionary_encode()
-        encoded = self._memory.ids_of(words.dictionary.cast(pa.binary()), self._encode_words)
-        ids, offsets = from_blobs(encoded.take(words.indices), np.int32)
-        return ids, offsets[np.searchsorted(word_offsets, text_offsets)]
+    def _encode_by_words(self, cut: CutTexts) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._memory.ids_of(cut.distinct, self._encode_words)
+        ids, offsets = from_blobs(encoded.take(cut.places), np.int32)
+        return ids, offsets[cut.offsets]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         if self._merges is None:

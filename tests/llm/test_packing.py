@@ -3,9 +3,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
-from signalmill.llm import bm25
+from signalmill.llm import bm25, vocabulary
 from signalmill.llm.bm25 import Postings, ShardIndex
 from signalmill.llm.corpus import texts_by_id
 from signalmill.llm.dealing import DOCUMENT_BYTES, deal_documents
@@ -116,6 +117,55 @@ def test_shards_are_even_though_one_text_is_a_third_of_the_corpus_and_no_text_an
     assert 400 < min(counts.values()) and max(counts.values()) < 600
 
 
+def test_dealt_texts_go_through_the_workers_only_once(spark):
+    pieces = pack_documents(documents(spark, [(i, prose(i, 8)) for i in range(60)]), TOKENIZER, shard_bytes=5000)
+    assert re.findall(r"(?m)^\(\d+\) (\w+InArrow)", plan_of(pieces)) == ["FlatMapCoGroupsInArrow"]
+
+
+def test_every_dealt_shard_knows_how_many_documents_of_the_corpus_have_its_terms(spark):
+    texts = ["", *(f"{prose(i, i % 12)} own{i} pair{i // 2} far{i % 70}" for i in range(150))]
+    dealt, shards, (_, glossary, carried) = deal_documents(documents(spark, enumerate(texts)), 10_000)
+    rows, whole = sorted(dealt.join(carried, ["doc_id", "shard"]).collect()), Postings.of(pa.array(texts))
+    assert shards > 3 and len(rows) == len(texts) and 0 < len(glossary.value.terms) < len(whole.terms)
+    for shard in range(shards):
+        own = Postings.of(pa.array([row.text for row in rows if row.shard == shard]))
+        having = glossary.value.having_of(own, pa.array([row.unlisted for row in rows if row.shard == shard]))
+        assert having.tolist() == whole.sizes[np.searchsorted(whole.terms, own.terms)].tolist()
+
+
+def test_documents_that_each_fill_a_shard_of_the_index_are_packed(spark):
+    texts = {0: prose(0, 400), 1: "", 2: prose(2, 400)}
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(list(texts.items()), 3), "doc_id LONG, text STRING")
+    assert_packs(pack_documents(docs, TOKENIZER, window=64, shard_bytes=200).collect(), texts, 64)
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [
+        ["", ""],
+        [" \n", "...", "a"],
+        ["It's A-b_c, it's", "", "x2.5,y\0z é.É\xa0 日本\u3000 語", "end", "Start's"],
+        [f"{prose(i, i % 9)} o'n{i}" for i in range(70_000)],
+    ],
+    ids=["no text", "hardly a term", "several terms in a word", "cells beyond 32 bits"],
+)
+def test_the_words_that_are_cut_for_tokens_give_the_same_postings(texts):
+    cut, whole = Postings.of_pieces(*vocabulary.CutTexts.of(pa.array(texts))), Postings.of(pa.array(texts))
+    assert [values.tolist() for values in cut] == [values.tolist() for values in whole]
+
+
+def test_key_terms_chosen_for_a_whole_shard_are_each_documents_weightiest():
+    draws = np.random.default_rng(1).random((300, 600))
+    texts = [" ".join(f"w{int(50_000**draw)}" for draw in own[: 2 * i]) for i, own in enumerate(draws)]
+    postings = Postings.of(pa.array([*texts, *[" ".join(f"tie{i}" for i in range(90))] * 2, "alone"]))
+    corpus = bm25.CorpusStatistics(len(postings.lengths), int(postings.lengths.sum()))
+    terms, weights = np.arange(len(postings.terms)).repeat(postings.sizes), corpus.weights(postings, postings.sizes)
+    keys, offsets = bm25.choose_keys(postings, postings.sizes, corpus)
+    for doc, chosen in enumerate(np.split(keys, offsets[1:-1])):
+        own = (postings.docs == doc) & (postings.sizes[terms] > 1)
+        assert chosen.tolist() == terms[own][bm25.weightiest(weights[own], bm25.KEY_TERMS)].tolist()
+
+
 def neighbours_of_first(spark, shard, elsewhere=()):
     own, whole = Postings.of(pa.array(shard)), Postings.of(pa.array([*shard, *elsewhere]))
     corpus = corpus_statistics(build_index(documents(spark, enumerate([*shard, *elsewhere]))))

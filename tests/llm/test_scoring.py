@@ -68,3 +68,30 @@ def test_few_pairs_are_scored_exactly_though_most_share_a_term(monkeypatch):
     corpus, block, best = block_and_best(texts, ids)
     assert searched(texts, ids, corpus, block, np.split(ids, 6)) == best
     assert sum(scored) < 0.05 * len(texts) ** 2
+
+
+@pytest.mark.parametrize(
+    ("limits", "passes"), [({}, 1), ({"JOINED_DOCUMENTS": 350}, 4), ({"JOINED_POSTINGS": 1}, 12)], ids=str
+)
+def test_small_shards_share_a_pass_over_the_queries_and_the_matches_stay(monkeypatch, limits, passes):
+    made, candidates = [], scoring._Shard.candidates
+
+    def count_and_search(shard, floors, wanted):
+        made.append(wanted)
+        return candidates(shard, floors, wanted)
+
+    monkeypatch.setattr(scoring._Shard, "candidates", count_and_search)
+    for name, value in limits.items():
+        monkeypatch.setattr(scoring, name, value)
+    heavy = " ".join([f"h{i}" for i in range(KEY_TERMS)] * 20)
+    texts, ids = [*uneven_texts(1055), *["w1 w2 w3"] * 100, *[heavy] * 30, *["seldom"] * 15], np.arange(-600, 600)
+    corpus, block, best = block_and_best(texts, ids)
+    for order in (np.arange(1200), np.arange(1200)[::-1], np.random.default_rng(2).permutation(1200)):
+        assert searched(texts, ids, corpus, block, np.split(order, 12)) == best
+    assert len(made) == 3 * passes
+
+
+def test_long_documents_full_of_terms_that_no_query_asks_for():
+    texts, ids = [" ".join(f"w{i}" for i in range(100_000))] * 2, np.arange(2)
+    corpus, block, best = block_and_best(texts, ids)
+    assert searched(texts, ids, corpus, block, [ids]) == best
