deduplicate_archive: shuffle each measurement once

Symptom: Removing repeats from a 30 MB archive of 2 million rows wrote and read 264 MB of shuffle.
Evidence: Two aggregations on different keys each moved nearly every whole row (127 and 138 MB), as few rows repeat.
Fix: One window per reading finds its first arrival and both counts. A count in 4,096 hash buckets first spots floods of one reading; only their buckets keep the two-step merge, so no task gets a whole flood.
Effect: at 1 GB of input CPU 477 -> 332 s, shuffle 2.72 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.72 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 2148 -> 1226 s, shuffle 16.55 -> 7.79 GB, spill 6.75 -> 0.00 GB, read 3.13 -> 4.39 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 1007 -> 151 MB; with hot keys, at 1 GB of input CPU 433 -> 357 s, shuffle 2.67 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.71 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -1,28 +1,54 @@
 """Finding measurements and log files that were delivered more than once."""
 
-from pyspark.sql import DataFrame
+from statistics import median
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalmill.functions.fingerprints import multiset_fingerprint, row_digest
 from signalmill.operators.joins import lookup_join
 from signalmill.operators.ordered import BLOCK, with_running_total
-from signalmill.schemas import RECORD_FIELDS
+from signalmill.schemas import MEASURES, RECORD_FIELDS
 from signalmill.session import materialize
 
 # A file's lines are ranked in blocks of 2**16 line numbers, so no task sorts more than that of one file.
 LINE_BLOCK_BITS = 16
 
+READING = (*RECORD_FIELDS, "untimed_id")
+# Readings are counted in this many hash buckets, so the counts stay small however large the archive is.
+READING_BUCKETS = 4096
+# A reading with up to this many rows adds little to the work of the task that gets it.
+CROWD_ROWS = 10_000
 
-def first_arrivals(measurements: DataFrame) -> DataFrame:
-    """One row per reading: its earliest arrival, with its number of ``sends`` (ids) and ``copies`` (rows).
 
-    Rows are one reading if all nine fields agree. Without a handset time that is too little evidence, so
-    those rows must also share their ``record_id``.
-    """
-    sends = measurements.groupBy("record_id", "arrived_at", *RECORD_FIELDS).agg(F.count("*").alias("copies"))
-    untimed_id = F.when(F.isnull("timestamp"), F.col("record_id")).alias("untimed_id")
+def _crowded_buckets(rows: DataFrame, bucket: Column, crowd_rows: int) -> list[int]:
+    """The buckets that hold over ``crowd_rows`` more rows than the median one."""
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    usual = median(sizes.get(number, 0) for number in range(READING_BUCKETS))
+    return [number for number, size in sizes.items() if size > usual + crowd_rows]
+
+
+def _merge_by_sorting(rows: DataFrame) -> DataFrame:
+    """Merge each reading's rows in one shuffle, which takes all of them to the same task."""
+    # The first arrival comes last, where the running counts are complete.
+    latest_first = Window.partitionBy(*READING).orderBy(F.desc("arrived_at"), F.desc("record_id"))
+    counted = rows.withColumns(
+        {
+            "sends": F.dense_rank().over(latest_first).cast("long"),
+            "copies": F.row_number().over(latest_first).cast("long"),
+            "has_earlier": F.lead(F.lit(True), default=False).over(latest_first),
+        }
+    )
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    measures = {name: F.col(name) + F.lit(0).cast("float") for name in MEASURES}
+    return counted.filter("NOT has_earlier").withColumns(measures).drop("untimed_id", "has_earlier")
+
+
+def _merge_by_grouping(rows: DataFrame) -> DataFrame:
+    """Merge each reading's rows in two shuffles, which keep a reading of any size spread over the tasks."""
+    sends = rows.groupBy("record_id", "arrived_at", *READING).agg(F.count("*").alias("copies"))
     return (
-        sends.groupBy(*RECORD_FIELDS, untimed_id)
+        sends.groupBy(*READING)
         .agg(
             F.min(F.struct("arrived_at", "record_id")).alias("first"),
             F.count("*").alias("sends"),
@@ -32,6 +58,25 @@ def first_arrivals(measurements: DataFrame) -> DataFrame:
     )
 
 
+def first_arrivals(measurements: DataFrame, crowd_rows: int = CROWD_ROWS) -> DataFrame:
+    """One row per reading: its earliest arrival, with its number of ``sends`` (ids) and ``copies`` (rows).
+
+    Rows are one reading if all nine fields agree. Without a handset time that is too little evidence, so
+    those rows must also share their ``record_id``.
+
+    A first scan looks for floods: readings with more than about ``crowd_rows`` rows. Only the rows in their hash
+    buckets are shuffled twice.
+    """
+    untimed_id = F.when(F.isnull("timestamp"), F.col("record_id")).alias("untimed_id")
+    rows = measurements.select("record_id", "arrived_at", *RECORD_FIELDS, untimed_id)
+    bucket = F.pmod(F.xxhash64(*READING), F.lit(READING_BUCKETS))
+    crowded = _crowded_buckets(rows, bucket, crowd_rows)
+    if not crowded:
+        return _merge_by_sorting(rows)
+    is_crowded = bucket.isin(crowded)
+    return _merge_by_sorting(rows.filter(~is_crowded)).unionByName(_merge_by_grouping(rows.filter(is_crowded)))
+
+
 def duplicate_files(lines: DataFrame) -> DataFrame:
     """For each file of ``(file_id, line_no, line_text)``, the smallest id with the same lines in order.
 

@@ -9,8 +9,10 @@ from signalmill.ingest import column_types, duplicates, publishing, quality, que
 from signalmill.ingest.handset_times import with_standard_times
 from signalmill.ingest.quarantine import quarantine_log
 from signalmill.operators.cleaning import clean_records, filter_valid_key
+from signalmill.schemas import RECORD_FIELDS
 from signalmill.sources.csv_logs import csv_scan, read_numbered_lines
 from signalmill.sources.messages import decode_json
+from signalmill.sources.tables import store
 from signalmill.sources.topics import FolderTopic
 from tests.building import HEADER, SMALL_LOG, at, measurements, messages, write_log
 from tests.comparing import assert_rows, plan_of
@@ -124,6 +126,60 @@ def test_first_arrivals_tell_resends_from_other_readings(spark):
     assert_rows(kept, [(2, 2, 3), (4, 1, 1), (5, 1, 1), (6, 1, 1)])
 
 
+def test_first_arrivals_shuffle_an_ordinary_archive_once(spark, tmp_path):
+    archive = store(measurements(spark, {}, {}, {"signal": 1.0}), str(tmp_path / "archive"))
+    assert plan_of(duplicates.first_arrivals(archive)).count(") Exchange") == 1
+
+
+@pytest.mark.parametrize("crowd_rows", [0, 2, duplicates.CROWD_ROWS])
+def test_first_arrivals_of_odd_rows_are_the_same_in_and_outside_a_flood(spark, crowd_rows):
+    blank = dict.fromkeys(RECORD_FIELDS)
+    rows = measurements(
+        spark,
+        blank,
+        {**blank, "record_id": 1},
+        blank,
+        {"signal": -0.0},
+        {"signal": 0.0},
+        {"operator": None, "arrived_at": at(1)},
+        {"operator": None, "record_id": 6},
+        {"operator": None},
+        {"operator": ""},
+        {"operator": "", "record_id": None, "arrived_at": None},
+        {"signal": float("nan")},
+        {"signal": float("nan"), "record_id": 11},
+    )
+    kept = duplicates.first_arrivals(rows, crowd_rows)
+    assert kept.dtypes == [*rows.dtypes, ("sends", "bigint"), ("copies", "bigint")]
+    assert_rows(
+        kept.select("record_id", "arrived_at", F.col("signal").cast("string"), "sends", "copies"),
+        [
+            (1, at(0), None, 1, 2),
+            (3, at(0), None, 1, 1),
+            (4, at(0), "0.0", 2, 2),
+            (6, at(0), "20.0", 3, 3),
+            (None, None, "20.0", 2, 2),
+            (11, at(0), "NaN", 1, 2),
+        ],
+    )
+    assert duplicates.first_arrivals(measurements(spark), crowd_rows).isEmpty()
+
+
+@pytest.mark.parametrize("sends", [1, 20_000])
+def test_a_flood_of_one_reading_is_not_sorted_by_one_task(spark, monkeypatch, sends):
+    sorted_rows, merge = [], duplicates._merge_by_sorting
+
+    def count_and_merge(rows):
+        sorted_rows.append(rows.count())
+        return merge(rows)
+
+    monkeypatch.setattr(duplicates, "_merge_by_sorting", count_and_merge)
+    flood = spark.range(20_000).crossJoin(measurements(spark, {})).withColumn("record_id", 2 + F.col("id") % sends)
+    kept = duplicates.first_arrivals(flood.drop("id").unionByName(measurements(spark, {"signal": 1.0})))
+    assert_rows(kept.select("record_id", "sends", "copies"), [(1, 1, 1), (2, sends, 20_000)])
+    assert sorted_rows == [1]
+
+
 def test_files_are_copies_only_with_the_same_lines_in_the_same_order(spark, tmp_path):
     for name, lines in {"a": ["x", "y"], "b": ["x", "y"], "c": ["y", "x"], "d": ["x", "", "y"]}.items():
         write_log(tmp_path / name, lines)
