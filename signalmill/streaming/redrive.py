@@ -6,6 +6,7 @@ without a recoverable letter are not rewritten, and the job that collects dead l
 """
 
 import uuid
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from signalmill.operators.cleaning import is_clean
 from signalmill.operators.joins import Lookup
 from signalmill.operators.reshape import union_by_name
 from signalmill.schemas import MEASURES, RECORD_FIELDS, RECORD_SCHEMA
+from signalmill.session import settings
 from signalmill.sources.messages import JSON_NUMBER, JSON_OPTIONS, is_json_object, payload_text, quote_numbers
 from signalmill.sources.storage import Folder, OutputFolder, escape_glob
 from signalmill.sources.tables import empty_table, read_or_empty
@@ -48,19 +50,31 @@ def repair(letters: DataFrame) -> DataFrame:
     return records.withColumn("recovered", is_clean()).drop("_values")
 
 
+def _write_plan(plan: DataFrame, path: str) -> None:
+    """Put recovered and other letters in separate files, so that a filter on ``recovered`` skips the other kind."""
+    # With room for both kinds' open files, a task need not sort its letters first.
+    with settings(plan.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        plan.withColumn("outcome", F.col("recovered")).write.partitionBy("outcome").parquet(path)
+
+
 def _read_plans(runs: OutputFolder, folders: list[str]) -> DataFrame:
     paths = [escape_glob(runs.path_of(folder)) for folder in folders]
-    return runs.spark.read.schema(PLAN_SCHEMA).parquet(*paths) if paths else empty_table(runs.spark, PLAN_SCHEMA)
+    reader = runs.spark.read.schema(PLAN_SCHEMA).option("recursiveFileLookup", True)
+    return reader.parquet(*paths) if paths else empty_table(runs.spark, PLAN_SCHEMA)
 
 
 def _carry_out_plans(table: Folder, runs: OutputFolder, lake_root: str) -> None:
+    # Spark packs files by size, which would gather the small files of recovered letters in a few tasks.
+    task_per_file = {"spark.sql.files.openCostInBytes": table.spark.conf.get("spark.sql.files.maxPartitionBytes")}
     for run, folder in runs.finished_writes().items():
         if runs.exists(f"{run}/done"):
             continue
         plan, job = _read_plans(runs, [folder]), StreamJob(table.spark, run, runs.path)
-        write_kpi_batch(job, plan.filter("recovered").withColumn("written_at", arrival_hour()), 0, lake_root)
-        job.append(plan.filter("NOT recovered").drop("file", "recovered", *RECORD_FIELDS), table.path, 0)
-        files = (unquote(row.file) for row in plan.select("file").distinct().collect())
+        recovered = plan.filter("recovered")
+        with settings(table.spark, task_per_file):
+            write_kpi_batch(job, recovered.withColumn("written_at", arrival_hour()), 0, lake_root)
+            job.append(plan.filter("NOT recovered").drop("file", "recovered", *RECORD_FIELDS), table.path, 0)
+        files = (unquote(row.file) for row in recovered.select("file").distinct().collect())
         table.move_missing({file: f"{RUNS}/{run}/superseded/{file}" for file in files})
         runs.create(f"{run}/done")
 
@@ -73,7 +87,7 @@ def redrive_dead_letters(spark: SparkSession, dead_letter_path: str, lake_root:
         letters = read_or_empty(spark, table.path, DEAD_LETTER_SCHEMA).withColumn("file", F.col("_metadata.file_name"))
         files = Lookup(repair(letters).filter("recovered").select("file").distinct())
         if not files.table.isEmpty():
-            runs.write_once(uuid.uuid4().hex, repair(files.join(letters, ["file"], "left_semi")).write.parquet)
+            runs.write_once(uuid.uuid4().hex, partial(_write_plan, repair(files.join(letters, ["file"], "left_semi"))))
             _carry_out_plans(table, runs, lake_root)
 
 

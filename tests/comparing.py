@@ -54,3 +54,10 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as plan:
         rows.explain("formatted")
     return plan.getvalue()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a query of one scan and no shuffle takes from its files."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from signalmill.schemas import STATUS_TABLE
 from signalmill.sources.snapshots import ChangeTable, SnapshotTable
+from signalmill.sources.storage import OutputFolder
 from signalmill.sources.tables import read_table
 from signalmill.sources.topics import FolderTopic
 from signalmill.streaming import (
@@ -30,7 +31,7 @@ from signalmill.streaming import (
 from signalmill.streaming.job import StreamJob
 from signalmill.streaming.replay import replay
 from tests.building import SMALL_LOG, at, data_files, measurements, messages, payload, write_log
-from tests.comparing import assert_matches_sql, assert_rows, run_sql
+from tests.comparing import assert_matches_sql, assert_rows, rows_scanned, run_sql
 
 # Jobs whose results span batches, by the name of their query: their source, and how to start and read them.
 STATEFUL_JOBS = {
@@ -231,6 +232,33 @@ def test_a_redrive_recovers_each_repairable_letter_once(spark, run, lake, monkey
     assert_rows(intake.read_dead_letters(job).select("payload"), zip(hopeless))
 
 
+def test_a_step_of_a_redrive_reads_only_its_own_letters_of_the_plan(spark, run, lake):
+    # The spoilt payloads are made up for the test.
+    bodies = [payload(signal=None), payload(signal="7"), payload(status=None)] * 2
+    job = run(intake.start_dead_letters, messages(spark, *({"payload": body} for body in bodies)))
+    redrive.redrive_dead_letters(spark, job.table_path("dead_letters"), lake)
+    runs = OutputFolder(spark, job.table_path(f"dead_letters/{redrive.RUNS}"))
+    plan = redrive._read_plans(runs, list(runs.finished_writes().values()))
+    assert [rows_scanned(plan.filter(kind)) for kind in ("recovered", "NOT recovered")] == [2, 4]
+
+
+@pytest.mark.parametrize("mixed_plan", [False, True])
+def test_a_redrive_keeps_odd_and_repeated_letters_whatever_its_plans_layout(spark, run, lake, monkeypatch, mixed_plan):
+    if mixed_plan:
+        monkeypatch.setattr(redrive, "_write_plan", lambda plan, path: plan.write.parquet(path))
+    # The spoilt payloads are made up for the test.
+    quoted = {"message_id": 1, "message_key": None, "payload": payload(signal="7")}
+    absent, empty = ({"message_id": 1, "payload": body} for body in (None, b""))
+    letters = run(intake.start_dead_letters, messages(spark, empty)).table_path("dead_letters")
+    hopeless_files = data_files(letters)
+    run(intake.start_dead_letters, messages(spark, quoted))
+    job = run(intake.start_dead_letters, messages(spark, quoted, absent, quoted, empty, empty))
+    redrive.redrive_dead_letters(spark, letters, lake)
+    assert_rows(redrive.redrive_report(spark, letters, lake), [(at(0), 3, 4, 3, 3, 7.0, 4.0)])
+    assert_rows(intake.read_dead_letters(job).select("payload"), zip([None, b"", b"", b""]))
+    assert hopeless_files < data_files(letters)
+
+
 def test_a_message_is_no_resend_of_one_that_arrived_after_it(spark, run):
     for message_id, minute in enumerate([180, 0, 30, 200]):
         job = run(resends.start_resend_filter, messages(spark, {"arrived_at": at(minute)}, first_id=message_id))
