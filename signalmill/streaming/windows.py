@@ -12,6 +12,8 @@ from signalmill.operators.kpis import gps_precision, merge_status_counts, status
 from signalmill.sources.messages import decode_json
 from signalmill.streaming.job import StreamJob
 
+# What the sums of a window need of a record.
+WINDOW_FIELDS = ("operator", "provider", "signal", "precision")
 WINDOW_SUMS_SCHEMA = (
     "window_start TIMESTAMP_NTZ, operator STRING, n BIGINT, signal_sum DOUBLE, gps_fixes BIGINT, "
     "gps_precision_sum DOUBLE"
@@ -37,11 +39,14 @@ def start_window_kpis(
     Each batch appends its own counts and sums to ``windows``. There is no state and no watermark, so every clean
     record reaches one of the two tables in whatever order the batches come.
     """
-    on_time = is_on_time(max_delay)
-    window_start = slot_start(event_time(F.col("timestamp")), length).alias("window_start")
+    window_start = F.when(is_on_time(max_delay), slot_start(event_time(F.col("timestamp")), length))
+    on_time = F.isnotnull("_window_start")
+    # A record is judged before its batch is cached, so that only those for the side table are cached whole.
+    side_fields = {name: F.when(~on_time, F.col(name)) for name in records.columns if name not in WINDOW_FIELDS}
+    judged = clean_records(records).withColumn("_window_start", window_start).withColumns(side_fields)
 
     def append_shares(batch: DataFrame, batch_id: int) -> None:
-        shares = batch.filter(on_time).groupBy(window_start, "operator")
+        shares = batch.filter(on_time).groupBy(F.col("_window_start").alias("window_start"), "operator")
         sums = shares.agg(
             F.count("*").alias("n"),
             F.sum("signal").alias("signal_sum"),
@@ -49,9 +54,9 @@ def start_window_kpis(
             F.sum(gps_precision()).alias("gps_precision_sum"),
         )
         job.append(sums, job.table_path("windows"), batch_id)
-        job.append(batch.filter(~on_time), job.table_path("off_time"), batch_id)
+        job.append(batch.filter(~on_time).drop("_window_start"), job.table_path("off_time"), batch_id)
 
-    return job.for_each_batch(clean_records(records), append_shares)
+    return job.for_each_batch(judged, append_shares)
 
 
 def read_window_kpis(job: StreamJob) -> DataFrame:

@@ -31,7 +31,7 @@ from signalmill.streaming import (
 from signalmill.streaming.job import StreamJob
 from signalmill.streaming.replay import replay
 from tests.building import SMALL_LOG, at, data_files, measurements, messages, payload, write_log
-from tests.comparing import assert_matches_sql, assert_rows, rows_scanned, run_sql
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, rows_scanned, run_sql
 
 # Jobs whose results span batches, by the name of their query: their source, and how to start and read them.
 STATEFUL_JOBS = {
@@ -319,6 +319,26 @@ def test_clean_records_that_are_not_on_time_go_to_the_side_table(spark, run):
     assert_rows(job.read("off_time", "timestamp STRING"), zip(times[2:]))
 
 
+def test_odd_and_repeated_records_reach_a_window_or_the_side_table_whole(spark, run):
+    nulls = {"record_id": 1, "network": None, "provider": None, "activity": None}
+    untimed = {**nulls, "timestamp": None}
+    off_time = measurements(spark, untimed, untimed, {"timestamp": ""}, {"arrived_at": None}, {"arrived_at": at(60)})
+    run(windows.start_window_kpis, measurements(spark))
+    on_time = measurements(spark, nulls, nulls, {"operator": ""}, {"operator": None})
+    job = run(windows.start_window_kpis, on_time.union(off_time))
+    assert_rows(windows.read_window_kpis(job), [(at(0), "alpha", 2, 20.0, None), (at(0), "", 1, 20.0, 4.0)])
+    side_table = spark.read.parquet(job.table_path("off_time"))
+    assert side_table.dtypes == off_time.dtypes
+    assert_rows(side_table, off_time)
+
+
+def test_neither_write_of_the_window_job_parses_handset_times_again(spark, run, monkeypatch):
+    plans = []
+    monkeypatch.setattr(StreamJob, "append", lambda job, rows, path, batch_id: plans.append(plan_of(rows)))
+    run(windows.start_window_kpis, measurements(spark, {}, {"timestamp": None}))
+    assert ["RLIKE" in plan for plan in plans] == [False, False]
+
+
 def test_a_replay_delivers_stretches_in_order_of_arrival(spark, new_job):
     batches = []
 
